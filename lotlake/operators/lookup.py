@@ -1,0 +1,25 @@
+"""Choose a join strategy from a measured size instead of an estimate."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from lotlake.session import checkpoint_and_measure
+
+BROADCAST_LIMIT_SETTING = "spark.lotlake.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
+
+_BYTES_PER_COLUMN = 16
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Prepare a table of scalar columns as the small side of a join.
+
+    The table is computed once and measured. Within the limit it is broadcast, and the large side is
+    not shuffled at all. Beyond it the join is a sort-merge, whose hot keys adaptive execution splits.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_COLUMN * len(table.columns)
+    stored, size = checkpoint_and_measure(table, F.sum(row_bytes))
+    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
