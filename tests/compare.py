@@ -1,5 +1,7 @@
 """Compare results as unordered sets of rows."""
 
+from pathlib import Path
+
 import duckdb
 import pandas as pd
 import pyarrow as pa
@@ -12,8 +14,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
-            if name in statement:
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
