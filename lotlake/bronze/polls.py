@@ -98,7 +98,7 @@ def hdb_snapshots(responses: DataFrame) -> DataFrame:
 
 def _response(key: str) -> Column:
     """A struct with the variant of one key, for attempts that returned a JSON object with status 200."""
-    return F.when(F.col("status") == HTTP_OK, as_type(parse_document(F.col("body")), f"struct<{key} variant>"))
+    return F.when(F.col("status") == HTTP_OK, parse_document(F.col("body"), f"struct<{key} variant>"))
 
 
 def _arrival_order() -> Column:

@@ -9,7 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lotlake.functions.binding import let
-from lotlake.functions.json_values import as_choice, as_count, as_instant, as_integer, as_list, as_text, as_type
+from lotlake.functions.json_values import (
+    as_choice,
+    as_count,
+    as_instant,
+    as_integer,
+    as_text,
+    as_type,
+    list_length,
+    parse_document,
+)
 from lotlake.schemas import AGENCIES, LOT_TYPES, LTA_LOT_TYPES, UNKNOWN_LOT_TYPE
 
 
@@ -62,6 +71,10 @@ class Shape:
         """The members of a JSON value."""
         return as_type(value, self._members_type)
 
+    def parse(self, text: Column) -> Column:
+        """The members of a text that is exactly one JSON object."""
+        return parse_document(text, self._members_type)
+
     def members_of_each(self, value: Column) -> Column:
         """The members of every element of a JSON list; null if the value is no list."""
         return as_type(value, f"array<{self._members_type}>")
@@ -92,10 +105,6 @@ def _entries(value: Column) -> Column:
     return let(HDB_ENTRY.read_each(value), accept)
 
 
-def _list_length(value: Column) -> Column:
-    return F.array_size(as_list(value))
-
-
 # The keys that the feeds send, and the columns that they fill.
 ENVELOPE = Shape(
     Field("timestamp", "snapshot_timestamp", as_instant),
@@ -104,7 +113,7 @@ ENVELOPE = Shape(
     Field("poll_end", "poll_end", as_instant),
     Field("pages", "pages", as_integer),
     Field("records_count", "records_count", as_integer),
-    Field("value", "records", _list_length),
+    Field("value", "records", list_length),
 )
 LTA_RECORD = Shape(
     Field("CarParkID", "carpark_id", as_text),

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.bronze.rules import ENVELOPE, RECORDS
-from lotlake.functions.binding import let
+from lotlake.functions.binding import with_columns_once
 from lotlake.functions.clock import parse_local_time
 from lotlake.functions.geo import parse_location
-from lotlake.functions.json_values import parse_document
 from lotlake.sources.bronze_stores import from_source
 
 _LINEAGE = ["object_key", "precedence", "day", "hour", "snapshot_timestamp"]
@@ -18,7 +17,7 @@ _LINEAGE = ["object_key", "precedence", "day", "hour", "snapshot_timestamp"]
 @cache
 def envelope_members() -> Column:
     """The envelope's members in ``body``; null unless the body is one JSON object."""
-    return ENVELOPE.members(parse_document(F.col("body")))
+    return ENVELOPE.parse(F.col("body"))
 
 
 def parse_snapshots(files: DataFrame) -> DataFrame:
@@ -29,7 +28,8 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     * the envelope's values and ``records``, the length of its list, all null without a valid envelope;
     * ``lta`` or ``hdb``: the typed records, by the source in the file's key.
     """
-    return files.select("*", F.inline(F.array(_parsed_snapshot())))
+    typed = with_columns_once(files.withColumn("members", envelope_members()), **_typed_parts())
+    return typed.select(*files.columns, *_judgement(), "envelope.*", *RECORDS)
 
 
 def is_valid() -> Column:
@@ -73,35 +73,23 @@ def _records(snapshots: DataFrame, source: str) -> DataFrame:
 
 
 @cache
-def _parsed_snapshot() -> Column:
-    def read(members: Column) -> Column:
-        lists = (
-            F.when(F.col("source") == source, shape.read_each(members["value"])).alias(source)
-            for source, shape in RECORDS.items()
-        )
-        return let(F.struct(ENVELOPE.read(members).alias("envelope"), *lists), lambda typed: _judge(members, typed))
-
-    return let(envelope_members(), read)
-
-
-def _judge(members: Column, typed: Column) -> Column:
-    envelope = typed["envelope"]
-    invalid = F.coalesce(*(F.transform(typed[source], F.isnull) for source in RECORDS))
-    first_invalid = F.array_position(invalid, True) - 1
-    verdict = (
-        F.when(members.isNull(), "not_json")
-        .when(envelope.isNull(), "bad_envelope")
-        .when(first_invalid >= 0, "bad_record")
-        .otherwise("valid")
-    )
-    reason = (
-        F.when(members.isNull(), "not one JSON object")
-        .when(envelope.isNull(), "the envelope breaks the schema")
-        .when(first_invalid >= 0, F.format_string("record %d breaks the schema", first_invalid))
-    )
-    return F.struct(
-        verdict.alias("verdict"),
-        reason.alias("reason"),
-        *(envelope[field.column].alias(field.column) for field in ENVELOPE.fields),
-        *(typed[source].alias(source) for source in RECORDS),
-    )
+def _typed_parts() -> dict[str, Column]:
+    members = F.col("members")
+    lists = {
+        source: F.when(F.col("source") == source, shape.read_each(members["value"]))
+        for source, shape in RECORDS.items()
+    }
+    return {"is_object": members.isNotNull(), "envelope": ENVELOPE.read(members), **lists}
+
+
+@cache
+def _judgement() -> tuple[Column, Column]:
+    first_invalid = F.array_position(F.coalesce(*(F.transform(source, F.isnull) for source in RECORDS)), True) - 1
+    faults = [
+        ("not_json", ~F.col("is_object"), F.lit("not one JSON object")),
+        ("bad_envelope", F.col("envelope").isNull(), F.lit("the envelope breaks the schema")),
+        ("bad_record", first_invalid >= 0, F.format_string("record %d breaks the schema", first_invalid)),
+    ]
+    verdict = F.coalesce(*(F.when(found, name) for name, found, _ in faults), F.lit("valid"))
+    reason = F.coalesce(*(F.when(found, text) for _, found, text in faults))
+    return verdict.alias("verdict"), reason.alias("reason")

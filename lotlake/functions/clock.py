@@ -24,7 +24,8 @@ _DATE = r"((?!0000)[0-9]{4})-?([0-9]{2})-?([0-9]{2})"
 _TIME = r"([0-9]{2}):?([0-9]{2})(?::?([0-9]{2})(?:[.,]([0-9]+))?)?"
 _OFFSET = r"[Zz]|([+-][0-9]{2})(?::?([0-9]{2}))?"
 _ISO_8601 = rf"^(?![0-9]+\z){_DATE}(?:[Tt ]{_TIME}(?:{_OFFSET})?)?\z"
-_WALL_CLOCK = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_WALL_CLOCK = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_FULL_FORM = rf"{_WALL_CLOCK}(?:\.[0-9]+)?(?:Z|[+-][0-9][0-9]:[0-9][0-9])\z"
 
 
 def period_index(instant: Column | str, seconds: int, offset: int = 0) -> Column:
@@ -99,18 +100,24 @@ def written_date(text: Column) -> Column:
 
 def parse_iso(text: Column, require_time: bool = False) -> Column:
     """The instant of an ISO 8601 text, null if it is none. No offset means UTC; a bare date means midnight."""
-    parts = [F.regexp_extract(text, _ISO_8601, group) for group in range(4, 10)]
-    padded = [F.rpad(part, width, "0") for part, width in zip(parts, (2, 2, 2, 6, 2, 2))]
-    padded[4] = F.rpad(parts[4], 3, "+00")
-    canonical = F.concat(written_date(text).cast("string"), F.format_string("T%s:%s:%s.%s%s:%s", *padded))
-    instant = canonical.try_cast("timestamp_ltz")
-    return F.when(parts[0] != "", instant) if require_time else instant
+    hour, minute, second, fraction, offset_hours, offset_minutes = (
+        F.regexp_extract(text, _ISO_8601, group) for group in range(4, 10)
+    )
+    time = F.format_string(
+        "T%s:%s:%s.%s%s:%s",
+        *(F.rpad(part, 2, "0") for part in (hour, minute, second)),
+        F.rpad(fraction, 6, "0"),
+        F.rpad(offset_hours, 3, "+00"),
+        F.rpad(offset_minutes, 2, "0"),
+    )
+    completed = F.concat(written_date(text).cast("string"), F.when(hour != "", time) if require_time else time)
+    return F.when(text.rlike(_FULL_FORM), text).otherwise(completed).try_cast("timestamp_ltz")
 
 
 def parse_local_time(text: Column) -> Column:
     """The instant of a local time written exactly ``YYYY-MM-DDTHH:MM:SS``, else null."""
     zoned = F.concat(text, F.lit(f"+{LOCAL_OFFSET // HOUR:02d}:00"))
-    return F.when(text.rlike(_WALL_CLOCK), zoned.try_cast("timestamp_ltz"))
+    return F.when(text.rlike(rf"{_WALL_CLOCK}\z"), zoned.try_cast("timestamp_ltz"))
 
 
 def format_iso(instant: Column | str) -> Column:

@@ -10,6 +10,7 @@ _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 _NUMBER = rf"[+-]?(?:{_DECIMAL}|(?i:infinity|inf|nan))"
 _LOCATION = rf"^{_SPACE}*+({_NUMBER}){_SPACE}++({_NUMBER}){_SPACE}*+\z"
+_USUAL_LOCATION = r"^-?[0-9]++\.[0-9]++ -?[0-9]++\.[0-9]++\z"
 
 
 def parse_location(text: Column) -> tuple[Column, Column]:
@@ -18,13 +19,14 @@ def parse_location(text: Column) -> tuple[Column, Column]:
     No range is checked: NaN, infinities and impossible values pass through.
     """
 
-    def number(group: int) -> Column:
+    def number(group: int, side: int) -> Column:
         token = F.regexp_extract(text, _LOCATION, group)
         # A signed "nan" is the one accepted spelling that the cast does not know.
         value = F.coalesce(F.replace(token, F.lit("_")).try_cast("double"), F.lit(float("nan")))
-        return F.when(token != "", value)
+        usual_value = F.substring_index(text, " ", side).try_cast("double")
+        return F.when(text.rlike(_USUAL_LOCATION), usual_value).when(token != "", value)
 
-    return number(1), number(2)
+    return number(group=1, side=1), number(group=2, side=-1)
 
 
 def on_globe(latitude: str, longitude: str) -> Column:

@@ -29,14 +29,18 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def parse_document(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value.
+def parse_document(text: Column, data_type: str = "variant") -> Column:
+    """A text that is exactly one JSON value, cast to ``data_type``.
 
     The parser ignores whatever follows the first value, so the text is parsed inside a list and must
     be followed directly by an end mark.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(framed, lambda items: F.when(as_text(member(items, "$[1]")) == _END_MARK, member(items, "$[0]")))
+
+    def unframe(items: Column) -> Column:
+        is_whole = (as_text(member(items, "$[1]")) == _END_MARK) & member(items, "$[2]").isNull()
+        return F.when(is_whole, F.try_variant_get(items, "$[0]", data_type))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), unframe)
 
 
 def as_text(value: Column) -> Column:
@@ -54,6 +58,11 @@ def as_list(value: Column) -> Column:
     return as_type(value, "array<variant>")
 
 
+def list_length(value: Column) -> Column:
+    """The length of a JSON list. Casting its elements to binary spares copying the objects among them."""
+    return F.array_size(as_type(value, "array<binary>"))
+
+
 def as_integer(value: Column) -> Column:
     """A 32-bit integer: a whole number, a boolean, or a string like ``" 5 "``, ``"5.0"`` or ``"1_000"``."""
 

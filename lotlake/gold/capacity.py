@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.numeric import clamp
-from lotlake.operators.lookup import as_lookup
+from lotlake.operators.joins import as_lookup
 from lotlake.schemas import SERIES
 
 # Full means at least 95% occupied: at most one lot in twenty is free.

@@ -1,7 +1,9 @@
 """A typical-week table that absorbs each new silver load without reading history again."""
 
+import math
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from lotlake.sources.versioned_table import VersionedTable
 
 NEGLIGIBLE_VARIANCE = 1e-9
 
+# Every step rewrites the table, so a longer queue is worked off several loads at a time.
+MAX_STEPS = 8
+
 _KEY = [*SERIES, "week_hour"]
 _MOMENTS = (
     "carpark_id string, lot_type string, week_hour int, moments struct<n bigint, total bigint, "
@@ -53,12 +58,13 @@ class IncrementalWeek:
         self.table.commit(merged, [load.isoformat() for load in applied + fresh])
 
     def refresh(self, silver: DataFrame, backlog_until: datetime | None = None) -> None:
-        """Apply all new loads in order: those before ``backlog_until`` in one step, then one at a time."""
+        """Apply all new loads in order: those before ``backlog_until`` in one step, then step by step."""
         loads = loads_of(silver)
         if backlog_until:
             self.apply(silver, (load for load in loads if load < backlog_until))
-        for load in sorted(set(loads) - set(self.applied_loads())):
-            self.apply(silver, [load])
+        waiting = sorted(set(loads) - set(self.applied_loads()))
+        for step in batched(waiting, max(1, math.ceil(len(waiting) / MAX_STEPS))):
+            self.apply(silver, step)
 
     def read(self) -> DataFrame:
         """The current statistics."""

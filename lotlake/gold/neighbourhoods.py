@@ -9,7 +9,8 @@ from lotlake.gold.trips import QUESTION, best_offers, offers, sites
 from lotlake.gold.variability import NEGLIGIBLE_VARIANCE, hourly_availability
 from lotlake.gold.week import is_usually_full, is_well_observed
 from lotlake.operators.components import connected_components
-from lotlake.operators.spatial import PLACE, TARGET, clique_id, join_within
+from lotlake.operators.joins import join_splittable
+from lotlake.operators.spatial import PLACE, TARGET, as_targets, clique_id, join_within, weigh_cliques_within
 from lotlake.session import checkpoint
 
 NEIGHBOUR_KM = 0.5
@@ -17,11 +18,6 @@ MIN_COMMON_HOURS = 24
 WALK_KM = 0.3
 
 
-def as_targets(places: DataFrame) -> DataFrame:
-    """Rename a place's coordinates so that it can stand on the target side of a distance join."""
-    return places.withColumnsRenamed(dict(zip(PLACE, TARGET)))
-
-
 def alternatives(profile: DataFrame, places: DataFrame) -> DataFrame:
     """For each hour in which a carpark is systematically full, the freest other carpark within 1 km."""
     profile, places = checkpoint(profile.where(is_well_observed())), checkpoint(places)
@@ -39,7 +35,7 @@ def alternatives(profile: DataFrame, places: DataFrame) -> DataFrame:
     )
     rank_if_other = F.when(F.col("offer.alternative_id") != F.col("carpark_id"), F.col("rank"))
     return (
-        asking.join(best_two, QUESTION, "left")
+        join_splittable(asking, best_two, QUESTION, "left")
         .groupBy("carpark_id", "week_hour")
         .agg(F.min_by("offer", rank_if_other).alias("offer"))
         .select("carpark_id", *weekday_and_hour(), "offer.*")
@@ -81,19 +77,18 @@ def walkable_groups(places: DataFrame, walk_km: float = WALK_KM) -> DataFrame:
     The graph's nodes are cubes so small that all carparks in one are linked anyway. A node then has a
     bounded number of edges, however crowded its district.
     """
-    spots = checkpoint(sites(places).withColumn("node", clique_id(*PLACE, walk_km)))
-    others = spots.select(*PLACE, "carparks", F.col("node").alias("neighbour"))
-    reach = checkpoint(
-        join_within(as_targets(spots).select(*TARGET, "node"), others, walk_km)
-        .groupBy(*TARGET, "node", "neighbour")
-        .agg(F.sum("carparks").alias("carparks"))
-    )
+    places = checkpoint(places)
+    spots = sites(places).withColumn("clique", clique_id(walk_km))
+    reach = checkpoint(weigh_cliques_within(spots.select(*PLACE, "clique", F.col("carparks").alias("weight")), walk_km))
+    components = connected_components(reach.select(F.col("clique").alias("node"), F.col("reached").alias("neighbour")))
     labelled = checkpoint(
-        spots.join(connected_components(reach), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        spots.join(components.withColumnRenamed("node", "clique"), "clique", "left").withColumn(
+            "component", F.coalesce("component", "clique")
+        )
     )
     groups = labelled.groupBy("component").agg(
         F.min("carpark_id").alias("group_id"), F.sum("carparks").alias("group_size")
     )
-    degrees = reach.groupBy(TARGET).agg((F.sum("carparks") - 1).alias("neighbours")).toDF(*PLACE, "neighbours")
-    by_spot = labelled.select(*PLACE, "component").join(groups, "component").join(degrees, PLACE)
-    return places.join(by_spot, PLACE).select("carpark_id", "group_id", "group_size", "neighbours")
+    degrees = reach.groupBy(TARGET).agg((F.sum("weight") - 1).alias("neighbours")).toDF(*PLACE, "neighbours")
+    by_spot = join_splittable(labelled.select(*PLACE, "component"), groups, ["component"]).join(degrees, PLACE)
+    return join_splittable(places, by_spot, PLACE).select("carpark_id", "group_id", "group_size", "neighbours")

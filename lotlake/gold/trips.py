@@ -14,7 +14,7 @@ from lotlake.functions.numeric import comparable
 from lotlake.gold.capacity import rated_rows
 from lotlake.gold.carparks import carpark_places
 from lotlake.gold.week import week_profile
-from lotlake.operators.lookup import as_lookup
+from lotlake.operators.joins import as_lookup, join_splittable
 from lotlake.operators.ranking import top_k
 from lotlake.operators.spatial import PLACE, SLACK_KM, TARGET, join_nearest_candidates, join_within
 from lotlake.session import checkpoint
@@ -32,7 +32,8 @@ def _freest_first() -> list[Column]:
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """One row per trip, with the ``week_hour`` of its arrival. Rows of one trip are copies."""
-    return trips.select("trip_id", *TARGET, "arrival_time").distinct().withColumn("week_hour", week_hour("arrival_time"))
+    distinct = trips.select("trip_id", *TARGET, "arrival_time").distinct()
+    return distinct.withColumn("week_hour", week_hour("arrival_time"))
 
 
 def offers(profile: DataFrame, places: DataFrame, k: int) -> DataFrame:
@@ -46,6 +47,13 @@ def best_offers(questions: DataFrame, offered: DataFrame, k: int, radius_km: flo
     return top_k(join_within(usable, offered, radius_km, on=["week_hour"]), QUESTION, _freest_first(), k)
 
 
+def with_best_offers(
+    trips: DataFrame, offered: DataFrame, k: int, radius_km: float = RADIUS_KM, how: str = "inner"
+) -> DataFrame:
+    """Join trips to the ``best_offers`` for their target and ``week_hour``."""
+    return join_splittable(trips, best_offers(trips, offered, k, radius_km), QUESTION, how)
+
+
 def best_near(
     silver: DataFrame,
     latitude: float,
@@ -60,14 +68,14 @@ def best_near(
     near = as_lookup(carpark_places(silver).select("carpark_id", distance).where(F.col("distance_km") <= radius_km))
     rated = rated_rows(silver.join(near, "carpark_id", "left_semi"))
     then = week_profile(rated).where(F.col("week_hour") == (weekday - 1) * 24 + hour)
-    return top_k(then.join(near, "carpark_id"), ["week_hour"], _freest_first(), k).select(_CHOICE)
+    best = then.join(near, "carpark_id").orderBy(_freest_first()).limit(k)
+    return top_k(best, ["week_hour"], _freest_first(), k).select(_CHOICE)
 
 
 def recommendations(trips: DataFrame, silver: DataFrame, k: int = CHOICES, radius_km: float = RADIUS_KM) -> DataFrame:
     """For every trip, the ``k`` carparks within the radius that are usually most free when it arrives."""
-    trips = distinct_trips(trips)
     offered = offers(week_profile(rated_rows(silver)), carpark_places(silver), k)
-    return trips.join(best_offers(trips, offered, k, radius_km), QUESTION).select("trip_id", *_CHOICE)
+    return with_best_offers(distinct_trips(trips), offered, k, radius_km).select("trip_id", *_CHOICE)
 
 
 def carparks_within(trips: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
@@ -118,9 +126,6 @@ def backtest_recommendations(trips: DataFrame, silver: DataFrame, cutoff: dateti
         .groupBy("carpark_id", "snapshot_timestamp")
         .agg(F.avg("availability").alias("actual"))
     )
-    return (
-        trips.join(best_offers(trips, offered, 1), QUESTION)
-        .withColumn("snapshot_timestamp", floor_to("arrival_time", SLOT))
-        .join(found, ["carpark_id", "snapshot_timestamp"], "left")
-        .select("trip_id", "carpark_id", F.col("mean_availability").alias("expected"), "actual")
-    )
+    chosen = with_best_offers(trips, offered, 1).withColumn("snapshot_timestamp", floor_to("arrival_time", SLOT))
+    checked = join_splittable(chosen, found, ["carpark_id", "snapshot_timestamp"], "left")
+    return checked.select("trip_id", "carpark_id", F.col("mean_availability").alias("expected"), "actual")

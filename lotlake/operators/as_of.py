@@ -51,10 +51,12 @@ def join_recent(
 ) -> DataFrame:
     """Left join with the latest right row that is at most ``within_seconds`` old. Reads each side once."""
     hours = F.sequence(period_index(right_time, HOUR), period_index(right_time, HOUR, offset=within_seconds))
-    replaced = F.lead("_from").over(Window.partitionBy(*keys, "_hour").orderBy("_from"))
+    replaced = F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from"))
     periods = (
-        right.select("*", F.unix_micros(right_time).alias("_from"), F.explode(hours).alias("_hour"))
+        right.withColumn("_from", F.unix_micros(right_time))
         .withColumn("_until", F.least(replaced, F.col("_from") + (within_seconds * MICROS + 1)))
+        .withColumn("_hour", F.explode(hours))
+        .where(F.col("_hour") * (HOUR * MICROS) < F.col("_until"))
     )
     return _join_periods(left, periods, keys, left_time)
 

@@ -1,4 +1,6 @@
-"""Choose a join strategy from a measured size instead of an estimate."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +25,13 @@ def as_lookup(table: DataFrame) -> DataFrame:
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_COLUMN * len(table.columns)
     stored, size = checkpoint_and_measure(table, F.sum(row_bytes))
     return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
+
+
+def join_splittable(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table that was just grouped by ``keys``, letting adaptive execution split hot keys.
+
+    Spark would join such a table where it lies, but it can only split a join whose sides both come
+    straight from a shuffle. A hash of the keys as one more key gives that shuffle, and a faster sort.
+    """
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

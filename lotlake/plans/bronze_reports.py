@@ -1,31 +1,17 @@
 """What lies in bronze, how sound it is, and how the two feeds compare."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.bronze import inventory, violations
 from lotlake.bronze.migration import migrate
-from lotlake.bronze.snapshots import hdb_entries, lta_records, parse_snapshots
+from lotlake.bronze.snapshots import hdb_entries, lta_records
 from lotlake.plans import common_sql as sql
-from lotlake.session import new_workspace
+from lotlake.plans.inputs import new_lake, read_files, read_snapshots, restore_lake
 from lotlake.silver import merge_audits
-from lotlake.sources.bronze_stores import BronzeLake, ObjectTable
+from lotlake.sources.bronze_stores import BronzeLake
 from lotlake.sources.tables import read_table
 
 
-def restore_lake(spark: SparkSession, data_dir: str, days: list[date] | None = None) -> BronzeLake:
-    """Lay the exported objects, or those of ``days``, out as JSON in the hour folders of a new lake."""
-    bronze = BronzeLake(spark, new_workspace(spark, "lake"))
-    bronze.pack(ObjectTable(spark, data_dir).files(days))
-    return bronze
-
-
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed snapshots of the exported objects."""
-    return parse_snapshots(ObjectTable(spark, data_dir).files())
-
-
 def bronze_snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot file of the lake with its folder, verdict, envelope and landing delay."""
     return inventory.snapshot_catalog(restore_lake(spark, data_dir).files())
@@ -40,7 +26,7 @@ FROM snapshots"""
 
 def bronze_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and records for every hour of every landed day, with declared against actual record counts."""
-    return inventory.hour_counts(ObjectTable(spark, data_dir).files())
+    return inventory.hour_counts(read_files(spark, data_dir))
 
 
 BRONZE_HOUR_COUNTS_SQL = f"""WITH {sql.bronze()},
@@ -57,7 +43,7 @@ GROUP BY ALL"""
 
 def bronze_missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled slots for which a zone's feed left no usable snapshot."""
-    return inventory.missing_slots(ObjectTable(spark, data_dir).files(), read_table(spark, data_dir, "schedule_events"))
+    return inventory.missing_slots(read_files(spark, data_dir), read_table(spark, data_dir, "schedule_events"))
 
 
 BRONZE_MISSING_SLOTS_SQL = f"""WITH {sql.bronze()},
@@ -80,7 +66,7 @@ FROM breaches JOIN files USING (object_key) WHERE source = '{source}' GROUP BY A
 
 def lta_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema violations in lta records by day, field and kind."""
-    return violations.rule_violations(ObjectTable(spark, data_dir).files(), "lta")
+    return violations.rule_violations(read_files(spark, data_dir), "lta")
 
 
 LTA_RULE_VIOLATIONS_SQL = _violations_sql("lta")
@@ -88,7 +74,7 @@ LTA_RULE_VIOLATIONS_SQL = _violations_sql("lta")
 
 def hdb_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema violations in hdb records and their entries by day, field and kind."""
-    return violations.rule_violations(ObjectTable(spark, data_dir).files(), "hdb")
+    return violations.rule_violations(read_files(spark, data_dir), "hdb")
 
 
 HDB_RULE_VIOLATIONS_SQL = _violations_sql("hdb")
@@ -96,7 +82,7 @@ HDB_RULE_VIOLATIONS_SQL = _violations_sql("hdb")
 
 def bronze_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split both feeds record by record into accepted and quarantined, and list the quarantine."""
-    quarantine = violations.split_records(ObjectTable(spark, data_dir).files(), new_workspace(spark, "lake"))
+    quarantine = violations.split_records(read_files(spark, data_dir), new_lake(spark))
     return quarantine.drop("json", "day")
 
 
@@ -111,7 +97,7 @@ FROM breaches JOIN snapshots USING (object_key) WHERE records IS NOT NULL GROUP
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the feeds really send."""
-    return violations.schema_drift(ObjectTable(spark, data_dir).files())
+    return violations.schema_drift(read_files(spark, data_dir))
 
 
 BRONZE_SCHEMA_DRIFT_SQL = f"""WITH {sql.FILES}, {sql.RECORDS},
@@ -136,7 +122,7 @@ FROM members JOIN files USING (object_key) GROUP BY ALL"""
 
 def bronze_rename_value_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy bronze to a new lake whose record lists are called ``values``, and report on each file."""
-    return migrate(ObjectTable(spark, data_dir).files(), BronzeLake(spark, new_workspace(spark, "lake")))
+    return migrate(read_files(spark, data_dir), BronzeLake(spark, new_lake(spark)))
 
 
 BRONZE_RENAME_VALUE_KEY_SQL = f"""WITH {sql.FILES}

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.plans import common_sql as sql
+from lotlake.plans.inputs import new_lake
 from lotlake.plans.landing import LTA_POLL_TO_BRONZE_SQL
 from lotlake.plans.places import GOLD_TRIP_RECOMMENDATIONS_SQL
-from lotlake.session import new_workspace
 from lotlake.sources.bronze_stores import ObjectTable
 from lotlake.sources.tables import read_silver, stream_table
 from lotlake.streaming.alerts import FullAlerts
@@ -21,7 +21,7 @@ _ON_TIME = "landed_at <= snapshot_timestamp + INTERVAL 20 MINUTE"
 
 def hot_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land lta snapshots from pages that arrive one by one, late or twice."""
-    landed = LtaLanding(spark, new_workspace(spark, "lake")).catch_up(stream_table(spark, data_dir, "lta_pages"))
+    landed = LtaLanding(spark, new_lake(spark)).catch_up(stream_table(spark, data_dir, "lta_pages"))
     return landed.drop("poll_end", "folder")
 
 
@@ -30,7 +30,7 @@ HOT_BRONZE_LANDING_SQL = f"SELECT * EXCLUDE (poll_end, folder) FROM ({LTA_POLL_T
 
 def hot_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both feeds into silver as their snapshots land."""
-    return HotSilver(spark, new_workspace(spark, "lake")).catch_up(ObjectTable(spark, data_dir).stream())
+    return HotSilver(spark, new_lake(spark)).catch_up(ObjectTable(spark, data_dir).stream())
 
 
 # Without ingestion_timestamp, the time of writing.
@@ -40,14 +40,13 @@ HOT_SILVER_STREAM_SQL = f"WITH {sql.bronze(_ON_TIME)} SELECT * EXCLUDE (day) FRO
 def hot_to_cold_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """While the hot stream runs, hand all days but the newest to the daily build; return what readers then see."""
     bronze = ObjectTable(spark, data_dir)
-    job = HotSilver(spark, new_workspace(spark, "lake"))
+    job = HotSilver(spark, new_lake(spark))
     stream = job.start(bronze.stream())
     try:
         job.hand_over(bronze, bronze.days()[:-1])
         stream.awaitTermination()
     finally:
         stream.stop()
-    job.retire_hot_files()
     return job.unified()
 
 
@@ -58,7 +57,7 @@ SELECT *, if(day < (SELECT max(day) FROM files), 'cold', 'hot') AS tier FROM mer
 
 def hot_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carpark's current free lots and capacity, upserted as snapshots arrive."""
-    return LatestState(spark, new_workspace(spark, "lake")).catch_up(ObjectTable(spark, data_dir).stream())
+    return LatestState(spark, new_lake(spark)).catch_up(ObjectTable(spark, data_dir).stream())
 
 
 HOT_LATEST_STATE_SQL = f"""WITH {sql.bronze()},
@@ -74,7 +73,7 @@ FROM free LEFT JOIN sizes USING (carpark_id, lot_type)"""
 
 def hot_fill_eta(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live estimate of when each carpark is 95% full, from arriving snapshots and stored fill rates."""
-    job = LiveEta(spark, new_workspace(spark, "lake"))
+    job = LiveEta(spark, new_lake(spark))
     job.learn(read_silver(spark, data_dir))
     return job.catch_up(ObjectTable(spark, data_dir).stream())
 
@@ -94,7 +93,7 @@ FROM live LEFT JOIN sizes USING (carpark_id, lot_type) LEFT JOIN rates USING (ca
 
 def hot_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly free-lot figures for every carpark, maintained as silver rows stream in."""
-    job = HourlyAvailability(spark, new_workspace(spark, "lake"))
+    job = HourlyAvailability(spark, new_lake(spark))
     return job.catch_up(stream_table(spark, data_dir, "silver_history"))
 
 
@@ -107,7 +106,7 @@ FROM silver_history GROUP BY ALL"""
 
 def hot_full_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert when a carpark becomes 95% full, and another when space returns."""
-    return FullAlerts(spark, new_workspace(spark, "lake")).catch_up(stream_table(spark, data_dir, "silver_history"))
+    return FullAlerts(spark, new_lake(spark)).catch_up(stream_table(spark, data_dir, "silver_history"))
 
 
 HOT_FULL_ALERTS_SQL = """WITH
@@ -125,7 +124,7 @@ QUALIFY event <> lag(event, 1, 'open') OVER (PARTITION BY carpark_id, lot_type O
 
 def hot_trip_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving trip request answered once with the nearby carpark that is usually most free."""
-    job = TripAnswers(spark, new_workspace(spark, "lake"))
+    job = TripAnswers(spark, new_lake(spark))
     job.learn(read_silver(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "trip_requests"))
 
@@ -138,7 +137,7 @@ LEFT JOIN (FROM ({GOLD_TRIP_RECOMMENDATIONS_SQL}) WHERE rank = 1) USING (trip_id
 
 def hot_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's spells of steady delivery, and the silences that end them."""
-    return FeedSessions(spark, new_workspace(spark, "lake")).catch_up(ObjectTable(spark, data_dir).stream())
+    return FeedSessions(spark, new_lake(spark)).catch_up(ObjectTable(spark, data_dir).stream())
 
 
 HOT_FEED_SESSIONS_SQL = f"""WITH {sql.FILES},

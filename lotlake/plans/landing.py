@@ -6,7 +6,7 @@ from lotlake.bronze.inventory import landed_snapshots
 from lotlake.bronze.poll_audits import hourly_poll_health, incomplete_polls
 from lotlake.bronze.polls import hdb_snapshots, lta_snapshots
 from lotlake.plans import common_sql as sql
-from lotlake.session import new_workspace
+from lotlake.plans.inputs import new_lake
 from lotlake.silver.build import build_with_quarantine
 from lotlake.sources.bronze_stores import BronzeLake
 from lotlake.sources.tables import read_table
@@ -57,7 +57,7 @@ FROM winners WHERE source = '{source}'"""
 
 def lta_poll_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the lta pages into one snapshot per zone and slot, land them, and describe what landed."""
-    bronze = BronzeLake(spark, new_workspace(spark, "lake"))
+    bronze = BronzeLake(spark, new_lake(spark))
     bronze.land("lta", lta_snapshots(read_table(spark, data_dir, "lta_pages")))
     return landed_snapshots(bronze.files(), "lta")
 
@@ -67,7 +67,7 @@ LTA_POLL_TO_BRONZE_SQL = _landed_sql("lta", "CarParkID")
 
 def hdb_poll_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrap the hdb responses into one snapshot per zone and slot, land them, and describe what landed."""
-    bronze = BronzeLake(spark, new_workspace(spark, "lake"))
+    bronze = BronzeLake(spark, new_lake(spark))
     bronze.land("hdb", hdb_snapshots(read_table(spark, data_dir, "hdb_responses")))
     return landed_snapshots(bronze.files(), "hdb")
 
@@ -77,7 +77,7 @@ HDB_POLL_TO_BRONZE_SQL = _landed_sql("hdb", "carpark_number")
 
 def feeds_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: land both feeds, quarantine invalid snapshots, and merge the rest into silver."""
-    bronze = BronzeLake(spark, new_workspace(spark, "lake"))
+    bronze = BronzeLake(spark, new_lake(spark))
     bronze.land("lta", lta_snapshots(read_table(spark, data_dir, "lta_pages")))
     bronze.land("hdb", hdb_snapshots(read_table(spark, data_dir, "hdb_responses")))
     return build_with_quarantine(bronze.files(), bronze.lake).drop("day")

@@ -1,17 +1,12 @@
 """Where carparks are, and where to park."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.gold import carparks, neighbourhoods, trips
 from lotlake.plans import common_sql as sql
-from lotlake.plans.weekly_patterns import read_profile, read_rated
+from lotlake.plans.inputs import HOLDOUT_START, read_places, read_profile, read_rated
 from lotlake.sources.tables import read_silver, read_table
 
-# Backtests learn from the history before this instant and are judged on the rest.
-HOLDOUT_START = datetime(2025, 12, 23, tzinfo=UTC)
-
 _PAIRS = f"""{sql.PLACES},
 pairs AS (
     SELECT a.carpark_id AS carpark_a, b.carpark_id AS carpark_b,
@@ -19,10 +14,6 @@ pairs AS (
     FROM places a, places b WHERE a.carpark_id <> b.carpark_id)"""
 
 
-def _read_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return carparks.carpark_places(read_silver(spark, data_dir))
-
-
 def carpark_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each carpark is, what it is called, what it offers and whether it still reports."""
     return carparks.directory(read_silver(spark, data_dir))
@@ -63,7 +54,7 @@ FROM distances JOIN cells USING (carpark_id, weekday, hour) WHERE distance_km <=
 
 def gold_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every carpark within 1 km of each trip's target."""
-    return trips.carparks_within(read_table(spark, data_dir, "trip_requests"), _read_places(spark, data_dir))
+    return trips.carparks_within(read_table(spark, data_dir, "trip_requests"), read_places(spark, data_dir))
 
 
 GOLD_WITHIN_RADIUS_SQL = f"""WITH {sql.TRIP_DISTANCES}
@@ -72,7 +63,7 @@ SELECT trip_id, carpark_id, distance_km, latitude, longitude FROM distances WHER
 
 def trip_nearest_carpark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's nearest carpark, however far."""
-    return trips.nearest_carpark(read_table(spark, data_dir, "trip_requests"), _read_places(spark, data_dir))
+    return trips.nearest_carpark(read_table(spark, data_dir, "trip_requests"), read_places(spark, data_dir))
 
 
 TRIP_NEAREST_CARPARK_SQL = f"""WITH {sql.TRIP_DISTANCES}
@@ -103,7 +94,7 @@ FROM chosen LEFT JOIN rated USING (carpark_id, snapshot_timestamp) GROUP BY ALL"
 
 def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour in which a carpark is systematically full, the best other carpark within 1 km."""
-    return neighbourhoods.alternatives(read_profile(spark, data_dir), _read_places(spark, data_dir))
+    return neighbourhoods.alternatives(read_profile(spark, data_dir), read_places(spark, data_dir))
 
 
 NEARBY_ALTERNATIVES_SQL = f"""WITH {sql.RATED}, {_PAIRS},
@@ -118,7 +109,7 @@ FROM (SELECT carpark_id, weekday, hour FROM cells WHERE usually_full) LEFT JOIN
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which nearby carparks fill up together, and which complement each other."""
-    return neighbourhoods.correlations(read_rated(spark, data_dir), _read_places(spark, data_dir))
+    return neighbourhoods.correlations(read_rated(spark, data_dir), read_places(spark, data_dir))
 
 
 NEIGHBOUR_CORRELATION_SQL = f"""WITH {sql.RATED}, {_PAIRS},
@@ -131,7 +122,7 @@ WHERE carpark_a < carpark_b AND distance_km <= 0.5 GROUP BY ALL HAVING count(*)
 
 def walkable_carpark_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of carparks that are linked by short walks."""
-    return neighbourhoods.walkable_groups(_read_places(spark, data_dir))
+    return neighbourhoods.walkable_groups(read_places(spark, data_dir))
 
 
 WALKABLE_CARPARK_GROUPS_SQL = f"""WITH RECURSIVE {_PAIRS},

@@ -1,19 +1,17 @@
 """Building, repairing and auditing silver. The SQL leaves out ``ingestion_timestamp``, the time of the run."""
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlake.plans import common_sql as sql
-from lotlake.plans.bronze_reports import read_snapshots, restore_lake
+from lotlake.plans.inputs import new_lake, read_files, read_snapshots, restore_lake
 from lotlake.schemas import SILVER
-from lotlake.session import new_workspace
 from lotlake.silver import audits, build, merge
 from lotlake.silver.backfill import backfill
 from lotlake.silver.keyed import KeyedSilver
-from lotlake.sources.bronze_stores import ObjectTable
 from lotlake.sources.silver_lake import SilverLake
 from lotlake.sources.tables import no_rows, read_silver, read_table
 
@@ -68,9 +66,9 @@ SILVER_BUILD_WITH_QUARANTINE_SQL = f"WITH {sql.bronze()} FROM merged"
 
 def silver_day_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the sound bronze days inside a lake that holds the history, and sum up every day of it."""
-    silver = SilverLake(spark, new_workspace(spark, "lake"))
+    silver = SilverLake(spark, new_lake(spark))
     silver.load(read_silver(spark, data_dir))
-    rebuilt = build.rebuild_sound_days(build.CheckedSnapshots(ObjectTable(spark, data_dir).files()), silver)
+    rebuilt = build.rebuild_sound_days(build.CheckedSnapshots(read_files(spark, data_dir)), silver)
     summary = audits.day_summary(silver.read())
     return summary.select("day", F.col("day").isin(rebuilt).alias("rebuilt"), *summary.columns[1:])
 
@@ -86,8 +84,8 @@ GROUP BY ALL"""
 
 def silver_late_file_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each day from what had landed by midnight, repair the days with later files, and compare."""
-    silver = SilverLake(spark, new_workspace(spark, "lake"))
-    snapshots = build.CheckedSnapshots(ObjectTable(spark, data_dir).files())
+    silver = SilverLake(spark, new_lake(spark))
+    snapshots = build.CheckedSnapshots(read_files(spark, data_dir))
     build.write_days(snapshots.rows.where(~build.missed_daily_run()), silver, snapshots.days)
     return build.repair_late_days(snapshots, silver)
 
@@ -105,6 +103,17 @@ FROM (SELECT day, count(*) FILTER ({_LATE}) AS late_files FROM valid GROUP BY da
 LEFT JOIN first_build a USING (day) LEFT JOIN final_build b USING (day)"""
 
 
+def silver_merge(spark: SparkSession, data_dir: str, ingested_at: str = TRIGGER_TIME) -> DataFrame:
+    """A dry run of the builds: the silver rows of all valid snapshots, stamped with a given time and not written."""
+    merged = merge.merge_feeds(read_snapshots(spark, data_dir), datetime.fromisoformat(ingested_at))
+    return merged.select(SILVER.names)
+
+
+SILVER_MERGE_SQL = f"""WITH {sql.bronze()}
+SELECT * EXCLUDE (source_filepath, day), TIMESTAMPTZ '{TRIGGER_TIME}' AS ingestion_timestamp, source_filepath
+FROM merged"""
+
+
 def silver_merge_by_lot_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feeds so that motorcycle and heavy-vehicle rows keep their own counts and capacities."""
     return merge.merge_by_lot_type(read_snapshots(spark, data_dir))
@@ -133,7 +142,7 @@ QUALIFY row_number() OVER (
 
 def silver_upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history into a table with a true key, and upsert the merged snapshots into it."""
-    keyed = KeyedSilver(spark, new_workspace(spark, "lake"))
+    keyed = KeyedSilver(spark, new_lake(spark))
     keyed.load(read_silver(spark, data_dir))
     return keyed.upsert(merge.merge_feeds(read_snapshots(spark, data_dir)))
 
@@ -151,7 +160,7 @@ FULL JOIN ({_KEYED} FROM merged GROUP BY ALL) c USING (carpark_id, lot_type, sna
 
 def silver_local_day_read(spark: SparkSession, data_dir: str, day: date = LOCAL_DAY) -> DataFrame:
     """File the history by UTC day, and read one local calendar day back from its two folders."""
-    silver = SilverLake(spark, new_workspace(spark, "lake"))
+    silver = SilverLake(spark, new_lake(spark))
     silver.load(read_silver(spark, data_dir))
     return silver.read_local_day(day)
 
@@ -195,6 +204,24 @@ SELECT moment::DATE AS day, ingestion_timestamp, count(*) AS row_count, count(DI
 FROM (SELECT *, {sql.utc("snapshot_timestamp")} AS moment FROM silver_history) GROUP BY day, ingestion_timestamp"""
 
 
+def silver_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose silver rows no longer match the lta files in bronze, and so need a rebuild."""
+    return audits.reconcile_lineage(read_silver(spark, data_dir), read_snapshots(spark, data_dir))
+
+
+SILVER_LINEAGE_AUDIT_SQL = f"""WITH {sql.bronze("source = 'lta'")},
+loaded AS (SELECT source_filepath AS object_key, count(*) AS n FROM silver_history GROUP BY ALL),
+folders AS (SELECT DISTINCT day, strftime(day, 'year=%Y/month=%m/day=%d') AS folder FROM valid),
+compared AS (
+    SELECT records, n,
+        regexp_extract(object_key, '^level=bronze/source=(?:lta|hdb)/(.{{25}})/hour=(?:[01][0-9]|2[0-3])/', 1) AS folder
+    FROM valid FULL JOIN loaded USING (object_key))
+SELECT day, count(records) AS files, sum(records)::BIGINT AS records, coalesce(sum(n), 0)::BIGINT AS silver_rows,
+    count(*) FILTER (records > 0 AND n IS NULL) AS missing_files, count(*) FILTER (records <> n) AS miscounted_files,
+    count(*) - count(records) AS orphaned_files, missing_files + miscounted_files + orphaned_files > 0 AS needs_rebuild
+FROM compared JOIN folders USING (folder) GROUP BY day"""
+
+
 def silver_capacity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of silver got a capacity from the hdb feed, by day and agency."""
     return audits.capacity_coverage(read_silver(spark, data_dir))

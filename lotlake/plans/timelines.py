@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.gold import carparks, filling, timelines
 from lotlake.plans import common_sql as sql
-from lotlake.plans.places import HOLDOUT_START
+from lotlake.plans.inputs import HOLDOUT_START
 from lotlake.sources.tables import read_silver, read_table
 
 

@@ -8,23 +8,13 @@ from lotlake.gold import capacity, regions, variability, week
 from lotlake.gold.incremental import IncrementalWeek
 from lotlake.gold.marts import GoldMarts
 from lotlake.plans import common_sql as sql
+from lotlake.plans.inputs import new_lake, read_profile, read_rated
 from lotlake.schemas import SERIES
-from lotlake.session import new_workspace
 from lotlake.sources.tables import read_silver
 
 BACKLOG_UNTIL = datetime(2025, 12, 28, tzinfo=UTC)
 
 
-def read_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's rows that have an availability."""
-    return capacity.rated_rows(read_silver(spark, data_dir))
-
-
-def read_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history summed up per carpark and hour of the week."""
-    return week.week_profile(read_rated(spark, data_dir))
-
-
 def gold_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver row with a capacity, derived where the feed has none, its availability and its occupancy."""
     return capacity.with_occupancy(read_silver(spark, data_dir)).select(
@@ -206,14 +196,14 @@ def approx_occupancy_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_distinct_carparks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many carparks reported per day, trailing week and to date, estimated from stored daily sketches."""
-    sketches = regions.CarparkSketches(spark, new_workspace(spark, "lake"))
+    sketches = regions.CarparkSketches(spark, new_lake(spark))
     sketches.update(read_silver(spark, data_dir))
     return sketches.estimates()
 
 
 def gold_publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the standing gold tables, and sum up each carpark from them."""
-    marts = GoldMarts(spark, new_workspace(spark, "lake"))
+    marts = GoldMarts(spark, new_lake(spark))
     marts.publish(read_silver(spark, data_dir))
     return marts.summary()
 
@@ -229,7 +219,7 @@ FROM overall JOIN weekly USING (carpark_id) LEFT JOIN places USING (carpark_id)"
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, backlog_until: datetime = BACKLOG_UNTIL) -> DataFrame:
     """Start a typical-week table from the early loads, and merge each later load into it."""
-    table = IncrementalWeek(spark, new_workspace(spark, "lake"))
+    table = IncrementalWeek(spark, new_lake(spark))
     table.refresh(read_silver(spark, data_dir), backlog_until)
     return table.read()
 

@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlake.bronze.snapshots import is_valid
 from lotlake.functions.clock import DAY, HOUR, SLOT, floor_to, utc_day, utc_hour
 from lotlake.functions.geo import on_globe
+from lotlake.functions.keys import key_columns
+from lotlake.operators.joins import as_lookup
 from lotlake.schemas import AGENCIES, LOT_TYPES, SERIES, SILVER
+from lotlake.session import checkpoint
+from lotlake.sources.bronze_stores import from_source
 
 LOAD_GRACE_SECONDS = HOUR
 
-# Column sets that a reader might take for a key.
-_SUPPOSED_KEYS = {
-    "repeated_declared_key": ["carpark_id", "ingestion_timestamp"],
-    "repeated_reading": [*SERIES, "snapshot_timestamp"],
-    "repeated_row": SILVER.names,
-}
+_REPEAT_RULES = ["repeated_declared_key", "repeated_reading", "repeated_row"]
 
 
 def _row_rules() -> dict[str, Column]:
@@ -32,13 +32,30 @@ def _row_rules() -> dict[str, Column]:
 
 
 def check_rules(silver: DataFrame) -> DataFrame:
-    """One row per rule, with the rows that break it and the number of carparks they belong to."""
+    """One row per rule, with the rows that break it and the number of carparks they belong to.
+
+    Equal rows are also equal readings, so whole rows are shuffled only for the carparks and days in
+    which a reading repeats.
+    """
+
+    def repeats(rows: DataFrame, key: list[str], rule: str) -> DataFrame:
+        return rows.groupBy(key).agg((F.count("*") - 1).alias(rule)).where(F.col(rule) > 0)
+
     row_rules = _row_rules()
-    rules = [*row_rules, *_SUPPOSED_KEYS]
-    counts = silver.groupBy("carpark_id").agg(*(F.count_if(broken).alias(rule) for rule, broken in row_rules.items()))
-    for rule, key in _SUPPOSED_KEYS.items():
-        repeats = silver.groupBy(key).agg((F.count("*") - 1).alias(rule)).select("carpark_id", rule)
-        counts = counts.unionByName(repeats, allowMissingColumns=True)
+    rules = [*row_rules, *_REPEAT_RULES]
+    day = utc_day("snapshot_timestamp").alias("day")
+    repeated_readings = checkpoint(
+        repeats(silver, [*SERIES, "snapshot_timestamp"], "repeated_reading")
+        .groupBy("carpark_id", day)
+        .agg(F.sum("repeated_reading").alias("repeated_reading"))
+    )
+    suspects = silver.select("*", day).join(as_lookup(repeated_readings), ["carpark_id", "day"], "left_semi")
+    counts = silver.groupBy("carpark_id", "ingestion_timestamp").agg(
+        (F.count("*") - 1).alias("repeated_declared_key"),
+        *(F.count_if(broken).alias(rule) for rule, broken in row_rules.items()),
+    )
+    for more in (repeated_readings, repeats(suspects, SILVER.names, "repeated_row")):
+        counts = counts.unionByName(more, allowMissingColumns=True)
 
     def total(rule: str) -> Column:
         violations = F.coalesce(F.sum(rule), F.lit(0)).alias("violations")
@@ -73,6 +90,35 @@ def audit_loads(silver: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_lineage(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Check silver against the lta files it was built from, for each day that bronze still holds.
+
+    Every record of a valid file should be one silver row with that file's key. A file is *missing* if
+    silver has none of its records, *miscounted* if it has another number, and *orphaned* if silver
+    names it but bronze has no such valid file. Any of these means that the day ``needs_rebuild``.
+    """
+    expected = snapshots.where(from_source("lta") & is_valid()).select("object_key", "records")
+    loaded = silver.groupBy(F.col("source_filepath").alias("object_key")).agg(F.count("*").alias("rows"))
+    records, rows = F.col("records"), F.col("rows")
+    faults = {
+        "missing_files": (records > 0) & rows.isNull(),
+        "miscounted_files": records != rows,
+        "orphaned_files": records.isNull(),
+    }
+    return (
+        expected.join(loaded, "object_key", "full")
+        .groupBy(key_columns("object_key")["day"].alias("day"))
+        .agg(
+            F.count(records).alias("files"),
+            F.sum(records).alias("records"),
+            F.coalesce(F.sum(rows), F.lit(0)).alias("silver_rows"),
+            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        )
+        .where(F.col("files") > 0)
+        .withColumn("needs_rebuild", F.greatest(*faults) > 0)
+    )
+
+
 def capacity_coverage(silver: DataFrame) -> DataFrame:
     """Per UTC day and agency, the rows that got a capacity, lost it to an outage, or never have one."""
     matched, unmatched = F.col("matched"), F.col("row_count") - F.col("matched")

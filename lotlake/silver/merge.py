@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lotlake.bronze.snapshots import hdb_records, lta_records
 from lotlake.functions.clock import MINUTE
 from lotlake.operators.as_of import join_recent
+from lotlake.operators.joins import join_splittable
 
 # Records match within one hour folder, whatever their zone, agency or lot type.
 MATCH_KEYS = ["day", "hour", "snapshot_timestamp", "carpark_id"]
@@ -35,7 +36,7 @@ def first_entry() -> Column:
 def pair_records(snapshots: DataFrame, partner: Column | str) -> DataFrame:
     """Every lta record with ``partner``, a value of its last matching hdb record, or null without one."""
     winners = hdb_records(snapshots).groupBy(MATCH_KEYS).agg(last_listed(partner).alias("partner"))
-    return lta_records(snapshots).join(winners, MATCH_KEYS, "left")
+    return join_splittable(lta_records(snapshots), winners, MATCH_KEYS, "left")
 
 
 def merge_feeds(snapshots: DataFrame, ingested_at: datetime | None = None) -> DataFrame:

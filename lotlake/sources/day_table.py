@@ -47,18 +47,21 @@ class DayTable:
         rows = reader.parquet(*paths) if paths else no_rows(self.spark, stored)
         return rows.select(*self.schema.names, F.make_date("year", "month", "day").alias("day"), *self.subfolders)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> list[tuple]:
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = (), regroup: bool = True) -> list[tuple]:
         """Replace every folder that ``rows`` fall in, and return those folders as tuples.
 
         Folders named in ``partitions`` are replaced even if no row falls in them. Spark writes the new
         files aside and swaps them in once all tasks have succeeded, so a failed job changes nothing.
-        Adaptive execution splits a large folder over many tasks and packs small ones together.
+
+        Each task writes one file per folder that it holds rows of. ``regroup`` keeps that number low with
+        a shuffle that splits large folders over many tasks and packs small ones together. Turn it off
+        where tasks already hold few folders each.
         """
         keys = ["day", *self.subfolders]
+        rows = rows.select(*self.schema.names, *keys)
         observation = Observation()
         (
-            rows.select(*self.schema.names, *keys)
-            .hint("rebalance", *keys)
+            (rows.hint("rebalance", *keys) if regroup else rows)
             .observe(observation, F.collect_set(F.struct(*keys)).alias("partitions"))
             .withColumns({**day_folder_columns(), **{name: two_digits(name) for name in self.subfolders}})
             .sortWithinPartitions(*self._folder_columns, *self.order_by)
@@ -66,14 +69,10 @@ class DayTable:
             .parquet(self.root, mode="overwrite", partitionBy=self._folder_columns, compression="zstd")
         )
         written = sorted(tuple(partition) for partition in observation.get["partitions"])
-        filled = {self.path(partition) for partition in written}
-        self.clear(partition for partition in partitions if self.path(partition) not in filled)
-        return written
-
-    def clear(self, partitions: Iterable[Partition]) -> None:
-        """Replace the rows of the given innermost folders, where they exist, with none."""
-        for path in existing(self.spark, map(self.path, partitions)):
+        without_rows = set(map(self.path, partitions)) - set(map(self.path, written))
+        for path in existing(self.spark, sorted(without_rows)):
             no_rows(self.spark, self.schema).write.parquet(path, mode="overwrite", compression="zstd")
+        return written
 
     def days(self) -> list[date]:
         """The days that have a folder."""

@@ -28,6 +28,7 @@ class FullAlerts(StreamJob):
     """
 
     name = "full_alerts"
+    follows = "silver_history"
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)

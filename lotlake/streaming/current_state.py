@@ -19,6 +19,7 @@ class LatestState(RunningStateJob):
     """
 
     name = "latest_state"
+    follows = "bronze_files"
     state_schema = (
         "carpark_id string, lot_type string, "
         "free struct<at timestamp, file struct<name string, zone_id bigint>, position int, lots int, object_key string>, "
@@ -69,6 +70,7 @@ class LiveEta(RunningStateJob):
     """
 
     name = "live_eta"
+    follows = "bronze_files"
     state_schema = (
         "carpark_id string, lot_type string, newest array<struct<at timestamp, total bigint, n bigint>>, "
         "as_of timestamp, lots double, previous_lots double, capacity int, rate double, eta_hours double"

@@ -34,6 +34,7 @@ class HotSilver(StreamJob):
     """
 
     name = "hot_silver"
+    follows = "bronze_files"
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
@@ -73,13 +74,13 @@ class HotSilver(StreamJob):
         for day in sorted(set(days) - set(self.cold_days())):
             create_text(self.spark, f"{self.folder}/handed_over/{day}", "")
 
-    def retire_hot_files(self) -> None:
-        """Empty the hot folders of handed-over days. Call it once queries begun before the switch have ended."""
-        stale = self.hot.read(self.cold_days()).select("day", "hour").distinct().collect()
-        self.hot.clear(map(tuple, stale))
+    def superseded_folders(self) -> list[str]:
+        """The hot folders that no new reader lists any more, for the storage's retention rule to expire."""
+        return [self.hot.path(day) for day in sorted(set(self.cold_days()) & set(self.hot.days()))]
 
     def unified(self) -> DataFrame:
         """One silver table in which every ``day`` comes from exactly one ``tier``, ``cold`` or ``hot``."""
-        days = self.cold_days()
-        hot = self.hot.read().where(~F.col("day").isin(days)).drop("hour")
-        return self.cold.read(days).withColumn("tier", F.lit("cold")).unionByName(hot.withColumn("tier", F.lit("hot")))
+        cold_days = self.cold_days()
+        cold = self.cold.read(cold_days).withColumn("tier", F.lit("cold"))
+        hot = self.hot.read(set(self.hot.days()) - set(cold_days)).drop("hour").withColumn("tier", F.lit("hot"))
+        return cold.unionByName(hot)

@@ -3,52 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.functions.clock import HOUR, floor_to, micros_between, utc_day
+from lotlake.functions.clock import HOUR, MICROS, floor_to, micros_between, utc_day
 from lotlake.schemas import SERIES
+from lotlake.session import checkpoint_and_measure
 from lotlake.sources.day_table import DayTable
 from lotlake.streaming.job import StreamJob, log_batch
 
 _KEY = [*SERIES, "hour_start"]
 _FIGURES = (
     "carpark_id string, lot_type string, hour_start timestamp, n bigint, lots_sum bigint, min_lots int, max_lots int, "
-    "last struct<earliness bigint, lots int>, total_lots int"
+    "last_order bigint, last_lots int, total_lots int"
 )
 
 
 class HourlyAvailability(StreamJob):
-    """Takes silver rows, logs each batch's share of every hour, and adds up the shares of the days it touched."""
+    """Takes silver rows. Each batch stores a new edition of the hours it adds to, and the latest edition counts.
+
+    A batch thus costs as much as those hours, however late they come and however long the history is.
+    """
 
     name = "hourly_availability"
+    follows = "silver_history"
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
-        self.shares = DayTable(spark, f"{self.folder}/shares", _FIGURES, ["batch"])
-        self.hours = DayTable(spark, f"{self.folder}/hours", _FIGURES)
+        self.editions = DayTable(spark, f"{self.folder}/editions", _FIGURES, ["batch"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lots, hour_start = F.col("lots_available"), floor_to("snapshot_timestamp", HOUR)
-        # The smallest such struct is the latest row, and among equally late rows the fullest.
-        last = F.struct(micros_between("snapshot_timestamp", hour_start).alias("earliness"), lots.alias("lots"))
+        # Latest row first, then the fewest lots. One number instead of a struct keeps the aggregation hash-based.
+        earliness = micros_between("snapshot_timestamp", hour_start) + HOUR * MICROS // 2
         return stream.select(
             *SERIES,
             hour_start.alias("hour_start"),
             F.lit(1).alias("n"),
-            *(lots.alias(name) for name in ("lots_sum", "min_lots", "max_lots")),
-            last.alias("last"),
+            *(lots.alias(name) for name in ("lots_sum", "min_lots", "max_lots", "last_lots")),
+            (earliness * 2**32 + lots).alias("last_order"),
             "total_lots",
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = log_batch(self.shares, _add_up(batch), batch_id)
-        self.hours.replace(_add_up(self.shares.read(days)))
+        day = utc_day("hour_start")
+        hours, days = checkpoint_and_measure(batch.select("hour_start").distinct(), F.collect_set(day))
+        earlier = self.editions.read(days).where(F.col("batch") < batch_id)
+        stored = _latest_editions(earlier.join(_per_hour(hours), "hour_start", "left_semi"))
+        log_batch(self.editions, _add_up(batch.unionByName(stored)).withColumn("day", day), batch_id)
 
     def result(self) -> DataFrame:
         mean = (F.col("lots_sum") / F.col("n")).alias("mean_lots")
-        last = F.col("last.lots").alias("last_lots")
-        return self.hours.read().select(*_KEY, "n", mean, "min_lots", "max_lots", last, "total_lots")
+        figures = _latest_editions(self.editions.read())
+        return figures.select(*_KEY, "n", mean, "min_lots", "max_lots", "last_lots", "total_lots")
+
+
+def _per_hour(table: DataFrame) -> DataFrame:
+    """Broadcast a table with one row per clock hour, which is under 9,000 rows for a year."""
+    return F.broadcast(table)
+
+
+def _latest_editions(editions: DataFrame) -> DataFrame:
+    latest = editions.groupBy("hour_start").agg(F.max("batch").alias("batch"))
+    return editions.join(_per_hour(latest), ["hour_start", "batch"], "left_semi").drop("day", "batch")
 
 
-def _add_up(shares: DataFrame) -> DataFrame:
-    combine = {"n": F.sum, "lots_sum": F.sum, "min_lots": F.min, "max_lots": F.max, "last": F.min, "total_lots": F.max}
-    totals = shares.groupBy(_KEY).agg(*(function(name).alias(name) for name, function in combine.items()))
-    return totals.withColumn("day", utc_day("hour_start"))
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(_KEY).agg(
+        F.sum("n").alias("n"),
+        F.sum("lots_sum").alias("lots_sum"),
+        F.min("min_lots").alias("min_lots"),
+        F.max("max_lots").alias("max_lots"),
+        F.min("last_order").alias("last_order"),
+        F.min_by("last_lots", "last_order").alias("last_lots"),
+        F.max("total_lots").alias("total_lots"),
+    )

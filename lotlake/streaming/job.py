@@ -20,9 +20,10 @@ from lotlake.sources.versioned_table import VersionedTable
 
 
 class StreamJob(ABC):
-    """A stream that keeps its checkpoint and working tables in ``<lake>/level=stream/<name>``."""
+    """A job that ``follows`` an input table, with its checkpoint and tables in ``<lake>/level=stream/<name>``."""
 
     name: str
+    follows: str
 
     def __init__(self, spark: SparkSession, lake: str):
         self.spark = configure(spark)

@@ -19,6 +19,7 @@ class LtaLanding(StreamJob):
     """
 
     name = "lta_landing"
+    follows = "lta_pages"
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)

@@ -16,6 +16,7 @@ class FeedSessions(RunningStateJob):
     """Takes snapshot files, valid or not. Sessions are intervals, so a late file can extend or join old ones."""
 
     name = "feed_sessions"
+    follows = "bronze_files"
     state_schema = (
         "zone_id bigint, source string, first_landed timestamp, last_landed timestamp, files bigint, "
         "silent_seconds bigint"

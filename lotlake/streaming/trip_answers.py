@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotlake.functions.clock import utc_day, week_hour
 from lotlake.gold.capacity import rated_rows
 from lotlake.gold.carparks import carpark_places
-from lotlake.gold.trips import QUESTION, best_offers, offers
+from lotlake.gold.trips import offers, with_best_offers
 from lotlake.gold.week import week_profile
 from lotlake.operators.spatial import PLACE, TARGET
 from lotlake.sources.day_table import DayTable, days_of
@@ -25,6 +25,7 @@ class TripAnswers(StreamJob):
     """
 
     name = "trip_answers"
+    follows = "trip_requests"
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
@@ -42,9 +43,8 @@ class TripAnswers(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         answered = self.answers.read(days_of(batch)).where(F.col("batch") < batch_id)
-        best = best_offers(batch, self.offers.read(), 1)
         new_trips = batch.distinct().join(answered, "trip_id", "left_anti")
-        log_batch(self.answers, new_trips.join(best, QUESTION, "left"), batch_id)
+        log_batch(self.answers, with_best_offers(new_trips, self.offers.read(), 1, how="left"), batch_id)
 
     def result(self) -> DataFrame:
         return self.answers.read().drop("day", "batch")
