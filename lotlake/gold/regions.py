@@ -81,8 +81,10 @@ class CarparkSketches:
 
     def update(self, silver: DataFrame) -> None:
         """Replace the sketches of the local days that ``silver`` covers."""
+        # Ids go in hashed, because a sketch would skip the empty one.
+        sketch = F.hll_sketch_agg(F.xxhash64("carpark_id"), SKETCH_BITS)
         days = silver.groupBy("agency", local_day("snapshot_timestamp").alias("day"))
-        self.table.replace(days.agg(F.count("*").alias("row_count"), F.hll_sketch_agg("carpark_id", SKETCH_BITS).alias("sketch")))
+        self.table.replace(days.agg(F.count("*").alias("row_count"), sketch.alias("sketch")))
 
     def estimates(self) -> DataFrame:
         """Distinct carparks per day, over the trailing week and to date, from the stored sketches alone."""

@@ -54,7 +54,9 @@ def cluster_profiles(profiles: DataFrame, lake: str, k: int = CLUSTERS) -> DataF
     profiles, count = checkpoint_and_measure(profiles, F.count("*"))
     if count:
         features = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = KMeans(k=k, seed=1, maxIter=100, predictionCol="cluster").fit(features).transform(features)
+        # The block solver fails where there are fewer than k different profiles.
+        k_means = KMeans(k=k, seed=1, maxIter=100, solver="row", predictionCol="cluster")
+        assigned = k_means.fit(features).transform(features)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))
 

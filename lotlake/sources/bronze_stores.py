@@ -33,7 +33,7 @@ from lotlake.schemas import SOURCES
 from lotlake.session import checkpoint, configure
 from lotlake.sources.day_table import days_of, days_under
 from lotlake.sources.filesystem import existing
-from lotlake.sources.tables import batch_limit, no_rows, read_table, stream_table
+from lotlake.sources.tables import no_rows, read_table, stream_options, stream_table
 
 SLOT_KEYS = ["zone_id", "snapshot_timestamp"]
 
@@ -134,7 +134,7 @@ class LooseFiles(_HourFolders):
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The snapshot files as they land."""
-        reader = self.spark.readStream.format("text").options(**self.reader_options, **batch_limit(files_per_batch))
+        reader = self.spark.readStream.format("text").options(**self.reader_options, **stream_options(files_per_batch))
         return self._as_files(_with_lineage(reader.load(f"{self.lake}/{BRONZE_LEVEL}")))
 
     @staticmethod

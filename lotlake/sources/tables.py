@@ -10,6 +10,9 @@ from lotlake.session import configure
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 STREAM_BATCH_BYTES = 64 * 1024**3
 
+# By default a stream ignores files that were last modified a week before the newest, such as restored ones.
+STREAM_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -23,16 +26,15 @@ def read_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow an input table as files are added to it."""
-    reader = configure(spark).readStream.schema(INPUT_TABLES[name]).options(**batch_limit(files_per_batch))
+    reader = configure(spark).readStream.schema(INPUT_TABLES[name]).options(**stream_options(files_per_batch))
     # The stream source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The stream reader option that bounds one batch."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": STREAM_BATCH_BYTES}
+def stream_options(files_per_batch: int | None) -> dict[str, int | str]:
+    """The options of a file stream that takes bounded batches and skips no late file."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": STREAM_BATCH_BYTES}
+    return {**limit, "maxFileAge": STREAM_FILE_AGE}
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
