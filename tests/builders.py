@@ -1,6 +1,8 @@
 """Builders for small inputs. All ids, names and places in the tests are made up."""
 
 import json
+import os
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -77,6 +79,15 @@ def add_file(folder: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(arrow(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
+def add_loose_files(lake: Path, objects: Iterable[dict]) -> None:
+    """Store rows of ``bronze_files`` as one file each, as a stand-alone poller would."""
+    for row in objects:
+        path = lake / row["object_key"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["body"].encode())
+        os.utime(path, (row["landed_at"].timestamp(),) * 2)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of some or all columns, with timestamps as UTC instants."""
     table = (result.select(*columns) if columns else result).toArrow()
@@ -148,3 +159,8 @@ def attempt(request_id: int, poll_start: datetime, content, status=200, zone=1,
         "body": content if content is None or isinstance(content, str) else json.dumps(content),
         **more,
     }
+
+
+def page(request_id: int, poll_start: datetime, page_no: int, records, **more) -> dict:
+    """A row of ``lta_pages`` whose body holds ``records``."""
+    return attempt(request_id, poll_start, {"value": records}, page_no=page_no, **more)

@@ -1,5 +1,7 @@
 """Compare results as unordered sets of rows."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,3 +44,10 @@ def _canonical(rows: DataFrame | pa.Table, ignore) -> pd.DataFrame:
             exact[name] = plain.cast(pa.string()).to_numpy()
     frame = pd.DataFrame(exact | inexact)
     return frame.loc[frame.round(6).sort_values(list(frame.columns)).index].reset_index(drop=True)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after the DataFrame has been collected, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
