@@ -55,6 +55,13 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     bronze.land("hdb", hdb_snapshots(read_table(spark, options.tables, "hdb_responses")))
 
 
+def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy snapshots, unchanged, into a lake with a few large files per hour, which is faster to list and read."""
+    if options.into.rstrip("/") == options.lake.rstrip("/") and not options.export:
+        raise SystemExit("--into must be another lake, or the originals would be replaced")
+    BronzeLake(spark, options.into).pack(_bronze(spark, options).files(options.days))
+
+
 def _build_day(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build silver for the day before a trigger time."""
     bronze = _bronze(spark, options)
@@ -146,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("land", _land, lake, tables)
+    add("pack", _pack, lake, bronze, days).add_argument("--into", required=True, help="the lake to write")
     daily = add("build-day", _build_day, lake, bronze)
     daily.add_argument("--time", default=datetime.now(UTC).isoformat(), help="ISO 8601; by default now")
     daily.add_argument("--quarantine", action="store_true", help="set invalid files aside instead of failing")

@@ -1,9 +1,10 @@
-"""A typical-week table that absorbs each new silver load without reading history again."""
+"""A typical-week table that absorbs each new silver load without summing up history again."""
 
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,17 @@ _MOMENTS = (
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
-def loads_of(silver: DataFrame) -> list[datetime]:
-    """The distinct ingestion times, in order: one per run of a silver job."""
-    loads = silver.select(F.unix_micros("ingestion_timestamp")).distinct().collect()
-    return sorted(_EPOCH + timedelta(microseconds=micros) for (micros,) in loads)
+class Load(NamedTuple):
+    """The rows that one run of a silver job has left in the table."""
+
+    ingested_at: datetime
+    rows: int
+
+
+def loads_of(silver: DataFrame) -> list[Load]:
+    """The table's loads, oldest first."""
+    loads = silver.groupBy(F.unix_micros("ingestion_timestamp")).count().collect()
+    return sorted(Load(_EPOCH + timedelta(microseconds=micros), rows) for micros, rows in loads)
 
 
 class IncrementalWeek:
@@ -42,27 +50,30 @@ class IncrementalWeek:
     def __init__(self, spark: SparkSession, lake: str):
         self.table = VersionedTable(spark, f"{lake}/level=gold/incremental_week", _MOMENTS)
 
-    def applied_loads(self) -> list[datetime]:
+    def applied_loads(self) -> set[Load]:
         """The loads that the table holds."""
-        return [datetime.fromisoformat(load) for load in self.table.progress(default=[])]
+        return {Load(datetime.fromisoformat(time), rows) for time, rows in self.table.progress(default=[])}
 
-    def apply(self, silver: DataFrame, loads: Iterable[datetime]) -> None:
+    def apply(self, silver: DataFrame, loads: Iterable[Load]) -> None:
         """Merge in, as one step, the rows of those ``loads`` that are not applied yet."""
         applied = self.applied_loads()
-        fresh = sorted(set(loads) - set(applied))
-        if not fresh:
-            return
-        new = _moments(silver.where(F.col("ingestion_timestamp").isin(fresh)))
-        both = self.table.read().withColumnRenamed("moments", "old").join(new, _KEY, "full")
-        merged = both.select(*_KEY, _merge(F.col("old"), F.col("moments")).alias("moments"))
-        self.table.commit(merged, [load.isoformat() for load in applied + fresh])
+        fresh = set(loads) - applied
+        if fresh:
+            both = self.table.read().withColumnRenamed("moments", "old").join(_moments(silver, fresh), _KEY, "full")
+            self._commit(both.select(*_KEY, _merge(F.col("old"), F.col("moments")).alias("moments")), applied | fresh)
 
     def refresh(self, silver: DataFrame, backlog_until: datetime | None = None) -> None:
-        """Apply all new loads in order: those before ``backlog_until`` in one step, then step by step."""
+        """Catch up with the whole silver table: with loads before ``backlog_until`` in one step, then in order.
+
+        A rebuilt day comes back as a new load, and its old rows cannot be taken out of minima and maxima.
+        So if an applied load has lost rows, the table is computed afresh.
+        """
         loads = loads_of(silver)
+        if not self.applied_loads() <= set(loads):
+            self._commit(_moments(silver, loads), loads)
         if backlog_until:
-            self.apply(silver, (load for load in loads if load < backlog_until))
-        waiting = sorted(set(loads) - set(self.applied_loads()))
+            self.apply(silver, (load for load in loads if load.ingested_at < backlog_until))
+        waiting = sorted(set(loads) - self.applied_loads())
         for step in batched(waiting, max(1, math.ceil(len(waiting) / MAX_STEPS))):
             self.apply(silver, step)
 
@@ -80,8 +91,11 @@ class IncrementalWeek:
             "moments.last_load",
         )
 
+    def _commit(self, moments: DataFrame, loads: Iterable[Load]) -> None:
+        self.table.commit(moments, [(load.ingested_at.isoformat(), load.rows) for load in sorted(loads)])
+
 
-def _moments(silver: DataFrame) -> DataFrame:
+def _moments(silver: DataFrame, loads: Iterable[Load]) -> DataFrame:
     moments = F.struct(
         F.count("*").alias("n"),
         F.sum("lots_available").alias("total"),
@@ -90,7 +104,8 @@ def _moments(silver: DataFrame) -> DataFrame:
         F.max("lots_available").alias("high"),
         F.max("ingestion_timestamp").alias("last_load"),
     )
-    return silver.groupBy(*SERIES, week_hour("snapshot_timestamp").alias("week_hour")).agg(moments.alias("moments"))
+    rows = silver.where(F.col("ingestion_timestamp").isin([load.ingested_at for load in loads]))
+    return rows.groupBy(*SERIES, week_hour("snapshot_timestamp").alias("week_hour")).agg(moments.alias("moments"))
 
 
 def _merge(old: Column, new: Column) -> Column:

@@ -20,7 +20,9 @@ SKETCH_BITS = 14
 def _per_carpark(rated: DataFrame, *keys: Column | str) -> DataFrame:
     """Partial sums per carpark, after which counting distinct carparks touches few rows."""
     return rated.groupBy(*keys, "carpark_id").agg(
-        F.count("*").alias("n"), F.sum("availability").alias("availability_sum"), F.count_if("is_full").alias("full_rows")
+        F.count("*").alias("n"),
+        F.sum("availability").alias("availability_sum"),
+        F.count_if("is_full").alias("full_rows"),
     )
 
 

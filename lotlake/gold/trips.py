@@ -44,7 +44,10 @@ def offers(profile: DataFrame, places: DataFrame, k: int) -> DataFrame:
 def best_offers(questions: DataFrame, offered: DataFrame, k: int, radius_km: float = RADIUS_KM) -> DataFrame:
     """For each distinct usable target and ``week_hour``, the ``k`` offers within the radius that are most free."""
     usable = questions.where(on_globe(*TARGET)).select(QUESTION).distinct()
-    return top_k(join_within(usable, offered, radius_km, on=["week_hour"]), QUESTION, _freest_first(), k)
+    # Cutting decimals is costly, so it is done per offer and not per pair.
+    graded = offered.withColumn("grade", comparable("mean_availability"))
+    pairs = join_within(usable, graded, radius_km, on=["week_hour"])
+    return top_k(pairs, QUESTION, [F.desc("grade"), "carpark_id"], k).drop("grade")
 
 
 def with_best_offers(

@@ -44,7 +44,8 @@ class FullnessModel:
             .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS - 1))))
             .join(seen, [*SERIES, "step"], "left")
             .fillna(0)
-            .withColumns({"routine_hour": routine_hour, "hour_of_day": routine_hour % 24, "probability": F.lit(overall)})
+            .withColumns({"routine_hour": routine_hour, "hour_of_day": routine_hour % 24})
+            .withColumn("probability", F.lit(overall))
         )
         for keys, weight in _LEVELS:
             level = Window.partitionBy(*SERIES, *keys)

@@ -10,6 +10,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lotlake.functions.clock import HOUR, seconds_between
 
+# Once older readings weigh less than this, they can no longer change a result.
+_FORGOTTEN = 1e-30
+
 
 def holt_smooth(
     rows: DataFrame,
@@ -46,7 +49,7 @@ def holt_smooth(
             maps[0, 2, restarts] = observed[restarts]
 
             span = 1
-            while span < batch.num_rows:
+            while span < batch.num_rows and np.abs(maps[:, :2, span:]).max() > _FORGOTTEN:
                 later, earlier = maps[:, :, span:], maps[:, :, :-span]
                 composed = later[:, 0:1] * earlier[0] + later[:, 1:2] * earlier[1]
                 composed[:, 2] += later[:, 2]

@@ -48,7 +48,8 @@ def bronze_missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BRONZE_MISSING_SLOTS_SQL = f"""WITH {sql.bronze()},
 scheduled AS (
-    SELECT DISTINCT {sql.floor_to(sql.iso_instant("event_time"), 600)} AS slot FROM schedule_events WHERE cadence = '10m'),
+    SELECT DISTINCT {sql.floor_to(sql.iso_instant("event_time"), 600)} AS slot FROM schedule_events
+    WHERE cadence = '10m'),
 present AS (SELECT DISTINCT zone_id, source, snapshot_timestamp AS slot FROM valid),
 expected AS (
     SELECT zone_id, source, slot
@@ -130,7 +131,8 @@ SELECT object_key,
     CASE WHEN json_type(doc, 'value') = 'ARRAY' AND NOT json_exists(doc, 'values') THEN 'renamed'
         WHEN json_type(doc, 'values') = 'ARRAY' AND NOT json_exists(doc, 'value') THEN 'already'
         ELSE 'skipped' END AS action,
-    (CASE action WHEN 'renamed' THEN len(items) WHEN 'already' THEN json_array_length(doc, 'values') END)::INT AS records
+    (CASE action WHEN 'renamed' THEN len(items) WHEN 'already' THEN json_array_length(doc, 'values') END)::INT
+        AS records
 FROM files"""
 
 
@@ -200,7 +202,8 @@ def location_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LOCATION_PARSE_REPORT_SQL = f"""WITH {sql.bronze()},
 classed AS (
     SELECT carpark_id, location,
-        CASE WHEN latitude IS NULL THEN 'unreadable' WHEN NOT (isfinite(latitude) AND isfinite(longitude)) THEN 'not_finite'
+        CASE WHEN latitude IS NULL THEN 'unreadable'
+            WHEN NOT (isfinite(latitude) AND isfinite(longitude)) THEN 'not_finite'
             WHEN abs(latitude) > 90 OR abs(longitude) > 180 THEN 'out_of_range' ELSE 'usable' END AS class
     FROM lta)
 SELECT carpark_id, count(*) AS records, count(*) FILTER (class = 'unreadable') AS unreadable,

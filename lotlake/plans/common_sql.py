@@ -156,7 +156,8 @@ merged AS (
     SELECT carpark_id, snapshot_timestamp, coalesce(h.lot_type, l.lot_type) AS lot_type,
         coalesce(h.lots_available, l.lots_available) AS lots_available, h.total_lots, latitude AS location_latitude,
         longitude AS location_longitude, area, development, agency, l.object_key AS source_filepath, day
-    FROM lta l LEFT JOIN (FROM last_hdb WHERE entry_position = 0) h USING (day, hour, snapshot_timestamp, carpark_id))"""
+    FROM lta l LEFT JOIN (FROM last_hdb WHERE entry_position = 0) h
+        USING (day, hour, snapshot_timestamp, carpark_id))"""
 
 SNAPSHOTS = f"""{FILES}, {RECORDS},
 envelopes AS (
@@ -199,7 +200,8 @@ places AS (
     SELECT carpark_id, location_latitude AS latitude, location_longitude AS longitude
     FROM silver_history WHERE abs(location_latitude) <= 90 AND abs(location_longitude) <= 180
     QUALIFY row_number() OVER (
-        PARTITION BY carpark_id ORDER BY snapshot_timestamp DESC, location_latitude DESC, location_longitude DESC) = 1)"""
+        PARTITION BY carpark_id ORDER BY snapshot_timestamp DESC, location_latitude DESC,
+        location_longitude DESC) = 1)"""
 
 TRIP_DISTANCES = f"""{PLACES},
 trips AS (

@@ -111,7 +111,8 @@ def hot_full_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOT_FULL_ALERTS_SQL = """WITH
 counted AS (
-    SELECT carpark_id, lot_type, snapshot_timestamp, min(lots_available) AS lots_available, max(total_lots) AS total_lots
+    SELECT carpark_id, lot_type, snapshot_timestamp, min(lots_available) AS lots_available,
+        max(total_lots) AS total_lots
     FROM silver_history WHERE total_lots > 0 GROUP BY ALL),
 states AS (
     SELECT *, coalesce(last_value(CASE WHEN 20 * lots_available::BIGINT <= total_lots THEN 'full'

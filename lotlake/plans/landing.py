@@ -50,7 +50,8 @@ winners AS (
 def _landed_sql(source: str, id_key: str) -> str:
     return f"""WITH {_WINNERS}
 SELECT zone_id, snapshot_timestamp, poll_start, poll_end, pages, len(items)::INT AS records_count,
-    coalesce(array_to_string([{sql.text(f"json_extract(item, '{id_key}')")} FOR item IN items], ','), '') AS carpark_ids,
+    coalesce(array_to_string([{sql.text(f"json_extract(item, '{id_key}')")} FOR item IN items], ','), '')
+        AS carpark_ids,
     strftime({sql.utc("snapshot_timestamp")}, 'level=bronze/source={source}/year=%Y/month=%m/day=%d/hour=%H') AS folder
 FROM winners WHERE source = '{source}'"""
 
@@ -104,7 +105,8 @@ polls AS (
     FROM lta_pages LEFT JOIN endings USING (zone_id, poll_start) WHERE page_no BETWEEN 1 AND 9
     GROUP BY zone_id, poll_start, end_page)
 SELECT zone_id, poll_start, end_page IS NOT NULL AS ended, last_page,
-    coalesce(string_agg(page_no, ',' ORDER BY page_no) FILTER (items IS NULL AND ends IS NOT TRUE), '') AS missing_pages,
+    coalesce(string_agg(page_no, ',' ORDER BY page_no) FILTER (items IS NULL AND ends IS NOT TRUE), '')
+        AS missing_pages,
     coalesce(sum(len(items)), 0)::BIGINT AS records
 FROM (SELECT *, unnest(generate_series(1, last_page)) AS page_no FROM polls)
 LEFT JOIN answers USING (zone_id, poll_start, page_no)

@@ -104,7 +104,8 @@ options AS (
     FROM pairs JOIN cells ON cells.carpark_id = carpark_b WHERE distance_km <= 1 AND n >= 12
     QUALIFY row_number() OVER (
         PARTITION BY carpark_a, weekday, hour ORDER BY round(mean_availability, 9) DESC, carpark_b) = 1)
-FROM (SELECT carpark_id, weekday, hour FROM cells WHERE usually_full) LEFT JOIN options USING (carpark_id, weekday, hour)"""
+FROM (SELECT carpark_id, weekday, hour FROM cells WHERE usually_full)
+LEFT JOIN options USING (carpark_id, weekday, hour)"""
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,8 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEIGHBOUR_CORRELATION_SQL = f"""WITH {sql.RATED}, {_PAIRS},
-hours AS (SELECT carpark_id, date_trunc('hour', local_time) AS start, avg(availability) AS value FROM rated GROUP BY ALL)
+hours AS (SELECT carpark_id, date_trunc('hour', local_time) AS start, avg(availability) AS value FROM rated
+    GROUP BY ALL)
 SELECT carpark_a, carpark_b, distance_km, count(*) AS hours,
     CASE WHEN least(var_pop(a.value), var_pop(b.value)) >= 1e-12 THEN corr(a.value, b.value) END AS correlation
 FROM pairs JOIN hours a ON a.carpark_id = carpark_a JOIN hours b ON b.carpark_id = carpark_b AND b.start = a.start

@@ -90,7 +90,8 @@ def silver_late_file_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.repair_late_days(snapshots, silver)
 
 
-_DAY_TOTALS = "SELECT day, count(*) AS n, count(total_lots) AS matched, sum(lots_available) AS lots FROM merged GROUP BY day"
+_DAY_TOTALS = """
+SELECT day, count(*) AS n, count(total_lots) AS matched, sum(lots_available) AS lots FROM merged GROUP BY day"""
 _LATE = f"{sql.utc('landed_at')} >= day + 1"
 
 SILVER_LATE_FILE_REPAIR_SQL = f"""WITH
@@ -178,7 +179,8 @@ def silver_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_SCHEMA_CHECK_SQL = """WITH
 checked AS (
     SELECT carpark_id, lots_available < 0 AS negative_lots, coalesce(total_lots < 0, false) AS negative_total,
-        lot_type NOT IN ('C', 'H', 'S', 'Y', 'unknown') AS bad_lot_type, agency NOT IN ('HDB', 'LTA', 'URA') AS bad_agency,
+        lot_type NOT IN ('C', 'H', 'S', 'Y', 'unknown') AS bad_lot_type,
+        agency NOT IN ('HDB', 'LTA', 'URA') AS bad_agency,
         coalesce(lots_available > total_lots, false) AS over_capacity,
         location_latitude IS NULL OR location_longitude IS NULL AS no_location,
         NOT no_location AND (abs(location_latitude) > 90 OR abs(location_longitude) > 180) AS bad_location,
@@ -198,7 +200,8 @@ def silver_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SILVER_LOAD_AUDIT_SQL = f"""
 SELECT moment::DATE AS day, ingestion_timestamp, count(*) AS row_count, count(DISTINCT source_filepath) AS source_files,
-    count(DISTINCT moment) AS slots, min(snapshot_timestamp) AS first_snapshot, max(snapshot_timestamp) AS last_snapshot,
+    count(DISTINCT moment) AS slots, min(snapshot_timestamp) AS first_snapshot,
+    max(snapshot_timestamp) AS last_snapshot,
     (24 - count(DISTINCT hour(moment)))::INT AS empty_hours, NOT bool_or(hour(moment) = 23) AS unfinished,
     {sql.utc("ingestion_timestamp")} > day + INTERVAL 25 HOUR AS late
 FROM (SELECT *, {sql.utc("snapshot_timestamp")} AS moment FROM silver_history) GROUP BY day, ingestion_timestamp"""
@@ -232,4 +235,5 @@ SELECT {sql.utc("snapshot_timestamp")}::DATE AS day, agency, count(*) AS row_cou
     count(*) FILTER (total_lots IS NULL AND ever) AS missed, count(*) FILTER (NOT ever) AS never_matched,
     matched / row_count AS matched_share, count(DISTINCT carpark_id) AS carparks,
     count(DISTINCT carpark_id) FILTER (total_lots IS NOT NULL) AS carparks_matched
-FROM (SELECT *, count(total_lots) OVER (PARTITION BY carpark_id) > 0 AS ever FROM silver_history) GROUP BY day, agency"""
+FROM (SELECT *, count(total_lots) OVER (PARTITION BY carpark_id) > 0 AS ever FROM silver_history)
+GROUP BY day, agency"""

@@ -29,7 +29,8 @@ SELECT carpark_id, lot_type, snapshot_timestamp AS as_of, lots, capacity,
     CASE WHEN capacity <= 0 THEN 'no_capacity' WHEN is_full THEN 'full' WHEN change < 0 THEN 'filling'
         ELSE 'not_filling' END AS status,
     CASE status WHEN 'full' THEN 0 WHEN 'filling' THEN (lots - 0.05 * capacity) / usual END AS eta_hours
-FROM (SELECT *, avg(rate) OVER (PARTITION BY carpark_id, lot_type, hour) AS usual FROM readings) WHERE next_at IS NULL"""
+FROM (SELECT *, avg(rate) OVER (PARTITION BY carpark_id, lot_type, hour) AS usual FROM readings)
+WHERE next_at IS NULL"""
 
 
 def gold_eta_at_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def gold_eta_at_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GOLD_ETA_AT_LOOKUP_SQL = f"""WITH {sql.READINGS},
-states AS (SELECT *, avg(rate) OVER (PARTITION BY carpark_id, lot_type ORDER BY snapshot_timestamp) AS so_far FROM readings)
+states AS (SELECT *, avg(rate) OVER (PARTITION BY carpark_id, lot_type ORDER BY snapshot_timestamp) AS so_far
+    FROM readings)
 SELECT lookup_id, snapshot_timestamp AS as_of, lots, capacity,
     CASE WHEN is_full THEN 0 WHEN capacity > 0 AND change < 0 THEN (lots - 0.05 * capacity) / so_far END AS eta_hours
 FROM carpark_lookups l ASOF LEFT JOIN states s
@@ -84,7 +86,8 @@ reports AS (
     FROM silver_history GROUP BY ALL),
 states AS (
     SELECT carpark_id, lot_type, valid_from, {
-        development: last_value(development IGNORE NULLS) OVER in_time, area: last_value(area IGNORE NULLS) OVER in_time,
+        development: last_value(development IGNORE NULLS) OVER in_time,
+        area: last_value(area IGNORE NULLS) OVER in_time,
         total_lots: last_value(total_lots IGNORE NULLS) OVER in_time} AS state
     FROM reports WINDOW in_time AS (PARTITION BY carpark_id, lot_type ORDER BY valid_from)),
 versions AS (
@@ -108,7 +111,8 @@ spans AS (
     FROM observed WINDOW in_time AS (PARTITION BY carpark_id, lot_type ORDER BY tick))
 SELECT carpark_id, lot_type, to_timestamp(tick * 600) AS slot, lots, false AS filled FROM observed
 UNION ALL
-SELECT carpark_id, lot_type, to_timestamp(added * 600), lots + (next_lots - lots) * (added - tick) / (next_tick - tick), true
+SELECT carpark_id, lot_type, to_timestamp(added * 600),
+    lots + (next_lots - lots) * (added - tick) / (next_tick - tick), true
 FROM (SELECT *, unnest(range(tick + 1, next_tick)) AS added FROM spans WHERE next_tick - tick <= 6)"""
 
 
@@ -136,7 +140,8 @@ def stuck_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 STUCK_COUNTERS_SQL = f"""WITH {sql.READINGS}
 SELECT carpark_id, lot_type, min(snapshot_timestamp) AS run_start, max(snapshot_timestamp) AS run_end,
     count(*) AS readings, lots, bool_or(next_at IS NULL) AS ongoing
-FROM (SELECT *, number - row_number() OVER (PARTITION BY carpark_id, lot_type, lots ORDER BY number) AS run FROM readings)
+FROM (SELECT *, number - row_number() OVER (PARTITION BY carpark_id, lot_type, lots ORDER BY number) AS run
+    FROM readings)
 WHERE lots > 0 GROUP BY carpark_id, lot_type, lots, run
 HAVING count(*) >= 24 AND {sql.seconds("run_start", "run_end")} >= 6 * 3600"""
 
@@ -147,7 +152,8 @@ def daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_PEAKS_SQL = f"""WITH {sql.READINGS}
-SELECT carpark_id, lot_type, {sql.local("snapshot_timestamp")}::DATE AS day, count(*) AS readings, min(lots) AS min_lots,
+SELECT carpark_id, lot_type, {sql.local("snapshot_timestamp")}::DATE AS day, count(*) AS readings,
+    min(lots) AS min_lots,
     max(lots) AS max_lots, first(snapshot_timestamp ORDER BY lots, snapshot_timestamp) AS peak_at,
     coalesce(sum(-change) FILTER (change < 0 AND elapsed <= 1800), 0) AS arrivals,
     coalesce(sum(change) FILTER (change > 0 AND elapsed <= 1800), 0) AS departures
@@ -181,5 +187,6 @@ SELECT carpark_id, lot_type, snapshot_timestamp, lots, count(*) OVER past_hour A
     (SELECT p.lots FROM slots p WHERE p.carpark_id = s.carpark_id AND p.lot_type = s.lot_type
         AND p.snapshot_timestamp = s.snapshot_timestamp - INTERVAL 168 HOUR) AS lots_week_ago
 FROM slots s
-WINDOW past_hour AS (PARTITION BY carpark_id, lot_type ORDER BY epoch_us(snapshot_timestamp) RANGE 3599999999 PRECEDING),
+WINDOW past_hour AS (PARTITION BY carpark_id, lot_type ORDER BY epoch_us(snapshot_timestamp)
+    RANGE 3599999999 PRECEDING),
     past_day AS (PARTITION BY carpark_id, lot_type ORDER BY epoch_us(snapshot_timestamp) RANGE 86399999999 PRECEDING)"""

@@ -171,7 +171,8 @@ named AS (
     SELECT * EXCLUDE (area), local_time::DATE AS day,
         translate(trim(coalesce(area, ''), ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS area
     FROM rated)
-SELECT CASE grouping(agency, area, day) WHEN 0 THEN 'day' WHEN 1 THEN 'area' WHEN 3 THEN 'agency' ELSE 'total' END AS level,
+SELECT CASE grouping(agency, area, day) WHEN 0 THEN 'day' WHEN 1 THEN 'area'
+    WHEN 3 THEN 'agency' ELSE 'total' END AS level,
     agency, area, day, count(*) AS n, count(DISTINCT carpark_id) AS carparks, avg(availability) AS mean_availability,
     avg(is_full::INT) AS full_share
 FROM named GROUP BY ROLLUP (agency, area, day) HAVING n > 0"""
@@ -213,7 +214,8 @@ overall AS (
     SELECT carpark_id, count(*) AS n, avg(availability) AS mean_availability,
         if(var_pop(availability) < 1e-12, 0, var_pop(availability)) AS variance
     FROM rated GROUP BY ALL),
-weekly AS (SELECT carpark_id, count(*) AS week_cells, count(*) FILTER (usually_full) AS full_cells FROM cells GROUP BY ALL)
+weekly AS (SELECT carpark_id, count(*) AS week_cells, count(*) FILTER (usually_full) AS full_cells FROM cells
+    GROUP BY ALL)
 FROM overall JOIN weekly USING (carpark_id) LEFT JOIN places USING (carpark_id)"""
 
 
@@ -228,5 +230,6 @@ GOLD_INCREMENTAL_REFRESH_SQL = f"""
 SELECT carpark_id, lot_type, isodow({sql.local("snapshot_timestamp")})::INT AS weekday,
     hour({sql.local("snapshot_timestamp")})::INT AS hour, count(*) AS n, avg(lots_available) AS mean_lots,
     min(lots_available) AS min_lots, max(lots_available) AS max_lots,
-    if(var_pop(lots_available) < 1e-9, 0, var_pop(lots_available)) AS variance_lots, max(ingestion_timestamp) AS last_load
+    if(var_pop(lots_available) < 1e-9, 0, var_pop(lots_available)) AS variance_lots,
+    max(ingestion_timestamp) AS last_load
 FROM silver_history GROUP BY ALL"""

@@ -18,6 +18,10 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Feed data compresses about 25 to 1, so even a small file is worth splitting across cores.
     "spark.sql.files.openCostInBytes": "131072",
+    # One row can be a whole snapshot of a megabyte, so the usual 4,096 rows at a time may not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Merge a busy feed's session windows before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Split a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

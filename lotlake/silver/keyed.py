@@ -45,7 +45,10 @@ class KeyedSilver:
         changes, days = checkpoint_and_measure(one_row_per_key(silver), F.collect_set("day"))
         old, new = F.col("old"), F.col("new")
         action = (
-            F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
+            F.when(new.isNull(), "kept")
+            .when(old.isNull(), "inserted")
+            .when(old == new, "unchanged")
+            .otherwise("updated")
         )
         merged = (
             self.table.read(days)

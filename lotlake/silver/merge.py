@@ -16,7 +16,7 @@ from lotlake.operators.as_of import join_recent
 from lotlake.operators.joins import join_splittable
 
 # Records match within one hour folder, whatever their zone, agency or lot type.
-MATCH_KEYS = ["day", "hour", "snapshot_timestamp", "carpark_id"]
+MATCH_KEYS = ["carpark_id", "snapshot_timestamp", "day", "hour"]
 
 FALLBACK_SECONDS = 20 * MINUTE
 

@@ -23,11 +23,11 @@ def hdb_winners(snapshots: DataFrame) -> DataFrame:
         .withColumn("entry", first_entry())
         .groupBy(MATCH_KEYS)
         .agg(
-            last_listed(F.struct("entry", "object_key")).alias("winner"),
+            last_listed(F.struct("entry.*", "object_key")).alias("winner"),
             F.count("*").alias("listings"),
             (F.min("entry") != F.max("entry")).alias("conflict"),
         )
-        .select(*MATCH_KEYS, "winner.entry.*", "winner.object_key", "listings", "conflict")
+        .select("day", "hour", "snapshot_timestamp", "carpark_id", "winner.*", "listings", "conflict")
     )
 
 
@@ -74,9 +74,8 @@ def feed_differences(snapshots: DataFrame) -> DataFrame:
 def stale_updates(snapshots: DataFrame) -> DataFrame:
     """Per hdb carpark, how old its counts were when polled, by the update time that silver does not keep."""
     age = F.col("age")
-    ages = checkpoint(
-        hdb_records(snapshots).groupBy("carpark_id", micros_between("updated_at", "snapshot_timestamp").alias("age")).count()
-    )
+    records = hdb_records(snapshots).withColumn("age", micros_between("updated_at", "snapshot_timestamp"))
+    ages = checkpoint(records.groupBy("carpark_id", "age").count())
     classes = {
         "records": F.lit(True),
         "unreadable": age.isNull(),

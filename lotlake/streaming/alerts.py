@@ -76,4 +76,5 @@ def _full_at_close(turns: DataFrame, days: list[date]) -> DataFrame:
     def is_covered(day: Column) -> Column:
         return (day >= F.col("day")) & F.coalesce(day < F.col("next_turn_day"), F.lit(True))
 
-    return turns.where(F.col("event") == "full").select(*SERIES, F.explode(F.filter(F.lit(days), is_covered)).alias("day"))
+    covered_days = F.explode(F.filter(F.lit(days), is_covered))
+    return turns.where(F.col("event") == "full").select(*SERIES, covered_days.alias("day"))

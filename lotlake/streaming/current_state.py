@@ -11,6 +11,8 @@ from lotlake.schemas import SERIES
 from lotlake.sources.versioned_table import VersionedTable
 from lotlake.streaming.job import RunningStateJob
 
+_RECENCY = "at timestamp, file struct<name string, zone_id bigint>, position int"
+
 
 class LatestState(RunningStateJob):
     """The latest lta count and the latest hdb capacity of every series.
@@ -22,8 +24,7 @@ class LatestState(RunningStateJob):
     follows = "bronze_files"
     state_schema = (
         "carpark_id string, lot_type string, "
-        "free struct<at timestamp, file struct<name string, zone_id bigint>, position int, lots int, object_key string>, "
-        "capacity struct<at timestamp, file struct<name string, zone_id bigint>, position int, entry int, lots int>"
+        f"free struct<{_RECENCY}, lots int, object_key string>, capacity struct<{_RECENCY}, entry int, lots int>"
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,7 +89,10 @@ class LiveEta(RunningStateJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return lta_records(parse_snapshots(stream)).select(
-            *SERIES, F.col("snapshot_timestamp").alias("at"), F.col("lots_available").alias("total"), F.lit(1).alias("n")
+            *SERIES,
+            F.col("snapshot_timestamp").alias("at"),
+            F.col("lots_available").alias("total"),
+            F.lit(1).alias("n"),
         )
 
     def fold(self, state: DataFrame, batch: DataFrame) -> DataFrame:

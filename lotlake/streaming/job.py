@@ -1,7 +1,7 @@
 """What all streaming jobs share.
 
-Snapshots can land days late, and a watermark would drop them. The jobs therefore keep their state in
-tables, and make every batch safe to replay in one of two ways:
+Snapshots can land days late, and a watermark would drop them. State that is too large to stay in Spark's
+state store for good is therefore kept in tables, where a batch is made safe to replay in one of two ways:
 
 * A **batch log** is a ``DayTable`` with a folder per batch. A replay overwrites its own folders, and
   the output is recomputed from the log for just the hours or days that the batch touched.
@@ -24,6 +24,7 @@ class StreamJob(ABC):
 
     name: str
     follows: str
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, lake: str):
         self.spark = configure(spark)
@@ -32,7 +33,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row part of the job, which Spark plans together with the scan."""
+        """The part of the job that Spark plans together with the scan."""
 
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +48,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.apply_batch)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -1,50 +1,49 @@
 """Spells of steady delivery of each zone's feeds, and the silences between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotlake.functions.clock import MINUTE, period_index, seconds_between
-from lotlake.streaming.job import RunningStateJob
+from lotlake.functions.clock import MICROS, MINUTE, seconds_between
+from lotlake.sources.versioned_table import VersionedTable
+from lotlake.streaming.job import StreamJob
 
 # A silence of this length or more ends a session.
 SESSION_GAP_SECONDS = 25 * MINUTE
 
 _FEED = ["zone_id", "source"]
+_SESSION = (
+    "zone_id bigint, source string, first_landed timestamp, last_landed timestamp, files bigint, silent_seconds bigint"
+)
 
 
-class FeedSessions(RunningStateJob):
-    """Takes snapshot files, valid or not. Sessions are intervals, so a late file can extend or join old ones."""
+class FeedSessions(StreamJob):
+    """Takes snapshot files, valid or not, and groups them with session windows.
+
+    Spark's state store holds one row per session, so it grows with outages and not with files. All
+    sessions stay in it, because a late file can extend an old one or join two.
+    """
 
     name = "feed_sessions"
     follows = "bronze_files"
-    state_schema = (
-        "zone_id bigint, source string, first_landed timestamp, last_landed timestamp, files bigint, "
-        "silent_seconds bigint"
-    )
+    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, lake: str):
+        super().__init__(spark, lake)
+        self.sessions = VersionedTable(spark, f"{self.folder}/sessions", _SESSION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        landed = F.col("landed_at")
-        return stream.select(*_FEED, landed.alias("first_landed"), landed.alias("last_landed"), F.lit(1).alias("files"))
-
-    def fold(self, state: DataFrame, batch: DataFrame) -> DataFrame:
-        # Files within one gap length always share a session, so a busy feed shrinks before it is sorted.
-        spells = _join_spells(batch.withColumn("spell", period_index("first_landed", SESSION_GAP_SECONDS)))
-        in_order = Window.partitionBy(_FEED).orderBy("first_landed")
-        heard_until = F.max("last_landed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = seconds_between(heard_until, "first_landed") < SESSION_GAP_SECONDS
-        numbered = (
-            state.drop("silent_seconds")
-            .unionByName(spells)
-            .withColumn("starts", F.when(continues, 0).otherwise(1))
-            .withColumn("spell", F.sum("starts").over(in_order))
+        # Session windows that merely touch are merged, so they are made the least bit shorter than the gap.
+        session = F.session_window("landed_at", f"{SESSION_GAP_SECONDS * MICROS - 1} microseconds")
+        return stream.groupBy(*_FEED, session).agg(
+            F.min("landed_at").alias("first_landed"),
+            F.max("landed_at").alias("last_landed"),
+            F.count("*").alias("files"),
         )
-        silence = seconds_between("last_landed", F.lead("first_landed").over(in_order))
-        return _join_spells(numbered).withColumn("silent_seconds", F.floor(silence))
 
-    def result(self) -> DataFrame:
-        return self.state.read()
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        resumed = F.lead("first_landed").over(Window.partitionBy(_FEED).orderBy("first_landed"))
+        silent_seconds = F.floor(seconds_between("last_landed", resumed))
+        self.sessions.commit(batch.drop("session_window").withColumn("silent_seconds", silent_seconds))
 
-
-def _join_spells(parts: DataFrame) -> DataFrame:
-    combine = {"first_landed": F.min, "last_landed": F.max, "files": F.sum}
-    return parts.groupBy(*_FEED, "spell").agg(*(function(name).alias(name) for name, function in combine.items())).drop("spell")
+    def result(self) -> DataFrame:
+        return self.sessions.read()

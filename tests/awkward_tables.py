@@ -44,7 +44,7 @@ PLACES = {
 }
 ODD_PLACES = [(None, None), (1.3, None), (nan, nan), (inf, 103.7), (103.72, 1.32), (1.3, -180.5)]
 LOCATIONS = [
-    *("1.3 103.8", "  1.3 \t 103.8\n", "1.3 103.8", "+1. .5", "1_0 1e1_0", "-NaN iNf", "-infinity 1e999", "91 0"),
+    *("1.3 103.8", "  1.3 \t 103.8\n", "1.3\u00a0103.8", "+1. .5", "1_0 1e1_0", "-NaN iNf", "-infinity 1e999", "91 0"),
     *("", "n/a", "1.3", "1 2 3", "1.3,103.8", "1.3d 103", "1__0 5", "_1 5", "0x10 5", ". 5", "1e 5"),
 ]
 COUNTS = [0, 7, 7, 12, 5.0, 1e3, True, False, "8", " 9 ", "+5", "5.00", "1_000", "007", "-0", LARGEST_INT]
@@ -208,7 +208,8 @@ def _lta_pages(random: Random) -> list[dict]:
             odd = [{"value": None}, {"value": {}}, {"value": "[]"}, {"fault": 1}, '{"value": [', "[]", None]
             content = _rarely(random, content, *odd, chance=0.12)
             status = _rarely(random, 200, None, 429, 500, 204, chance=0.1)
-            rows.append(attempt(len(rows), poll_start, content, status, zone, random.choice([1, 2, 31.5]), page_no=page_no))
+            seconds = random.choice([1, 2, 31.5])
+            rows.append(attempt(len(rows), poll_start, content, status, zone, seconds, page_no=page_no))
     return rows
 
 
@@ -220,7 +221,8 @@ def _hdb_responses(random: Random) -> list[dict]:
             items = _rarely(random, [item, {"carpark_data": [1]}], [], None, item, [None], [[item]], ABSENT, chance=0.3)
             content = _rarely(random, json_object(items=items), None, "[]", '{"items": [{', chance=0.15)
             status = _rarely(random, 200, None, 429, 429, 503, chance=0.3)
-            rows.append(attempt(len(rows), poll_start, content, status, zone, random.choice([1, 2, 30, 40 * random.random()])))
+            seconds = random.choice([1, 2, 30, 40 * random.random()])
+            rows.append(attempt(len(rows), poll_start, content, status, zone, seconds))
     return rows
 
 

@@ -14,7 +14,7 @@ from lotlake.schemas import INPUT_TABLES
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():

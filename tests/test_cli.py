@@ -8,7 +8,18 @@ from lotlake.cli import main
 from lotlake.gold.incremental import IncrementalWeek
 from lotlake.sources.silver_lake import SilverLake
 from lotlake.streaming.hot_silver import HotSilver
-from tests.builders import START, add_file, add_loose_files, at, attempt, hdb_record, lta_record, page, rows_of, snapshot
+from tests.builders import (
+    START,
+    add_file,
+    add_loose_files,
+    at,
+    attempt,
+    hdb_record,
+    lta_record,
+    page,
+    rows_of,
+    snapshot,
+)
 
 TRIGGER = "2026-03-03T00:00:00Z"
 
@@ -24,7 +35,8 @@ def test_logs_become_bronze_silver_and_gold(spark, lake, tmp_path, run):
     for command in (["land", "--tables", tmp_path], ["build-day", "--time", TRIGGER], ["publish"], ["refresh-week"]):
         assert run(*command) == 0
 
-    assert rows_of(spark.table("lotlake_gold.typical_week"), "carpark_id", "mean_availability") == [("A", 0.1), ("B", 1)]
+    typical_week = spark.table("lotlake_gold.typical_week")
+    assert rows_of(typical_week, "carpark_id", "mean_availability") == [("A", 0.1), ("B", 1)]
     assert rows_of(IncrementalWeek(spark, lake).read(), "carpark_id", "mean_lots") == [("A", 5), ("B", 10)]
     for carpark_id, key in rows_of(SilverLake(spark, lake).read(), "carpark_id", "source_filepath"):
         assert f'"CarParkID":"{carpark_id}"' in Path(lake, key).read_text()
@@ -37,6 +49,16 @@ def test_an_invalid_file_fails_the_command_unless_it_may_be_set_aside(spark, lak
     assert SilverLake(spark, lake).read().count() == 1
 
 
+def test_packed_files_keep_their_lineage(spark, lake, tmp_path, run):
+    original, packed = snapshot("lta", START, [lta_record()]), str(tmp_path / "packed")
+    add_loose_files(Path(lake), [original])
+    assert run("pack", "2026-03-02", "--loose-files", "--into", packed) == 0
+    assert main(["build-day", "--lake", packed, "--time", TRIGGER], spark) == 0
+    assert rows_of(SilverLake(spark, packed).read(), "source_filepath") == [(original["object_key"],)]
+    with pytest.raises(SystemExit, match="another lake"):
+        run("pack", "2026-03-02", "--loose-files", "--into", lake)
+
+
 def test_a_backfilled_day_is_repaired_after_a_late_file(spark, lake, tmp_path, run):
     add_file(tmp_path, "schedule_events", [{"event_id": 1, "cadence": "1d", "event_time": TRIGGER}])
     add_file(tmp_path, "bronze_files", [snapshot("lta", START, [lta_record()])])

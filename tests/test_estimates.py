@@ -31,7 +31,8 @@ def data_dir(request) -> str:
 
 
 def true_profiles(data_dir: str) -> pd.DataFrame:
-    statement = f"WITH {common_sql.RATED} SELECT carpark_id, hour + if(weekday > 5, 24, 0) AS step, availability FROM rated"
+    statement = f"""WITH {common_sql.RATED}
+    SELECT carpark_id, hour + if(weekday > 5, 24, 0) AS step, availability FROM rated"""
     rows = run_sql(statement, data_dir).to_pandas()
     means = rows.pivot_table("availability", "step", "carpark_id").reindex(range(48))
     return means.fillna(rows.groupby("carpark_id")["availability"].mean()).T
@@ -56,7 +57,8 @@ def test_percentiles_are_within_one_percent_of_rank(spark, data_dir):
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     statement = f"""
-    WITH seen AS (SELECT DISTINCT agency, {common_sql.local("snapshot_timestamp")}::DATE AS day, carpark_id FROM silver_history)
+    WITH seen AS (
+        SELECT DISTINCT agency, {common_sql.local("snapshot_timestamp")}::DATE AS day, carpark_id FROM silver_history)
     SELECT agency, today, count(DISTINCT carpark_id) FILTER (day = today) AS one,
         count(DISTINCT carpark_id) FILTER (day > today - 7) AS week, count(DISTINCT carpark_id) AS ever
     FROM (SELECT DISTINCT agency, day AS today FROM seen) JOIN seen USING (agency) WHERE day <= today GROUP BY ALL"""

@@ -89,7 +89,8 @@ def test_instants_are_written_as_python_writes_them(check):
 
 
 def test_slots_start_every_ten_minutes(check):
-    cases = {at(): at(), at(seconds=599.999999): at(), at(minutes=17.5): at(minutes=10), at(seconds=-1): at(minutes=-10)}
+    starts = {0: 0, 599.999999: 0, 1053.5: 600, -1: -600}
+    cases = {at(seconds=second): at(seconds=start) for second, start in starts.items()}
     check(lambda instant: clock.floor_to(instant, clock.SLOT), cases)
 
 
@@ -104,7 +105,7 @@ def test_locations_are_exactly_two_numbers(check):
         "1.29375 103.85718": [1.29375, 103.85718],
         "-1.5 -0.25": [-1.5, -0.25],
         "  1.3 \t 103.8\n": [1.3, 103.8],
-        "1.3 103.8": [1.3, 103.8],
+        "1.3\u00a0103.8": [1.3, 103.8],
         "+1. .5": [1.0, 0.5],
         "1_0 1e3": [10.0, 1000.0],
         "-NaN -Infinity": pytest.approx([nan, -inf], nan_ok=True),

@@ -109,5 +109,14 @@ def test_each_load_counts_once_wherever_the_refresh_stopped(spark, lake, awkward
         IncrementalWeek(spark, lake).refresh(silver)
 
     table = IncrementalWeek(spark, lake)
-    assert sorted(table.applied_loads()) == loads
+    assert table.applied_loads() == set(loads)
     assert_same_rows(table.read(), run_sql(equivalent_sql("gold_incremental_refresh"), awkward_dir))
+
+
+def test_a_rebuilt_day_replaces_its_old_rows_in_the_incremental_week(spark, lake, history):
+    kept, replaced = (silver_row("A", at(weeks=n), 10**n, ingestion_timestamp=at(weeks=3)) for n in (1, 2))
+    rebuilt = silver_row("A", at(weeks=2), 20, ingestion_timestamp=at(weeks=4))
+    table = IncrementalWeek(spark, lake)
+    table.refresh(history(kept, replaced))
+    table.refresh(history(kept, rebuilt))
+    assert rows_of(table.read(), "n", "mean_lots", "max_lots") == [(2, 15.0, 20)]

@@ -17,6 +17,7 @@ from lotlake.operators.ranking import number_rows
 from lotlake.operators.similarity import nearest_vectors
 from lotlake.operators.smoothing import holt_smooth
 from lotlake.operators.spatial import PLACE, TARGET
+from lotlake.operators.trailing import with_trailing
 from tests.builders import at, rows_of
 
 
@@ -93,7 +94,8 @@ def test_as_of_joins_take_the_latest_earlier_row(table, within_seconds):
     random = Random(9)
 
     def moment(days):
-        return at(days=random.choice(days), minutes=10 * random.randrange(40), microseconds=random.choice([-1, 0, 0, 1]))
+        nudge = random.choice([-1, 0, 0, 1])
+        return at(days=random.choice(days), minutes=10 * random.randrange(40), microseconds=nudge)
 
     right = sorted({(random.choice("ab"), moment([0, 400])) for _ in range(60)})
     left = [(n, random.choice(["a", "a", "b", "c", None]), moment([-1, 0, 0, 30, 400])) for n in range(500)]
@@ -126,6 +128,18 @@ def test_rows_are_numbered_without_gaps_across_partitions(table, configured):
     assert rows_of(numbered, "place", "name") == [(place, name) for place, (name, _) in enumerate(in_order, 1)]
 
 
+def test_trailing_aggregates_equal_a_sliding_frame(table):
+    random = Random(13)
+    seconds = [600 * step + offset for step in range(-40, 40) for offset in (-1e-6, 0, 1e-6)]
+    sizes = {"dense": 200, "sparse": 12, "single": 1}
+    rows = [(key, at(seconds=s), random.uniform(-9, 99)) for key, n in sizes.items() for s in random.sample(seconds, n)]
+    found = rows_of(with_trailing(table(rows, "key", "time", "value"), ["key"], "time", "value", 3600))
+    assert len(found) == len(rows)
+    for key, now, _, mean, low in found:
+        frame = [value for other, then, value in rows if other == key and 0 <= (now - then).total_seconds() < 3600]
+        assert (mean, low) == (pytest.approx(np.mean(frame)), min(frame))
+
+
 def test_smoothing_equals_the_recurrence_across_batches_and_gaps(table, configured):
     configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
     random = Random(11)

@@ -65,10 +65,18 @@ def test_one_question_asked_by_everybody_is_answered_by_several_tasks(spark, ass
     lookup = {"carpark_id": "A", "lot_type": "C", "asked_at": START}
     lookups = frame(spark, "carpark_lookups", [{"lookup_id": number, **lookup} for number in range(ROWS)])
     assert_split(recommendations(trips, silver))
-    assert_split(carparks_within(trips, carpark_places(silver)))
     assert_split(eta_at_lookup(lookups.repartition(4), silver))
 
 
+def test_the_pairs_around_one_venue_are_shared_out_over_tasks(spark):
+    silver = frame(spark, "silver_history", [silver_row(name, START, 5) for name in "ABCDE"])
+    venue = {"requested_at": START, "target_latitude": 1.3, "target_longitude": 103.8}
+    trips = frame(spark, "trip_requests", [{"trip_id": number, **venue} for number in range(5 * ROWS)])
+    pairs = carparks_within(trips, carpark_places(silver))
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 25 * ROWS and max(per_task) < sum(per_task) / 2
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, awkward_dir, configured):
     small = QUERIES["gold_occupancy"](spark, awkward_dir)
     configured({BROADCAST_LIMIT_SETTING: 100})

@@ -84,7 +84,8 @@ def test_alerts_carry_over_days_and_yield_to_late_readings(spark, lake):
     def alerts_after(batch_id: int, lots_by_day: dict[int, int]) -> list[tuple]:
         rows = [silver_row("A", at(days=days), lots, 100) for days, lots in lots_by_day.items()]
         job.apply_batch(job.prepare(frame(spark, "silver_history", rows)), batch_id)
-        return [((moment - START).days, event) for moment, event in rows_of(job.result(), "snapshot_timestamp", "event")]
+        alerts = rows_of(job.result(), "snapshot_timestamp", "event")
+        return [((moment - START).days, event) for moment, event in alerts]
 
     assert alerts_after(0, {0: 6, 1: 5, 2: 10}) == [(1, "full")]
     assert alerts_after(1, {5: 0, 6: 11}) == [(1, "full"), (6, "open")]
@@ -92,6 +93,17 @@ def test_alerts_carry_over_days_and_yield_to_late_readings(spark, lake):
     assert alerts_after(3, {0: 0, 3: 0, 6: 0}) == [(0, "full")]
 
 
+def test_a_silence_of_exactly_the_gap_ends_a_session_until_a_late_file_bridges_it(spark, lake, tmp_path):
+    def sessions_after(*seconds: float) -> list[tuple]:
+        objects = [snapshot("lta", START, [], f"{second}", landed_at=at(seconds=second)) for second in seconds]
+        add_file(tmp_path, "bronze_files", objects)
+        sessions = FeedSessions(spark, lake).catch_up(ObjectTable(spark, str(tmp_path)).stream())
+        return rows_of(sessions, "first_landed", "files", "silent_seconds")
+
+    assert sessions_after(0, 1500, 2999.999999) == [(START, 1, 1500), (at(seconds=1500), 2, None)]
+    assert sessions_after(1) == [(START, 4, None)]
+
+
 def test_a_late_page_can_withdraw_a_landed_snapshot(spark, lake):
     job = LtaLanding(spark, lake)
 

@@ -102,6 +102,7 @@ def test_migration_changes_only_the_top_level_key_and_only_once(spark, lake):
 
     first, second = BronzeLake(spark, f"{lake}/first"), BronzeLake(spark, f"{lake}/second")
     report = migrate(files_of(spark, objects), first)
-    assert rows_of(report, "action", "records") == [("already", 1), ("renamed", 0), ("renamed", 1)] + [("skipped", None)] * 4
+    skipped = [("skipped", None)] * 4
+    assert rows_of(report, "action", "records") == [("already", 1), ("renamed", 0), ("renamed", 1), *skipped]
     assert rows_of(first.files(), "zone_id", "body") == list(enumerate(expected.values()))
     assert ("renamed",) not in rows_of(migrate(first.files(), second), "action")
