@@ -20,7 +20,7 @@ def incomplete_polls(pages: DataFrame) -> DataFrame:
     sizes = F.array_compact(F.slice("sizes", 1, F.col("last_page")))
     return (
         lta_polls(pages.where(F.col("page_no").between(1, MAX_PAGES)))
-        .withColumn("sizes", F.transform("answers.records", F.array_size))
+        .withColumn("sizes", F.col("answers.size"))
         .withColumn("last_page", F.coalesce("end_page", "last_attempted"))
         .select(
             *POLL,

@@ -2,7 +2,8 @@
 
 A poll is one (``zone_id``, ``poll_start``). Its records are carried as received and not validated:
 bronze keeps what the feed said. The snapshots have the columns ``zone_id``, ``snapshot_timestamp``,
-``poll_start``, ``poll_end``, ``pages`` and ``records``, ready for ``BronzeLake.land``.
+``poll_start``, ``poll_end``, ``pages``, ``records_count`` and ``records``, the list as JSON text, ready
+for ``BronzeLake.land``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotlake.functions.binding import let, with_columns_once
 from lotlake.functions.clock import SLOT, floor_to
-from lotlake.functions.json_values import as_list, as_type, member, parse_document
+from lotlake.functions.json_values import as_type, concat_lists, list_length, member, member_text, parse_document
 from lotlake.operators.ranking import top_k
 
 POLL = ["zone_id", "poll_start"]
@@ -23,24 +24,24 @@ HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
 
 
-def lta_polls(pages: DataFrame) -> DataFrame:
+def lta_polls(pages: DataFrame, *details: Column) -> DataFrame:
     """One row per lta poll.
 
-    * ``answers``: for each page from 1, its earliest sound response as (``records``, ``ends``), else null;
-      ``records`` is null if the response had no list;
+    * ``answers``: for each page from 1, its earliest sound response, else null. An answer has the ``size``
+      of its list (null without one), whether it ``ends`` the poll, and any ``details`` of its log row;
     * ``end_page``: the first page that came back empty, null if none did;
     * ``last_attempted`` and ``poll_end``: the greatest page number and response time of any attempt.
 
     Each page has its own aggregate, so repeats collapse before the shuffle and a poll never holds more
-    than ``MAX_PAGES`` bodies.
+    than ``MAX_PAGES`` answers.
     """
 
     def answer(page: Column) -> Column:
-        def describe(records: Column) -> Column:
-            ends = F.is_variant_null(page["value"]) | F.array_size(records).eqNullSafe(0)
-            return F.struct(records.alias("records"), ends.alias("ends"))
+        def describe(size: Column) -> Column:
+            ends = F.is_variant_null(page["value"]) | size.eqNullSafe(0)
+            return F.struct(size.alias("size"), ends.alias("ends"), *details)
 
-        return F.when(page.isNotNull(), let(as_list(page["value"]), describe))
+        return F.when(page.isNotNull(), let(list_length(page["value"]), describe))
 
     def earliest(page_no: int) -> Column:
         usable = (F.col("page_no") == page_no) & F.col("answer").isNotNull()
@@ -65,8 +66,14 @@ def lta_snapshots(pages: DataFrame) -> DataFrame:
     pages before the empty one; one more than ``MAX_PAGES`` marks a poll that never reached it.
     """
     page_count = F.coalesce(F.col("end_page") - 1, F.lit(MAX_PAGES + 1))
-    lists = F.array_compact(F.slice("answers", 1, page_count))["records"]
-    polls = lta_polls(pages).select(*POLL, "poll_end", page_count.alias("pages"), F.flatten(lists).alias("records"))
+    counted = F.array_compact(F.slice("answers", 1, page_count))
+    polls = lta_polls(pages, member_text(F.col("body"), "value").alias("records")).select(
+        *POLL,
+        "poll_end",
+        page_count.alias("pages"),
+        F.aggregate(counted["size"], F.lit(0), lambda total, size: total + size).alias("records_count"),
+        concat_lists(counted["records"]).alias("records"),
+    )
     return _latest_per_slot(polls)
 
 
@@ -81,12 +88,14 @@ def hdb_snapshots(responses: DataFrame) -> DataFrame:
         item = as_type(member(response["items"], "$[0]"), "struct<carpark_data variant>")
         answered = response.isNotNull() & (response["items"].isNull() | item.isNotNull())
         refused = ~F.col("status").isin(HTTP_OK, HTTP_RATE_LIMITED)
-        records = as_list(F.coalesce(item["carpark_data"], F.parse_json(F.lit("[]"))))
-        return F.struct((answered | refused).alias("decisive"), F.when(answered, records).alias("records"))
+        size = F.when(item["carpark_data"].isNull(), 0).otherwise(list_length(item["carpark_data"]))
+        return F.struct((answered | refused).alias("decisive"), F.when(answered, size).alias("records_count"))
 
     attempts = responses.dropDuplicates(["request_id"])
     tried = top_k(attempts, POLL, ["received_at", "request_id"], MAX_ATTEMPTS)
-    ending = F.struct(F.col("received_at").alias("poll_end"), F.lit(1).alias("pages"), "outcome.records")
+    first_item = F.get_json_object(member_text(F.col("body"), "items"), "$[0]")
+    records = F.coalesce(member_text(first_item, "carpark_data"), F.lit("[]")).alias("records")
+    ending = F.struct(F.col("received_at").alias("poll_end"), F.lit(1).alias("pages"), "outcome.records_count", records)
     polls = (
         with_columns_once(tried, outcome=let(_response("items"), outcome))
         .where("outcome.decisive")
@@ -106,11 +115,12 @@ def _arrival_order() -> Column:
 
 
 def _latest_per_slot(polls: DataFrame) -> DataFrame:
-    """Void polls are those whose ``records`` are null."""
-    unvoided_start = F.when(F.col("records").isNotNull(), F.col("poll_start"))
+    """Void polls are those whose ``records_count`` is null."""
+    unvoided_start = F.when(F.col("records_count").isNotNull(), F.col("poll_start"))
+    poll = F.struct("poll_start", "poll_end", "pages", "records_count", "records")
     return (
         polls.groupBy("zone_id", floor_to("poll_start", SLOT).alias("snapshot_timestamp"))
-        .agg(F.max_by(F.struct("poll_start", "poll_end", "pages", "records"), unvoided_start).alias("poll"))
+        .agg(F.max_by(poll, unvoided_start).alias("poll"))
         .where(F.col("poll").isNotNull())
         .select("zone_id", "snapshot_timestamp", "poll.*")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotlake.functions.clock import HOUR, seconds_between
+from lotlake.operators.joins import as_lookup
 from lotlake.schemas import SERIES
 
 
@@ -27,21 +28,22 @@ def whole_series() -> WindowSpec:
     return in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def readings(silver: DataFrame) -> DataFrame:
+def readings(silver: DataFrame, capacities: DataFrame | None = None) -> DataFrame:
     """The mean free ``lots`` per series and ``snapshot_timestamp``, with the ``capacity`` at that time.
 
     Capacity is the largest reported then, else the largest ever reported, else the most lots ever free.
+    Where ``silver`` is only a part of history, pass the ``series_capacities`` of the whole.
     """
-    capacity = F.coalesce("reported", F.max("reported").over(whole_series()), F.max("peak").over(whole_series()))
-    return (
-        silver.groupBy(*SERIES, "snapshot_timestamp")
-        .agg(
-            F.avg("lots_available").alias("lots"),
-            F.max("total_lots").alias("reported"),
-            F.max("lots_available").alias("peak"),
-        )
-        .select(*SERIES, "snapshot_timestamp", "lots", capacity.alias("capacity"))
+    polls = silver.groupBy(*SERIES, "snapshot_timestamp").agg(
+        F.avg("lots_available").alias("lots"),
+        F.max("total_lots").alias("reported"),
+        F.max("lots_available").alias("peak"),
     )
+    if capacities is None:
+        fallbacks = [F.max(column).over(whole_series()) for column in ("reported", "peak")]
+    else:
+        polls, fallbacks = polls.join(as_lookup(capacities), SERIES), ["series_total", "series_peak"]
+    return polls.select(*SERIES, "snapshot_timestamp", "lots", F.coalesce("reported", *fallbacks).alias("capacity"))
 
 
 def steps(silver: DataFrame) -> DataFrame:

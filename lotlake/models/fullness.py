@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlake.functions.clock import DAY, HOUR, SLOT, routine_step
-from lotlake.gold.capacity import is_full
+from lotlake.gold.capacity import is_full, series_capacities
 from lotlake.gold.readings import readings
 from lotlake.schemas import SERIES
 from lotlake.session import checkpoint_and_measure
@@ -67,10 +67,11 @@ class FullnessModel:
 
     def backtest(self, silver: DataFrame, since: datetime) -> DataFrame:
         """Score every reading from ``since`` on that has a capacity, beside whether it really was full."""
-        return self.predict(labelled_readings(silver).where(F.col("snapshot_timestamp") >= since))
+        recent = silver.where(F.col("snapshot_timestamp") >= since)
+        return self.predict(labelled_readings(recent, series_capacities(silver)))
 
 
-def labelled_readings(silver: DataFrame) -> DataFrame:
-    """The readings with a positive capacity, as ``is_full`` or not."""
-    with_capacity = readings(silver).where(F.col("capacity") > 0)
+def labelled_readings(silver: DataFrame, capacities: DataFrame | None = None) -> DataFrame:
+    """The ``readings`` with a positive capacity, as ``is_full`` or not."""
+    with_capacity = readings(silver, capacities).where(F.col("capacity") > 0)
     return with_capacity.select(*SERIES, "snapshot_timestamp", is_full("lots").alias("is_full"))

@@ -39,10 +39,6 @@ SLOT_KEYS = ["zone_id", "snapshot_timestamp"]
 
 _TEXT_COLUMNS = "text string, file_key string, modified_at timestamp"
 _PACKED_OBJECT = "zone_id bigint, object_key string, landed_micros bigint, body string"
-_ANY_LINE = (
-    "timestamp string, source string, poll_start string, poll_end string, pages int, records_count int, "
-    f"value array<variant>, {_PACKED_OBJECT}"
-)
 
 
 class SnapshotStore(Protocol):
@@ -163,7 +159,7 @@ class BronzeLake(_HourFolders):
     def pack(self, files: DataFrame) -> None:
         """Copy snapshot files of another store into this lake, replacing the hour folders they lie in."""
         landed = F.unix_micros("landed_at").alias("landed_micros")
-        lines = files.select("source", "day", "hour", "object_key", "zone_id", landed, "body")
+        lines = files.withColumn("text", F.to_json(F.struct("object_key", "zone_id", landed, "body")))
         _write_hours(lines, f"{self.lake}/{BRONZE_LEVEL}", outer_folders=["source"])
 
     def land(self, source: str, snapshots: DataFrame, slots: DataFrame | None = None) -> None:
@@ -174,18 +170,18 @@ class BronzeLake(_HourFolders):
         """
         root = f"{self.lake}/{source_folder(source)}"
         hour = {"day": utc_day("snapshot_timestamp"), "hour": utc_hour("snapshot_timestamp")}
-        lines = snapshots.withColumns(hour).select(*SLOT_KEYS, "day", "hour", _envelope(source).alias("line"))
+        lines = snapshots.withColumns(hour).select(*SLOT_KEYS, "day", "hour", _envelope(source).alias("text"))
         emptied = set()
         if existing(self.spark, [root]):
             lines = checkpoint(lines)
             slots = lines if slots is None else slots.withColumns(hour)
             touched = _hour_folders(source, slots)
             kept = self._lines(touched).join(slots.select(SLOT_KEYS).distinct(), SLOT_KEYS, "left_anti")
-            lines = checkpoint(kept.unionByName(lines, allowMissingColumns=True))
+            lines = checkpoint(kept.unionByName(lines))
             emptied = touched - _hour_folders(source, lines)
-        _write_hours(lines.select("day", "hour", "line.*"), root)
+        _write_hours(lines, root)
         for path in existing(self.spark, (f"{self.lake}/{folder}" for folder in emptied)):
-            no_rows(self.spark, _PACKED_OBJECT).write.json(path, mode="overwrite")
+            no_rows(self.spark, "text string").write.mode("overwrite").text(path)
 
     def _objects(self, folders: Iterable[str]) -> DataFrame:
         lines = with_columns_once(self._read(folders), packed=F.from_json("text", _PACKED_OBJECT))
@@ -201,29 +197,31 @@ class BronzeLake(_HourFolders):
     def _lines(self, folders: Iterable[str]) -> DataFrame:
         slot = let(member(F.try_parse_json("body"), "$.timestamp"), as_instant).alias("snapshot_timestamp")
         objects = self._objects(folders).withColumns(key_columns("object_key"))
-        return objects.select("zone_id", slot, "day", "hour", F.from_json("text", _ANY_LINE).alias("line"))
+        return objects.select("zone_id", slot, "day", "hour", "text")
 
 
 def _envelope(source: str) -> Column:
-    return F.struct(
+    head = F.struct(
         format_iso("snapshot_timestamp").alias("timestamp"),
         F.lit(source).alias("source"),
         format_iso("poll_start").alias("poll_start"),
         format_iso("poll_end").alias("poll_end"),
         "pages",
-        F.array_size("records").alias("records_count"),
-        F.col("records").alias("value"),
+        "records_count",
         "zone_id",
     )
+    return F.concat(F.rtrim(F.to_json(head), F.lit("}")), F.lit(',"value":'), "records", F.lit("}"))
 
 
 def _write_hours(lines: DataFrame, root: str, outer_folders: Sequence[str] = ()) -> None:
     (
-        lines.hint("rebalance", *outer_folders, "day", "hour")
+        lines.select(*outer_folders, "day", "hour", "text")
+        .hint("rebalance", *outer_folders, "day", "hour")
         .withColumns({**day_folder_columns(), "hour": two_digits("hour")})
         .write.option("partitionOverwriteMode", "dynamic")
         .partitionBy(*outer_folders, "year", "month", "day", "hour")
-        .json(root, mode="overwrite")
+        .mode("overwrite")
+        .text(root)
     )
 
 

@@ -25,7 +25,8 @@ from tests.builders import (
 
 
 def records_by_zone(snapshots) -> list[tuple]:
-    return rows_of(snapshots.selectExpr("zone_id", "pages", "cast(records AS array<string>)"))
+    rows = rows_of(snapshots, "zone_id", "pages", "records")
+    return [(zone, pages, json.loads(records)) for zone, pages, records in rows]
 
 
 def test_pages_are_appended_up_to_the_first_empty_one(spark):
@@ -73,8 +74,9 @@ def test_hdb_polls_try_three_times(spark):
 
 
 def test_a_landed_envelope_keeps_its_records_as_received(spark, lake):
-    records = [lta_record("广", "7", Area=None, Rates={"day": [1.25, True]}), None, "closed"]
-    log = [page(1, at(minutes=17, seconds=0.5), 1, records), page(2, at(minutes=17, seconds=0.5), 2, [], seconds=2.5)]
+    records = [lta_record("广", "7", Area=None, Rates={"day": [1.25, 5.0, True, 10**40]}), None, "closed\n"]
+    start = at(minutes=17, seconds=0.5)
+    log = [attempt(1, start, json.dumps({"value": records}, indent=2), page_no=1), page(2, start, 2, [], seconds=2.5)]
     BronzeLake(spark, lake).land("lta", lta_snapshots(frame(spark, "lta_pages", log)))
 
     (file,) = Path(lake).glob("level=bronze/source=lta/year=2026/month=03/day=02/hour=00/part-*")
@@ -88,6 +90,7 @@ def test_a_landed_envelope_keeps_its_records_as_received(spark, lake):
         "value": records,
         "zone_id": 1,
     }
+    assert json.dumps(json.loads(file.read_bytes())["value"]) == json.dumps(records)
 
 
 def test_landing_a_slot_again_replaces_only_that_snapshot(spark, lake):

@@ -1,7 +1,8 @@
 """Every ready-made query against its independent statement in SQL."""
 
 import re
-
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 import pytest
 
 from lotlake.plans.catalog import QUERIES, equivalent_sql
@@ -48,32 +49,43 @@ MEASURING = [
 RUN_COLUMNS = {"ingestion_timestamp", "source_filepath"}
 
 
-def assert_matches_sql(spark, name: str, data_dir: str) -> int:
-    result = QUERIES[name](spark, data_dir)
-    actual, expected = result.toArrow(), run_sql(equivalent_sql(name), data_dir)
-    unstated = RUN_COLUMNS & set(actual.column_names) - set(expected.column_names)
-    assert all(actual[column].null_count == 0 for column in unstated)
-    assert_same_rows(actual, expected, ignore=unstated)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    return actual.num_rows
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        add_file(folder, table, [])
+    return str(folder)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
-    assert assert_matches_sql(spark, name, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def runs(request, spark) -> dict[tuple[str, str], Future]:
+    """The runs that the selected tests need. Small queries mostly wait on planning, so several go at a time."""
 
+    def run(name: str, data_dir: str) -> tuple:
+        result, statement = QUERIES[name](spark, data_dir), equivalent_sql(name)
+        return result, result.toArrow(), statement and run_sql(statement, data_dir)
 
-@pytest.mark.parametrize("name", MAIN)
-def test_matches_sql_on_sample_data(spark, sample_dir, name):
-    assert assert_matches_sql(spark, name, sample_dir) > 0
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
 
 
-@pytest.mark.parametrize("name", MEASURING)
-def test_empty_tables_are_no_error(spark, tmp_path, name):
-    for table in INPUT_TABLES:
-        add_file(tmp_path, table, [])
-    rows = QUERIES[name](spark, str(tmp_path)).collect()
+@pytest.mark.parametrize(("name", "tables"), [*product(WITH_SQL, ["awkward_dir"]), *product(MAIN, ["sample_dir"])])
+def test_matches_sql(runs, name, tables):
+    result, actual, expected = runs[name, tables].result()
+    unstated = RUN_COLUMNS & set(actual.column_names) - set(expected.column_names)
+    assert actual.num_rows > 0 and all(actual[column].null_count == 0 for column in unstated)
+    assert_same_rows(actual, expected, ignore=unstated)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+
+
+@pytest.mark.parametrize(("name", "tables"), [*product(MEASURING, ["empty_dir"])])
+def test_empty_tables_are_no_error(runs, name, tables):
+    _, actual, _ = runs[name, tables].result()
     if name == "silver_schema_check":
-        assert [(row.violations, row.carparks) for row in rows] == [(0, 0)] * 11
+        assert actual["violations"].to_pylist() == actual["carparks"].to_pylist() == [0] * 11
     else:
-        assert rows == []
+        assert actual.num_rows == 0
