@@ -61,6 +61,12 @@ def seconds(start: str, end: str) -> str:
     return f"((epoch_us({end}) - epoch_us({start})) / 1e6)"
 
 
+def on_globe(prefix: str) -> str:
+    """SQL for whether a pair of coordinates is a real place. Parquet statistics can hide NaN from a range test."""
+    latitude, longitude = f"{prefix}_latitude", f"{prefix}_longitude"
+    return f"(isfinite({latitude} + {longitude}) AND abs({latitude}) <= 90 AND abs({longitude}) <= 180)"
+
+
 def distance(latitude: str, longitude: str, to_latitude: str, to_longitude: str) -> str:
     """SQL for a great-circle distance in kilometres."""
     return f"""(2 * 6371.0088 * asin(sqrt(least(1, pow(sin(radians({to_latitude} - {latitude}) / 2), 2)
@@ -195,19 +201,18 @@ cells AS (
         avg(availability) AS mean_availability, n >= 12 AND 5 * full_rows >= 4 * n AS usually_full
     FROM rated GROUP BY carpark_id, weekday, hour)"""
 
-PLACES = """
+PLACES = f"""
 places AS (
     SELECT carpark_id, location_latitude AS latitude, location_longitude AS longitude
-    FROM silver_history WHERE abs(location_latitude) <= 90 AND abs(location_longitude) <= 180
-    QUALIFY row_number() OVER (
-        PARTITION BY carpark_id ORDER BY snapshot_timestamp DESC, location_latitude DESC,
-        location_longitude DESC) = 1)"""
+    FROM silver_history WHERE {on_globe("location")}
+    QUALIFY row_number() OVER (PARTITION BY carpark_id
+        ORDER BY snapshot_timestamp DESC, location_latitude DESC, location_longitude DESC) = 1)"""
 
 TRIP_DISTANCES = f"""{PLACES},
 trips AS (
     SELECT DISTINCT *, isodow({local("arrival_time")})::INT AS weekday, hour({local("arrival_time")})::INT AS hour
     FROM trip_requests),
-usable_trips AS MATERIALIZED (FROM trips WHERE abs(target_latitude) <= 90 AND abs(target_longitude) <= 180),
+usable_trips AS (FROM trips WHERE {on_globe("target")}),
 distances AS (
     SELECT *, {distance("target_latitude", "target_longitude", "latitude", "longitude")} AS distance_km
     FROM usable_trips, places)"""

@@ -183,7 +183,7 @@ checked AS (
         agency NOT IN ('HDB', 'LTA', 'URA') AS bad_agency,
         coalesce(lots_available > total_lots, false) AS over_capacity,
         location_latitude IS NULL OR location_longitude IS NULL AS no_location,
-        NOT no_location AND (abs(location_latitude) > 90 OR abs(location_longitude) > 180) AS bad_location,
+        NOT no_location AND NOT {sql.on_globe("location")} AS bad_location,
         epoch_us(snapshot_timestamp) % 600000000 <> 0 AS off_slot,
         row_number() OVER (PARTITION BY carpark_id, ingestion_timestamp) > 1 AS repeated_declared_key,
         row_number() OVER (PARTITION BY carpark_id, lot_type, snapshot_timestamp) > 1 AS repeated_reading,

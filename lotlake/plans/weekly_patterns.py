@@ -187,7 +187,7 @@ AVAILABILITY_HEATMAP_SQL = f"""WITH {sql.RATED}
 SELECT floor(location_latitude * 100)::INT AS grid_row, floor(location_longitude * 100)::INT AS grid_col, weekday, hour,
     count(*) AS n, count(DISTINCT carpark_id) AS carparks, avg(availability) AS mean_availability,
     avg(is_full::INT) AS full_share
-FROM rated WHERE abs(location_latitude) <= 90 AND abs(location_longitude) <= 180 GROUP BY ALL"""
+FROM rated WHERE {sql.on_globe("location")} GROUP BY ALL"""
 
 
 def approx_occupancy_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
