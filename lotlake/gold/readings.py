@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotlake.functions.clock import HOUR, seconds_between
 from lotlake.operators.joins import as_lookup
+from lotlake.operators.series import gather_series
 from lotlake.schemas import SERIES
 
 
@@ -34,10 +35,13 @@ def readings(silver: DataFrame, capacities: DataFrame | None = None) -> DataFram
     Capacity is the largest reported then, else the largest ever reported, else the most lots ever free.
     Where ``silver`` is only a part of history, pass the ``series_capacities`` of the whole.
     """
-    polls = silver.groupBy(*SERIES, "snapshot_timestamp").agg(
-        F.avg("lots_available").alias("lots"),
-        F.max("total_lots").alias("reported"),
-        F.max("lots_available").alias("peak"),
+    polls = gather_series(
+        silver,
+        SERIES,
+        "snapshot_timestamp",
+        lots=(F.avg, "lots_available"),
+        reported=(F.max, "total_lots"),
+        peak=(F.max, "lots_available"),
     )
     if capacities is None:
         fallbacks = [F.max(column).over(whole_series()) for column in ("reported", "peak")]

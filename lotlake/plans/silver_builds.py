@@ -176,7 +176,7 @@ def silver_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.check_rules(read_silver(spark, data_dir))
 
 
-SILVER_SCHEMA_CHECK_SQL = """WITH
+SILVER_SCHEMA_CHECK_SQL = f"""WITH
 checked AS (
     SELECT carpark_id, lots_available < 0 AS negative_lots, coalesce(total_lots < 0, false) AS negative_total,
         lot_type NOT IN ('C', 'H', 'S', 'Y', 'unknown') AS bad_lot_type,

@@ -10,6 +10,7 @@ from lotlake.sources.day_table import DayTable
 
 KEY = [*SERIES, "snapshot_timestamp"]
 VALUES = ["lots_available", "total_lots"]
+REDUCTIONS = {"lots_available": (F.min, "lots_available"), "total_lots": (F.max, "total_lots")}
 
 _STORED = (
     "carpark_id string, lot_type string, snapshot_timestamp timestamp, lots_available int, total_lots int, "
@@ -21,7 +22,7 @@ def one_row_per_key(silver: DataFrame) -> DataFrame:
     """Reduce silver rows to the fewest free lots and the largest capacity per series and time, with ``day``."""
     return (
         silver.groupBy(KEY)
-        .agg(F.min("lots_available").alias("lots_available"), F.max("total_lots").alias("total_lots"))
+        .agg(*(function(column).alias(name) for name, (function, column) in REDUCTIONS.items()))
         .withColumn("day", utc_day("snapshot_timestamp"))
     )
 

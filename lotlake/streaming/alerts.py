@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlake.functions.clock import utc_day
 from lotlake.gold.capacity import is_full
 from lotlake.gold.readings import in_time_order
+from lotlake.operators.series import gather_series
 from lotlake.schemas import SERIES
 from lotlake.session import checkpoint
-from lotlake.silver.keyed import KEY, VALUES, one_row_per_key
+from lotlake.silver.keyed import KEY, REDUCTIONS, VALUES, one_row_per_key
 from lotlake.sources.day_table import DayTable
 from lotlake.streaming.job import StreamJob, log_batch
 
@@ -46,7 +48,8 @@ class FullAlerts(StreamJob):
         (first_day,) = touched[0]
         days = self.readings.days()
         earlier, redone = [day for day in days if day < first_day], [day for day in days if day >= first_day]
-        turns = checkpoint(_turns(one_row_per_key(self.readings.read(redone)), self.full_at_close.read(earlier[-1:])))
+        readings = gather_series(self.readings.read(redone), SERIES, "snapshot_timestamp", **REDUCTIONS)
+        turns = checkpoint(_turns(readings, self.full_at_close.read(earlier[-1:])))
         self.alerts.replace(turns.where(F.col("day") >= first_day), redone)
         self.full_at_close.replace(_full_at_close(turns, redone), redone)
 
@@ -63,7 +66,7 @@ def _turns(readings: DataFrame, full_before: DataFrame) -> DataFrame:
     has_room = float(OPEN_ONE_IN) * F.col("lots_available") > F.col("total_lots")
     event = F.when(is_full("lots_available", "total_lots"), "full").when(has_room, "open")
     return (
-        readings.withColumn("event", event)
+        readings.withColumns({"event": event, "day": utc_day("snapshot_timestamp")})
         .where(F.col("event").isNotNull())
         .unionByName(full_before.withColumn("event", F.lit("full")), allowMissingColumns=True)
         .withColumn("before", F.lag("event", default="open").over(in_time_order()))

@@ -1,11 +1,13 @@
 """A day in the life of a lake, run through the command line."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from lotlake.cli import main
 from lotlake.gold.incremental import IncrementalWeek
+from lotlake.plans.catalog import QUERIES
 from lotlake.sources.silver_lake import SilverLake
 from lotlake.streaming.hot_silver import HotSilver
 from tests.builders import (
@@ -82,3 +84,9 @@ def test_a_query_is_shown_or_written(spark, awkward_dir, lake, capsys):
     assert main(command, spark) == 0 and "never free" in capsys.readouterr().out
     assert main([*command, "--output", lake], spark) == 0
     assert spark.read.parquet(lake).count() == 17
+
+
+def test_the_guide_describes_every_query():
+    guide = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text()
+    sections = guide[guide.index("\n## ") :]
+    assert sorted(re.findall(r"^\| `(\w+)` \|", sections, re.MULTILINE)) == sorted(QUERIES)

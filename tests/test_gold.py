@@ -1,5 +1,6 @@
 """The five questions on histories small enough to work out by hand, and the stored gold tables."""
 
+from itertools import product
 from math import nan
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from lotlake.gold import filling, trips, variability, week
 from lotlake.gold.capacity import rated_rows, with_occupancy
 from lotlake.gold.incremental import IncrementalWeek, loads_of
-from lotlake.gold.marts import GoldMarts
+from lotlake.gold.marts import TABLES, GoldMarts
 from lotlake.plans.catalog import equivalent_sql
 from lotlake.sources.tables import read_silver
 from tests.builders import START, at, frame, rows_of, silver_row
@@ -96,8 +97,9 @@ def test_hours_to_avoid_run_from_sunday_night_into_monday(history):
 def test_published_tables_answer_to_sql_and_are_replaced_by_a_rerun(spark, lake, history):
     for name in ("first", "second"):
         GoldMarts(spark, lake, "parking").publish(history(*every_slot(name, [5, 4, 3]) * 10))
-    for table in ("places", "capacities", "typical_week", "fill_rates", "volatility", "always_full"):
-        assert rows_of(spark.sql(f"SELECT carpark_id FROM parking.{table}")) == [("second",)]
+    GoldMarts(spark, lake, "elsewhere").register()
+    for database, table in product(["parking", "elsewhere"], TABLES):
+        assert rows_of(spark.sql(f"SELECT carpark_id FROM {database}.{table}")) == [("second",)]
 
 
 def test_each_load_counts_once_wherever_the_refresh_stopped(spark, lake, awkward_dir):

@@ -14,6 +14,7 @@ from lotlake.operators.as_of import join_latest, join_recent
 from lotlake.operators.components import connected_components
 from lotlake.operators.quantiles import exact_median
 from lotlake.operators.ranking import number_rows
+from lotlake.operators.series import gather_series
 from lotlake.operators.similarity import nearest_vectors
 from lotlake.operators.smoothing import holt_smooth
 from lotlake.operators.spatial import PLACE, TARGET
@@ -128,6 +129,15 @@ def test_rows_are_numbered_without_gaps_across_partitions(table, configured):
     assert rows_of(numbered, "place", "name") == [(place, name) for place, (name, _) in enumerate(in_order, 1)]
 
 
+def test_gathering_series_equals_a_plain_grouping_on_and_off_the_slots(table):
+    random = Random(14)
+    times = [at(days=days, minutes=10 * n, seconds=s) for days in (0, -25000) for n in range(20) for s in (0, -1e-6, 7)]
+    values = [None, -3, 0, 8, 2**31 - 1]
+    rows = table([tuple(map(random.choice, ("ab", times, values))) for _ in range(500)], "k", "t", "x")
+    gathered = gather_series(rows, ["k"], "t", total=(F.sum, "x"), n=(F.count, "x"))
+    assert rows_of(gathered) == rows_of(rows.groupBy("k", "t").agg(F.sum("x").alias("total"), F.count("x").alias("n")))
+
+
 def test_trailing_aggregates_equal_a_sliding_frame(table):
     random = Random(13)
     seconds = [600 * step + offset for step in range(-40, 40) for offset in (-1e-6, 0, 1e-6)]

@@ -102,7 +102,7 @@ def test_days_are_pushed_into_the_scan(spark, awkward_dir):
 def test_a_series_is_reduced_to_one_row_per_poll_before_it_is_gathered(spark, awkward_dir):
     plan = physical_plan(QUERIES["gold_fill_rate"](spark, awkward_dir))
     shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)]
-    assert shuffles == [["carpark_id", "lot_type", "snapshot_timestamp"], ["carpark_id", "lot_type"]]
+    assert shuffles == [["carpark_id", "lot_type", "_start"], ["carpark_id", "lot_type"]]
     assert "struct<carpark_id:string,snapshot_timestamp:timestamp,lot_type:string,lots_available:int>" in plan
 
 
