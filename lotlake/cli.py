@@ -135,6 +135,13 @@ def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _iso_time(text: str) -> str:
+    try:
+        return datetime.fromisoformat(text).isoformat()
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an ISO 8601 time") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     lake, tables, bronze, days = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="the folder above level=bronze and level=silver")
@@ -155,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     add("land", _land, lake, tables)
     add("pack", _pack, lake, bronze, days).add_argument("--into", required=True, help="the lake to write")
     daily = add("build-day", _build_day, lake, bronze)
-    daily.add_argument("--time", default=datetime.now(UTC).isoformat(), help="ISO 8601; by default now")
+    daily.add_argument("--time", type=_iso_time, default=datetime.now(UTC).isoformat(), help="ISO 8601; default now")
     daily.add_argument("--quarantine", action="store_true", help="set invalid files aside instead of failing")
     add("backfill", _backfill, lake, tables, bronze)
     add("repair", _repair, lake, bronze, days)

@@ -14,17 +14,19 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Applied only where the session has no value of its own.
-PREFERRED_SETTINGS = {
+# Each group is applied only if the session has set none of its options.
+PREFERRED_SETTINGS = [
     # Feed data compresses about 25 to 1, so even a small file is worth splitting across cores.
-    "spark.sql.files.openCostInBytes": "131072",
+    {"spark.sql.files.openCostInBytes": "131072"},
+    # For the same reason file sizes say little about a join's sides. Broadcast only what has been measured.
+    {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB"},
+    # Split a hot join key even when that costs the next step a shuffle.
+    {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"},
     # One row can be a whole snapshot of a megabyte, so the usual 4,096 rows at a time may not fit in memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    {"spark.sql.parquet.columnarReaderBatchSize": "256"},
     # Merge a busy feed's session windows before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Split a hot join key even when that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+    {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
+]
 
 
 def build_session(
@@ -46,9 +48,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL settings to a session. Every reader and table calls this itself."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for group in PREFERRED_SETTINGS:
+        if all(spark.conf.get(name, None) is None for name in group):
+            for name, value in group.items():
+                spark.conf.set(name, value)
     return spark
 
 

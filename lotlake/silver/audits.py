@@ -97,7 +97,8 @@ def reconcile_lineage(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
     silver has none of its records, *miscounted* if it has another number, and *orphaned* if silver
     names it but bronze has no such valid file. Any of these means that the day ``needs_rebuild``.
     """
-    expected = snapshots.where(from_source("lta") & is_valid()).select("object_key", "records")
+    valid = snapshots.where(from_source("lta") & is_valid())
+    expected = valid.groupBy("object_key").agg(F.sum("records").alias("records"))
     loaded = silver.groupBy(F.col("source_filepath").alias("object_key")).agg(F.count("*").alias("rows"))
     records, rows = F.col("records"), F.col("rows")
     faults = {

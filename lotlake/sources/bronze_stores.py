@@ -38,7 +38,7 @@ from lotlake.sources.tables import no_rows, read_table, stream_options, stream_t
 SLOT_KEYS = ["zone_id", "snapshot_timestamp"]
 
 _TEXT_COLUMNS = "text string, file_key string, modified_at timestamp"
-_PACKED_OBJECT = "zone_id bigint, object_key string, landed_micros bigint, body string"
+_PACKED_OBJECT = "zone_id bigint, object_key string, listed_as string, landed_micros bigint, body string"
 
 
 class SnapshotStore(Protocol):
@@ -149,7 +149,8 @@ class BronzeLake(_HourFolders):
     """A lake written by Spark: JSON Lines files, so the number of files follows bytes and not snapshots.
 
     A line is either a landed envelope with its ``zone_id``, or a packed object that keeps the key,
-    landing time and exact body it had in another store.
+    landing time and exact body it had in another store. Landed envelopes share their file's key, and
+    are listed in the order of their zones.
     """
 
     def files(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -159,7 +160,8 @@ class BronzeLake(_HourFolders):
     def pack(self, files: DataFrame) -> None:
         """Copy snapshot files of another store into this lake, replacing the hour folders they lie in."""
         landed = F.unix_micros("landed_at").alias("landed_micros")
-        lines = files.withColumn("text", F.to_json(F.struct("object_key", "zone_id", landed, "body")))
+        listed_as = F.nullif("precedence.name", "object_key").alias("listed_as")
+        lines = files.withColumn("text", F.to_json(F.struct("object_key", listed_as, "zone_id", landed, "body")))
         _write_hours(lines, f"{self.lake}/{BRONZE_LEVEL}", outer_folders=["source"])
 
     def land(self, source: str, snapshots: DataFrame, slots: DataFrame | None = None) -> None:
@@ -187,9 +189,10 @@ class BronzeLake(_HourFolders):
         lines = with_columns_once(self._read(folders), packed=F.from_json("text", _PACKED_OBJECT))
         return lines.select(
             "text",
+            "file_key",
             "packed.zone_id",
             F.coalesce("packed.object_key", "file_key").alias("object_key"),
-            F.coalesce("packed.object_key", hour_folder("file_key")).alias("listed_as"),
+            F.coalesce("packed.listed_as", "packed.object_key", hour_folder("file_key")).alias("listed_as"),
             F.coalesce(F.timestamp_micros("packed.landed_micros"), "modified_at").alias("landed_at"),
             F.coalesce("packed.body", "text").alias("body"),
         )
@@ -197,7 +200,9 @@ class BronzeLake(_HourFolders):
     def _lines(self, folders: Iterable[str]) -> DataFrame:
         slot = let(member(F.try_parse_json("body"), "$.timestamp"), as_instant).alias("snapshot_timestamp")
         objects = self._objects(folders).withColumns(key_columns("object_key"))
-        return objects.select("zone_id", slot, "day", "hour", "text")
+        refusal = F.raise_error(F.format_string("%s was not written by Spark, so its hour is not replaced", "file_key"))
+        own = objects.where(F.when(F.col("file_key").rlike("/part-[^/]+$"), True).otherwise(refusal))
+        return own.select("zone_id", slot, "day", "hour", "text")
 
 
 def _envelope(source: str) -> Column:

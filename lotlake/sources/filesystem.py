@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path. The catalog would look for a relative one in its own warehouse folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """Those of ``paths`` that exist."""
     to_path = spark._jvm.org.apache.hadoop.fs.Path

@@ -51,6 +51,12 @@ def test_an_invalid_file_fails_the_command_unless_it_may_be_set_aside(spark, lak
     assert SilverLake(spark, lake).read().count() == 1
 
 
+def test_an_unreadable_trigger_time_is_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit):
+        run("build-day", "--time", "yesterday")
+    assert "not an ISO 8601 time" in capsys.readouterr().err
+
+
 def test_packed_files_keep_their_lineage(spark, lake, tmp_path, run):
     original, packed = snapshot("lta", START, [lta_record()]), str(tmp_path / "packed")
     add_loose_files(Path(lake), [original])

@@ -1,5 +1,6 @@
 """The five questions on histories small enough to work out by hand, and the stored gold tables."""
 
+import os
 from itertools import product
 from math import nan
 
@@ -96,7 +97,7 @@ def test_hours_to_avoid_run_from_sunday_night_into_monday(history):
 
 def test_published_tables_answer_to_sql_and_are_replaced_by_a_rerun(spark, lake, history):
     for name in ("first", "second"):
-        GoldMarts(spark, lake, "parking").publish(history(*every_slot(name, [5, 4, 3]) * 10))
+        GoldMarts(spark, os.path.relpath(lake), "parking").publish(history(*every_slot(name, [5, 4, 3]) * 10))
     GoldMarts(spark, lake, "elsewhere").register()
     for database, table in product(["parking", "elsewhere"], TABLES):
         assert rows_of(spark.sql(f"SELECT carpark_id FROM {database}.{table}")) == [("second",)]

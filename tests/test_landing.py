@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from lotlake.bronze.inventory import landed_snapshots
+from lotlake.bronze.migration import migrate
 from lotlake.bronze.polls import hdb_snapshots, lta_snapshots
 from lotlake.sources.bronze_stores import BronzeLake, LooseFiles, ObjectTable
 from tests.builders import (
@@ -108,6 +109,22 @@ def test_landing_a_slot_again_replaces_only_that_snapshot(spark, lake):
     assert ids == [("later",), ("new",), ("next",), ("other zone",)]
 
 
+def test_landing_never_replaces_the_files_of_a_stand_alone_poller(spark, lake):
+    original = snapshot("lta", START, [], "snapshot.json")
+    add_loose_files(Path(lake), [original])
+    with pytest.raises(Exception, match="snapshot.json was not written by Spark"):
+        BronzeLake(spark, lake).land("lta", lta_snapshots(frame(spark, "lta_pages", [page(1, START, 1, [])])))
+    assert Path(lake, original["object_key"]).read_text() == original["body"]
+
+
+def test_snapshots_that_share_a_file_keep_their_order_through_a_migration(spark, lake):
+    landed, migrated = BronzeLake(spark, f"{lake}/landed"), BronzeLake(spark, f"{lake}/migrated")
+    log = [page(zone, START, 1, [lta_record()], zone=zone) for zone in (2, 10)]
+    landed.land("lta", lta_snapshots(frame(spark, "lta_pages", log)))
+    assert rows_of(migrate(landed.files(), migrated), "action", "records") == [("renamed", 2)]
+    assert rows_of(migrated.files(), "precedence.*") == rows_of(landed.files(), "precedence.*")
+
+
 @pytest.mark.parametrize("store_type", [ObjectTable, LooseFiles, BronzeLake])
 def test_every_store_gives_the_same_files(spark, lake, store_type):
     names = ["snapshot_2026-03-02T00:00:00+00:00_z1.json", "a b%20+_z1.retry", "deeper/no_suffix_z1"]

@@ -31,7 +31,7 @@ def assert_split(configured):
     configured(
         {
             BROADCAST_LIMIT_SETTING: 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 500,
@@ -86,10 +86,11 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, awkward_dir, configu
     assert "Broadcast" not in physical_plan(large)
 
 
-def test_the_merge_parses_each_feed_once_and_joins_once(spark, awkward_dir):
+def test_the_merge_parses_each_feed_once_and_broadcasts_nothing_on_an_estimate(spark, awkward_dir):
     plan = physical_plan(QUERIES["silver_merge"](spark, awkward_dir))
     assert plan.count("parseJson") == 2
     assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 1
+    assert "Broadcast" not in plan
     for source in ("lta", "hdb"):
         assert f"StringStartsWith(object_key,level=bronze/source={source}/)" in plan
 
