@@ -1,4 +1,4 @@
-"""Guards against floating-point noise, which differs with the order in which partitions are summed."""
+"""Numbers, and guards against floating-point noise, which differs with the order in which partitions are summed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,8 @@ def zero_below(value: Column, size: float) -> Column:
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value held between two bounds. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def bigint_array(numbers: list[int]) -> Column:
+    """A constant array, made with one call to the JVM instead of several for each number."""
+    return F.expr(f"array({', '.join(map(str, numbers))})").cast("array<bigint>")

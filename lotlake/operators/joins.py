@@ -45,12 +45,12 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     Its work lies in its output, which adaptive execution cannot foresee: it would pack the small inputs
     into few tasks. So the keys of ``rows`` are counted, a crowded key is cut into shares of about
     ``ROWS_PER_SALT`` that each meet their own copy of its ``table`` rows, and the number of tasks is fixed.
+    Rows of ``table`` whose key was not counted are left behind.
     """
-    keys = list(keys)
-    salts = F.coalesce("_salts", F.lit(1))
-    crowded = as_lookup(rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where(salts > 1))
-    shares = rows.join(crowded, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copies = table.join(crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    keys, salts = list(keys), F.col("_salts")
+    counted = as_lookup(rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")))
+    shares = rows.join(counted, keys).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copies = table.join(counted, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (side.drop("_salts").repartition(tasks, *keys, "_salt") for side in (shares, copies))
     return left.hint("merge").join(right, [*keys, "_salt"]).drop("_salt")

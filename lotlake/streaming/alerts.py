@@ -1,32 +1,33 @@
 """Alerts for carparks that turn full, and for their reopening."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.functions.clock import utc_day
+from lotlake.functions.clock import HOUR, utc_day
+from lotlake.functions.numeric import bigint_array
 from lotlake.gold.capacity import is_full
 from lotlake.gold.readings import in_time_order
 from lotlake.operators.series import gather_series
 from lotlake.schemas import SERIES
 from lotlake.session import checkpoint
-from lotlake.silver.keyed import KEY, REDUCTIONS, VALUES, one_row_per_key
+from lotlake.silver.keyed import KEY, REDUCTIONS, VALUES
 from lotlake.sources.day_table import DayTable
+from lotlake.streaming.editions import HourEditions, clock_hour, day_of, hours_of
 from lotlake.streaming.job import StreamJob, log_batch
 
 # A full carpark reopens only once more than one lot in ten is free, so alerts do not flap.
 OPEN_ONE_IN = 10
 
 _READING = "carpark_id string, lot_type string, snapshot_timestamp timestamp, lots_available int, total_lots int"
+_ENDS_FULL = "ends full"
 
 
 class FullAlerts(StreamJob):
     """Takes silver rows and keeps a log in which each series' events alternate between ``full`` and ``open``.
 
-    A late row can move or cancel any later alert, so the log is redone from the first day that a batch
-    touches. That starts from the stored list of series that were full when the day before closed; an
-    ordinary batch thus reads one day, however long the history.
+    A late row can move or cancel any later alert, so the log is redone from the first hour that a batch
+    touches. Each hour is stored with the series that end it full, which is all that the next one needs
+    to know. An ordinary batch thus reads one hour, however long the history.
     """
 
     name = "full_alerts"
@@ -34,27 +35,27 @@ class FullAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
-        self.readings = DayTable(spark, f"{self.folder}/readings", _READING, ["batch"])
-        self.alerts = DayTable(spark, f"{self.folder}/alerts", f"{_READING}, event string")
-        self.full_at_close = DayTable(spark, f"{self.folder}/full_at_close", "carpark_id string, lot_type string")
+        self.rows = DayTable(spark, f"{self.folder}/rows", _READING, ["batch"])
+        self.alerts = HourEditions(spark, f"{self.folder}/alerts", f"{_READING}, event string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("total_lots") > 0).select(*KEY, *VALUES)
+        return stream.where(F.col("total_lots") > 0).select(*KEY, *VALUES, utc_day("snapshot_timestamp").alias("day"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = log_batch(self.readings, one_row_per_key(batch), batch_id)
+        days = log_batch(self.rows, batch, batch_id, regroup=False)
+        touched = hours_of(self.rows.read(days).where(F.col("batch") == batch_id).select(clock_hour()))
         if not touched:
             return
-        (first_day,) = touched[0]
-        days = self.readings.days()
-        earlier, redone = [day for day in days if day < first_day], [day for day in days if day >= first_day]
-        readings = gather_series(self.readings.read(redone), SERIES, "snapshot_timestamp", **REDUCTIONS)
-        turns = checkpoint(_turns(readings, self.full_at_close.read(earlier[-1:])))
-        self.alerts.replace(turns.where(F.col("day") >= first_day), redone)
-        self.full_at_close.replace(_full_at_close(turns, redone), redone)
+        previous, later = self.alerts.hours_around(touched[0])
+        redone = sorted({*touched, *later})
+        since = F.timestamp_seconds(F.lit(redone[0] * HOUR))
+        rows = self.rows.read(map(day_of, redone)).where(F.col("snapshot_timestamp") >= since)
+        full_before = self.alerts.read_before(batch_id, previous).where(F.col("event") == _ENDS_FULL).select(SERIES)
+        turns = checkpoint(_turns(gather_series(rows, SERIES, "snapshot_timestamp", **REDUCTIONS), full_before))
+        self.alerts.write(_editions(turns, redone), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().select(*KEY, "event", *VALUES)
+        return self.alerts.read().where(F.col("event").isin("full", "open")).select(*KEY, "event", *VALUES)
 
 
 def _turns(readings: DataFrame, full_before: DataFrame) -> DataFrame:
@@ -66,18 +67,23 @@ def _turns(readings: DataFrame, full_before: DataFrame) -> DataFrame:
     has_room = float(OPEN_ONE_IN) * F.col("lots_available") > F.col("total_lots")
     event = F.when(is_full("lots_available", "total_lots"), "full").when(has_room, "open")
     return (
-        readings.withColumns({"event": event, "day": utc_day("snapshot_timestamp")})
+        readings.select("*", event.alias("event"), clock_hour())
         .where(F.col("event").isNotNull())
         .unionByName(full_before.withColumn("event", F.lit("full")), allowMissingColumns=True)
         .withColumn("before", F.lag("event", default="open").over(in_time_order()))
         .where(F.col("event") != F.col("before"))
-        .withColumn("next_turn_day", F.lead("day").over(in_time_order()))
+        .withColumn("next_turn_hour", F.lead("clock_hour").over(in_time_order()))
     )
 
 
-def _full_at_close(turns: DataFrame, days: list[date]) -> DataFrame:
-    def is_covered(day: Column) -> Column:
-        return (day >= F.col("day")) & F.coalesce(day < F.col("next_turn_day"), F.lit(True))
-
-    covered_days = F.explode(F.filter(F.lit(days), is_covered))
-    return turns.where(F.col("event") == "full").select(*SERIES, covered_days.alias("day"))
+def _editions(turns: DataFrame, hours: list[int]) -> DataFrame:
+    """For each hour: its alerts, the series that end it full, and a blank row so that a quiet hour is revised too."""
+    listed = bigint_array(hours)
+    first = F.coalesce(F.array_position(listed, F.col("clock_hour")), F.lit(1))
+    end = F.coalesce(F.array_position(listed, F.col("next_turn_hour")), F.lit(len(hours) + 1))
+    still_full = turns.where(F.col("event") == "full").select(
+        *SERIES, F.lit(_ENDS_FULL).alias("event"), F.explode(F.slice(listed, first, end - first)).alias("clock_hour")
+    )
+    blanks = turns.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("clock_hour"))
+    alerts = turns.where(F.col("clock_hour").isNotNull())
+    return alerts.unionByName(still_full, allowMissingColumns=True).unionByName(blanks, allowMissingColumns=True)

@@ -1,0 +1,68 @@
+"""A table that a stream revises hour by hour."""
+
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotlake.functions.clock import HOUR, period_index, utc_day
+from lotlake.sources.day_table import DayTable
+from lotlake.streaming.job import log_batch
+
+
+def clock_hour() -> Column:
+    """The ``clock_hour`` of a snapshot: whole hours since the epoch."""
+    return period_index("snapshot_timestamp", HOUR).alias("clock_hour")
+
+
+def hour_start() -> Column:
+    """The instant at which a ``clock_hour`` starts."""
+    return F.timestamp_seconds(F.col("clock_hour") * HOUR).alias("hour_start")
+
+
+def day_of(hour: int) -> date:
+    """The UTC day of a clock hour."""
+    return datetime.fromtimestamp(hour * HOUR, UTC).date()
+
+
+def hours_of(rows: DataFrame) -> list[int]:
+    """The distinct values of ``clock_hour``, in order. There are under 9,000 in a year."""
+    return sorted(hour for (hour,) in rows.select("clock_hour").distinct().collect())
+
+
+class HourEditions:
+    """Each batch stores whole new editions of some clock hours, and an hour's latest edition counts.
+
+    Earlier editions are never rewritten, so a replayed batch starts from what its failed attempt saw.
+    Rows have a ``clock_hour`` beside the columns of ``schema``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.log = DayTable(spark, root, f"clock_hour bigint, {schema}", ["batch"])
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as the new editions of the hours that they fall in."""
+        log_batch(self.log, rows.withColumn("day", utc_day(hour_start())), batch_id)
+
+    def read(self) -> DataFrame:
+        """The latest edition of every hour."""
+        return _latest(self.log.read())
+
+    def read_before(self, batch_id: int, hours: list[int]) -> DataFrame:
+        """Some hours as they stood before a batch. Parquet statistics skip the files of other hours."""
+        stored_days = set(self.log.days())
+        hours = [hour for hour in hours if day_of(hour) in stored_days]
+        editions = self.log.read(map(day_of, hours))
+        return _latest(editions.where((F.col("batch") < batch_id) & F.col("clock_hour").isin(hours)))
+
+    def hours_around(self, hour: int) -> tuple[list[int], list[int]]:
+        """Of the hours with an edition: the last one before ``hour``, if any, and all from it on."""
+        days, day = self.log.days(), day_of(hour)
+        nearby = [other for other in days if other < day][-1:] + [other for other in days if other >= day]
+        hours = hours_of(self.log.read(nearby))
+        return [other for other in hours if other < hour][-1:], [other for other in hours if other >= hour]
+
+
+def _latest(editions: DataFrame) -> DataFrame:
+    one_per_hour = F.broadcast(editions.groupBy("clock_hour").agg(F.max("batch").alias("batch")))
+    return editions.join(one_per_hour, ["clock_hour", "batch"], "left_semi").drop("day", "batch")

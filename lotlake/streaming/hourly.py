@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.functions.clock import HOUR, MICROS, floor_to, micros_between, utc_day
+from lotlake.functions.clock import HOUR, MICROS, floor_to, micros_between
 from lotlake.schemas import SERIES
-from lotlake.session import checkpoint_and_measure
-from lotlake.sources.day_table import DayTable
-from lotlake.streaming.job import StreamJob, log_batch
+from lotlake.streaming.editions import HourEditions, clock_hour, hour_start, hours_of
+from lotlake.streaming.job import StreamJob
 
-_KEY = [*SERIES, "hour_start"]
 _FIGURES = (
-    "carpark_id string, lot_type string, hour_start timestamp, n bigint, lots_sum bigint, min_lots int, max_lots int, "
-    "last_order bigint, last_lots int, total_lots int"
+    "carpark_id string, lot_type string, n bigint, lots_sum bigint, min_lots int, max_lots int, last_order bigint, "
+    "last_lots int, total_lots int"
 )
 
 
 class HourlyAvailability(StreamJob):
-    """Takes silver rows. Each batch stores a new edition of the hours it adds to, and the latest edition counts.
+    """Takes silver rows. Each batch is added to the stored figures of the hours that it falls in.
 
     A batch thus costs as much as those hours, however late they come and however long the history is.
     """
@@ -27,15 +25,15 @@ class HourlyAvailability(StreamJob):
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
-        self.editions = DayTable(spark, f"{self.folder}/editions", _FIGURES, ["batch"])
+        self.figures = HourEditions(spark, f"{self.folder}/figures", _FIGURES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lots, hour_start = F.col("lots_available"), floor_to("snapshot_timestamp", HOUR)
+        lots = F.col("lots_available")
         # Latest row first, then the fewest lots. One number instead of a struct keeps the aggregation hash-based.
-        earliness = micros_between("snapshot_timestamp", hour_start) + HOUR * MICROS // 2
+        earliness = micros_between("snapshot_timestamp", floor_to("snapshot_timestamp", HOUR)) + HOUR * MICROS // 2
         return stream.select(
             *SERIES,
-            hour_start.alias("hour_start"),
+            clock_hour(),
             F.lit(1).alias("n"),
             *(lots.alias(name) for name in ("lots_sum", "min_lots", "max_lots", "last_lots")),
             (earliness * 2**32 + lots).alias("last_order"),
@@ -43,30 +41,17 @@ class HourlyAvailability(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        day = utc_day("hour_start")
-        hours, days = checkpoint_and_measure(batch.select("hour_start").distinct(), F.collect_set(day))
-        earlier = self.editions.read(days).where(F.col("batch") < batch_id)
-        stored = _latest_editions(earlier.join(_per_hour(hours), "hour_start", "left_semi"))
-        log_batch(self.editions, _add_up(batch.unionByName(stored)).withColumn("day", day), batch_id)
+        stored = self.figures.read_before(batch_id, hours_of(batch))
+        self.figures.write(_add_up(batch.unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:
         mean = (F.col("lots_sum") / F.col("n")).alias("mean_lots")
-        figures = _latest_editions(self.editions.read())
-        return figures.select(*_KEY, "n", mean, "min_lots", "max_lots", "last_lots", "total_lots")
-
-
-def _per_hour(table: DataFrame) -> DataFrame:
-    """Broadcast a table with one row per clock hour, which is under 9,000 rows for a year."""
-    return F.broadcast(table)
-
-
-def _latest_editions(editions: DataFrame) -> DataFrame:
-    latest = editions.groupBy("hour_start").agg(F.max("batch").alias("batch"))
-    return editions.join(_per_hour(latest), ["hour_start", "batch"], "left_semi").drop("day", "batch")
+        figures = self.figures.read()
+        return figures.select(*SERIES, hour_start(), "n", mean, "min_lots", "max_lots", "last_lots", "total_lots")
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(_KEY).agg(
+    return parts.groupBy(*SERIES, "clock_hour").agg(
         F.sum("n").alias("n"),
         F.sum("lots_sum").alias("lots_sum"),
         F.min("min_lots").alias("min_lots"),

@@ -5,6 +5,7 @@ state store for good is therefore kept in tables, where a batch is made safe to
 
 * A **batch log** is a ``DayTable`` with a folder per batch. A replay overwrites its own folders, and
   the output is recomputed from the log for just the hours or days that the batch touched.
+  ``HourEditions`` is such a log that readers use directly.
 * **Running state** is a ``VersionedTable`` that is committed together with the last batch it holds.
 """
 
@@ -79,6 +80,7 @@ class RunningStateJob(StreamJob):
             self.state.commit(self.fold(self.state.read(), batch), batch_id)
 
 
-def log_batch(log: DayTable, rows: DataFrame, batch_id: int) -> list[tuple]:
+def log_batch(log: DayTable, rows: DataFrame, batch_id: int, regroup: bool = True) -> list[tuple]:
     """Write rows to a log whose innermost folder is ``batch``, and return the folders above it that got any."""
-    return [partition[:-1] for partition in log.replace(rows.withColumn("batch", F.lit(batch_id)))]
+    written = log.replace(rows.withColumn("batch", F.lit(batch_id)), regroup=regroup)
+    return [partition[:-1] for partition in written]

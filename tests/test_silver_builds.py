@@ -18,6 +18,7 @@ from tests.builders import (
     COLUMNS,
     START,
     add_loose_files,
+    arrow,
     at,
     files_of,
     frame,
@@ -199,6 +200,13 @@ def test_an_upsert_touches_only_its_days_and_can_be_repeated(spark, lake):
     assert other_day and data_files(lake, 3, "silver_keyed") == other_day
 
 
+def test_a_day_written_by_another_tool_is_read_like_the_rest(lake, silver):
+    folder = Path(lake, "level=silver/year=2026/month=03/day=09")
+    folder.mkdir()
+    pq.write_table(arrow("silver_history", [silver_row("foreign", at(days=7), 1)]), folder / "whole_day.parquet")
+    assert rows_of(silver.read(), "carpark_id", "snapshot_timestamp")[0] == ("foreign", at(days=7))
+
+
 def test_a_local_day_is_read_from_two_folders_at_most(silver):
     inside, at_the_edge = silver.read_local_day(date(2026, 3, 2)), silver.read_local_day(date(2026, 3, 1))
     assert {Path(file).parent.name for file in inside.inputFiles()} == {"day=01", "day=02"}

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import batched
 from pathlib import Path
 from random import Random
 
@@ -78,14 +79,29 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, lake, tmp_path, awk
     assert_same_rows(result.select(expected.column_names), expected)
 
 
-def test_alerts_carry_over_days_and_yield_to_late_readings(spark, lake):
+@pytest.mark.parametrize("query", ["hot_hourly_availability", "hot_full_alerts"])
+def test_arrivals_in_time_order_with_stragglers_give_the_batch_answer(spark, lake, awkward_dir, query):
+    random = Random(2)
+
+    def arrival(row: dict):
+        return row["snapshot_timestamp"] + timedelta(minutes=random.choice([0, 0, 0, 25, 1500]))
+
+    job = JOBS[query](spark, lake)
+    rows = sorted(awkward_tables.tables()["silver_history"], key=arrival)
+    for batch_id, batch in enumerate(batched(rows, len(rows) // 4 + 1)):
+        job.apply_batch(job.prepare(frame(spark, "silver_history", list(batch))), batch_id)
+    assert_same_rows(job.result(), run_sql(equivalent_sql(query), awkward_dir))
+
+
+@pytest.mark.parametrize("step", [timedelta(days=1), timedelta(minutes=40)], ids=["days apart", "within hours"])
+def test_alerts_carry_over_and_yield_to_late_readings(spark, lake, step):
     job = FullAlerts(spark, lake)
 
-    def alerts_after(batch_id: int, lots_by_day: dict[int, int]) -> list[tuple]:
-        rows = [silver_row("A", at(days=days), lots, 100) for days, lots in lots_by_day.items()]
+    def alerts_after(batch_id: int, lots_by_step: dict[int, int]) -> list[tuple]:
+        rows = [silver_row("A", START + steps * step, lots, 100) for steps, lots in lots_by_step.items()]
         job.apply_batch(job.prepare(frame(spark, "silver_history", rows)), batch_id)
         alerts = rows_of(job.result(), "snapshot_timestamp", "event")
-        return [((moment - START).days, event) for moment, event in alerts]
+        return [((moment - START) // step, event) for moment, event in alerts]
 
     assert alerts_after(0, {0: 6, 1: 5, 2: 10}) == [(1, "full")]
     assert alerts_after(1, {5: 0, 6: 11}) == [(1, "full"), (6, "open")]
