@@ -20,13 +20,16 @@ def as_lookup(table: DataFrame) -> DataFrame:
     """Prepare a table of scalar columns as the small side of a join.
 
     The table is computed once and measured. Within the limit it is broadcast, and the large side is
-    not shuffled at all. Beyond it the join is a sort-merge, whose hot keys adaptive execution splits.
+    not shuffled at all. If only each task's share is within it, the large side is shuffled but not
+    sorted. Beyond that the join is a sort-merge. Adaptive execution splits the hot keys of the last two.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_COLUMN * len(table.columns)
     stored, size = checkpoint_and_measure(table, F.sum(row_bytes))
-    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
+    if (size or 0) <= limit:
+        return F.broadcast(stored)
+    return stored.hint("shuffle_hash" if size <= limit * _shuffle_tasks(table) else "merge")
 
 
 def join_splittable(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,6 +54,9 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     counted = as_lookup(rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")))
     shares = rows.join(counted, keys).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     copies = table.join(counted, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.drop("_salts").repartition(tasks, *keys, "_salt") for side in (shares, copies))
+    left, right = (side.drop("_salts").repartition(_shuffle_tasks(rows), *keys, "_salt") for side in (shares, copies))
     return left.hint("merge").join(right, [*keys, "_salt"]).drop("_salt")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

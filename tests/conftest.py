@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests use an unhelpful one.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
-        "spark.driver.memory": "3g",
         "spark.sql.ui.retainedExecutions": "5",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime, timedelta, timezone
 from math import inf, nan, pi
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -114,6 +115,20 @@ def test_locations_are_exactly_two_numbers(check):
     check(lambda text: F.array(*geo.parse_location(text)), readable | dict.fromkeys(unreadable, [None, None]))
 
 
+def test_random_location_texts_are_read_like_python_floats(check):
+    def expected(text: str):
+        try:
+            latitude, longitude = map(float, text.split())
+        except ValueError:
+            return [None, None]
+        return pytest.approx([latitude, longitude], nan_ok=True, rel=0, abs=0)
+
+    random = Random(1)
+    pieces = [*"00112599..._eE+-d", "nan", "Inf", "INFINITY", " ", "\u2003", "\x1f", "\x85", "\u200b"]
+    texts = [" ".join("".join(random.choices(pieces, k=random.randint(1, 5))) for _ in "xy") for _ in range(20_000)]
+    check(lambda text: F.array(*geo.parse_location(text)), {text: expected(text) for text in texts})
+
+
 def test_distances_follow_great_circles(check):
     degree = pytest.approx(geo.EARTH_RADIUS_KM * pi / 180)
     cases = {179.5: 0.0, 178.5: degree, -179.5: degree, -0.5: pytest.approx(geo.EARTH_RADIUS_KM * pi)}

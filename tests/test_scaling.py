@@ -53,7 +53,9 @@ def test_a_carpark_listed_over_and_over_is_merged_by_several_tasks(spark, assert
     assert_split(merge(parse_snapshots(files)))
 
 
-def test_a_busy_series_gets_its_capacity_in_several_tasks(spark, assert_split):
+@pytest.mark.parametrize("limit", [20, 0], ids=["hash join", "sort-merge join"])
+def test_a_busy_series_gets_its_capacity_in_several_tasks(spark, assert_split, configured, limit):
+    configured({BROADCAST_LIMIT_SETTING: limit})
     silver = frame(spark, "silver_history", [silver_row("A", START, lots) for lots in range(ROWS)])
     assert_split(with_occupancy(silver.repartition(4)))
 
@@ -77,13 +79,14 @@ def test_the_pairs_around_one_venue_are_shared_out_over_tasks(spark):
     assert sum(per_task) == 25 * ROWS and max(per_task) < sum(per_task) / 2
 
 
-def test_a_lookup_is_broadcast_only_within_its_limit(spark, awkward_dir, configured):
+def test_a_lookup_is_joined_by_its_measured_size(spark, awkward_dir, configured):
     small = QUERIES["gold_occupancy"](spark, awkward_dir)
-    configured({BROADCAST_LIMIT_SETTING: 100})
-    large = QUERIES["gold_occupancy"](spark, awkward_dir)
-    assert_same_rows(small, large)
     assert "BroadcastHashJoin" in physical_plan(small) and "hashpartitioning" not in physical_plan(small)
-    assert "Broadcast" not in physical_plan(large)
+    for limit, join in ((3000, "ShuffledHashJoin"), (100, "SortMergeJoin")):
+        configured({BROADCAST_LIMIT_SETTING: limit})
+        large = QUERIES["gold_occupancy"](spark, awkward_dir)
+        assert_same_rows(small, large)
+        assert join in physical_plan(large) and "Broadcast" not in physical_plan(large)
 
 
 def test_the_merge_parses_each_feed_once_and_broadcasts_nothing_on_an_estimate(spark, awkward_dir):
