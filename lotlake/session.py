@@ -1,13 +1,24 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import io
 import tempfile
 import uuid
-from collections.abc import Mapping
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lotlake.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHIPPED_PACKAGE = "lotlake-tasks.zip"
+
+type Stage = Callable[[DataFrame], DataFrame]
+
 # Results depend on these: standard Parquet timestamps, and the last of two equal JSON keys wins.
 REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -88,7 +99,34 @@ def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame,
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint`` but in Parquet, for large results whose readers each need a few columns."""
-    spark = rows.sparkSession
-    path = new_workspace(spark, "stage")
+    return _stage_in(shared_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stage]:
+    """Give a form of ``stage`` for a job's inner steps. It writes to a new folder, which is removed on exit."""
+    folder = new_workspace(spark, "scratch")
+    try:
+        yield partial(_stage_in, folder)
+    finally:
+        filesystem.remove(spark, folder)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, unless it was submitted as an archive."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    if not package.is_dir() or any(path.endswith(_SHIPPED_PACKAGE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = filesystem.qualified(spark, f"{new_workspace(spark, 'code')}/{_SHIPPED_PACKAGE}")
+    filesystem.create(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
+def _stage_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -40,11 +40,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small control file that must not exist yet."""
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
     filesystem, location = _resolve(spark, path)
     stream = filesystem.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small control file that must not exist yet."""
+    create(spark, path, text.encode())
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the running job has made."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.delete(location, True)
