@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -16,6 +17,7 @@ from lotlake.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHIPPED_PACKAGE = "lotlake-tasks.zip"
+_shipping = threading.Lock()
 
 type Stage = Callable[[DataFrame], DataFrame]
 
@@ -25,25 +27,25 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Each group is applied only if the session has set none of its options.
-PREFERRED_SETTINGS = [
+# These only affect speed. They are given to the sessions that ``build_session`` starts, and to no other.
+TUNING = {
     # Feed data compresses about 25 to 1, so even a small file is worth splitting across cores.
-    {"spark.sql.files.openCostInBytes": "131072"},
+    "spark.sql.files.openCostInBytes": "131072",
     # For the same reason file sizes say little about a join's sides. Broadcast only what has been measured.
-    {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB"},
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # Split a hot join key even when that costs the next step a shuffle.
-    {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"},
-    # One row can be a whole snapshot of a megabyte, so the usual 4,096 rows at a time may not fit in memory.
-    {"spark.sql.parquet.columnarReaderBatchSize": "256"},
-    # Merge a busy feed's session windows before they are shuffled.
-    {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
-]
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# For jobs that scan tables of JSON bodies: a row can be a megabyte, so the usual 4,096 may not fit in memory.
+BODY_SCAN_TUNING = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
 
 def build_session(
     app_name: str = "lotlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session that is set up for this library."""
+    """Start or join a session that is set up for this library. Options set elsewhere win over ``TUNING``."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -52,17 +54,17 @@ def build_session(
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
-    return configure((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return configure(spark)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's SQL settings to a session. Every reader and table calls this itself."""
+    """Apply the ``REQUIRED_SETTINGS``, and nothing else. Every reader and table calls this itself."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for group in PREFERRED_SETTINGS:
-        if all(spark.conf.get(name, None) is None for name in group):
-            for name, value in group.items():
-                spark.conf.set(name, value)
     return spark
 
 
@@ -115,15 +117,16 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, unless it was submitted as an archive."""
     package, context = Path(__file__).parent, spark.sparkContext
-    if not package.is_dir() or any(path.endswith(_SHIPPED_PACKAGE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = filesystem.qualified(spark, f"{new_workspace(spark, 'code')}/{_SHIPPED_PACKAGE}")
-    filesystem.create(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _shipping:
+        if not package.is_dir() or any(path.endswith(_SHIPPED_PACKAGE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = filesystem.qualified(spark, f"{new_workspace(spark, 'code')}/{_SHIPPED_PACKAGE}")
+        filesystem.create(spark, path, content.getvalue())
+        context.addPyFile(path)
 
 
 def _stage_in(folder: str, rows: DataFrame) -> DataFrame:
