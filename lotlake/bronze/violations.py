@@ -84,8 +84,8 @@ def split_records(files: DataFrame, lake: str) -> DataFrame:
     for source in RECORDS:
         of_source = snapshots.where(from_source(source) & opened)
         accepted = _accepted_records(of_source, source)
-        table = DayTable(spark, f"{lake}/level=accepted/source={source}", accepted.drop("day").schema)
-        table.replace(accepted, days, regroup=False)
+        table = DayTable(spark, f"{lake}/level=accepted/source={source}", accepted.drop("day").schema, regroup=False)
+        table.replace(accepted, days)
         quarantined = quarantined.unionByName(_rejected_records(of_source, source))
 
     quarantine = DayTable(spark, f"{lake}/level=quarantine/kind=record", QUARANTINED_RECORD)

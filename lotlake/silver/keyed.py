@@ -52,7 +52,7 @@ class KeyedSilver:
             .otherwise("updated")
         )
         merged = (
-            self.table.read(days)
+            self.table.read_for_update(days)
             .select("day", *KEY, F.struct(*VALUES).alias("old"))
             .join(changes.select("day", *KEY, F.struct(*VALUES).alias("new")), ["day", *KEY], "full")
             .withColumns({"action": action, "final": F.coalesce(new, old)})

@@ -1,5 +1,6 @@
 """Parquet tables filed in ``year=YYYY/month=MM/day=DD`` folders."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import suppress
 from datetime import date, datetime
@@ -10,18 +11,27 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lotlake.functions.keys import day_folder, day_folder_columns, two_digits
 from lotlake.session import configure
-from lotlake.sources.filesystem import existing, matching
+from lotlake.sources import filesystem
 from lotlake.sources.tables import no_rows
 
 # A day, or a day followed by the values of its leading subfolders.
 Partition = date | tuple
 
+DRAFTS = "_drafts"
+_SWAP_NOTE = "_swap.json"
+_SWAPPED = "_swapped"
+
+
+class UnfinishedSwapError(RuntimeError):
+    """A folder is neither its old nor its new self. Its writer is busy with it, or has stopped and must be rerun."""
+
 
 class DayTable:
-    """A zstd Parquet table that is read and replaced folder by folder.
+    """A zstd Parquet table that is read and replaced folder by folder, by one writer at a time.
 
-    Rows go in and come out with a ``day`` date beside the columns of ``schema``. ``subfolders`` names
-    integer columns that divide each day further, and ``order_by`` sorts the rows inside every file.
+    Rows go in and come out with a ``day`` date beside the columns of ``schema``. ``subfolders`` names integer
+    columns that divide each day further. With ``order_by``, every file holds one sorted range of those columns.
+    Otherwise a shuffle keeps the files few; turn ``regroup`` off where tasks already hold few folders each.
     """
 
     def __init__(
@@ -31,58 +41,127 @@ class DayTable:
         schema: StructType | str,
         subfolders: Sequence[str] = (),
         order_by: Sequence[str] = (),
+        regroup: bool = True,
     ):
         self.spark = configure(spark)
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.subfolders = list(subfolders)
         self.order_by = list(order_by)
+        self.regroup = regroup
         self._folder_columns = ["year", "month", "day", *subfolders]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the table, or list and read only the given folders. A missing folder holds no rows."""
-        paths = existing(self.spark, [self.root] if partitions is None else map(self.path, sorted(set(partitions))))
+        folders = [""] if partitions is None else sorted(set(map(self._folder, partitions)))
+        for swap in self._open_swaps().values():
+            for folder, old_size in swap["old_sizes"].items():
+                wanted = any(folder.startswith(other) or other.startswith(folder) for other in folders)
+                if wanted and filesystem.size_of(self.spark, f"{self.root}/{folder}") != old_size:
+                    raise UnfinishedSwapError(f"{self.root}/{folder} is being replaced; if its job stopped, rerun it")
+        return self._scan(self.root, folders)
+
+    def read_for_update(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """``read`` for the table's writer, which first finishes what an earlier run left undone."""
+        self.finish_swaps()
+        return self.read(partitions)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> list[tuple]:
+        """Replace every folder that ``rows`` fall in, and return those folders as tuples.
+
+        Folders named in ``partitions`` are replaced even if no row falls in them. The new folders are first written
+        as a draft, and a failure up to then changes nothing. The swap is noted before it starts and the draft kept
+        until it is over. After a stop in between, readers refuse the folders concerned and the next write finishes.
+        """
+        self.finish_swaps()
+        draft, written = self._write_draft(rows)
+        filled = list(map(self._folder, written))
+        folders = sorted({*filled, *map(self._folder, partitions)})
+        old_sizes = {folder: filesystem.size_of(self.spark, f"{self.root}/{folder}") for folder in folders}
+        filesystem.create_note(self.spark, f"{draft}/{_SWAP_NOTE}", {"filled": filled, "old_sizes": old_sizes})
+        self._swap_in(draft, filled, old_sizes)
+        filesystem.remove(self.spark, f"{draft}/{_SWAP_NOTE}")
+        filesystem.remove(self.spark, draft)
+        return written
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files, each of which appears whole. Several writers may do so at once."""
+        draft, written = self._write_draft(rows)
+        for folder in map(self._folder, written):
+            filesystem.move_files(self.spark, f"{draft}/{folder}", f"{self.root}/{folder}")
+        filesystem.remove(self.spark, draft)
+
+    def finish_swaps(self) -> None:
+        """Complete the swaps of stopped runs from their drafts, which then stay for the storage's expiry rule."""
+        for draft, swap in self._open_swaps().items():
+            self._swap_in(draft, **swap)
+            filesystem.create(self.spark, f"{draft}/{_SWAPPED}", b"")
+
+    def days(self) -> list[date]:
+        """The days that have a folder."""
+        return days_under(self.spark, self.root)
+
+    def stamps(self) -> dict[date, int]:
+        """For each day with files, a number that changes whenever they do. No file is opened."""
+        folders = list(map(self.path, self.days()))
+        if not folders:
+            return {}
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+        day = F.regexp_replace("path", r".*/year=(\d+)/month=(\d+)/day=(\d+)/.*", "$1-$2-$3").cast("date")
+        name = F.substring_index("path", "/day=", -1)
+        return dict(files.groupBy(day).agg(F.bit_xor(F.xxhash64(name, "length", "modificationTime"))).collect())
+
+    def path(self, partition: Partition) -> str:
+        """The folder of a partition."""
+        return f"{self.root}/{self._folder(partition)}"
+
+    def _folder(self, partition: Partition) -> str:
+        day, *inner = (partition,) if isinstance(partition, date) else partition
+        return "/".join([day_folder(day), *(f"{name}={value:02d}" for name, value in zip(self.subfolders, inner))])
+
+    def _scan(self, root: str, folders: Iterable[str]) -> DataFrame:
+        paths = filesystem.existing(self.spark, (f"{root}/{folder}" for folder in folders))
         stored = StructType([*self.schema, *(StructField(name, IntegerType()) for name in self._folder_columns)])
-        reader = self.spark.read.schema(stored).option("basePath", self.root)
+        reader = self.spark.read.schema(stored).option("basePath", root)
         rows = reader.parquet(*paths) if paths else no_rows(self.spark, stored)
         return rows.select(*self.schema.names, F.make_date("year", "month", "day").alias("day"), *self.subfolders)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = (), regroup: bool = True) -> list[tuple]:
-        """Replace every folder that ``rows`` fall in, and return those folders as tuples.
-
-        Folders named in ``partitions`` are replaced even if no row falls in them. Spark writes the new
-        files aside and swaps them in once all tasks have succeeded, so a failed job changes nothing.
+    def _write_draft(self, rows: DataFrame) -> tuple[str, list[tuple]]:
+        draft = f"{self.root}/{DRAFTS}/{uuid.uuid4().hex}"
+        return draft, self._write(rows, draft)
 
-        Each task writes one file per folder that it holds rows of. ``regroup`` keeps that number low with
-        a shuffle that splits large folders over many tasks and packs small ones together. Turn it off
-        where tasks already hold few folders each.
-        """
+    def _write(self, rows: DataFrame, root: str) -> list[tuple]:
         keys = ["day", *self.subfolders]
         rows = rows.select(*self.schema.names, *keys)
+        if self.order_by:
+            rows = rows.repartitionByRange(*keys, *self.order_by)
+        elif self.regroup:
+            rows = rows.hint("rebalance", *keys)
         observation = Observation()
         (
-            (rows.hint("rebalance", *keys) if regroup else rows)
-            .observe(observation, F.collect_set(F.struct(*keys)).alias("partitions"))
+            rows.observe(observation, F.collect_set(F.struct(*keys)).alias("partitions"))
             .withColumns({**day_folder_columns(), **{name: two_digits(name) for name in self.subfolders}})
             .sortWithinPartitions(*self._folder_columns, *self.order_by)
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.root, mode="overwrite", partitionBy=self._folder_columns, compression="zstd")
+            .parquet(root, mode="overwrite", partitionBy=self._folder_columns, compression="zstd")
         )
-        written = sorted(tuple(partition) for partition in observation.get["partitions"])
-        without_rows = set(map(self.path, partitions)) - set(map(self.path, written))
-        for path in existing(self.spark, sorted(without_rows)):
-            no_rows(self.spark, self.schema).write.parquet(path, mode="overwrite", compression="zstd")
-        return written
+        return sorted(tuple(partition) for partition in observation.get["partitions"])
 
-    def days(self) -> list[date]:
-        """The days that have a folder."""
-        return days_under(self.spark, self.root)
+    def _swap_in(self, draft: str, filled: list[str], old_sizes: dict[str, int | None]) -> None:
+        """Spark overwrites the folders that existed; the files of new ones are moved. Each step can be repeated."""
+        existed = {folder for folder, size in old_sizes.items() if size is not None}
+        if overwritten := sorted(existed.intersection(filled)):
+            self._write(self._scan(draft, overwritten), self.root)
+        for folder in sorted(existed.difference(filled)):
+            no_rows(self.spark, self.schema).write.parquet(f"{self.root}/{folder}", "overwrite", compression="zstd")
+        for folder in sorted(set(filled) - existed):
+            filesystem.move_files(self.spark, f"{draft}/{folder}", f"{self.root}/{folder}")
 
-    def path(self, partition: Partition) -> str:
-        """The folder of a partition."""
-        day, *inner = (partition,) if isinstance(partition, date) else partition
-        subfolders = (f"{name}={value:02d}" for name, value in zip(self.subfolders, inner))
-        return "/".join([self.root, day_folder(day), *subfolders])
+    def _open_swaps(self) -> dict[str, dict]:
+        notes = filesystem.read_notes(self.spark, f"{self.root}/{DRAFTS}/*/{_SWAP_NOTE}")
+        swaps = {path.rpartition("/")[0]: swap for path, swap in notes.items()}
+        finished = filesystem.existing(self.spark, (f"{draft}/{_SWAPPED}" for draft in swaps))
+        return {draft: swap for draft, swap in swaps.items() if f"{draft}/{_SWAPPED}" not in finished}
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -93,7 +172,7 @@ def days_of(rows: DataFrame) -> list[date]:
 def days_under(spark: SparkSession, root: str) -> list[date]:
     """The real days that have a folder under ``root``, found without listing any data file."""
     days = set()
-    for folder in matching(spark, f"{root}/year=*/month=*/day=*"):
+    for folder in filesystem.matching(spark, f"{root}/year=*/month=*/day=*"):
         with suppress(ValueError):
             days.add(datetime.strptime(folder[folder.rindex("year=") :], "year=%Y/month=%m/day=%d").date())
     return sorted(days)

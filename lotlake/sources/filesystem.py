@@ -1,12 +1,19 @@
 """The few file system calls that jobs make themselves, through Hadoop so that any lake location works."""
 
+import json
 from collections.abc import Iterable
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _path_type(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_type(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,7 +25,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """Those of ``paths`` that exist."""
-    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    to_path = _path_type(spark)
     settings = spark._jsc.hadoopConfiguration()
     locations = ((path, to_path(path)) for path in paths)
     return [path for path, location in locations if location.getFileSystem(settings).exists(location)]
@@ -30,14 +37,26 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small control file."""
-    filesystem, location = _resolve(spark, path)
-    stream = filesystem.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+def size_of(spark: SparkSession, folder: str) -> int | None:
+    """The bytes in a folder, or ``None`` if it does not exist."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else None
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, unless it exists."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move into the folder ``target`` whatever files are left in ``source``."""
+    filesystem, location = _resolve(spark, target)
+    filesystem.mkdirs(location)
+    to_path = _path_type(spark)
+    for file in (status.getPath() for status in filesystem.listStatus(to_path(source))):
+        if not filesystem.rename(file, to_path(location, file.getName())):
+            raise OSError(f"cannot move {file} to {target}")
 
 
 def create(spark: SparkSession, path: str, content: bytes) -> None:
@@ -50,12 +69,36 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small control file that must not exist yet."""
-    create(spark, path, text.encode())
+def create_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a JSON value as a small control file that must not exist yet."""
+    create(spark, path, json.dumps(value).encode() + b"\n")
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a working folder that the running job has made."""
-    filesystem, location = _resolve(spark, folder)
+def read_notes(spark: SparkSession, pattern: str) -> dict[str, Any]:
+    """The control files that match a pattern, by path, but for those that a stop cut off or that have just gone."""
+    notes = {}
+    for path in matching(spark, pattern):
+        try:
+            content = _read(spark, path)
+        except Py4JJavaError:
+            if existing(spark, [path]):
+                raise
+            continue
+        if content.endswith(b"\n"):
+            notes[path] = json.loads(content)
+    return notes
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the running job has made itself."""
+    filesystem, location = _resolve(spark, path)
     filesystem.delete(location, True)
+
+
+def _read(spark: SparkSession, path: str) -> bytes:
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
