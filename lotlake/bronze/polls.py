@@ -3,16 +3,17 @@
 A poll is one (``zone_id``, ``poll_start``). Its records are carried as received and not validated:
 bronze keeps what the feed said. The snapshots have the columns ``zone_id``, ``snapshot_timestamp``,
 ``poll_start``, ``poll_end``, ``pages``, ``records_count`` and ``records``, the list as JSON text, ready
-for ``BronzeLake.land``.
+for ``BronzeLake.land``. Records are shuffled once, by zone and slot; every later step keeps those keys.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlake.functions.binding import let, with_columns_once
 from lotlake.functions.clock import SLOT, floor_to
-from lotlake.functions.json_values import as_type, concat_lists, list_length, member, member_text, parse_document
-from lotlake.operators.ranking import top_k
+from lotlake.functions.json_spans import FIRST, raw_member
+from lotlake.functions.json_values import as_type, concat_lists, list_length, member, parse_document
+from lotlake.sources.bronze_stores import SLOT_KEYS
 
 POLL = ["zone_id", "poll_start"]
 
@@ -24,6 +25,11 @@ HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
 
 
+def with_slot(attempts: DataFrame) -> DataFrame:
+    """Add the ``snapshot_timestamp`` that each log row's poll is for."""
+    return attempts.withColumn("snapshot_timestamp", floor_to("poll_start", SLOT))
+
+
 def lta_polls(pages: DataFrame, *details: Column) -> DataFrame:
     """One row per lta poll.
 
@@ -32,8 +38,7 @@ def lta_polls(pages: DataFrame, *details: Column) -> DataFrame:
     * ``end_page``: the first page that came back empty, null if none did;
     * ``last_attempted`` and ``poll_end``: the greatest page number and response time of any attempt.
 
-    Each page has its own aggregate, so repeats collapse before the shuffle and a poll never holds more
-    than ``MAX_PAGES`` answers.
+    Each page has its own aggregate, so a poll never holds more than ``MAX_PAGES`` answers, however often it is logged.
     """
 
     def answer(page: Column) -> Column:
@@ -48,8 +53,9 @@ def lta_polls(pages: DataFrame, *details: Column) -> DataFrame:
         return F.min_by("answer", F.when(usable, _arrival_order()))
 
     return (
-        with_columns_once(pages, answer=let(_response("value"), answer))
-        .groupBy(POLL)
+        with_columns_once(with_slot(pages), answer=let(_response("value"), answer))
+        .repartition(*SLOT_KEYS)
+        .groupBy(*SLOT_KEYS, "poll_start")
         .agg(
             F.array(*(earliest(page_no) for page_no in range(1, MAX_PAGES + 1))).alias("answers"),
             F.max("page_no").alias("last_attempted"),
@@ -67,8 +73,10 @@ def lta_snapshots(pages: DataFrame) -> DataFrame:
     """
     page_count = F.coalesce(F.col("end_page") - 1, F.lit(MAX_PAGES + 1))
     counted = F.array_compact(F.slice("answers", 1, page_count))
-    polls = lta_polls(pages, member_text(F.col("body"), "value").alias("records")).select(
-        *POLL,
+    listed = pages.withColumn("records", raw_member(pages.sparkSession, F.col("body"), "value"))
+    polls = lta_polls(listed, F.col("records")).select(
+        *SLOT_KEYS,
+        "poll_start",
         "poll_end",
         page_count.alias("pages"),
         F.aggregate(counted["size"], F.lit(0), lambda total, size: total + size).alias("records_count"),
@@ -91,18 +99,21 @@ def hdb_snapshots(responses: DataFrame) -> DataFrame:
         size = F.when(item["carpark_data"].isNull(), 0).otherwise(list_length(item["carpark_data"]))
         return F.struct((answered | refused).alias("decisive"), F.when(answered, size).alias("records_count"))
 
-    attempts = responses.dropDuplicates(["request_id"])
-    tried = top_k(attempts, POLL, ["received_at", "request_id"], MAX_ATTEMPTS)
-    first_item = F.get_json_object(member_text(F.col("body"), "items"), "$[0]")
-    records = F.coalesce(member_text(first_item, "carpark_data"), F.lit("[]")).alias("records")
-    ending = F.struct(F.col("received_at").alias("poll_end"), F.lit(1).alias("pages"), "outcome.records_count", records)
+    listed = raw_member(responses.sparkSession, F.col("body"), "items", FIRST, "carpark_data")
+    attempts = with_slot(responses).withColumn("records", F.coalesce(listed, F.lit("[]")))
+    # Copies of a log row share their number.
+    number = F.dense_rank().over(Window.partitionBy(*SLOT_KEYS, "poll_start").orderBy("received_at", "request_id"))
+    answered_at = F.col("received_at").alias("poll_end")
+    ending = F.struct(answered_at, F.lit(1).alias("pages"), "outcome.records_count", "records")
     polls = (
-        with_columns_once(tried, outcome=let(_response("items"), outcome))
-        .where("outcome.decisive")
-        .groupBy(POLL)
-        .agg(F.min_by(ending, "rank").alias("ending"))
+        with_columns_once(attempts, outcome=let(_response("items"), outcome))
+        .repartition(*SLOT_KEYS)
+        .withColumn("attempt", number)
+        .where((F.col("attempt") <= MAX_ATTEMPTS) & F.col("outcome.decisive"))
+        .groupBy(*SLOT_KEYS, "poll_start")
+        .agg(F.min_by(ending, "attempt").alias("ending"))
     )
-    return _latest_per_slot(polls.select(*POLL, "ending.*"))
+    return _latest_per_slot(polls.select(*SLOT_KEYS, "poll_start", "ending.*"))
 
 
 def _response(key: str) -> Column:
@@ -119,8 +130,8 @@ def _latest_per_slot(polls: DataFrame) -> DataFrame:
     unvoided_start = F.when(F.col("records_count").isNotNull(), F.col("poll_start"))
     poll = F.struct("poll_start", "poll_end", "pages", "records_count", "records")
     return (
-        polls.groupBy("zone_id", floor_to("poll_start", SLOT).alias("snapshot_timestamp"))
+        polls.groupBy(SLOT_KEYS)
         .agg(F.max_by(poll, unvoided_start).alias("poll"))
         .where(F.col("poll").isNotNull())
-        .select("zone_id", "snapshot_timestamp", "poll.*")
+        .select(*SLOT_KEYS, "poll.*")
     )

@@ -61,7 +61,7 @@ class Shape:
     def __init__(self, *fields: Field):
         self.fields = fields
         self.keys = [field.key for field in fields]
-        self._members_type = f"struct<{', '.join(f'`{key}` variant' for key in self.keys)}>"
+        self._members_type = _members_type(self.keys)
 
     def field(self, column: str) -> Field:
         """The field that fills a column."""
@@ -71,9 +71,10 @@ class Shape:
         """The members of a JSON value."""
         return as_type(value, self._members_type)
 
-    def parse(self, text: Column) -> Column:
-        """The members of a text that is exactly one JSON object."""
-        return parse_document(text, self._members_type)
+    def parse(self, text: Column, **spellings: str) -> Column:
+        """The members of a text that is exactly one JSON object. ``spellings`` say how it spells some of the keys."""
+        spelled = _members_type([spellings.get(key, key) for key in self.keys])
+        return parse_document(text, spelled).cast(self._members_type)
 
     def members_of_each(self, value: Column) -> Column:
         """The members of every element of a JSON list; null if the value is no list."""
@@ -98,6 +99,10 @@ class Shape:
         return F.concat_ws(",", *(F.when(field.is_broken(members), field.key) for field in fields))
 
 
+def _members_type(keys: list[str]) -> str:
+    return f"struct<{', '.join(f'`{key}` variant' for key in keys)}>"
+
+
 def _entries(value: Column) -> Column:
     def accept(entries: Column) -> Column:
         return F.when((F.array_size(entries) > 0) & F.forall(entries, F.isnotnull), entries)

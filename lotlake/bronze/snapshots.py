@@ -9,26 +9,27 @@ from lotlake.bronze.rules import ENVELOPE, RECORDS
 from lotlake.functions.binding import with_columns_once
 from lotlake.functions.clock import parse_local_time
 from lotlake.functions.geo import parse_location
+from lotlake.functions.keys import Layout
 from lotlake.sources.bronze_stores import from_source
 
 _LINEAGE = ["object_key", "precedence", "day", "hour", "snapshot_timestamp"]
 
 
 @cache
-def envelope_members() -> Column:
+def envelope_members(list_key: str = Layout.list_key) -> Column:
     """The envelope's members in ``body``; null unless the body is one JSON object."""
-    return ENVELOPE.parse(F.col("body"))
+    return ENVELOPE.parse(F.col("body"), value=list_key)
 
 
-def parse_snapshots(files: DataFrame) -> DataFrame:
-    """Parse every snapshot file once, and add:
+def parse_snapshots(files: DataFrame, list_key: str = Layout.list_key) -> DataFrame:
+    """Parse every snapshot file once, finding its records under ``list_key``, and add:
 
     * ``verdict``: the first that fits of ``not_json``, ``bad_envelope``, ``bad_record`` and ``valid``;
     * ``reason``: what is wrong with an invalid file, for people to read;
     * the envelope's values and ``records``, the length of its list, all null without a valid envelope;
     * ``lta`` or ``hdb``: the typed records, by the source in the file's key.
     """
-    typed = with_columns_once(files.withColumn("members", envelope_members()), **_typed_parts())
+    typed = with_columns_once(files.withColumn("members", envelope_members(list_key)), **_typed_parts())
     return typed.select(*files.columns, *_judgement(), "envelope.*", *RECORDS)
 
 

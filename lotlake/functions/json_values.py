@@ -106,11 +106,6 @@ def json_type(value: Column) -> Column:
     return F.when(member(value, "$[0]").isNotNull(), "array").otherwise(let(F.schema_of_variant(value), name))
 
 
-def member_text(document: Column, key: str) -> Column:
-    """The list or object under a key of a JSON text, as one line. A variant would sort its keys and drop ``.0``."""
-    return F.from_json(document, f"`{key}` string")[key]
-
-
 def concat_lists(lists: Column) -> Column:
     """The JSON text of one list, from an array with the texts of lists that are not empty."""
     elements = F.transform(lists, lambda text: F.substring(text, 2, F.length(text) - 2))

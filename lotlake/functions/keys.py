@@ -1,24 +1,45 @@
 """The lake's folder names, and what an object key says about a file."""
 
+import re
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotlake.schemas import SOURCES
+from lotlake.functions.clock import format_iso
 
-BRONZE_LEVEL = "level=bronze"
-SILVER_LEVEL = "level=silver"
+_ISO_SECOND = r"^(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d):(\d\d).*"
+_LANDED_NAME = r"(/snapshot_\d{8}T\d{6}Z)_z-?\d+\.json\z"
 
-_HOUR_FOLDER = (
-    rf"^{BRONZE_LEVEL}/source=({'|'.join(SOURCES)})"
-    r"/year=((?!0000)[0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([01][0-9]|2[0-3])(?=/)"
-)
 
+@dataclass(frozen=True)
+class Layout:
+    """What a lake calls its two levels, the folders of the two feeds, and the envelope's record list."""
 
-def source_folder(source: str) -> str:
-    """The folder of one feed's snapshots, below the lake's root."""
-    return f"{BRONZE_LEVEL}/source={source}"
+    bronze_level: str = "bronze"
+    silver_level: str = "silver"
+    lta_source: str = "lta"
+    hdb_source: str = "hdb"
+    list_key: str = "value"
+
+    def __post_init__(self):
+        if not all(re.fullmatch(r"[\w-]+", name) for name in astuple(self)):
+            raise ValueError("names may hold only letters, digits, '_' and '-'")
+        if self.lta_source in ("hdb", self.hdb_source) or self.hdb_source == "lta":
+            raise ValueError("neither feed may have the other's name")
+
+    def source_folder(self, source: str) -> str:
+        """The folder of the ``lta`` or the ``hdb`` snapshots, below the lake's root."""
+        return f"level={self.bronze_level}/source={getattr(self, f'{source}_source')}"
+
+    @property
+    def hour_pattern(self) -> str:
+        """A regular expression for an hour folder, with groups for source, year, month, day and hour."""
+        return (
+            f"^level={self.bronze_level}/source=({self.lta_source}|{self.hdb_source})"
+            "/year=((?!0000)[0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([01][0-9]|2[0-3])(?=/)"
+        )
 
 
 def day_folder(day: date) -> str:
@@ -38,12 +59,30 @@ def two_digits(number: str) -> Column:
     return F.when(F.col(number) < 10, F.concat(F.lit("0"), text)).otherwise(text)
 
 
-def hour_folder(key: Column | str) -> Column:
+def hour_folder(key: Column | str, layout: Layout = Layout()) -> Column:
     """The bronze hour folder that a key lies in; empty if it lies in none."""
-    return F.regexp_extract(key, _HOUR_FOLDER, 0)
+    return F.regexp_extract(key, layout.hour_pattern, 0)
 
 
-def key_columns(key: Column | str) -> dict[str, Column]:
+def key_columns(key: Column | str, layout: Layout = Layout()) -> dict[str, Column]:
     """The ``source``, ``day`` and ``hour`` of a key. The day is null outside real bronze hour folders."""
-    source, year, month, day, hour = (F.regexp_extract(key, _HOUR_FOLDER, group) for group in range(1, 6))
+    name, year, month, day, hour = (F.regexp_extract(key, layout.hour_pattern, group) for group in range(1, 6))
+    source = F.when(name == layout.lta_source, "lta").otherwise("hdb")
     return {"source": source, "day": F.concat_ws("-", year, month, day).try_cast("date"), "hour": hour.try_cast("int")}
+
+
+def landed_key(source: str, layout: Layout) -> Column:
+    """The key of the snapshot of a ``zone_id`` and ``snapshot_timestamp``. It has no colon, which Hadoop dislikes."""
+    place = "/year=$1/month=$2/day=$3/hour=$4/snapshot_$1$2$3T$4$5$6Z"
+    slot = F.regexp_replace(format_iso("snapshot_timestamp"), _ISO_SECOND, place)
+    return F.format_string(f"{layout.source_folder(source)}%s_z%d.json", slot, "zone_id")
+
+
+def listing_name(key: Column | str) -> Column:
+    """The key, but without its zone if it is a ``landed_key``: those of one slot are ordered by zone number."""
+    return F.regexp_replace(key, _LANDED_NAME, "$1")
+
+
+def zone_in_name(key: Column | str) -> Column:
+    """The zone that a file's name gives as ``_z<zone>``, else 0."""
+    return F.coalesce(F.regexp_extract(key, r"_z(-?[0-9]+)[^/]*$", 1).try_cast("bigint"), F.lit(0))

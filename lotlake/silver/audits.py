@@ -91,14 +91,14 @@ def audit_loads(silver: DataFrame) -> DataFrame:
 
 
 def reconcile_lineage(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Check silver against the lta files it was built from, for each day that bronze still holds.
+    """Check silver against the lta files it was built from, for each day of which bronze still has any file.
 
     Every record of a valid file should be one silver row with that file's key. A file is *missing* if
     silver has none of its records, *miscounted* if it has another number, and *orphaned* if silver
     names it but bronze has no such valid file. Any of these means that the day ``needs_rebuild``.
     """
-    valid = snapshots.where(from_source("lta") & is_valid())
-    expected = valid.groupBy("object_key").agg(F.sum("records").alias("records"))
+    usable = F.when(from_source("lta") & is_valid(), F.col("records"))
+    expected = snapshots.select("object_key", usable.alias("records"), F.lit(True).alias("in_bronze"))
     loaded = silver.groupBy(F.col("source_filepath").alias("object_key")).agg(F.count("*").alias("rows"))
     records, rows = F.col("records"), F.col("rows")
     faults = {
@@ -111,11 +111,13 @@ def reconcile_lineage(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
         .groupBy(key_columns("object_key")["day"].alias("day"))
         .agg(
             F.count(records).alias("files"),
-            F.sum(records).alias("records"),
+            F.coalesce(F.sum(records), F.lit(0)).alias("records"),
             F.coalesce(F.sum(rows), F.lit(0)).alias("silver_rows"),
             *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+            F.bool_or("in_bronze").alias("in_bronze"),
         )
-        .where(F.col("files") > 0)
+        .where("in_bronze")
+        .drop("in_bronze")
         .withColumn("needs_rebuild", F.greatest(*faults) > 0)
     )
 

@@ -1,4 +1,4 @@
-"""The three places where bronze snapshots can lie. All of them give the same *snapshot file* rows:
+"""The two places where bronze snapshots can lie. Both give the same *snapshot file* rows:
 
 ``object_key``, ``zone_id``, ``landed_at``, ``body``
     The object as it was stored.
@@ -8,7 +8,9 @@
     Its place in a listing of the folder. Of two records for one carpark, the later file's wins.
 """
 
-from collections.abc import Iterable, Sequence
+import re
+import uuid
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -17,28 +19,25 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.functions.binding import let, with_columns_once
-from lotlake.functions.clock import format_iso, utc_day, utc_hour
-from lotlake.functions.json_values import as_instant, member
-from lotlake.functions.keys import (
-    BRONZE_LEVEL,
-    day_folder,
-    day_folder_columns,
-    hour_folder,
-    key_columns,
-    source_folder,
-    two_digits,
-)
+from lotlake.functions.clock import format_iso
+from lotlake.functions.keys import Layout, day_folder, key_columns, landed_key, listing_name, zone_in_name
+from lotlake.operators.joins import as_lookup
 from lotlake.schemas import SOURCES
-from lotlake.session import checkpoint, configure
-from lotlake.sources.day_table import days_of, days_under
-from lotlake.sources.filesystem import existing
-from lotlake.sources.tables import no_rows, read_table, stream_options, stream_table
+from lotlake.session import checkpoint, checkpoint_and_measure, configure
+from lotlake.sources import filesystem
+from lotlake.sources.day_table import DayTable, days_of, days_under
+from lotlake.sources.objects import list_objects, read_objects, write_objects
+from lotlake.sources.tables import read_table, stream_options, stream_table
 
 SLOT_KEYS = ["zone_id", "snapshot_timestamp"]
 
-_TEXT_COLUMNS = "text string, file_key string, modified_at timestamp"
-_PACKED_OBJECT = "zone_id bigint, object_key string, listed_as string, landed_micros bigint, body string"
+_OBJECT = ["object_key", "zone_id", "landed_at"]
+_OBJECT_COLUMNS = "object_key string, zone_id bigint, landed_at timestamp"
+_ENTRY = f"{_OBJECT_COLUMNS}, version string, withdrawn boolean, pack string, recorded_at timestamp"
+_PACKED = f"{_OBJECT_COLUMNS}, pack string, body string"
+
+# What Hadoop's writers leave beside their files.
+_BOOKKEEPING = r"/(?:_SUCCESS|\.[^/]+\.crc)\z"
 
 
 class SnapshotStore(Protocol):
@@ -51,19 +50,20 @@ class SnapshotStore(Protocol):
         """The days that may hold snapshot files."""
 
 
-def snapshot_files(objects: DataFrame, listed_as: str = "object_key") -> DataFrame:
+def snapshot_files(objects: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Keep the objects inside bronze hour folders, whatever their name, and skip folder placeholders."""
-    precedence = F.struct(F.col(listed_as).alias("name"), "zone_id").alias("precedence")
+    precedence = F.struct(listing_name("object_key").alias("name"), "zone_id", "landed_at").alias("precedence")
     return (
-        objects.select("object_key", "zone_id", "landed_at", "body", precedence)
-        .withColumns(key_columns("object_key"))
+        objects.select(*_OBJECT, "body", precedence)
+        .withColumns(key_columns("object_key", layout))
         .where(F.col("day").isNotNull() & ~F.col("object_key").endswith("/"))
     )
 
 
 def from_source(source: str) -> Column:
-    """Selects one feed's files by key prefix, which a Parquet scan can use to skip data."""
-    return F.col("object_key").startswith(f"{source_folder(source)}/")
+    """Selects one feed's files. Ruling out the other feed's usual folder lets a Parquet scan skip data."""
+    (other,) = set(SOURCES) - {source}
+    return (F.col("source") == source) & ~F.col("object_key").startswith(f"{Layout().source_folder(other)}/")
 
 
 class ObjectTable:
@@ -77,7 +77,7 @@ class ObjectTable:
         """The snapshot files; ``days`` become key prefixes that are pushed into the scan."""
         objects = read_table(self.spark, self.folder, "bronze_files")
         if days is not None:
-            wanted = (F.col("object_key").startswith(f"{folder}/") for folder in _day_folders(days))
+            wanted = (F.col("object_key").startswith(f"{folder}/") for folder in _day_folders(days, Layout()))
             objects = objects.where(reduce(or_, wanted, F.lit(False)))
         return snapshot_files(objects)
 
@@ -90,119 +90,166 @@ class ObjectTable:
         return snapshot_files(stream_table(self.spark, self.folder, "bronze_files", files_per_batch))
 
 
-class _HourFolders:
-    """Text files under ``<lake>/level=bronze/source=S/year=YYYY/month=MM/day=DD/hour=HH``."""
+class BronzeLake:
+    """One file per snapshot under ``<lake>/level=bronze/source=S/year=YYYY/month=MM/day=DD/hour=HH``.
 
-    reader_options = {"recursiveFileLookup": "true"}
+    Every file there is a snapshot, whoever wrote it and whatever its name or size. A *journal* adds what a file
+    cannot tell: its zone and landing time, that it was withdrawn, or that a *pack* now holds it. Without an entry for
+    its present version, a file has the zone in its name (``_z<zone>``, else 0) and landed when it was last modified.
+    No snapshot file is ever deleted here: ``retired`` lists those that the storage's expiry rule may take.
+    """
 
-    def __init__(self, spark: SparkSession, lake: str):
+    def __init__(self, spark: SparkSession, lake: str, layout: Layout = Layout()):
         self.spark = configure(spark)
         self.lake = lake
+        self.layout = layout
+        self.journal = DayTable(spark, f"{lake}/level=control/{layout.bronze_level}_journal", _ENTRY)
+        packed = f"{lake}/level={layout.bronze_level}_packed"
+        self.packs = {source: DayTable(spark, f"{packed}/source={source}", _PACKED) for source in SOURCES}
 
     def days(self) -> list[date]:
         """The days that have a folder, found without listing any file."""
-        return days_under(self.spark, f"{self.lake}/{source_folder('*')}")
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = existing(self.spark, (f"{self.lake}/{folder}" for folder in folders))
-        if not paths:
-            return no_rows(self.spark, _TEXT_COLUMNS)
-        return _with_lineage(self.spark.read.format("text").options(**self.reader_options).load(paths))
+        roots = [f"{self.lake}/{self.layout.source_folder(source)}" for source in SOURCES]
+        roots += [table.root for table in self.packs.values()]
+        return sorted({day for root in roots for day in days_under(self.spark, root)})
 
+    def files(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The snapshot files, and whether each is ``packed``. Only the folders of ``days`` are listed."""
+        return self._files(self.days() if days is None else list(days), F.lit(True))
 
-class LooseFiles(_HourFolders):
-    """A lake written by stand-alone pollers: one file per snapshot, its zone in the name as ``_z<zone>``.
+    def find(self, object_key: str) -> DataFrame:
+        """The snapshot file that a key, such as silver's ``source_filepath``, leads to."""
+        folder = re.search(r"/year=(\d{4})/month=(\d\d)/day=(\d\d)/", object_key)
+        return self._files([date(*map(int, folder.groups()))] if folder else [], F.col("object_key") == object_key)
 
-    Spark's file listing leaves out files of zero bytes and names that start with ``_`` or ``.``.
-    """
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Snapshot files as the journal records them: again when replaced, and without a body when withdrawn.
 
-    reader_options = {
-        **_HourFolders.reader_options,
-        "wholetext": "true",
-        # Snapshot names hold colons, for which the default local file system cannot name a checksum file.
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": "true",
-    }
+        Files that others add while the stream runs appear with the next ``announce``.
+        """
+        self.announce()
+        filesystem.make_folder(self.spark, self.journal.root)
+        reader = self.spark.readStream.schema(_ENTRY).options(**stream_options(files_per_batch))
+        entries = reader.option("recursiveFileLookup", "true").parquet(self.journal.root)
+        read = read_objects(self._spread(entries.where(F.col("pack").isNull())), self.lake)
+        # If the file has changed since, a later entry will bring it.
+        current = read.where(F.col("withdrawn") | (F.col("found_version") == F.col("version")))
+        return snapshot_files(current.withColumn("body", F.when(~F.col("withdrawn"), F.col("body"))), self.layout)
 
-    def files(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The snapshot files; only the folders of ``days`` are listed."""
-        return self._as_files(self._read(_day_folders(days)))
+    def land(self, source: str, snapshots: DataFrame, slots: DataFrame | None = None) -> None:
+        """Write each snapshot's envelope under a key that depends only on its source, slot and zone.
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The snapshot files as they land."""
-        reader = self.spark.readStream.format("text").options(**self.reader_options, **stream_options(files_per_batch))
-        return self._as_files(_with_lineage(reader.load(f"{self.lake}/{BRONZE_LEVEL}")))
-
-    @staticmethod
-    def _as_files(texts: DataFrame) -> DataFrame:
-        zone = F.regexp_extract("file_key", r"_z([0-9]+)[^/]*$", 1).try_cast("bigint")
-        objects = texts.select(
-            F.col("file_key").alias("object_key"),
-            F.coalesce(zone, F.lit(0)).alias("zone_id"),
-            F.col("modified_at").alias("landed_at"),
-            F.col("text").alias("body"),
+        No other file is touched. ``slots`` may list, once each, more (``zone_id``, ``snapshot_timestamp``) pairs
+        than ``snapshots`` has; what was landed for those is withdrawn.
+        """
+        envelopes = snapshots.select(*SLOT_KEYS, _envelope(source).alias("body"))
+        if slots is not None:
+            envelopes = envelopes.join(slots, SLOT_KEYS, "full")
+        key, now = landed_key(source, self.layout).alias("object_key"), F.current_timestamp().alias("landed_at")
+        self._store(envelopes.select(key, "zone_id", now, "body"))
+
+    def copy_in(self, files: DataFrame) -> None:
+        """Write the snapshot files of another store, each with its hour folder, name, zone and landing time."""
+        self._store(files.select(self.own_key().alias("object_key"), "zone_id", "landed_at", "body"))
+
+    def own_key(self) -> Column:
+        """The key under which ``copy_in`` writes a snapshot file."""
+        folder = F.coalesce(*(F.when(F.col("source") == name, self.layout.source_folder(name)) for name in SOURCES))
+        return F.concat(folder, F.regexp_replace("object_key", "^[^/]+/[^/]+", ""))
+
+    def announce(self, days: Iterable[date] | None = None) -> None:
+        """Enter in the journal the files that others have added or changed, so that streams see them."""
+        self._record(self._entries(self.days() if days is None else list(days)).where(~F.col("recorded")))
+
+    def compact(self, days: Iterable[date] | None = None) -> None:
+        """Copy the loose files of ``days``, by default all but the newest with files, into a few large ones.
+
+        A file is retired only once its copy has been read back and found equal. Until then the copy counts for
+        nothing, so a stop neither loses nor doubles a snapshot. Latecomers get a further pack; none is rewritten.
+        """
+        entries = checkpoint(self._entries(self.days() if days is None else list(days)).where(~F.col("withdrawn")))
+        self._record(entries.where(~F.col("recorded")))
+        filed = entries.withColumns(key_columns("object_key", self.layout))
+        finished = days_of(filed)[: -1 if days is None else None]
+        loose, pack = filed.where(F.col("pack").isNull() & F.col("day").isin(finished)), F.lit(uuid.uuid4().hex)
+        for source, table in self.packs.items():
+            table.append(read_objects(loose.where(F.col("source") == source), self.lake).withColumn("pack", pack))
+
+        digest = F.sha2("body", 256).alias("digest")
+        copies = self._packed(finished).where(F.col("pack") == pack).select("object_key", digest)
+        originals = read_objects(loose, self.lake).where(F.col("found_version") == F.col("version"))
+        checked = originals.select(*entries.columns, digest).join(copies, ["object_key", "digest"], "semi")
+        self._record(checked.withColumn("pack", pack))
+
+    def retired(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The ``object_key`` of every file that is still there but no longer read, being packed or withdrawn."""
+        entries = self._entries(self.days() if days is None else list(days))
+        return entries.where(F.col("present") & (F.col("withdrawn") | F.col("pack").isNotNull())).select("object_key")
+
+    def _files(self, days: list[date], wanted: Column) -> DataFrame:
+        entries = self._entries(days).where(wanted & ~F.col("withdrawn"))
+        loose = read_objects(entries.where(F.col("pack").isNull()).select(_OBJECT), self.lake)
+        files = snapshot_files(loose.where(F.col("body").isNotNull()), self.layout).withColumn("packed", F.lit(False))
+        if not any(set(days) & set(table.days()) for table in self.packs.values()):
+            return files
+        # Few copies are superseded, so naming those spares shuffling the bodies.
+        copies, identity = self._packed(days).where(wanted), ["object_key", "pack"]
+        superseded = as_lookup(copies.select(identity).join(entries, identity, "anti"))
+        packed = snapshot_files(copies.join(superseded, identity, "anti"), self.layout)
+        return files.unionByName(packed.withColumn("packed", F.lit(True)))
+
+    def _entries(self, days: list[date]) -> DataFrame:
+        """An entry for each key as it stands, whether the journal has ``recorded`` it, and if a file is ``present``."""
+        hours = [f"{folder}/hour={hour:02d}" for folder in _day_folders(days, self.layout) for hour in range(24)]
+        listed = list_objects(self.spark, self.lake, hours).where(~F.col("object_key").rlike(_BOOKKEEPING))
+        entry, version = F.col("entry"), F.col("version")
+        recorded = entry.isNotNull() & (version.isNull() | (version == entry["version"]))
+        return (
+            self._spread(listed.unionByName(self._history(days), allowMissingColumns=True))
+            .groupBy("object_key")
+            .agg(*(F.max(name).alias(name) for name in ("version", "modified_at", "entry")))
+            .where(version.isNotNull() | entry["pack"].isNotNull())
+            .select(
+                "object_key",
+                F.coalesce(entry["zone_id"], zone_in_name("object_key")).alias("zone_id"),
+                F.when(recorded, entry["landed_at"]).otherwise(F.col("modified_at")).alias("landed_at"),
+                version,
+                (recorded & entry["withdrawn"]).alias("withdrawn"),
+                F.when(recorded, entry["pack"]).alias("pack"),
+                recorded.alias("recorded"),
+                version.isNotNull().alias("present"),
+            )
         )
-        return snapshot_files(objects)
-
 
-class BronzeLake(_HourFolders):
-    """A lake written by Spark: JSON Lines files, so the number of files follows bytes and not snapshots.
+    def _history(self, days: list[date]) -> DataFrame:
+        """The journal's entries as structs, of which a key's greatest is its latest."""
+        entry = F.struct("recorded_at", "version", "withdrawn", "pack", "zone_id", "landed_at").alias("entry")
+        return self.journal.read(days).select("object_key", entry)
 
-    A line is either a landed envelope with its ``zone_id``, or a packed object that keeps the key,
-    landing time and exact body it had in another store. Landed envelopes share their file's key, and
-    are listed in the order of their zones.
-    """
+    def _store(self, objects: DataFrame) -> None:
+        """Write the objects that have a body, withdraw the others, and record whatever that changed."""
+        written = write_objects(objects.withColumn("withdrawn", F.col("body").isNull()), self.lake)
+        days = []
+        if self.journal.days():
+            written, days = checkpoint_and_measure(written, F.collect_set(self._day()))
+        known = self._history(days).groupBy("object_key").agg(F.max("entry").alias("entry"))
+        same_file = F.col("version").eqNullSafe(F.col("entry.version"))
+        same_state = F.col("entry").isNull() | (F.col("withdrawn") == F.col("entry.withdrawn"))
+        changed = written.join(known, "object_key", "left").where(~(same_file & same_state))
+        self._record(changed.withColumn("pack", F.lit(None).cast("string")))
 
-    def files(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The snapshot files; only the folders of ``days`` are listed."""
-        return snapshot_files(self._objects(_day_folders(days)), listed_as="listed_as")
+    def _record(self, entries: DataFrame) -> None:
+        self.journal.append(entries.withColumns({"day": self._day(), "recorded_at": F.current_timestamp()}))
 
-    def pack(self, files: DataFrame) -> None:
-        """Copy snapshot files of another store into this lake, replacing the hour folders they lie in."""
-        landed = F.unix_micros("landed_at").alias("landed_micros")
-        listed_as = F.nullif("precedence.name", "object_key").alias("listed_as")
-        lines = files.withColumn("text", F.to_json(F.struct("object_key", listed_as, "zone_id", landed, "body")))
-        _write_hours(lines, f"{self.lake}/{BRONZE_LEVEL}", outer_folders=["source"])
+    def _day(self) -> Column:
+        return key_columns("object_key", self.layout)["day"]
 
-    def land(self, source: str, snapshots: DataFrame, slots: DataFrame | None = None) -> None:
-        """Write one envelope per snapshot, replacing that zone's snapshot of the slot and no other.
+    def _packed(self, days: list[date]) -> DataFrame:
+        return reduce(DataFrame.union, (table.read(days) for table in self.packs.values()))
 
-        ``slots`` may name more (``zone_id``, ``snapshot_timestamp``) pairs than ``snapshots`` has; what
-        was landed for those is withdrawn. Only the hour folders of these slots are rewritten.
-        """
-        root = f"{self.lake}/{source_folder(source)}"
-        hour = {"day": utc_day("snapshot_timestamp"), "hour": utc_hour("snapshot_timestamp")}
-        lines = snapshots.withColumns(hour).select(*SLOT_KEYS, "day", "hour", _envelope(source).alias("text"))
-        emptied = set()
-        if existing(self.spark, [root]):
-            lines = checkpoint(lines)
-            slots = lines if slots is None else slots.withColumns(hour)
-            touched = _hour_folders(source, slots)
-            kept = self._lines(touched).join(slots.select(SLOT_KEYS).distinct(), SLOT_KEYS, "left_anti")
-            lines = checkpoint(kept.unionByName(lines))
-            emptied = touched - _hour_folders(source, lines)
-        _write_hours(lines, root)
-        for path in existing(self.spark, (f"{self.lake}/{folder}" for folder in emptied)):
-            no_rows(self.spark, "text string").write.mode("overwrite").text(path)
-
-    def _objects(self, folders: Iterable[str]) -> DataFrame:
-        lines = with_columns_once(self._read(folders), packed=F.from_json("text", _PACKED_OBJECT))
-        return lines.select(
-            "text",
-            "file_key",
-            "packed.zone_id",
-            F.coalesce("packed.object_key", "file_key").alias("object_key"),
-            F.coalesce("packed.listed_as", "packed.object_key", hour_folder("file_key")).alias("listed_as"),
-            F.coalesce(F.timestamp_micros("packed.landed_micros"), "modified_at").alias("landed_at"),
-            F.coalesce("packed.body", "text").alias("body"),
-        )
-
-    def _lines(self, folders: Iterable[str]) -> DataFrame:
-        slot = let(member(F.try_parse_json("body"), "$.timestamp"), as_instant).alias("snapshot_timestamp")
-        objects = self._objects(folders).withColumns(key_columns("object_key"))
-        refusal = F.raise_error(F.format_string("%s was not written by Spark, so its hour is not replaced", "file_key"))
-        own = objects.where(F.when(F.col("file_key").rlike("/part-[^/]+$"), True).otherwise(refusal))
-        return own.select("zone_id", slot, "day", "hour", "text")
+    def _spread(self, keys: DataFrame) -> DataFrame:
+        """Keys are small and their files are not, so adaptive execution must not merge these partitions."""
+        return keys.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
 
 
 def _envelope(source: str) -> Column:
@@ -213,40 +260,9 @@ def _envelope(source: str) -> Column:
         format_iso("poll_end").alias("poll_end"),
         "pages",
         "records_count",
-        "zone_id",
     )
     return F.concat(F.rtrim(F.to_json(head), F.lit("}")), F.lit(',"value":'), "records", F.lit("}"))
 
 
-def _write_hours(lines: DataFrame, root: str, outer_folders: Sequence[str] = ()) -> None:
-    (
-        lines.select(*outer_folders, "day", "hour", "text")
-        .hint("rebalance", *outer_folders, "day", "hour")
-        .withColumns({**day_folder_columns(), "hour": two_digits("hour")})
-        .write.option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*outer_folders, "year", "month", "day", "hour")
-        .mode("overwrite")
-        .text(root)
-    )
-
-
-def _with_lineage(texts: DataFrame) -> DataFrame:
-    escaped = F.regexp_extract("_metadata.file_path", rf".*/({BRONZE_LEVEL}/source=.*)", 1)
-    # Paths are percent-encoded, but their plus signs are meant as they stand.
-    key = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return texts.select(
-        F.col("value").alias("text"),
-        key.alias("file_key"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
-
-
-def _day_folders(days: Iterable[date] | None) -> list[str]:
-    if days is None:
-        return [source_folder(source) for source in SOURCES]
-    return [f"{source_folder(source)}/{day_folder(day)}" for day in sorted(set(days)) for source in SOURCES]
-
-
-def _hour_folders(source: str, rows: DataFrame) -> set[str]:
-    hours = rows.select("day", "hour").distinct().collect()
-    return {f"{source_folder(source)}/{day_folder(day)}/hour={hour:02d}" for day, hour in hours}
+def _day_folders(days: Iterable[date], layout: Layout) -> list[str]:
+    return [f"{layout.source_folder(source)}/{day_folder(day)}" for day in sorted(set(days)) for source in SOURCES]

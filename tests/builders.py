@@ -60,6 +60,11 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def interrupt(*_, **__) -> None:
+    """Stands in for a step at which a job is stopped."""
+    raise InterruptedError("stopped")
+
+
 def arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(COLUMNS[name]))
 

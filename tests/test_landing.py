@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from lotlake.bronze.inventory import landed_snapshots
-from lotlake.bronze.migration import migrate
+from lotlake.bronze.migration import MIGRATED, migrate
 from lotlake.bronze.polls import hdb_snapshots, lta_snapshots
-from lotlake.sources.bronze_stores import BronzeLake, LooseFiles, ObjectTable
+from lotlake.silver.build import build_day
+from lotlake.sources.bronze_stores import BronzeLake, ObjectTable
+from lotlake.sources.tables import read_table
 from tests.builders import (
     START,
     add_file,
@@ -18,11 +20,13 @@ from tests.builders import (
     attempt,
     files_of,
     frame,
+    interrupt,
     lta_record,
     page,
     rows_of,
     snapshot,
 )
+from tests.compare import physical_plan
 
 
 def records_by_zone(snapshots) -> list[tuple]:
@@ -80,7 +84,8 @@ def test_a_landed_envelope_keeps_its_records_as_received(spark, lake):
     log = [attempt(1, start, json.dumps({"value": records}, indent=2), page_no=1), page(2, start, 2, [], seconds=2.5)]
     BronzeLake(spark, lake).land("lta", lta_snapshots(frame(spark, "lta_pages", log)))
 
-    (file,) = Path(lake).glob("level=bronze/source=lta/year=2026/month=03/day=02/hour=00/part-*")
+    (file,) = Path(lake).glob("level=bronze/source=lta/year=2026/month=03/day=02/hour=00/*")
+    assert file.name == "snapshot_20260302T001000Z_z1.json"
     assert json.loads(file.read_bytes()) == {
         "timestamp": "2026-03-02T00:10:00+00:00",
         "source": "lta",
@@ -89,60 +94,114 @@ def test_a_landed_envelope_keeps_its_records_as_received(spark, lake):
         "pages": 1,
         "records_count": 3,
         "value": records,
-        "zone_id": 1,
     }
     assert json.dumps(json.loads(file.read_bytes())["value"]) == json.dumps(records)
 
 
+def test_numbers_and_escapes_are_not_written_anew(spark):
+    listed = '[ {"a": 12345678901234567890.5, "value": [1e400, -0, 1.10], "b": "\\ud800]\\"}"} ]'
+    lta = attempt(1, START, f'{{"value": [0], "note": "\\"value\\": [", "\\u0076alue" : {listed}}}', page_no=1)
+    hdb = attempt(1, START, f' {{"items": [{{"carpark_data": {listed}}}, {{"carpark_data": [1]}}]}}')
+    assert rows_of(lta_snapshots(frame(spark, "lta_pages", [lta])), "records") == [(listed,)]
+    assert rows_of(hdb_snapshots(frame(spark, "hdb_responses", [hdb])), "records") == [(listed,)]
+
+
+@pytest.mark.parametrize(("assemble", "table"), [(lta_snapshots, "lta_pages"), (hdb_snapshots, "hdb_responses")])
+def test_records_are_shuffled_once(spark, awkward_dir, assemble, table):
+    assert physical_plan(assemble(read_table(spark, awkward_dir, table))).count("hashpartitioning") == 1
+
+
 def test_landing_a_slot_again_replaces_only_that_snapshot(spark, lake):
     bronze = BronzeLake(spark, lake)
 
     def land(*polls):
-        log = [page(n, start, 1, [lta_record(name), None], zone=zone) for n, (zone, start, name) in enumerate(polls)]
+        log = [page(n, start, 1, [lta_record(name)], zone=zone, seconds=1) for n, (zone, start, name) in enumerate(polls)]
         bronze.land("lta", lta_snapshots(frame(spark, "lta_pages", log)))
-        return {body for (body,) in rows_of(bronze.files(), "body")}
+        files = rows_of(bronze.files(), "object_key", "landed_at", "body")
+        return {(*file, Path(lake, file[0]).stat().st_mtime_ns) for file in files}
 
     before = land((1, START, "old"), (2, START, "other zone"), (1, at(minutes=10), "next"), (1, at(hours=1), "later"))
-    after = land((1, at(minutes=1), "new"))
+    lineage = rows_of(build_day(spark, lake, "2026-03-03T00:00:00Z"), "source_filepath")
+    after = land((1, at(minutes=1), "new"), (2, START, "other zone"))
     assert len(before & after) == 3
+    assert lineage == sorted((key,) for key, *_ in after)
     ids = rows_of(landed_snapshots(bronze.files(), "lta"), "carpark_ids")
     assert ids == [("later",), ("new",), ("next",), ("other zone",)]
 
 
 def test_landing_never_replaces_the_files_of_a_stand_alone_poller(spark, lake):
-    original = snapshot("lta", START, [], "snapshot.json")
+    original, bronze = snapshot("lta", START, []), BronzeLake(spark, lake)
     add_loose_files(Path(lake), [original])
-    with pytest.raises(Exception, match="snapshot.json was not written by Spark"):
-        BronzeLake(spark, lake).land("lta", lta_snapshots(frame(spark, "lta_pages", [page(1, START, 1, [])])))
+    bronze.land("lta", lta_snapshots(frame(spark, "lta_pages", [page(1, START, 1, [])])))
     assert Path(lake, original["object_key"]).read_text() == original["body"]
+    assert bronze.files().count() == 2
 
 
-def test_snapshots_that_share_a_file_keep_their_order_through_a_migration(spark, lake):
-    landed, migrated = BronzeLake(spark, f"{lake}/landed"), BronzeLake(spark, f"{lake}/migrated")
+def test_migrated_files_are_plain_json_in_zone_order_and_can_be_built(spark, lake):
+    landed, migrated = BronzeLake(spark, lake), BronzeLake(spark, lake, MIGRATED)
     log = [page(zone, START, 1, [lta_record()], zone=zone) for zone in (2, 10)]
     landed.land("lta", lta_snapshots(frame(spark, "lta_pages", log)))
-    assert rows_of(migrate(landed.files(), migrated), "action", "records") == [("renamed", 2)]
-    assert rows_of(migrated.files(), "precedence.*") == rows_of(landed.files(), "precedence.*")
+    assert rows_of(migrate(landed.files(), migrated), "action", "records") == [("renamed", 1)] * 2
+    assert [row.zone_id for row in migrated.files().orderBy("precedence").collect()] == [2, 10]
+
+    keys = rows_of(build_day(spark, lake, "2026-03-03T00:00:00Z", layout=MIGRATED), "source_filepath")
+    assert [json.loads(Path(lake, key).read_text())["values"] for (key,) in keys] == [[lta_record()]] * 2
+
+
+def listing(rows) -> list[tuple]:
+    return sorted((row["object_key"], row["zone_id"], row["landed_at"], row["body"]) for row in rows)
+
 
+def stored(files) -> list[tuple]:
+    return listing(files.toArrow().to_pylist())
 
-@pytest.mark.parametrize("store_type", [ObjectTable, LooseFiles, BronzeLake])
-def test_every_store_gives_the_same_files(spark, lake, store_type):
-    names = ["snapshot_2026-03-02T00:00:00+00:00_z1.json", "a b%20+_z1.retry", "deeper/no_suffix_z1"]
+
+@pytest.mark.parametrize("origin", ["export", "poller", "copy"])
+def test_every_store_gives_the_same_files(spark, lake, origin):
+    names = ["snapshot_2026-03-02T00:00:00+00:00_z1.json", "a b%20+_z1.retry", "deeper/no_suffix_z1", "_x_z1", ".x_z1.gz"]
     first_day = [snapshot("lta", START, [], name, body=f'{{\n  "name": "{name}"\r\n}}') for name in names]
-    objects = [*first_day, snapshot("hdb", at(days=2), [], zone=12)]
+    objects = [*first_day, snapshot("hdb", at(days=2), [], zone=12, body="")]
     strays = [{**objects[0], "object_key": key} for key in ("level=bronze/source=lta/notes", "level=silver/a.json")]
-    store = store_type(spark, lake)
-    if store_type is ObjectTable:
+    store = ObjectTable(spark, lake) if origin == "export" else BronzeLake(spark, lake)
+    if origin == "export":
         add_file(Path(lake), "bronze_files", objects + strays)
-    elif store_type is LooseFiles:
-        add_loose_files(Path(lake), objects + strays)
+    elif origin == "poller":
+        left_by_hadoop = [snapshot("lta", START, [], name, body="") for name in ("_SUCCESS", "._SUCCESS.crc")]
+        add_loose_files(Path(lake), objects + strays + left_by_hadoop)
     else:
-        store.pack(files_of(spark, objects + strays))
-
-    def listing(rows):
-        return sorted((row["object_key"], row["zone_id"], row["body"]) for row in rows)
+        store.copy_in(files_of(spark, objects + strays))
 
     assert store.days() == [date(2026, 3, 2), date(2026, 3, 4)]
-    assert listing(store.files().collect()) == listing(objects)
-    assert listing(store.files([date(2026, 3, 2), date(2026, 3, 3)]).collect()) == listing(first_day)
+    assert stored(store.files()) == listing(objects)
+    assert stored(store.files([date(2026, 3, 2), date(2026, 3, 3)])) == listing(first_day)
     assert store.files([date(2026, 3, 3)]).isEmpty()
+
+
+def test_a_key_cannot_lead_out_of_its_folder(spark, lake):
+    with pytest.raises(Exception, match="does not name a file inside the lake"):
+        BronzeLake(spark, lake).copy_in(files_of(spark, [snapshot("lta", START, [], "../../escape.json")]))
+
+
+def test_compaction_survives_a_stop_latecomers_and_the_expiry_of_retired_files(spark, lake, monkeypatch):
+    bronze = BronzeLake(spark, lake)
+    bodies = {"_empty": "", "odd": " 广\r\n", "twin": " 广\r\n"}
+    objects = [snapshot("lta", at(days=day), [], name, zone=7, body=body) for name, body in bodies.items() for day in (0, 1, 2)]
+    bronze.copy_in(files_of(spark, objects))
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(bronze.packs["hdb"], "append", interrupt)
+        bronze.compact()
+    assert stored(bronze.files()) == listing(objects) and bronze.retired().isEmpty()
+
+    bronze.compact()
+    second_day = sorted(Path(lake).glob("level=bronze_packed/*/*/*/day=03/*"))
+    objects[0] = {**objects[0], "body": "replaced", "landed_at": at(days=5)}
+    objects.append(snapshot("hdb", START, []))
+    bronze.copy_in(files_of(spark, objects))
+    bronze.compact()
+    retired = rows_of(bronze.retired())
+    for (key,) in retired:
+        Path(lake, key).unlink()
+
+    assert len(retired) == 7 and stored(bronze.files()) == listing(objects)
+    assert stored(bronze.find(objects[0]["object_key"])) == listing(objects[:1])
+    assert second_day and second_day == sorted(Path(lake).glob("level=bronze_packed/*/*/*/day=03/*"))

@@ -1,18 +1,23 @@
 """The jobs that write silver days."""
 
 import logging
+import shutil
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lotlake.bronze.inventory import snapshot_catalog
+from lotlake.functions.keys import Layout
 from lotlake.schemas import SILVER
 from lotlake.silver import build
 from lotlake.silver.backfill import backfill
 from lotlake.silver.keyed import KeyedSilver
-from lotlake.sources.bronze_stores import LooseFiles
+from lotlake.sources.bronze_stores import BronzeLake
+from lotlake.sources.day_table import DayTable, UnfinishedSwapError
 from lotlake.sources.silver_lake import SilverLake
 from tests.builders import (
     COLUMNS,
@@ -46,9 +51,9 @@ def silver(spark, lake) -> SilverLake:
 
 @pytest.fixture
 def land(spark, lake):
-    def add(*objects) -> LooseFiles:
+    def add(*objects) -> BronzeLake:
         add_loose_files(Path(lake), objects)
-        return LooseFiles(spark, lake)
+        return BronzeLake(spark, lake)
 
     return add
 
@@ -118,6 +123,73 @@ def test_a_write_that_fails_midway_changes_nothing(spark, silver):
     assert rows_of(silver.read(), "carpark_id") == [("old",)] * 3
 
 
+def test_the_daily_build_needs_only_the_lake_and_misses_no_file(spark, lake, land):
+    indented = snapshot("lta", START, [lta_record("indented")])
+    hidden = [snapshot("lta", START, [lta_record(name)], name) for name in (".x.json", "_x.json")]
+    land({**indented, "body": indented["body"].replace(", ", ",\n  ")}, *hidden)
+    assert rows_of(build.build_day(spark, lake, TRIGGER), "carpark_id") == [(".x.json",), ("_x.json",), ("indented",)]
+
+    empty = snapshot("hdb", START, [], "empty.json", body="")
+    bronze = land(empty)
+    with pytest.raises(build.InvalidSnapshotError, match="empty.json: not one JSON object"):
+        build.build_day(spark, lake, TRIGGER)
+    assert build.build_with_quarantine(bronze.files(), lake).count() == 3
+    assert rows_of(build.file_quarantine(spark, lake).read(), "object_key", "body") == [(empty["object_key"], "")]
+    assert rows_of(snapshot_catalog(bronze.files()), "verdict") == [("not_json",), *[("valid",)] * 3]
+
+
+def test_levels_and_feeds_can_have_other_names(spark, lake, land):
+    def renamed(row: dict) -> dict:
+        return {**row, "object_key": row["object_key"].replace("=bronze/source=", "=raw/source=feed_")}
+
+    land(renamed(snapshot("lta", START, [lta_record()])), renamed(snapshot("hdb", START, [hdb_record()])))
+    day = build.build_day(spark, lake, TRIGGER, layout=Layout("raw", "clean", "feed_lta", "feed_hdb"))
+    assert rows_of(day, "total_lots") == [(50,)] and data_files(lake, 2, "clean")
+
+
+def test_the_files_of_a_day_cover_separate_stretches_of_time(spark, lake, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 4})
+    objects = [snapshot("lta", at(hours=hour), [lta_record(name) for name in "ABC"]) for hour in range(24)]
+    build.build_with_quarantine(files_of(spark, objects), lake)
+    times = sorted(pq.ParquetFile(path).read()["snapshot_timestamp"].to_pylist() for path in data_files(lake, 2))
+    assert len(times) == 4 and all(earlier[-1] < later[0] for earlier, later in pairwise(times))
+
+
+@pytest.fixture
+def stopped_mid_swap(monkeypatch):
+    """Runs a job that dies when the old 2 March is gone and the new one is not yet in its place."""
+
+    def lose_the_day(table, *_):
+        shutil.rmtree(table.path(START.date()))
+        raise InterruptedError
+
+    def run(job):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(DayTable, "_swap_in", lose_the_day)
+            job()
+
+    return run
+
+
+def test_a_day_whose_swap_was_stopped_is_refused_until_the_next_write(spark, silver, stopped_mid_swap):
+    stopped_mid_swap(lambda: silver.load(frame(spark, "silver_history", [silver_row("new", START, 1)])))
+    for wanted in (None, [START.date()]):
+        with pytest.raises(UnfinishedSwapError, match="day=02"):
+            silver.read(wanted)
+    assert silver.read([date(2026, 3, 1)]).count() == 1
+
+    for _ in range(2):
+        silver.load(frame(spark, "silver_history", [silver_row("later", at(days=5), 1)]))
+    assert rows_of(silver.read(), "carpark_id") == [("later",), ("new",), ("old",), ("old",)]
+
+
+def test_an_upsert_that_was_stopped_mid_swap_loses_no_row(spark, lake, stopped_mid_swap):
+    old, new = (frame(spark, "silver_history", [silver_row(name, START, 1)]) for name in ("only here", "new"))
+    KeyedSilver(spark, lake).load(old)
+    stopped_mid_swap(lambda: KeyedSilver(spark, lake).upsert(new))
+    assert rows_of(KeyedSilver(spark, lake).upsert(new), "carpark_id") == [("new",), ("only here",)]
+
+
 def test_a_wrong_column_type_is_refused(silver):
     with pytest.raises(ValueError, match="lots_available:int"):
         silver.replace(silver.read().withColumn("lots_available", F.lit(2**40)))
@@ -144,12 +216,13 @@ def test_repair_rebuilds_only_the_days_with_late_files(spark, lake, silver):
         snapshot("lta", START, [lta_record()] * 2),
         snapshot("hdb", START, [hdb_record()], landed_at=at(days=1)),
     ]
-    report = build.repair_late_days(build.CheckedSnapshots(files_of(spark, objects)), silver)
+    with build.checked_snapshots(files_of(spark, objects)) as snapshots:
+        report = build.repair_late_days(snapshots, silver)
     assert rows_of(report) == [(date(2026, 3, 1), 0, 1, 0, 1, 1, 0, 1), (date(2026, 3, 2), 1, 1, 0, 1, 2, 2, 10)]
     assert data_files(lake, 1) == punctual_day
 
 
-class WatchedStore(LooseFiles):
+class WatchedStore(BronzeLake):
     """Notes the days that are read, and fails on the day of the month ``stop_at``."""
 
     def __init__(self, spark, lake, stop_at=None):
