@@ -3,87 +3,86 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.functions.clock import HOUR, utc_day
-from lotlake.functions.numeric import bigint_array
+from lotlake.functions.clock import utc_day
 from lotlake.gold.capacity import is_full
 from lotlake.gold.readings import in_time_order
+from lotlake.operators.joins import as_lookup
 from lotlake.operators.series import gather_series
 from lotlake.schemas import SERIES
 from lotlake.session import checkpoint
 from lotlake.silver.keyed import KEY, REDUCTIONS, VALUES
 from lotlake.sources.day_table import DayTable
-from lotlake.streaming.editions import HourEditions, clock_hour, day_of, hours_of
-from lotlake.streaming.job import StreamJob, log_batch
+from lotlake.streaming.job import RunningStateJob, log_batch
+from lotlake.streaming.revisions import RevisedTable, differences, net_of_signs
 
 # A full carpark reopens only once more than one lot in ten is free, so alerts do not flap.
 OPEN_ONE_IN = 10
 
 _READING = "carpark_id string, lot_type string, snapshot_timestamp timestamp, lots_available int, total_lots int"
-_ENDS_FULL = "ends full"
 
 
-class FullAlerts(StreamJob):
+class FullAlerts(RunningStateJob):
     """Takes silver rows and keeps a log in which each series' events alternate between ``full`` and ``open``.
 
-    A late row can move or cancel any later alert, so the log is redone from the first hour that a batch
-    touches. Each hour is stored with the series that end it full, which is all that the next one needs
-    to know. An ordinary batch thus reads one hour, however long the history.
+    A late row can move or cancel any later alert of its series. So each series in a batch is redone from its own
+    earliest new row, and only the alerts that differ are written. The state lists the series that are full now. As
+    every alert flips that, counting alerts backwards tells how a series stood, and no earlier day is read.
     """
 
     name = "full_alerts"
     follows = "silver_history"
+    state_schema = "carpark_id string, lot_type string"
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
-        self.rows = DayTable(spark, f"{self.folder}/rows", _READING, ["batch"])
-        self.alerts = HourEditions(spark, f"{self.folder}/alerts", f"{_READING}, event string")
+        self.rows = DayTable(spark, f"{self.folder}/rows", _READING, ["batch"], regroup=False)
+        self.alerts = RevisedTable(
+            spark, f"{self.folder}/alerts", f"{_READING}, event string, sign bigint", net_of_signs
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("total_lots") > 0).select(*KEY, *VALUES, utc_day("snapshot_timestamp").alias("day"))
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = log_batch(self.rows, batch, batch_id, regroup=False)
-        touched = hours_of(self.rows.read(days).where(F.col("batch") == batch_id).select(clock_hour()))
-        if not touched:
-            return
-        previous, later = self.alerts.hours_around(touched[0])
-        redone = sorted({*touched, *later})
-        since = F.timestamp_seconds(F.lit(redone[0] * HOUR))
-        rows = self.rows.read(map(day_of, redone)).where(F.col("snapshot_timestamp") >= since)
-        full_before = self.alerts.read_before(batch_id, previous).where(F.col("event") == _ENDS_FULL).select(SERIES)
-        turns = checkpoint(_turns(gather_series(rows, SERIES, "snapshot_timestamp", **REDUCTIONS), full_before))
-        self.alerts.write(_editions(turns, redone), batch_id)
+    def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        days = [day for (day,) in log_batch(self.rows, batch, batch_id)]
+        if not days:
+            return state
+        arrived = self.rows.read((day, batch_id) for day in days)
+        touched = as_lookup(arrived.groupBy(SERIES).agg(F.min("snapshot_timestamp").alias("since")))
+
+        def redone(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, SERIES).where(F.col("snapshot_timestamp") >= F.col("since"))
+
+        later_days = [day for day in self.rows.days() if day >= days[0]]
+        old = checkpoint(redone(self.alerts.read_before(batch_id, later_days)))
+        readings = gather_series(redone(self.rows.read(later_days)), SERIES, "snapshot_timestamp", **REDUCTIONS)
+        changes = checkpoint(differences(old, _alerts(readings, _flipped(state, old))))
+        self.alerts.revise(changes, batch_id)
+        return _flipped(state, changes)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().where(F.col("event").isin("full", "open")).select(*KEY, "event", *VALUES)
+        return self.alerts.read().select(*KEY, "event", *VALUES)
+
+
+def _flipped(full: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The series that are full once ``alerts`` are added, or taken back."""
+    flips = full.union(alerts.select(SERIES)).groupBy(SERIES).count()
+    return flips.where(F.col("count") % 2 == 1).select(SERIES)
 
 
-def _turns(readings: DataFrame, full_before: DataFrame) -> DataFrame:
-    """The readings that change a series' state, after an untimed ``full`` row for each series that starts so.
+def _alerts(readings: DataFrame, full_before: DataFrame) -> DataFrame:
+    """The readings that change a series' state.
 
     A reading between the two thresholds changes nothing, and any other decides the state whatever it
-    was. A turn is therefore just a deciding reading that differs from the one before.
+    was. An alert is therefore just a deciding reading that differs from the one before.
     """
     has_room = float(OPEN_ONE_IN) * F.col("lots_available") > F.col("total_lots")
     event = F.when(is_full("lots_available", "total_lots"), "full").when(has_room, "open")
     return (
-        readings.select("*", event.alias("event"), clock_hour())
+        readings.withColumn("event", event)
         .where(F.col("event").isNotNull())
         .unionByName(full_before.withColumn("event", F.lit("full")), allowMissingColumns=True)
         .withColumn("before", F.lag("event", default="open").over(in_time_order()))
-        .where(F.col("event") != F.col("before"))
-        .withColumn("next_turn_hour", F.lead("clock_hour").over(in_time_order()))
-    )
-
-
-def _editions(turns: DataFrame, hours: list[int]) -> DataFrame:
-    """For each hour: its alerts, the series that end it full, and a blank row so that a quiet hour is revised too."""
-    listed = bigint_array(hours)
-    first = F.coalesce(F.array_position(listed, F.col("clock_hour")), F.lit(1))
-    end = F.coalesce(F.array_position(listed, F.col("next_turn_hour")), F.lit(len(hours) + 1))
-    still_full = turns.where(F.col("event") == "full").select(
-        *SERIES, F.lit(_ENDS_FULL).alias("event"), F.explode(F.slice(listed, first, end - first)).alias("clock_hour")
+        .where((F.col("event") != F.col("before")) & F.col("snapshot_timestamp").isNotNull())
+        .select(*KEY, *VALUES, "event", utc_day("snapshot_timestamp").alias("day"))
     )
-    blanks = turns.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("clock_hour"))
-    alerts = turns.where(F.col("clock_hour").isNotNull())
-    return alerts.unionByName(still_full, allowMissingColumns=True).unionByName(blanks, allowMissingColumns=True)

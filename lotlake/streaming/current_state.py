@@ -1,4 +1,7 @@
-"""What each carpark looks like right now. Both jobs take snapshot files and use the valid ones."""
+"""What each carpark looks like right now. Both jobs take snapshot files and use the valid ones.
+
+They fold in every landing and take nothing back. ``SilverState`` also forgets replaced and withdrawn snapshots.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from lotlake.schemas import SERIES
 from lotlake.sources.versioned_table import VersionedTable
 from lotlake.streaming.job import RunningStateJob
 
-_RECENCY = "at timestamp, file struct<name string, zone_id bigint>, position int"
+_RECENCY = "at timestamp, file struct<name string, zone_id bigint, landed_at timestamp>, position int"
 
 
 class LatestState(RunningStateJob):
@@ -45,7 +48,7 @@ class LatestState(RunningStateJob):
             )
         )
 
-    def fold(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+    def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         latest = (F.max(column).alias(column) for column in ("free", "capacity"))
         return state.unionByName(batch).groupBy(SERIES).agg(*latest)
 
@@ -95,7 +98,7 @@ class LiveEta(RunningStateJob):
             F.lit(1).alias("n"),
         )
 
-    def fold(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+    def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         readings = (
             state.select(*SERIES, F.inline("newest"))
             .unionByName(batch)

@@ -3,80 +3,108 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlake.bronze.snapshots import is_valid, parse_snapshots, without_valid_bodies
-from lotlake.functions.clock import MINUTE, seconds_between
+from lotlake.functions.clock import seconds_between
+from lotlake.operators.joins import as_lookup
 from lotlake.schemas import INPUT_TABLES, SILVER
-from lotlake.silver.build import QUARANTINED_FILE, build_with_quarantine
+from lotlake.silver.build import QUARANTINED_FILE, checked_snapshots, write_with_quarantine
 from lotlake.silver.merge import merge_feeds
+from lotlake.sources import filesystem
 from lotlake.sources.bronze_stores import SnapshotStore, snapshot_files
 from lotlake.sources.day_table import DayTable
-from lotlake.sources.filesystem import create_text, matching
 from lotlake.sources.silver_lake import SilverLake
 from lotlake.sources.tables import no_rows
 from lotlake.streaming.job import StreamJob, log_batch
 
-HOT_LEVEL = "level=silver_hot"
-
-# Files that land later than this after their slot are left to the daily build.
-ON_TIME_SECONDS = 20 * MINUTE
+HOT_LEVEL = "silver_hot"
 
 _LATE_FILE = "object_key string, zone_id bigint, source string, snapshot_timestamp timestamp, landed_at timestamp"
+_VERSION = ["object_key", "batch", "landed_at"]
+
+
+class UnbuiltDayError(ValueError):
+    """A day was not handed over, because the store has no snapshot file to build it from."""
 
 
 class HotSilver(StreamJob):
-    """Takes snapshot files, and merges again each hour folder that a batch adds to.
+    """Takes snapshot files, and merges again each hour folder in which a batch adds, replaces or withdraws one.
 
     An lta snapshot is thus visible at once and gains its capacities when the hdb snapshot follows. A
     stream-to-stream join would instead hold the newest rows back until a watermark had passed them.
+    With ``on_time_seconds``, files that land later than that after their slot are left to the daily build.
     """
 
     name = "hot_silver"
     follows = "bronze_files"
 
-    def __init__(self, spark: SparkSession, lake: str):
+    def __init__(self, spark: SparkSession, lake: str, on_time_seconds: int | None = None):
         super().__init__(spark, lake)
+        self.on_time_seconds = on_time_seconds
         parsed = self.prepare(snapshot_files(no_rows(spark, INPUT_TABLES["bronze_files"]))).drop("day", "hour")
         self.intake = DayTable(spark, f"{self.folder}/intake", parsed.schema, ["hour", "batch"])
-        self.quarantine = DayTable(spark, f"{self.folder}/quarantine", QUARANTINED_FILE, ["batch"])
-        self.late = DayTable(spark, f"{self.folder}/late", _LATE_FILE, ["batch"])
+        self.quarantine = DayTable(spark, f"{self.folder}/quarantine", QUARANTINED_FILE, ["hour"])
+        self.late = DayTable(spark, f"{self.folder}/late", _LATE_FILE, ["hour"])
         self.hot = SilverLake(spark, lake, HOT_LEVEL, ["hour"])
         self.cold = SilverLake(spark, lake)
+        self._markers = f"{lake}/level=control/handed_over"
+        self._days_begun: set[date] = set()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_valid_bodies(parse_snapshots(stream))
+        return without_valid_bodies(parse_snapshots(stream.withColumn("withdrawn", F.col("body").isNull())))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        snapshots = self.intake.read(log_batch(self.intake, batch, batch_id))
-        on_time = seconds_between("snapshot_timestamp", "landed_at") <= ON_TIME_SECONDS
-        arrivals = snapshots.where(F.col("batch") == batch_id)
-        log_batch(self.quarantine, arrivals.where(~is_valid()), batch_id)
-        log_batch(self.late, arrivals.where(is_valid() & ~on_time), batch_id)
-        self.hot.replace(merge_feeds(snapshots.where(on_time & ~F.col("day").isin(self.cold_days()))))
+        self.merge_batch(batch, batch_id)
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> list[date]:
+        """Bring the hot table up to date with a batch, and return the days that it has files of."""
+        hours = log_batch(self.intake, batch, batch_id)
+        snapshots = _latest_versions(self.intake.read(hours)).where(~F.col("withdrawn"))
+        self.quarantine.replace(snapshots.where(~is_valid()), hours)
+        if self.on_time_seconds is not None:
+            on_time = seconds_between("snapshot_timestamp", "landed_at") <= self.on_time_seconds
+            self.late.replace(snapshots.where(is_valid() & ~on_time), hours)
+            snapshots = snapshots.where(on_time)
+
+        cold_days, earlier_days = self.cold_days(), self.hot.days()
+        merged = merge_feeds(snapshots.where(~F.col("day").isin(cold_days)))
+        written = self.hot.replace(merged, [(day, hour) for day, hour in hours if day not in cold_days])
+        self._days_begun |= {day for day, _ in written}.difference(earlier_days)
+        return sorted({day for day, _ in hours})
 
     def result(self) -> DataFrame:
         return self.hot.read().select(SILVER.names)
 
     def cold_days(self) -> list[date]:
         """The days that have been handed over."""
-        markers = matching(self.spark, f"{self.folder}/handed_over/*")
+        markers = filesystem.matching(self.spark, f"{self._markers}/*")
         return sorted(date.fromisoformat(marker.rpartition("/")[2]) for marker in markers)
 
     def hand_over(self, bronze: SnapshotStore, days: Iterable[date]) -> None:
         """Build finished days from all their files, late ones included, and switch readers to them.
 
-        The switch is one marker file per day, made after the day is written. The stream may keep running.
+        The switch is one marker file per day, made after the day is written. The stream may keep running. Days of
+        which ``bronze`` has no file stay hot, and are named by an ``UnbuiltDayError`` once the others are done.
         """
-        days = sorted(days)
-        build_with_quarantine(bronze.files(days), self.lake)
-        for day in sorted(set(days) - set(self.cold_days())):
-            create_text(self.spark, f"{self.folder}/handed_over/{day}", "")
-
-    def superseded_folders(self) -> list[str]:
-        """The hot folders that no new reader lists any more, for the storage's retention rule to expire."""
-        return [self.hot.path(day) for day in sorted(set(self.cold_days()) & set(self.hot.days()))]
+        days = set(days)
+        with checked_snapshots(bronze.files(days)) as snapshots:
+            write_with_quarantine(snapshots, self.lake)
+        for day in set(snapshots.days).difference(self.cold_days()):
+            filesystem.create(self.spark, f"{self._markers}/{day}", b"")
+        if unbuilt := sorted(days.difference(snapshots.days)):
+            raise UnbuiltDayError(f"no snapshot files for {', '.join(map(str, unbuilt))}")
+
+    def retire(self) -> list[str]:
+        """Remove the hot folders of handed-over days that this very job object began, once their readers are done.
+
+        Returns the superseded folders of earlier runs, which are left to the storage's expiry rule.
+        """
+        superseded = set(self.cold_days()) & set(self.hot.days())
+        for day in superseded & self._days_begun:
+            filesystem.remove(self.spark, self.hot.path(day))
+        return [self.hot.path(day) for day in sorted(superseded - self._days_begun)]
 
     def unified(self) -> DataFrame:
         """One silver table in which every ``day`` comes from exactly one ``tier``, ``cold`` or ``hot``."""
@@ -84,3 +112,10 @@ class HotSilver(StreamJob):
         cold = self.cold.read(cold_days).withColumn("tier", F.lit("cold"))
         hot = self.hot.read(set(self.hot.days()) - set(cold_days)).drop("hour").withColumn("tier", F.lit("hot"))
         return cold.unionByName(hot)
+
+
+def _latest_versions(intake: DataFrame) -> DataFrame:
+    """Each key as it last arrived. Only the keys are shuffled to find the earlier arrivals."""
+    age = F.rank().over(Window.partitionBy("object_key").orderBy(F.desc("batch"), F.desc("landed_at")))
+    superseded = intake.select(*_VERSION, age.alias("age")).where(F.col("age") > 1)
+    return intake.join(as_lookup(superseded), _VERSION, "anti")

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.functions.clock import HOUR, MICROS, floor_to, micros_between
+from lotlake.functions.clock import HOUR, MICROS, floor_to, micros_between, utc_day
 from lotlake.schemas import SERIES
-from lotlake.streaming.editions import HourEditions, clock_hour, hour_start, hours_of
 from lotlake.streaming.job import StreamJob
+from lotlake.streaming.revisions import RevisedTable
 
 _FIGURES = (
-    "carpark_id string, lot_type string, n bigint, lots_sum bigint, min_lots int, max_lots int, last_order bigint, "
-    "last_lots int, total_lots int"
+    "carpark_id string, lot_type string, hour_start timestamp, n bigint, lots_sum bigint, min_lots int, max_lots int, "
+    "last_order bigint, last_lots int, total_lots int"
 )
 
 
 class HourlyAvailability(StreamJob):
-    """Takes silver rows. Each batch is added to the stored figures of the hours that it falls in.
+    """Takes silver rows. Each batch stores its own figures, which add up with those of the others.
 
-    A batch thus costs as much as those hours, however late they come and however long the history is.
+    A batch thus costs as much as its rows, however late they come and however long the history is.
     """
 
     name = "hourly_availability"
@@ -25,7 +25,7 @@ class HourlyAvailability(StreamJob):
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
-        self.figures = HourEditions(spark, f"{self.folder}/figures", _FIGURES)
+        self.figures = RevisedTable(spark, f"{self.folder}/figures", _FIGURES, _add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lots = F.col("lots_available")
@@ -33,7 +33,7 @@ class HourlyAvailability(StreamJob):
         earliness = micros_between("snapshot_timestamp", floor_to("snapshot_timestamp", HOUR)) + HOUR * MICROS // 2
         return stream.select(
             *SERIES,
-            clock_hour(),
+            floor_to("snapshot_timestamp", HOUR).alias("hour_start"),
             F.lit(1).alias("n"),
             *(lots.alias(name) for name in ("lots_sum", "min_lots", "max_lots", "last_lots")),
             (earliness * 2**32 + lots).alias("last_order"),
@@ -41,17 +41,16 @@ class HourlyAvailability(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.figures.read_before(batch_id, hours_of(batch))
-        self.figures.write(_add_up(batch.unionByName(stored)), batch_id)
+        self.figures.revise(_add_up(batch), batch_id)
 
     def result(self) -> DataFrame:
         mean = (F.col("lots_sum") / F.col("n")).alias("mean_lots")
         figures = self.figures.read()
-        return figures.select(*SERIES, hour_start(), "n", mean, "min_lots", "max_lots", "last_lots", "total_lots")
+        return figures.select(*SERIES, "hour_start", "n", mean, "min_lots", "max_lots", "last_lots", "total_lots")
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*SERIES, "clock_hour").agg(
+    figures = parts.groupBy(*SERIES, "hour_start").agg(
         F.sum("n").alias("n"),
         F.sum("lots_sum").alias("lots_sum"),
         F.min("min_lots").alias("min_lots"),
@@ -60,3 +59,4 @@ def _add_up(parts: DataFrame) -> DataFrame:
         F.min_by("last_lots", "last_order").alias("last_lots"),
         F.max("total_lots").alias("total_lots"),
     )
+    return figures.withColumn("day", utc_day("hour_start"))

@@ -1,11 +1,11 @@
 """What all streaming jobs share.
 
 Snapshots can land days late, and a watermark would drop them. State that is too large to stay in Spark's
-state store for good is therefore kept in tables, where a batch is made safe to replay in one of two ways:
+state store for good is therefore kept in tables, where a batch is made safe to replay in one of three ways:
 
 * A **batch log** is a ``DayTable`` with a folder per batch. A replay overwrites its own folders, and
   the output is recomputed from the log for just the hours or days that the batch touched.
-  ``HourEditions`` is such a log that readers use directly.
+* A ``RevisedTable`` takes only a batch's changes. A replay first clears those of its failed attempt.
 * **Running state** is a ``VersionedTable`` that is committed together with the last batch it holds.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotlake.session import configure
+from lotlake.session import configure, ship_package
 from lotlake.sources.day_table import DayTable
 from lotlake.sources.versioned_table import VersionedTable
 
@@ -25,7 +25,6 @@ class StreamJob(ABC):
 
     name: str
     follows: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, lake: str):
         self.spark = configure(spark)
@@ -46,11 +45,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: at an interval such as ``"10 minutes"``, or until the backlog is done."""
+        ship_package(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -72,15 +71,15 @@ class RunningStateJob(StreamJob):
         self.state = VersionedTable(spark, f"{self.folder}/state", self.state_schema)
 
     @abstractmethod
-    def fold(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+    def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         """The state after a batch."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.state.progress(default=-1):
-            self.state.commit(self.fold(self.state.read(), batch), batch_id)
+            self.state.commit(self.fold(self.state.read(), batch, batch_id), batch_id)
 
 
-def log_batch(log: DayTable, rows: DataFrame, batch_id: int, regroup: bool = True) -> list[tuple]:
+def log_batch(log: DayTable, rows: DataFrame, batch_id: int) -> list[tuple]:
     """Write rows to a log whose innermost folder is ``batch``, and return the folders above it that got any."""
-    written = log.replace(rows.withColumn("batch", F.lit(batch_id)), regroup=regroup)
+    written = log.replace(rows.withColumn("batch", F.lit(batch_id)))
     return [partition[:-1] for partition in written]

@@ -1,38 +1,67 @@
-"""Land lta snapshots while their pages are still coming in."""
+"""Land snapshots while the pollers' log rows are still coming in."""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotlake.bronze.inventory import landed_snapshots
-from lotlake.bronze.polls import lta_snapshots
-from lotlake.functions.clock import SLOT, floor_to, utc_day, utc_hour
+from lotlake.bronze.polls import hdb_snapshots, lta_snapshots, with_slot
+from lotlake.functions.clock import utc_day, utc_hour
+from lotlake.operators.joins import as_lookup
 from lotlake.schemas import INPUT_TABLES
-from lotlake.sources.bronze_stores import BronzeLake
+from lotlake.sources.bronze_stores import SLOT_KEYS, BronzeLake
 from lotlake.sources.day_table import DayTable
 from lotlake.streaming.job import StreamJob, log_batch
 
 
-class LtaLanding(StreamJob):
-    """Takes the page log, and lands again the hours that each batch adds pages to.
+class Landing(StreamJob):
+    """Takes a poller's log, and lands again the slots that each batch adds rows to.
 
-    A late page can lengthen a snapshot, cut it short or void its poll. The slot then falls back on an
+    A late row can lengthen a snapshot, cut it short or void its poll. The slot then falls back on an
     earlier poll, or its snapshot is withdrawn.
     """
 
-    name = "lta_landing"
-    follows = "lta_pages"
+    source: str
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
-        self.pages = DayTable(spark, f"{self.folder}/pages", INPUT_TABLES["lta_pages"], ["hour", "batch"])
+        self.attempts = DayTable(spark, f"{self.folder}/attempts", INPUT_TABLES[self.follows], ["hour", "batch"])
         self.bronze = BronzeLake(spark, lake)
 
+    @abstractmethod
+    def assemble(self, attempts: DataFrame) -> DataFrame:
+        """The snapshots that all log rows of some slots give."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumns({"day": utc_day("poll_start"), "hour": utc_hour("poll_start")})
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pages = self.pages.read(log_batch(self.pages, batch, batch_id))
-        polled = pages.select("zone_id", floor_to("poll_start", SLOT).alias("snapshot_timestamp"))
-        self.bronze.land("lta", lta_snapshots(pages), slots=polled)
+        attempts = with_slot(self.attempts.read(log_batch(self.attempts, batch, batch_id)))
+        slots = attempts.where(F.col("batch") == batch_id).select(SLOT_KEYS).distinct()
+        self.bronze.land(self.source, self.assemble(attempts.join(as_lookup(slots), SLOT_KEYS, "semi")), slots)
 
     def result(self) -> DataFrame:
-        return landed_snapshots(self.bronze.files(), "lta")
+        return landed_snapshots(self.bronze.files(), self.source)
+
+
+class LtaLanding(Landing):
+    """Lands lta snapshots page by page."""
+
+    name = "lta_landing"
+    follows = "lta_pages"
+    source = "lta"
+
+    def assemble(self, attempts: DataFrame) -> DataFrame:
+        return lta_snapshots(attempts)
+
+
+class HdbLanding(Landing):
+    """Lands hdb snapshots attempt by attempt."""
+
+    name = "hdb_landing"
+    follows = "hdb_responses"
+    source = "hdb"
+
+    def assemble(self, attempts: DataFrame) -> DataFrame:
+        return hdb_snapshots(attempts)

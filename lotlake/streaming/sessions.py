@@ -1,49 +1,70 @@
 """Spells of steady delivery of each zone's feeds, and the silences between them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotlake.functions.clock import MICROS, MINUTE, seconds_between
-from lotlake.sources.versioned_table import VersionedTable
+from lotlake.functions.clock import MINUTE, period_index, seconds_between, utc_day
+from lotlake.session import checkpoint_and_measure
 from lotlake.streaming.job import StreamJob
+from lotlake.streaming.revisions import RevisedTable, differences, net_of_signs
 
 # A silence of this length or more ends a session.
 SESSION_GAP_SECONDS = 25 * MINUTE
 
 _FEED = ["zone_id", "source"]
-_SESSION = (
-    "zone_id bigint, source string, first_landed timestamp, last_landed timestamp, files bigint, silent_seconds bigint"
-)
+_SESSION = "zone_id bigint, source string, first_landed timestamp, last_landed timestamp, files bigint, sign bigint"
 
 
 class FeedSessions(StreamJob):
-    """Takes snapshot files, valid or not, and groups them with session windows.
+    """Takes snapshot files, valid or not, and merges them into stored sessions, filed by the day on which they end.
 
-    Spark's state store holds one row per session, so it grows with outages and not with files. All
-    sessions stay in it, because a late file can extend an old one or join two.
+    A late file can extend an old session or join two. A batch reads only sessions that end near or after its first
+    file, and writes only those that it changes.
     """
 
     name = "feed_sessions"
     follows = "bronze_files"
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
-        self.sessions = VersionedTable(spark, f"{self.folder}/sessions", _SESSION)
+        self.sessions = RevisedTable(spark, f"{self.folder}/sessions", _SESSION, net_of_signs)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Session windows that merely touch are merged, so they are made the least bit shorter than the gap.
-        session = F.session_window("landed_at", f"{SESSION_GAP_SECONDS * MICROS - 1} microseconds")
-        return stream.groupBy(*_FEED, session).agg(
+        return stream.where(F.col("body").isNotNull()).select(*_FEED, "landed_at")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Files within one period of the gap's length are in one session, so a busy feed is reduced before it is sorted.
+        periods = batch.groupBy(*_FEED, period_index("landed_at", SESSION_GAP_SECONDS).alias("period")).agg(
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
             F.count("*").alias("files"),
         )
+        reach = F.min(utc_day(F.col("first_landed") - timedelta(seconds=SESSION_GAP_SECONDS)))
+        arrived, first_day = checkpoint_and_measure(periods.drop("period"), reach)
+        if first_day:
+            old = self.sessions.read_before(batch_id, self.sessions.days_from(first_day)).join(arrived, _FEED, "semi")
+            self.sessions.revise(differences(old, _merged(arrived.union(old.select(arrived.columns)))), batch_id)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def result(self) -> DataFrame:
         resumed = F.lead("first_landed").over(Window.partitionBy(_FEED).orderBy("first_landed"))
         silent_seconds = F.floor(seconds_between("last_landed", resumed))
-        self.sessions.commit(batch.drop("session_window").withColumn("silent_seconds", silent_seconds))
+        return self.sessions.read().drop("day", "sign").withColumn("silent_seconds", silent_seconds)
 
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+
+def _merged(spells: DataFrame) -> DataFrame:
+    """Join the spells of a feed that overlap or lie less than the gap apart."""
+    in_time = Window.partitionBy(_FEED).orderBy("first_landed")
+    heard_until = F.max("last_landed").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("after_silence", seconds_between(heard_until, "first_landed") >= SESSION_GAP_SECONDS)
+        .withColumn("session", F.count_if("after_silence").over(in_time))
+        .groupBy(*_FEED, "session")
+        .agg(
+            F.min("first_landed").alias("first_landed"),
+            F.max("last_landed").alias("last_landed"),
+            F.sum("files").alias("files"),
+        )
+        .select(*spells.columns, utc_day("last_landed").alias("day"))
+    )

@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlake.functions.clock import utc_day, week_hour
-from lotlake.gold.capacity import rated_rows
-from lotlake.gold.carparks import carpark_places
-from lotlake.gold.trips import offers, with_best_offers
-from lotlake.gold.week import week_profile
+from lotlake.gold.trips import usual_offers, with_best_offers
 from lotlake.operators.spatial import PLACE, TARGET
 from lotlake.sources.day_table import DayTable, days_of
 from lotlake.sources.versioned_table import VersionedTable
@@ -34,8 +31,7 @@ class TripAnswers(StreamJob):
 
     def learn(self, silver: DataFrame) -> None:
         """Store each carpark's place and typical week. Batches use the latest that were stored."""
-        offered = offers(week_profile(rated_rows(silver)), carpark_places(silver), 1)
-        self.offers.commit(offered.select("carpark_id", "week_hour", "mean_availability", *PLACE))
+        self.offers.commit(usual_offers(silver, 1).select("carpark_id", "week_hour", "mean_availability", *PLACE))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         times = [week_hour("arrival_time").alias("week_hour"), utc_day("requested_at").alias("day")]

@@ -9,13 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotlake.plans.catalog import equivalent_sql
-from lotlake.sources.bronze_stores import LooseFiles, ObjectTable
+from lotlake.plans.hot_path import ON_TIME_SECONDS
+from lotlake.sources.bronze_stores import BronzeLake, ObjectTable
 from lotlake.sources.tables import read_silver, stream_table
 from lotlake.streaming.alerts import FullAlerts
+from lotlake.streaming.chain import SilverState
 from lotlake.streaming.current_state import LatestState, LiveEta
-from lotlake.streaming.hot_silver import HotSilver
+from lotlake.streaming.hot_silver import HotSilver, UnbuiltDayError
 from lotlake.streaming.hourly import HourlyAvailability
-from lotlake.streaming.landing import LtaLanding
+from lotlake.streaming.landing import HdbLanding, LtaLanding
 from lotlake.streaming.sessions import FeedSessions
 from lotlake.streaming.trip_answers import TripAnswers
 from tests import awkward_tables
@@ -25,6 +27,7 @@ from tests.builders import (
     add_loose_files,
     at,
     attempt,
+    files_of,
     frame,
     hdb_record,
     lta_record,
@@ -35,9 +38,15 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, run_sql
 
+
+class PunctualSilver(HotSilver):
+    def __init__(self, spark, lake):
+        super().__init__(spark, lake, ON_TIME_SECONDS)
+
+
 JOBS = {
     "hot_bronze_landing": LtaLanding,
-    "hot_silver_stream": HotSilver,
+    "hot_silver_stream": PunctualSilver,
     "hot_latest_state": LatestState,
     "hot_fill_eta": LiveEta,
     "hot_feed_sessions": FeedSessions,
@@ -134,7 +143,7 @@ def test_a_late_page_can_withdraw_a_landed_snapshot(spark, lake):
 
 
 def test_hot_silver_sets_files_aside_and_hands_finished_days_over(spark, lake):
-    job, bronze = HotSilver(spark, lake), LooseFiles(spark, lake)
+    job, bronze = PunctualSilver(spark, lake), BronzeLake(spark, lake)
 
     def seen_after(*objects) -> list[tuple]:
         add_loose_files(Path(lake), objects)
@@ -154,12 +163,78 @@ def test_hot_silver_sets_files_aside_and_hands_finished_days_over(spark, lake):
     next_day = snapshot("lta", at(days=1), [lta_record("next")])
     assert seen_after(next_day) == [("A", 50, "cold"), ("late", None, "cold"), ("next", None, "hot")]
     assert rows_of(earlier_reader, "carpark_id", "tier") == [("A", "hot")]
-    (superseded,) = job.superseded_folders()
-    assert not any(superseded in file for file in job.unified().inputFiles())
+    (superseded,) = HotSilver(spark, lake).retire()
+    assert Path(superseded).exists() and not any(superseded in file for file in job.unified().inputFiles())
+    assert job.retire() == [] and not Path(superseded).exists()
+
+    with pytest.raises(UnbuiltDayError, match="2026-03-03"):
+        job.hand_over(BronzeLake(spark, f"{lake}/elsewhere"), [date(2026, 3, 3)])
+    assert job.unified().count() == 3
+
+
+def test_the_whole_chain_on_one_lake_ends_like_the_daily_build(spark, lake, tmp_path):
+    bronze = BronzeLake(spark, lake)
+
+    class Crashing(SilverState):
+        def apply_batch(self, batch, batch_id):
+            self.merge_batch(batch, batch_id)
+            raise InterruptedError("crash")
+
+    def land(job_type, *rows) -> None:
+        add_file(tmp_path, job_type.follows, list(rows))
+        job_type(spark, lake).start(stream_table(spark, str(tmp_path), job_type.follows)).awaitTermination()
+
+    def state() -> list[tuple]:
+        return rows_of(SilverState(spark, lake).catch_up(bronze.stream()).drop("lot_type"))
+
+    voided, first, later = START, at(hours=1), at(hours=1, minutes=10)
+    first_pages = [(first, "A", 10), (later, "A", 8), (later, "cut off", 1), (voided, "A", 3)]
+    land(LtaLanding, *(page(n, start, 2 * n, [lta_record(*seen)]) for n, (start, *seen) in enumerate(first_pages, 1)))
+    assert state() == [("A", later, 8, None, 3, 0, 21), ("cut off", later, 1, None, 1, 0, 1)]
+
+    land(LtaLanding, page(5, later, 5, []), attempt(6, voided, {"fault": 1}, page_no=1))
+    land(HdbLanding, attempt(1, first, {"items": [{"carpark_data": [hdb_record("A")]}]}))
+    with pytest.raises(StreamingQueryException, match="crash"):
+        Crashing(spark, lake).catch_up(bronze.stream())
+    assert state() == [("A", later, 8, None, 2, 1, 13)]
+    latest = LatestState(spark, lake).catch_up(bronze.stream())
+    assert rows_of(latest, "carpark_id", "as_of", "lots_available", "total_lots") == [("A", later, 8, 50)]
+
+    job = SilverState(spark, lake)
+    hot = job.unified().toArrow()
+    job.hand_over(bronze, [START.date()])
+    assert_same_rows(job.unified().where("tier = 'cold'"), hot, ignore=["ingestion_timestamp", "tier"])
+
+
+def test_a_late_row_revises_only_its_own_series(spark, lake):
+    job = FullAlerts(spark, lake)
+    usual = [silver_row(name, at(hours=hours), lots, 100) for name in "ABC" for hours, lots in ((1, 0), (30, 50))]
+    for batch_id, rows in enumerate([usual, [silver_row("A", START, 0, 100)]]):
+        job.apply_batch(job.prepare(frame(spark, "silver_history", rows)), batch_id)
+    revisions = job.alerts.table.read().where("batch = 1")
+    assert rows_of(revisions, "carpark_id", "snapshot_timestamp", "sign") == [("A", START, 1), ("A", at(hours=1), -1)]
+
+
+def test_a_file_revises_only_its_own_feed(spark, lake):
+    job = FeedSessions(spark, lake)
+    usual = [snapshot(source, START, [], zone=zone) for source in ("lta", "hdb") for zone in (1, 2)]
+    for batch_id, objects in enumerate([usual, [snapshot("hdb", at(minutes=10), [], zone=2)]]):
+        job.apply_batch(job.prepare(files_of(spark, objects)), batch_id)
+    revisions = job.sessions.table.read().where("batch = 1")
+    assert rows_of(revisions, "source", "zone_id", "files", "sign") == [("hdb", 2, 1, -1), ("hdb", 2, 2, 1)]
+
+
+def test_revisions_are_compacted(spark, lake):
+    job = HourlyAvailability(spark, lake)
+    job.figures.max_revisions = 3
+    for batch_id in range(4):
+        job.apply_batch(job.prepare(frame(spark, "silver_history", [silver_row("A", START, batch_id)])), batch_id)
+    assert len(job.figures.table.read().inputFiles()) == 2
+    assert rows_of(job.result(), "n", "mean_lots") == [(4, 1.5)]
 
 
 def test_a_file_with_an_old_modification_time_is_still_read(spark, lake):
     for slot, name in ((at(days=30), "recent"), (START, "restored from a backup")):
         add_loose_files(Path(lake), [snapshot("lta", slot, [lta_record(name)])])
-        state = LatestState(spark, lake).catch_up(LooseFiles(spark, lake).stream())
+        state = LatestState(spark, lake).catch_up(BronzeLake(spark, lake).stream())
     assert rows_of(state, "carpark_id") == [("recent",), ("restored from a backup",)]
