@@ -1,124 +1,141 @@
 """A typical-week table that absorbs each new silver load without summing up history again."""
 
-import math
-from collections.abc import Iterable
-from datetime import UTC, datetime, timedelta
-from itertools import batched
-from typing import NamedTuple
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.functions.clock import week_hour, weekday_and_hour
+from lotlake.functions.clock import HOUR, LOCAL_OFFSET, WEEK_HOURS, utc_day, week_hour, weekday_and_hour
 from lotlake.functions.numeric import zero_below
+from lotlake.operators.joins import as_lookup
 from lotlake.schemas import SERIES
-from lotlake.sources.versioned_table import VersionedTable
+from lotlake.session import checkpoint, checkpoint_and_measure
+from lotlake.sources.day_table import DayTable, days_of
+from lotlake.sources.silver_lake import SilverLake
+from lotlake.sources.versioned_table import Progress, VersionedTable
 
 NEGLIGIBLE_VARIANCE = 1e-9
 
-# Every step rewrites the table, so a longer queue is worked off several loads at a time.
-MAX_STEPS = 8
+# Squares are summed exactly, in two halves of this many bits so that neither overflows.
+_HALF_BITS = 31
 
 _KEY = [*SERIES, "week_hour"]
+_PART = ["day", "last_load"]
+_SUMS = ["n", "total", "squares_high", "squares_low"]
+_MERGES = {**dict.fromkeys(_SUMS, F.sum), "low": F.min, "high": F.max, "last_load": F.max}
 _MOMENTS = (
-    "carpark_id string, lot_type string, week_hour int, moments struct<n bigint, total bigint, "
-    "squared_deviations double, low int, high int, last_load timestamp>"
+    "carpark_id string, lot_type string, week_hour int, n bigint, total bigint, squares_high bigint, "
+    "squares_low bigint, low int, high int, last_load timestamp"
 )
-_EPOCH = datetime.fromtimestamp(0, UTC)
-
-
-class Load(NamedTuple):
-    """The rows that one run of a silver job has left in the table."""
-
-    ingested_at: datetime
-    rows: int
-
-
-def loads_of(silver: DataFrame) -> list[Load]:
-    """The table's loads, oldest first."""
-    loads = silver.groupBy(F.unix_micros("ingestion_timestamp")).count().collect()
-    return sorted(Load(_EPOCH + timedelta(microseconds=micros), rows) for micros, rows in loads)
+_LEDGER = "day date, last_load timestamp, utc_weekday bigint, digest bigint"
 
 
 class IncrementalWeek:
     """Free-lot statistics per series and hour of the week, stored as moments that can be merged.
 
-    The list of applied loads is committed together with the moments, so each load counts exactly once
-    wherever the job stops.
+    A *load* is the rows with one ingestion time. The moments of each day of each load are kept as a *part*, and a
+    ledger of the merged parts is committed together with the week. So a part counts exactly once wherever the job
+    stops, and a rebuilt day is taken out by merging the other parts of its weekday again, without reading silver.
     """
 
     def __init__(self, spark: SparkSession, lake: str):
-        self.table = VersionedTable(spark, f"{lake}/level=gold/incremental_week", _MOMENTS)
+        root = f"{lake}/level=gold/incremental_week"
+        self.table = VersionedTable(spark, f"{root}/week", _MOMENTS, ledger_schema=_LEDGER)
+        self.parts = DayTable(spark, f"{root}/parts", _MOMENTS)
+        self._stamps = Progress(spark, f"{root}/stamps")
 
-    def applied_loads(self) -> set[Load]:
-        """The loads that the table holds."""
-        return {Load(datetime.fromisoformat(time), rows) for time, rows in self.table.progress(default=[])}
+    def add_loads(self, silver: DataFrame, backlog_until: datetime | None = None) -> None:
+        """Merge in those days of loads that are new: loads before ``backlog_until`` at once, then each in order.
 
-    def apply(self, silver: DataFrame, loads: Iterable[Load]) -> None:
-        """Merge in, as one step, the rows of those ``loads`` that are not applied yet."""
-        applied = self.applied_loads()
-        fresh = set(loads) - applied
-        if fresh:
-            both = self.table.read().withColumnRenamed("moments", "old").join(_moments(silver, fresh), _KEY, "full")
-            self._commit(both.select(*_KEY, _merge(F.col("old"), F.col("moments")).alias("moments")), applied | fresh)
+        Whatever was merged before stays, whether it is offered again or not.
+        """
+        merged = as_lookup(self.table.ledger().select(_PART).distinct())
+        offered = _moments(silver.withColumn("day", utc_day("snapshot_timestamp")))
+        fresh, days = checkpoint_and_measure(offered.join(merged, _PART, "anti"), F.collect_set("day"))
+        self.parts.replace(fresh.unionByName(self.parts.read_for_update(days).join(merged, _PART, "semi")))
+        self._merge_waiting(checkpoint(_ledger_of(fresh)), backlog_until)
 
-    def refresh(self, silver: DataFrame, backlog_until: datetime | None = None) -> None:
-        """Catch up with the whole silver table: with loads before ``backlog_until`` in one step, then in order.
+    def refresh(self, silver: SilverLake, backlog_until: datetime | None = None) -> None:
+        """Catch up with a silver lake, reading only the day folders that are new or have changed.
 
-        A rebuilt day comes back as a new load, and its old rows cannot be taken out of minima and maxima.
-        So if an applied load has lost rows, the table is computed afresh.
+        A changed day replaces what it held before. A day whose folder is gone, as after retention, stays in the week.
         """
-        loads = loads_of(silver)
-        if not self.applied_loads() <= set(loads):
-            self._commit(_moments(silver, loads), loads)
-        if backlog_until:
-            self.apply(silver, (load for load in loads if load.ingested_at < backlog_until))
-        waiting = sorted(set(loads) - self.applied_loads())
-        for step in batched(waiting, max(1, math.ceil(len(waiting) / MAX_STEPS))):
-            self.apply(silver, step)
+        stamps = {str(day): stamp for day, stamp in silver.stamps().items()}
+        changed = [date.fromisoformat(day) for day, _ in stamps.items() - self._stamps.read(default={}).items()]
+        if changed:
+            self.parts.replace(_moments(silver.read(changed)), changed)
+            found = checkpoint(_ledger_of(self.parts.read(changed)))
+            self._take_out(self.table.ledger().where(F.col("day").isin(changed)).subtract(found))
+            self._merge_waiting(checkpoint(found.subtract(self.table.ledger())), backlog_until)
+            self._stamps.write(stamps)
+
+    def applied_loads(self) -> DataFrame:
+        """The ``ingestion_timestamp`` of each load that the table holds."""
+        return self.table.ledger().select(F.col("last_load").alias("ingestion_timestamp")).distinct()
 
     def read(self) -> DataFrame:
         """The current statistics."""
-        n = F.col("moments.n")
+        n, total, high, low = (F.col(name).cast("decimal(38)") for name in _SUMS)
+        variance = (n * (high * 2**_HALF_BITS + low) - total * total).cast("double") / F.col("n") / F.col("n")
         return self.table.read().select(
             *SERIES,
             *weekday_and_hour(),
-            n,
-            (F.col("moments.total") / n).alias("mean_lots"),
-            F.col("moments.low").alias("min_lots"),
-            F.col("moments.high").alias("max_lots"),
-            zero_below(F.col("moments.squared_deviations") / n, NEGLIGIBLE_VARIANCE).alias("variance_lots"),
-            "moments.last_load",
+            "n",
+            (F.col("total") / F.col("n")).alias("mean_lots"),
+            F.col("low").alias("min_lots"),
+            F.col("high").alias("max_lots"),
+            zero_below(variance, NEGLIGIBLE_VARIANCE).alias("variance_lots"),
+            "last_load",
         )
 
-    def _commit(self, moments: DataFrame, loads: Iterable[Load]) -> None:
-        self.table.commit(moments, [(load.ingested_at.isoformat(), load.rows) for load in sorted(loads)])
-
-
-def _moments(silver: DataFrame, loads: Iterable[Load]) -> DataFrame:
-    moments = F.struct(
+    def _merge_waiting(self, waiting: DataFrame, backlog_until: datetime | None) -> None:
+        """Merge the parts that some new ledger rows name, one commit for the backlog and one for each later load."""
+        load = F.col("last_load")
+        step = F.when(load >= (backlog_until or datetime.fromtimestamp(0, UTC)), F.unix_micros(load))
+        for micros, days in waiting.groupBy(step.alias("step")).agg(F.collect_set("day")).orderBy("step").collect():
+            entries = waiting.where(step.eqNullSafe(micros))
+            parts = self.parts.read(days).where(step.eqNullSafe(micros))
+            week = self.table.read().unionByName(_named_by(parts, entries))
+            self.table.commit(_merged(week), ledger=self.table.ledger().union(entries))
+
+    def _take_out(self, stale: DataFrame) -> None:
+        """Minima and maxima cannot be subtracted, so the weekdays of some ledger rows are merged anew without them."""
+        stale, weekdays = checkpoint_and_measure(stale, F.collect_set("utc_weekday"))
+        if weekdays:
+            ledger = checkpoint(self.table.ledger().subtract(stale))
+            others = ledger.where(F.col("utc_weekday").isin(weekdays))
+            redone = _merged(_named_by(self.parts.read(days_of(others)), others))
+            self.table.commit(self.table.read().where(~_utc_weekday().isin(weekdays)).union(redone), ledger=ledger)
+
+
+def _moments(silver: DataFrame) -> DataFrame:
+    lots = F.col("lots_available")
+    square = lots.cast("bigint") * lots
+    cell = [*SERIES, week_hour("snapshot_timestamp").alias("week_hour")]
+    return silver.groupBy(*cell, "day", F.col("ingestion_timestamp").alias("last_load")).agg(
         F.count("*").alias("n"),
-        F.sum("lots_available").alias("total"),
-        (F.var_pop("lots_available") * F.count("*")).alias("squared_deviations"),
-        F.min("lots_available").alias("low"),
-        F.max("lots_available").alias("high"),
-        F.max("ingestion_timestamp").alias("last_load"),
-    )
-    rows = silver.where(F.col("ingestion_timestamp").isin([load.ingested_at for load in loads]))
-    return rows.groupBy(*SERIES, week_hour("snapshot_timestamp").alias("week_hour")).agg(moments.alias("moments"))
-
-
-def _merge(old: Column, new: Column) -> Column:
-    """The pairwise update of Chan, Golub and LeVeque, which unlike a sum of squares loses no precision."""
-    n = old["n"] + new["n"]
-    shift = new["total"] / new["n"] - old["total"] / old["n"]
-    between = shift * shift * old["n"] * new["n"] / n
-    merged = F.struct(
-        n.alias("n"),
-        (old["total"] + new["total"]).alias("total"),
-        (old["squared_deviations"] + new["squared_deviations"] + between).alias("squared_deviations"),
-        F.least(old["low"], new["low"]).alias("low"),
-        F.greatest(old["high"], new["high"]).alias("high"),
-        F.greatest(old["last_load"], new["last_load"]).alias("last_load"),
+        F.sum(lots).alias("total"),
+        F.sum(F.shiftright(square, _HALF_BITS)).alias("squares_high"),
+        F.sum(square % 2**_HALF_BITS).alias("squares_low"),
+        F.min(lots).alias("low"),
+        F.max(lots).alias("high"),
     )
-    return F.when(old.isNull(), new).when(new.isNull(), old).otherwise(merged)
+
+
+def _merged(moments: DataFrame) -> DataFrame:
+    return moments.groupBy(_KEY).agg(*(merge(name).alias(name) for name, merge in _MERGES.items()))
+
+
+def _utc_weekday() -> Column:
+    return F.floor(F.pmod(F.col("week_hour") - LOCAL_OFFSET // HOUR, WEEK_HOURS) / 24)
+
+
+def _ledger_of(parts: DataFrame) -> DataFrame:
+    digest = F.bit_xor(F.xxhash64(*_KEY, *_MERGES)).alias("digest")
+    return parts.groupBy(*_PART, _utc_weekday().alias("utc_weekday")).agg(digest)
+
+
+def _named_by(parts: DataFrame, entries: DataFrame) -> DataFrame:
+    keys = [*_PART, "utc_weekday"]
+    named = parts.withColumn("utc_weekday", _utc_weekday()).join(as_lookup(entries.select(keys)), keys, "semi")
+    return named.select(*_KEY, *_MERGES)

@@ -9,7 +9,7 @@ from lotlake.gold.trips import QUESTION, best_offers, offers, sites
 from lotlake.gold.variability import NEGLIGIBLE_VARIANCE, hourly_availability
 from lotlake.gold.week import is_usually_full, is_well_observed
 from lotlake.operators.components import connected_components
-from lotlake.operators.joins import join_splittable
+from lotlake.operators.joins import as_lookup, join_splittable
 from lotlake.operators.spatial import PLACE, TARGET, as_targets, clique_id, join_within, weigh_cliques_within
 from lotlake.session import checkpoint
 
@@ -45,7 +45,8 @@ def alternatives(profile: DataFrame, places: DataFrame) -> DataFrame:
 def correlations(rated: DataFrame, places: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """The correlation of hourly availability between each two carparks within the radius.
 
-    Hours travel as one array of 24 per carpark and day, so the joins move a row per pair and day.
+    Hours travel as one array of 24 per carpark and day, and meet in the salted radius join, day by day. What is
+    shuffled for a pair is only its partial moments.
     """
     hour_of_day = F.col("hour")
     days = checkpoint(
@@ -53,16 +54,16 @@ def correlations(rated: DataFrame, places: DataFrame, radius_km: float = NEIGHBO
         .withColumn("hour", utc_hour("hour_start"))
         .groupBy("carpark_id", utc_day("hour_start").alias("day"))
         .agg(F.array(*(F.max(F.when(hour_of_day == hour, F.col("observed"))) for hour in range(24))).alias("hours"))
+        .join(as_lookup(places), "carpark_id")
     )
-    first = as_targets(places).withColumnRenamed("carpark_id", "carpark_a")
-    second = places.withColumnRenamed("carpark_id", "carpark_b")
-    pairs = join_within(first, second, radius_km).where(F.col("carpark_a") < F.col("carpark_b"))
+    first = as_targets(days).withColumnsRenamed({"carpark_id": "carpark_a", "hours": "a"})
+    second = days.withColumnsRenamed({"carpark_id": "carpark_b", "hours": "b"})
 
     varies = F.least(F.var_pop("a"), F.var_pop("b")) >= NEGLIGIBLE_VARIANCE
     correlation = clamp(F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b"))), -1.0, 1.0)
     return (
-        pairs.join(days.toDF("carpark_a", "day", "a"), "carpark_a")
-        .join(days.toDF("carpark_b", "day", "b"), ["carpark_b", "day"])
+        join_within(first, second, radius_km, on=["day"])
+        .where(F.col("carpark_a") < F.col("carpark_b"))
         .select("carpark_a", "carpark_b", "distance_km", F.inline(F.arrays_zip("a", "b")))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .groupBy("carpark_a", "carpark_b", "distance_km")

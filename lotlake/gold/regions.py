@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotlake.functions.clock import local_day, week_hour, weekday_and_hour
+from lotlake.functions.clock import local_day, utc_day, week_hour, weekday_and_hour
 from lotlake.functions.geo import on_globe
 from lotlake.sources.day_table import DayTable
 
@@ -75,18 +75,22 @@ def occupancy_spread(rated: DataFrame) -> DataFrame:
 
 
 class CarparkSketches:
-    """One HyperLogLog sketch of the reporting carparks per agency and local day."""
+    """HyperLogLog sketches of the reporting carparks per agency and local day.
+
+    Silver arrives by UTC day, so a local day is stored as two sketches, each under the UTC day that it came with.
+    """
 
     def __init__(self, spark: SparkSession, lake: str):
-        schema = "agency string, row_count bigint, sketch binary"
+        schema = "agency string, local_day date, row_count bigint, sketch binary"
         self.table = DayTable(spark, f"{lake}/level=gold/carpark_sketches", schema)
 
     def update(self, silver: DataFrame) -> None:
-        """Replace the sketches of the local days that ``silver`` covers."""
+        """Replace the sketches of the days that ``silver`` holds: its own ``day`` if it has one, else the UTC day."""
+        day = "day" if "day" in silver.columns else utc_day("snapshot_timestamp").alias("day")
         # Ids go in hashed, because a sketch would skip the empty one.
         sketch = F.hll_sketch_agg(F.xxhash64("carpark_id"), SKETCH_BITS)
-        days = silver.groupBy("agency", local_day("snapshot_timestamp").alias("day"))
-        self.table.replace(days.agg(F.count("*").alias("row_count"), sketch.alias("sketch")))
+        halves = silver.groupBy("agency", day, local_day("snapshot_timestamp").alias("local_day"))
+        self.table.replace(halves.agg(F.count("*").alias("row_count"), sketch.alias("sketch")))
 
     def estimates(self) -> DataFrame:
         """Distinct carparks per day, over the trailing week and to date, from the stored sketches alone."""
@@ -95,7 +99,8 @@ class CarparkSketches:
         def since(start: int) -> Column:
             return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(days.rangeBetween(start, Window.currentRow)))
 
-        return self.table.read().select(
+        halves = self.table.read().groupBy("agency", F.col("local_day").alias("day"))
+        return halves.agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")).select(
             "agency",
             "day",
             "row_count",

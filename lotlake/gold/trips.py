@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lotlake.functions.clock import SLOT, floor_to, week_hour
 from lotlake.functions.geo import distance_km, on_globe
 from lotlake.functions.numeric import comparable
-from lotlake.gold.capacity import rated_rows
-from lotlake.gold.carparks import carpark_places
+from lotlake.gold.capacity import rated_rows, series_capacities
+from lotlake.gold.carparks import carpark_places, series_digest
 from lotlake.gold.week import week_profile
 from lotlake.operators.joins import as_lookup, join_splittable
 from lotlake.operators.ranking import top_k
@@ -31,9 +31,9 @@ def _freest_first() -> list[Column]:
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip, with the ``week_hour`` of its arrival. Rows of one trip are copies."""
+    """One row per trip, with the ``week_hour`` of its arrival, computed once. Rows of one trip are copies."""
     distinct = trips.select("trip_id", *TARGET, "arrival_time").distinct()
-    return distinct.withColumn("week_hour", week_hour("arrival_time"))
+    return checkpoint(distinct.withColumn("week_hour", week_hour("arrival_time")))
 
 
 def offers(profile: DataFrame, places: DataFrame, k: int) -> DataFrame:
@@ -41,6 +41,12 @@ def offers(profile: DataFrame, places: DataFrame, k: int) -> DataFrame:
     return top_k(profile.join(places, "carpark_id"), [*PLACE, "week_hour"], _freest_first(), k).drop("rank")
 
 
+def usual_offers(silver: DataFrame, k: int) -> DataFrame:
+    """The ``offers`` of a whole history, in two scans of it."""
+    digest = series_digest(silver)
+    return offers(week_profile(rated_rows(silver, series_capacities(digest))), carpark_places(digest), k)
+
+
 def best_offers(questions: DataFrame, offered: DataFrame, k: int, radius_km: float = RADIUS_KM) -> DataFrame:
     """For each distinct usable target and ``week_hour``, the ``k`` offers within the radius that are most free."""
     usable = questions.where(on_globe(*TARGET)).select(QUESTION).distinct()
@@ -77,8 +83,7 @@ def best_near(
 
 def recommendations(trips: DataFrame, silver: DataFrame, k: int = CHOICES, radius_km: float = RADIUS_KM) -> DataFrame:
     """For every trip, the ``k`` carparks within the radius that are usually most free when it arrives."""
-    offered = offers(week_profile(rated_rows(silver)), carpark_places(silver), k)
-    return with_best_offers(distinct_trips(trips), offered, k, radius_km).select("trip_id", *_CHOICE)
+    return with_best_offers(distinct_trips(trips), usual_offers(silver, k), k, radius_km).select("trip_id", *_CHOICE)
 
 
 def carparks_within(trips: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
@@ -121,9 +126,10 @@ def nearest_carpark(trips: DataFrame, places: DataFrame) -> DataFrame:
 def backtest_recommendations(trips: DataFrame, silver: DataFrame, cutoff: datetime) -> DataFrame:
     """Recommend for the trips from ``cutoff`` on with the history before it, and look up what they would have found."""
     moment = F.col("snapshot_timestamp")
-    rated = rated_rows(silver)
+    digest = series_digest(silver)
+    rated = rated_rows(silver, series_capacities(digest))
     trips = distinct_trips(trips.where(F.col("arrival_time") >= cutoff))
-    offered = offers(week_profile(rated.where(moment < cutoff)), carpark_places(silver), 1)
+    offered = offers(week_profile(rated.where(moment < cutoff)), carpark_places(digest), 1)
     found = (
         rated.where(moment >= floor_to(F.lit(cutoff), SLOT))
         .groupBy("carpark_id", "snapshot_timestamp")

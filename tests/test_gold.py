@@ -1,19 +1,21 @@
 """The five questions on histories small enough to work out by hand, and the stored gold tables."""
 
 import os
+import shutil
 from itertools import product
 from math import nan
+from pathlib import Path
 
 import pytest
 
 from lotlake.gold import filling, trips, variability, week
 from lotlake.gold.capacity import rated_rows, with_occupancy
-from lotlake.gold.incremental import IncrementalWeek, loads_of
+from lotlake.gold.incremental import IncrementalWeek
 from lotlake.gold.marts import TABLES, GoldMarts
-from lotlake.plans.catalog import equivalent_sql
-from lotlake.sources.tables import read_silver
-from tests.builders import START, at, frame, rows_of, silver_row
-from tests.compare import assert_same_rows, run_sql
+from lotlake.gold.nightly import publish_if_stale, run_night
+from lotlake.gold.regions import CarparkSketches
+from lotlake.sources.silver_lake import SilverLake
+from tests.builders import START, add_loose_files, at, frame, interrupt, lta_record, rows_of, silver_row, snapshot
 
 
 @pytest.fixture
@@ -103,23 +105,59 @@ def test_published_tables_answer_to_sql_and_are_replaced_by_a_rerun(spark, lake,
         assert rows_of(spark.sql(f"SELECT carpark_id FROM {database}.{table}")) == [("second",)]
 
 
-def test_each_load_counts_once_wherever_the_refresh_stopped(spark, lake, awkward_dir):
-    silver = read_silver(spark, awkward_dir)
-    loads = loads_of(silver)
-    IncrementalWeek(spark, lake).apply(silver, loads[2:15])
-    IncrementalWeek(spark, lake).apply(silver, loads[10:])
-    for _ in range(2):
-        IncrementalWeek(spark, lake).refresh(silver)
+def test_a_stopped_night_shows_old_gold_and_is_finished_without_building_again(spark, lake, history, monkeypatch):
+    silver, marts = SilverLake(spark, lake), GoldMarts(spark, lake, "nightly")
+    silver.load(history(*every_slot("old", [5, 4, 3]) * 10))
+    publish_if_stale(silver, marts)
+    add_loose_files(Path(lake), [snapshot("lta", START, [lta_record("new")])])
+    events = frame(spark, "schedule_events", [{"event_id": 1, "cadence": "1d", "event_time": "2026-03-03T00:00:00Z"}])
 
-    table = IncrementalWeek(spark, lake)
-    assert table.applied_loads() == set(loads)
-    assert_same_rows(table.read(), run_sql(equivalent_sql("gold_incremental_refresh"), awkward_dir))
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr("lotlake.gold.marts.fill_rates", interrupt)
+        run_night(events, lake, "nightly")
+    assert {rows_of(spark.table(f"nightly.{table}"), "carpark_id")[0] for table in TABLES} == {("old",)}
+    built = silver.stamps()
+    run_night(events, lake, "nightly")
+    assert rows_of(spark.table("nightly.places"), "carpark_id") == [("new",)] and silver.stamps() == built
 
 
-def test_a_rebuilt_day_replaces_its_old_rows_in_the_incremental_week(spark, lake, history):
-    kept, replaced = (silver_row("A", at(weeks=n), 10**n, ingestion_timestamp=at(weeks=3)) for n in (1, 2))
-    rebuilt = silver_row("A", at(weeks=2), 20, ingestion_timestamp=at(weeks=4))
+def test_each_load_counts_once_wherever_the_refresh_stopped(spark, lake, history, monkeypatch):
+    silver = history(*(silver_row("A", at(weeks=n), 2**31 - 1 - n) for n in range(9)))
+    stopping = IncrementalWeek(spark, lake)
+    commits = iter([stopping.table.commit, interrupt])
+    monkeypatch.setattr(stopping.table, "commit", lambda rows, ledger: next(commits)(rows, ledger=ledger))
+    with pytest.raises(InterruptedError):
+        stopping.add_loads(silver)
+    assert rows_of(stopping.applied_loads()) == [(at(days=1, minutes=1),)]
+
     table = IncrementalWeek(spark, lake)
-    table.refresh(history(kept, replaced))
-    table.refresh(history(kept, rebuilt))
-    assert rows_of(table.read(), "n", "mean_lots", "max_lots") == [(2, 15.0, 20)]
+    for offered in (silver, silver, silver.limit(1)):
+        table.add_loads(offered, backlog_until=at(weeks=7))
+    assert table.applied_loads().count() == 9
+    assert rows_of(table.read(), "n", "mean_lots", "variance_lots") == [(9, 2**31 - 5, pytest.approx(60 / 9))]
+
+
+def test_days_arrive_one_by_one_are_repaired_alone_and_outlive_their_folders(spark, lake, history):
+    silver, table = SilverLake(spark, lake), IncrementalWeek(spark, lake)
+    for days, lots in ((0, 10), (1, 7), (7, 100)):
+        silver.load(history(silver_row("A", at(days=days), lots, ingestion_timestamp=at(weeks=3))))
+        table.refresh(silver)
+    assert rows_of(table.read(), "weekday", "n", "max_lots") == [(1, 2, 100), (2, 1, 7)]
+
+    # Deliberately ruined, with its size and time kept: reading this day again would fail.
+    (unread,) = Path(silver.path(START.date())).glob("*.parquet")
+    before = unread.stat()
+    unread.write_bytes(bytes(before.st_size))
+    os.utime(unread, ns=(before.st_atime_ns, before.st_mtime_ns))
+    shutil.rmtree(silver.path(at(days=1).date()))
+    silver.load(history(silver_row("A", at(days=7), 20, ingestion_timestamp=at(weeks=4))))
+    table.refresh(silver)
+    assert rows_of(table.read(), "weekday", "n", "mean_lots", "max_lots") == [(1, 2, 15.0, 20), (2, 1, 7.0, 7)]
+
+
+def test_a_local_day_is_counted_whole_when_its_utc_days_come_one_by_one(spark, lake, history):
+    sketches = CarparkSketches(spark, lake)
+    sketches.update(history(*(silver_row(str(number), at(hours=-1), 1) for number in range(10))))
+    for _ in range(2):
+        sketches.update(history(silver_row("0", START, 1), silver_row("new", START, 1)))
+    assert rows_of(sketches.estimates(), "day", "row_count", "carparks") == [(START.date(), 12, 11)]
