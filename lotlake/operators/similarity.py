@@ -22,19 +22,16 @@ def nearest_vectors(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, cu
 
     ``vectors`` has a string ``id`` and a ``vector`` of values between 0 and 1. Each curve orders the
     vectors so that near ones tend to be adjacent. The order is cut into blocks of equal size, whatever
-    the data's density, and each block is searched exactly and emits ``k`` rows per vector. Work is linear
-    in the number of vectors, and the result is exact if they fit in one block.
+    the data's density and at least two, that overlap by ``k`` places. Each block is searched exactly and
+    emits ``k`` rows per vector, so work is linear in the number of vectors.
     """
-    if block_rows < 2 * (k + 1):
-        raise ValueError("block_rows must be at least 2 * (k + 1)")
     vectors, count = checkpoint_and_measure(vectors.select("id", "vector"), F.count("*"))
-    blocks_per_curve = math.ceil(count / block_rows)
-    if blocks_per_curve <= 1:
-        blocks = vectors.withColumn("block", F.lit(0))
-    else:
-        coded = vectors.select("*", F.posexplode(_curve_codes(curves)).alias("curve", "code"))
-        ordered = number_rows(coded, ["curve", "code", "vector", "id"], "place")
-        blocks = ordered.withColumn("block", F.expr(f"(place - 1) * {blocks_per_curve} div {count}"))
+    blocks_per_curve = math.ceil(count / block_rows) + 1
+    coded = vectors.select("*", F.posexplode(_curve_codes(curves)).alias("curve", "code"))
+    place = F.col("place") - 1 - F.col("curve").cast("bigint") * count
+    around = F.sequence(F.greatest(place - k, F.lit(0)), F.least(place + k, F.lit(count - 1)))
+    reached = F.array_distinct(F.transform(around, lambda other: F.floor(other * blocks_per_curve / max(count, 1))))
+    blocks = number_rows(coded, ["curve", "code", "vector", "id"], "place").withColumn("block", F.explode(reached))
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
@@ -47,8 +44,8 @@ def nearest_vectors(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, cu
         distances = np.linalg.norm(points[nearest] - points[:, None], axis=2)
         return pd.DataFrame({"id": ids.repeat(found), "neighbour": ids[nearest.ravel()], "distance": distances.ravel()})
 
-    candidates = blocks.groupBy("block").applyInPandas(search, "id string, neighbour string, distance double")
-    distinct = candidates.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
+    found = blocks.groupBy("curve", "block").applyInPandas(search, "id string, neighbour string, distance double")
+    distinct = found.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
     return top_k(distinct, ["id"], ["distance", "neighbour"], k)
 
 

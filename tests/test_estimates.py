@@ -18,6 +18,7 @@ from lotlake.models.profiles import cluster_profiles, routine_profiles
 from lotlake.plans import common_sql, learned, timelines, weekly_patterns
 from lotlake.plans.inputs import HOLDOUT_START, read_rated
 from lotlake.schemas import SERIES
+from lotlake.session import checkpoint
 from lotlake.sources.tables import read_silver
 from tests.builders import START, at, frame, rows_of, silver_row
 from tests.compare import assert_same_rows, run_sql
@@ -163,6 +164,31 @@ def test_the_smoothed_trend_follows_its_recurrence(spark, awkward_dir):
     np.testing.assert_allclose([now.level, now.trend], [level, trend], atol=1e-3)
 
 
+def test_only_a_silent_carpark_has_an_outage_and_neighbours_are_others_within_reach(spark):
+    def reports(name: str, hours, place=(1.3, 103.8), lot_type="C") -> list[dict]:
+        return [silver_row(name, at(hours=hour), 5 + hour, place=place, lot_type=lot_type) for hour in hours]
+
+    rows = reports("A", [0, 2, 4]) + reports("A", [1], lot_type="Y")
+    rows += reports("within 1 km", range(5), (1.30899, 103.8)) + reports("beyond", range(5), (1.309, 103.8))
+    imputed = impute_gaps(frame(spark, "silver_history", rows)).where(F.unix_seconds("slot") % 1800 == 0)
+    causes = [("relabelled", 0), ("relabelled", 1), ("relabelled", 0), ("outage", 0), ("outage", 1), ("outage", 0)]
+    assert [row[1:] for row in rows_of(imputed, "slot", "cause", "neighbours")] == causes
+
+
+def test_hidden_sample_readings_are_recovered_better_than_by_the_last_count(spark, sample_dir):
+    silver, moment = read_silver(spark, sample_dir), F.col("snapshot_timestamp")
+    hidden = (F.crc32("carpark_id") % 3 == 0) & moment.between(HOLDOUT_START, HOLDOUT_START + timedelta(days=1))
+    means = silver.groupBy(READING).agg(F.avg("lots_available").alias("lots"))
+    last = means.where(moment < HOLDOUT_START).groupBy(SERIES).agg(F.max_by("lots", moment).alias("last_known"))
+    imputed = impute_gaps(silver.where(~hidden)).withColumnRenamed("slot", "snapshot_timestamp")
+    outages = checkpoint(imputed.where("cause = 'outage'"))
+
+    assert outages.join(silver.where(~hidden), ["carpark_id", "snapshot_timestamp"]).isEmpty()
+    rows = outages.join(means, READING).join(last, SERIES).toPandas()
+    assert len(rows) > 500
+    assert (rows.estimated_lots - rows.lots).abs().mean() < 0.5 * (rows.last_known - rows.lots).abs().mean()
+
+
 def test_hidden_counts_are_recovered_better_with_neighbours_than_by_routine_alone(spark):
     random = Random(1)
     slots, outage, stuck = range(14 * 144), range(8 * 144, 9 * 144), range(10 * 144, 11 * 144)

@@ -9,17 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlake.bronze.snapshots import parse_snapshots
-from lotlake.gold.capacity import with_occupancy
+from lotlake.gold.capacity import rated_rows, with_occupancy
 from lotlake.gold.carparks import carpark_places
 from lotlake.gold.filling import eta_at_lookup
-from lotlake.gold.trips import carparks_within, recommendations
+from lotlake.gold.neighbourhoods import correlations
+from lotlake.gold.trips import carparks_within, nearest_carpark, recommendations
+from lotlake.models.imputation import impute_gaps
 from lotlake.operators.joins import BROADCAST_LIMIT_SETTING
 from lotlake.plans.catalog import QUERIES
-from lotlake.session import CHECKPOINT_SETTING, checkpoint, shared_folder, stage
+from lotlake.session import BODY_SCAN_TUNING, CHECKPOINT_SETTING, TUNING, checkpoint, shared_folder, stage
 from lotlake.silver.merge import merge_feeds, merge_nearest_earlier
 from lotlake.sources.bronze_stores import ObjectTable
+from lotlake.sources.tables import read_silver
 from lotlake.sources.versioned_table import MARKER, VersionedTable
-from tests.builders import START, files_of, frame, hdb_record, lta_record, rows_of, silver_row, snapshot
+from tests.builders import START, at, files_of, frame, hdb_record, lta_record, rows_of, silver_row, snapshot
 from tests.compare import assert_same_rows, physical_plan
 
 ROWS = 6000
@@ -67,6 +70,7 @@ def test_one_question_asked_by_everybody_is_answered_by_several_tasks(spark, ass
     lookup = {"carpark_id": "A", "lot_type": "C", "asked_at": START}
     lookups = frame(spark, "carpark_lookups", [{"lookup_id": number, **lookup} for number in range(ROWS)])
     assert_split(recommendations(trips, silver))
+    assert_split(nearest_carpark(trips, carpark_places(silver)))
     assert_split(eta_at_lookup(lookups.repartition(4), silver))
 
 
@@ -79,6 +83,46 @@ def test_the_pairs_around_one_venue_are_shared_out_over_tasks(spark):
     assert sum(per_task) == 25 * ROWS and max(per_task) < sum(per_task) / 2
 
 
+def test_a_crowded_district_is_correlated_in_salted_shares(spark, monkeypatch):
+    monkeypatch.setattr("lotlake.operators.joins.ROWS_PER_SALT", 4)
+    rows = [silver_row(f"{number:02d}", at(hours=hour), hour, 30) for number in range(20) for hour in range(24)]
+    silver = frame(spark, "silver_history", rows)
+    pairs = correlations(rated_rows(silver), carpark_places(silver))
+    shuffles = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((.*?)\), [A-Z]", physical_plan(pairs))
+    assert [bool(re.search(r"\b[ab]#", columns)) for columns, _ in shuffles] == ["_salt" in keys for _, keys in shuffles]
+    assert len(shuffles) == 3 and rows_of(pairs, "hours", "correlation") == [(24, pytest.approx(1))] * 190
+
+
+def test_a_gap_of_years_is_filled_whole_by_several_tasks(spark):
+    silver = frame(spark, "silver_history", [silver_row("A", at(days=days), 5) for days in (-730, 0)])
+    per_task = [count for _, count in impute_gaps(silver).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 730 * 144 - 1 and max(per_task) < 0.6 * sum(per_task)
+
+
+def test_recommendations_read_silver_twice_and_trips_once(spark):
+    def counted(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), reads
+
+    silver, silver_reads = counted(frame(spark, "silver_history", [silver_row("A", START, 5, 10)]))
+    trip = {"trip_id": 1, "target_latitude": 1.3, "target_longitude": 103.8, "arrival_time": START}
+    trips, trip_reads = counted(frame(spark, "trip_requests", [trip]))
+    assert len(recommendations(trips, silver).collect()) == 1
+    assert (silver_reads.value, trip_reads.value) == (2, 1)
+
+
+def test_a_read_leaves_the_tuning_of_a_session_alone(spark, awkward_dir):
+    session = spark.newSession()
+    read_silver(session, awkward_dir)
+    assert {session.conf.get(name, None) for name in TUNING | BODY_SCAN_TUNING} == {None}
+
+
 def test_a_lookup_is_joined_by_its_measured_size(spark, awkward_dir, configured):
     small = QUERIES["gold_occupancy"](spark, awkward_dir)
     assert "BroadcastHashJoin" in physical_plan(small) and "hashpartitioning" not in physical_plan(small)
