@@ -3,34 +3,39 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlake.bronze.migration import MIGRATED, migrate
 from lotlake.bronze.polls import hdb_snapshots, lta_snapshots
+from lotlake.functions.keys import Layout
 from lotlake.gold.incremental import IncrementalWeek
 from lotlake.gold.marts import DATABASE, GoldMarts
+from lotlake.gold.nightly import run_night
 from lotlake.plans.catalog import QUERIES
-from lotlake.session import build_session
+from lotlake.session import BODY_SCAN_TUNING, build_session
 from lotlake.silver import build
 from lotlake.silver.backfill import backfill
-from lotlake.sources.bronze_stores import BronzeLake, LooseFiles, ObjectTable
+from lotlake.silver.cutover import rehearse_cutover
+from lotlake.sources.bronze_stores import BronzeLake, ObjectTable, SnapshotStore
 from lotlake.sources.silver_lake import SilverLake
 from lotlake.sources.tables import read_table, stream_table
 from lotlake.streaming.alerts import FullAlerts
+from lotlake.streaming.chain import SilverState
 from lotlake.streaming.current_state import LatestState, LiveEta
-from lotlake.streaming.hot_silver import HotSilver
+from lotlake.streaming.hot_silver import HotSilver, UnbuiltDayError
 from lotlake.streaming.hourly import HourlyAvailability
-from lotlake.streaming.landing import LtaLanding
+from lotlake.streaming.landing import HdbLanding, LtaLanding
 from lotlake.streaming.sessions import FeedSessions
 from lotlake.streaming.trip_answers import TripAnswers
 
 log = logging.getLogger(__name__)
 
-STREAM_JOBS = {
-    job.name: job
-    for job in (LtaLanding, HotSilver, LatestState, LiveEta, FeedSessions, HourlyAvailability, FullAlerts, TripAnswers)
-}
+_CHAIN_JOBS = (LtaLanding, HdbLanding, HotSilver, SilverState)
+_ANSWERING_JOBS = (LatestState, LiveEta, FeedSessions, HourlyAvailability, FullAlerts, TripAnswers)
+STREAM_JOBS = {job.name: job for job in _CHAIN_JOBS + _ANSWERING_JOBS}
 
 _SHOWN_ROWS = 100
 
@@ -41,9 +46,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lotlake").setLevel(logging.INFO)
     try:
-        options.run(spark or build_session(f"lotlake {options.command}"), options)
-    except build.InvalidSnapshotError as error:
-        log.error("nothing was written: %s", error)
+        options.run(spark or _session(options), options)
+    except (build.InvalidSnapshotError, UnbuiltDayError) as error:
+        log.error("a day was refused: %s", error)
         return 1
     return 0
 
@@ -55,20 +60,35 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     bronze.land("hdb", hdb_snapshots(read_table(spark, options.tables, "hdb_responses")))
 
 
-def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy snapshots, unchanged, into a lake with a few large files per hour, which is faster to list and read."""
-    if options.into.rstrip("/") == options.lake.rstrip("/") and not options.export:
-        raise SystemExit("--into must be another lake, or the originals would be replaced")
-    BronzeLake(spark, options.into).pack(_bronze(spark, options).files(options.days))
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Pack the loose snapshot files of finished days into a few large files, which are faster to read."""
+    bronze = BronzeLake(spark, options.lake)
+    bronze.compact(options.days or None)
+    if options.retired:
+        bronze.retired().write.text(options.retired)
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy bronze to the envelope with a list called values, and compare the silver of both forms."""
+    original, migrated = BronzeLake(spark, options.lake), BronzeLake(spark, options.lake, MIGRATED)
+    migrate(original.files(), migrated)
+    _show(rehearse_cutover(original, migrated).orderBy("day", ascending=False))
 
 
 def _build_day(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build silver for the day before a trigger time."""
-    bronze = _bronze(spark, options)
+    layout = Layout(**{field.name: getattr(options, field.name) for field in fields(Layout)})
+    bronze = _bronze(spark, options, layout)
     if options.quarantine:
-        build.build_with_quarantine(bronze.files([build.data_day(options.time)]), options.lake)
+        build.build_with_quarantine(bronze.files([build.data_day(options.time)]), options.lake, layout=layout)
     else:
-        build.build_day(spark, options.lake, options.time, bronze)
+        build.build_day(spark, options.lake, options.time, bronze, layout=layout)
+
+
+def _night(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the days that the daily triggers ask for, and then publish gold."""
+    outcomes = run_night(read_table(spark, options.tables, "schedule_events"), options.lake, options.database)
+    _show(outcomes.orderBy("data_day", ascending=False))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,15 +99,15 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild those of the given days that have files which missed the daily run."""
-    snapshots = build.CheckedSnapshots(_bronze(spark, options).files(options.days))
-    _show(build.repair_late_days(snapshots, SilverLake(spark, options.lake)).orderBy("day"))
+    with build.checked_snapshots(_bronze(spark, options).files(options.days)) as snapshots:
+        _show(build.repair_late_days(snapshots, SilverLake(spark, options.lake)).orderBy("day"))
 
 
 def _hand_over(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build finished days, and switch readers of the hot table to them."""
     job = HotSilver(spark, options.lake)
     job.hand_over(_bronze(spark, options), options.days)
-    for folder in job.superseded_folders():
+    for folder in job.retire():
         log.info("no longer read: %s", folder)
 
 
@@ -97,8 +117,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh_week(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the new silver loads into the typical-week table."""
-    IncrementalWeek(spark, options.lake).refresh(SilverLake(spark, options.lake).read())
+    """Merge the new and the rebuilt silver days into the typical-week table."""
+    IncrementalWeek(spark, options.lake).refresh(SilverLake(spark, options.lake), options.backlog_until)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,14 +126,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAM_JOBS[options.job](spark, options.lake)
     if options.tables is None and job.follows != "bronze_files":
         raise SystemExit(f"{job.name} follows the table {job.follows}, so it needs --tables")
-    if job.follows == "bronze_files":
-        store = ObjectTable(spark, options.tables) if options.tables else LooseFiles(spark, options.lake)
-        arrivals = store.stream()
-    else:
-        arrivals = stream_table(spark, options.tables, job.follows)
     if isinstance(job, LiveEta | TripAnswers):
         job.learn(SilverLake(spark, options.lake).read())
-    job.start(arrivals, options.every).awaitTermination()
+    if job.follows != "bronze_files":
+        job.start(stream_table(spark, options.tables, job.follows), options.every).awaitTermination()
+    elif options.tables:
+        job.start(ObjectTable(spark, options.tables).stream(), options.every).awaitTermination()
+    else:
+        bronze = BronzeLake(spark, options.lake)
+        query = job.start(bronze.stream(), options.every)
+        while not query.awaitTermination(options.sweep_seconds):
+            bronze.announce()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,10 +148,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(result)
 
 
-def _bronze(spark: SparkSession, options: argparse.Namespace) -> BronzeLake | LooseFiles | ObjectTable:
-    if options.export:
-        return ObjectTable(spark, options.export)
-    return LooseFiles(spark, options.lake) if options.loose_files else BronzeLake(spark, options.lake)
+def _bronze(spark: SparkSession, options: argparse.Namespace, layout: Layout = Layout()) -> SnapshotStore:
+    return ObjectTable(spark, options.export) if options.export else BronzeLake(spark, options.lake, layout)
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    scans_bodies = options.command in ("land", "stream") or getattr(options, "export", None)
+    return build_session(f"lotlake {options.command}", settings=BODY_SCAN_TUNING if scans_bodies else None)
 
 
 def _show(result: DataFrame) -> None:
@@ -147,9 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="the folder above level=bronze and level=silver")
     tables.add_argument("--tables", required=True, help="the folder of the input tables")
     days.add_argument("days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
-    store = bronze.add_mutually_exclusive_group()
-    store.add_argument("--loose-files", action="store_true", help="the lake holds one file per snapshot")
-    store.add_argument("--export", metavar="TABLES", help="read snapshots from the bronze_files table in this folder")
+    bronze.add_argument("--export", metavar="TABLES", help="read snapshots from the bronze_files table in this folder")
 
     parser = argparse.ArgumentParser(prog="lotlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -160,20 +184,28 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("land", _land, lake, tables)
-    add("pack", _pack, lake, bronze, days).add_argument("--into", required=True, help="the lake to write")
+    compact = add("compact", _compact, lake)
+    compact.add_argument("days", nargs="*", type=date.fromisoformat, help="by default all but the newest")
+    compact.add_argument("--retired", help="a new folder for the list of files that may now expire")
+    add("migrate", _migrate, lake)
     daily = add("build-day", _build_day, lake, bronze)
     daily.add_argument("--time", type=_iso_time, default=datetime.now(UTC).isoformat(), help="ISO 8601; default now")
     daily.add_argument("--quarantine", action="store_true", help="set invalid files aside instead of failing")
+    for field in fields(Layout):
+        daily.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s")
+    add("night", _night, lake, tables).add_argument("--database", default=DATABASE)
     add("backfill", _backfill, lake, tables, bronze)
     add("repair", _repair, lake, bronze, days)
     add("hand-over", _hand_over, lake, bronze, days)
     add("publish", _publish, lake).add_argument("--database", default=DATABASE)
-    add("refresh-week", _refresh_week, lake)
+    refresh = add("refresh-week", _refresh_week, lake)
+    refresh.add_argument("--backlog-until", type=datetime.fromisoformat, help="merge earlier loads in one step")
 
     stream = add("stream", _stream, lake)
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--tables", help="follow a table in this folder instead of the lake's loose snapshot files")
+    stream.add_argument("--tables", help="follow a table in this folder instead of the lake's snapshot files")
     stream.add_argument("--every", help="an interval such as '10 minutes'; by default stop once caught up")
+    stream.add_argument("--sweep-seconds", type=int, help="how often to look for files of stand-alone pollers")
 
     query = add("query", _query, tables)
     query.add_argument("name", choices=QUERIES, metavar="NAME")

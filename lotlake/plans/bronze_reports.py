@@ -1,6 +1,9 @@
 """What lies in bronze, how sound it is, and how the two feeds compare."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotlake.bronze import inventory, violations
 from lotlake.bronze.migration import migrate
@@ -11,6 +14,8 @@ from lotlake.silver import merge_audits
 from lotlake.sources.bronze_stores import BronzeLake
 from lotlake.sources.tables import read_table
 
+FIRST_COMPACTION = datetime(2025, 12, 31, 1, tzinfo=UTC)
+
 
 def bronze_snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot file of the lake with its folder, verdict, envelope and landing delay."""
@@ -24,6 +29,22 @@ SELECT object_key, source, day, hour, verdict, snapshot_timestamp, poll_start, p
 FROM snapshots"""
 
 
+def bronze_day_compaction(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_COMPACTION) -> DataFrame:
+    """Pack the finished days, once at ``first_run`` and again after all has landed, and read every file back."""
+    bronze, files = BronzeLake(spark, new_lake(spark)), read_files(spark, data_dir)
+    for landed in (F.col("landed_at") < first_run, F.col("landed_at") >= first_run):
+        bronze.copy_in(files.where(landed))
+        bronze.compact()
+    size, digest = F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("body_sha256")
+    return bronze.files().select("object_key", "source", "day", "packed", "zone_id", "landed_at", size, digest)
+
+
+BRONZE_DAY_COMPACTION_SQL = f"""WITH {sql.FILES}
+SELECT object_key, source, day, day < max(day) OVER () AS packed, zone_id, landed_at, strlen(body) AS body_bytes,
+    sha256(body) AS body_sha256
+FROM files JOIN (SELECT object_key, body FROM bronze_files) USING (object_key)"""
+
+
 def bronze_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and records for every hour of every landed day, with declared against actual record counts."""
     return inventory.hour_counts(read_files(spark, data_dir))

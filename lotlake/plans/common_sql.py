@@ -187,6 +187,11 @@ def bronze(condition: str = "true") -> str:
     return f"{SNAPSHOTS}, valid AS (FROM snapshots WHERE verdict = 'valid' AND ({condition})), {VALID_RECORDS}"
 
 
+def bronze_after_migration() -> str:
+    """``bronze``, where a file's records are those under ``values`` if it has that key."""
+    return bronze().replace("doc->'value'", "if(json_exists(doc, 'values'), doc->'values', doc->'value')")
+
+
 RATED = f"""
 capacities AS (
     SELECT *, coalesce(total_lots, max(total_lots) OVER series, max(lots_available) OVER series) AS capacity

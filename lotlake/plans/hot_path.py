@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlake.functions.clock import MINUTE
 from lotlake.plans import common_sql as sql
 from lotlake.plans.inputs import new_lake
-from lotlake.plans.landing import LTA_POLL_TO_BRONZE_SQL
+from lotlake.plans.landing import FEEDS_TO_SILVER_SQL, LTA_POLL_TO_BRONZE_SQL
 from lotlake.plans.places import GOLD_TRIP_RECOMMENDATIONS_SQL
 from lotlake.sources.bronze_stores import ObjectTable
 from lotlake.sources.tables import read_silver, stream_table
 from lotlake.streaming.alerts import FullAlerts
+from lotlake.streaming.chain import catch_up_chain
 from lotlake.streaming.current_state import LatestState, LiveEta
 from lotlake.streaming.hot_silver import HotSilver
 from lotlake.streaming.hourly import HourlyAvailability
@@ -16,6 +18,9 @@ from lotlake.streaming.landing import LtaLanding
 from lotlake.streaming.sessions import FeedSessions
 from lotlake.streaming.trip_answers import TripAnswers
 
+# Files that land later than this after their slot are left to the daily build.
+ON_TIME_SECONDS = 20 * MINUTE
+
 _ON_TIME = "landed_at <= snapshot_timestamp + INTERVAL 20 MINUTE"
 
 
@@ -28,9 +33,23 @@ def hot_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_BRONZE_LANDING_SQL = f"SELECT * EXCLUDE (poll_end, folder) FROM ({LTA_POLL_TO_BRONZE_SQL})"
 
 
+def hot_feeds_to_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both logs as they arrive, follow the landed snapshots into silver, and keep each carpark's state."""
+    logs = (stream_table(spark, data_dir, name) for name in ("lta_pages", "hdb_responses"))
+    return catch_up_chain(spark, new_lake(spark), *logs)
+
+
+HOT_FEEDS_TO_STATE_SQL = f"""
+SELECT carpark_id, lot_type, as_of, min(lots_available) FILTER (snapshot_timestamp = as_of) AS lots_available,
+    max(total_lots) FILTER (snapshot_timestamp = as_of) AS total_lots, count(*) AS row_count,
+    count(total_lots) AS matched_rows, sum(lots_available)::BIGINT AS lots_sum
+FROM (SELECT *, max(snapshot_timestamp) OVER (PARTITION BY carpark_id, lot_type) AS as_of FROM ({FEEDS_TO_SILVER_SQL}))
+GROUP BY carpark_id, lot_type, as_of"""
+
+
 def hot_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both feeds into silver as their snapshots land."""
-    return HotSilver(spark, new_lake(spark)).catch_up(ObjectTable(spark, data_dir).stream())
+    return HotSilver(spark, new_lake(spark), ON_TIME_SECONDS).catch_up(ObjectTable(spark, data_dir).stream())
 
 
 # Without ingestion_timestamp, the time of writing.
@@ -40,13 +59,14 @@ HOT_SILVER_STREAM_SQL = f"WITH {sql.bronze(_ON_TIME)} SELECT * EXCLUDE (day) FRO
 def hot_to_cold_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """While the hot stream runs, hand all days but the newest to the daily build; return what readers then see."""
     bronze = ObjectTable(spark, data_dir)
-    job = HotSilver(spark, new_lake(spark))
+    job = HotSilver(spark, new_lake(spark), ON_TIME_SECONDS)
     stream = job.start(bronze.stream())
     try:
         job.hand_over(bronze, bronze.days()[:-1])
         stream.awaitTermination()
     finally:
         stream.stop()
+    job.retire()
     return job.unified()
 
 

@@ -22,9 +22,9 @@ def new_lake(spark: SparkSession) -> str:
 
 
 def restore_lake(spark: SparkSession, data_dir: str, days: list[date] | None = None) -> BronzeLake:
-    """Lay the exported objects, or those of ``days``, out unchanged in the hour folders of a new lake."""
+    """Lay the exported objects, or those of ``days``, out as files in a new lake, as the pollers left them."""
     bronze = BronzeLake(spark, new_lake(spark))
-    bronze.pack(read_files(spark, data_dir, days))
+    bronze.copy_in(read_files(spark, data_dir, days))
     return bronze
 
 

@@ -6,12 +6,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlake.bronze.migration import MIGRATED, migrate
+from lotlake.gold.marts import GoldMarts
+from lotlake.gold.nightly import publish_if_stale, run_night
 from lotlake.plans import common_sql as sql
 from lotlake.plans.inputs import new_lake, read_files, read_snapshots, restore_lake
+from lotlake.plans.weekly_patterns import GOLD_PUBLISH_MARTS_SQL
 from lotlake.schemas import SILVER
+from lotlake.session import checkpoint
 from lotlake.silver import audits, build, merge
 from lotlake.silver.backfill import backfill
+from lotlake.silver.cutover import rehearse_cutover
 from lotlake.silver.keyed import KeyedSilver
+from lotlake.sources.bronze_stores import BronzeLake
 from lotlake.sources.silver_lake import SilverLake
 from lotlake.sources.tables import no_rows, read_silver, read_table
 
@@ -55,6 +62,57 @@ SELECT day AS data_day, events, files, invalid_files,
 FROM checked LEFT JOIN merged USING (day) GROUP BY ALL"""
 
 
+def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly run on a lake that holds the history: each carpark's gold figures, beside two from before."""
+    lake = restore_lake(spark, data_dir).lake
+    silver, marts = SilverLake(spark, lake), GoldMarts(spark, lake)
+    silver.load(read_silver(spark, data_dir))
+    publish_if_stale(silver, marts)
+    before = checkpoint(marts.summary().select("carpark_id", "n", "full_cells"))
+    run_night(read_table(spark, data_dir, "schedule_events"), lake)
+    return marts.summary().join(before.toDF("carpark_id", "previous_n", "previous_full_cells"), "carpark_id", "left")
+
+
+BRONZE_TO_GOLD_SQL = f"""WITH
+built AS (SELECT data_day AS day FROM ({SILVER_SCHEDULED_BACKFILL_SQL}) WHERE status = 'built'),
+final_lake AS (
+    FROM silver_history WHERE {sql.utc("snapshot_timestamp")}::DATE NOT IN (FROM built)
+    UNION ALL BY NAME (WITH {sql.bronze("day IN (FROM built)")} FROM merged))
+FROM (WITH silver_history AS (FROM final_lake) FROM ({GOLD_PUBLISH_MARTS_SQL}))
+LEFT JOIN (SELECT carpark_id, n AS previous_n, full_cells AS previous_full_cells FROM ({GOLD_PUBLISH_MARTS_SQL}))
+    USING (carpark_id)"""
+
+
+def bronze_migration_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate bronze, build silver from both forms, and show per day what switching over would change."""
+    original = restore_lake(spark, data_dir)
+    migrated = BronzeLake(spark, original.lake, MIGRATED)
+    migrate(original.files(), migrated)
+    return rehearse_cutover(original, migrated)
+
+
+def _build_summary_sql(expressions: str) -> str:
+    return f"""WITH {expressions}
+SELECT day, true AS is_file, count(*) AS files, count(*) FILTER (verdict = 'valid') AS valid FROM snapshots GROUP BY day
+UNION ALL BY NAME SELECT * EXCLUDE (source_filepath), count(*) AS n FROM merged GROUP BY ALL"""
+
+
+BRONZE_MIGRATION_CUTOVER_SQL = f"""WITH
+sides AS (
+    SELECT *, false AS is_new FROM ({_build_summary_sql(sql.bronze())})
+    UNION ALL BY NAME SELECT *, true AS is_new FROM ({_build_summary_sql(sql.bronze_after_migration())})),
+paired AS (
+    SELECT * EXCLUDE (files, valid, n, is_new), max(files) AS all_files,
+        coalesce(sum(valid) FILTER (NOT is_new), 0) AS was_valid, coalesce(sum(valid) FILTER (is_new), 0) AS is_valid,
+        coalesce(sum(n) FILTER (NOT is_new), 0) AS was, coalesce(sum(n) FILTER (is_new), 0) AS now
+    FROM sides GROUP BY ALL)
+SELECT day, max(all_files) AS files, sum(was_valid)::BIGINT AS old_valid, sum(is_valid)::BIGINT AS new_valid,
+    sum(was)::BIGINT AS old_rows, sum(now)::BIGINT AS new_rows,
+    sum(if(total_lots IS NULL, 0, now))::BIGINT AS new_matched, coalesce(sum(now * lots_available), 0)::BIGINT AS new_lots,
+    sum(greatest(was - now, 0))::BIGINT AS lost_rows, sum(greatest(now - was, 0))::BIGINT AS gained_rows
+FROM paired GROUP BY day"""
+
+
 def silver_build_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver for all landed days, setting invalid files aside instead of failing their day."""
     bronze = restore_lake(spark, data_dir)
@@ -68,7 +126,8 @@ def silver_day_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the sound bronze days inside a lake that holds the history, and sum up every day of it."""
     silver = SilverLake(spark, new_lake(spark))
     silver.load(read_silver(spark, data_dir))
-    rebuilt = build.rebuild_sound_days(build.CheckedSnapshots(read_files(spark, data_dir)), silver)
+    with build.checked_snapshots(read_files(spark, data_dir)) as snapshots:
+        rebuilt = build.rebuild_sound_days(snapshots, silver)
     summary = audits.day_summary(silver.read())
     return summary.select("day", F.col("day").isin(rebuilt).alias("rebuilt"), *summary.columns[1:])
 
@@ -85,9 +144,9 @@ GROUP BY ALL"""
 def silver_late_file_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each day from what had landed by midnight, repair the days with later files, and compare."""
     silver = SilverLake(spark, new_lake(spark))
-    snapshots = build.CheckedSnapshots(read_files(spark, data_dir))
-    build.write_days(snapshots.rows.where(~build.missed_daily_run()), silver, snapshots.days)
-    return build.repair_late_days(snapshots, silver)
+    with build.checked_snapshots(read_files(spark, data_dir)) as snapshots:
+        build.write_days(snapshots.rows.where(~build.missed_daily_run()), silver, snapshots.days)
+        return build.repair_late_days(snapshots, silver)
 
 
 _DAY_TOTALS = """
@@ -214,12 +273,13 @@ def silver_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SILVER_LINEAGE_AUDIT_SQL = f"""WITH {sql.bronze("source = 'lta'")},
 loaded AS (SELECT source_filepath AS object_key, count(*) AS n FROM silver_history GROUP BY ALL),
-folders AS (SELECT DISTINCT day, strftime(day, 'year=%Y/month=%m/day=%d') AS folder FROM valid),
+folders AS (SELECT DISTINCT day, strftime(day, 'year=%Y/month=%m/day=%d') AS folder FROM files),
 compared AS (
     SELECT records, n,
         regexp_extract(object_key, '^level=bronze/source=(?:lta|hdb)/(.{{25}})/hour=(?:[01][0-9]|2[0-3])/', 1) AS folder
     FROM valid FULL JOIN loaded USING (object_key))
-SELECT day, count(records) AS files, sum(records)::BIGINT AS records, coalesce(sum(n), 0)::BIGINT AS silver_rows,
+SELECT day, count(records) AS files, coalesce(sum(records), 0)::BIGINT AS records,
+    coalesce(sum(n), 0)::BIGINT AS silver_rows,
     count(*) FILTER (records > 0 AND n IS NULL) AS missing_files, count(*) FILTER (records <> n) AS miscounted_files,
     count(*) - count(records) AS orphaned_files, missing_files + miscounted_files + orphaned_files > 0 AS needs_rebuild
 FROM compared JOIN folders USING (folder) GROUP BY day"""

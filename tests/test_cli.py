@@ -41,13 +41,13 @@ def test_logs_become_bronze_silver_and_gold(spark, lake, tmp_path, run):
     assert rows_of(typical_week, "carpark_id", "mean_availability") == [("A", 0.1), ("B", 1)]
     assert rows_of(IncrementalWeek(spark, lake).read(), "carpark_id", "mean_lots") == [("A", 5), ("B", 10)]
     for carpark_id, key in rows_of(SilverLake(spark, lake).read(), "carpark_id", "source_filepath"):
-        assert f'"CarParkID":"{carpark_id}"' in Path(lake, key).read_text()
+        assert f'"CarParkID": "{carpark_id}"' in Path(lake, key).read_text()
 
 
 def test_an_invalid_file_fails_the_command_unless_it_may_be_set_aside(spark, lake, run):
     add_loose_files(Path(lake), [snapshot("lta", START, [lta_record(lots=zone - 2)], zone=zone) for zone in (1, 2)])
-    assert run("build-day", "--loose-files", "--time", TRIGGER) == 1
-    assert run("build-day", "--loose-files", "--time", TRIGGER, "--quarantine") == 0
+    assert run("build-day", "--time", TRIGGER) == 1
+    assert run("build-day", "--time", TRIGGER, "--quarantine") == 0
     assert SilverLake(spark, lake).read().count() == 1
 
 
@@ -58,13 +58,13 @@ def test_an_unreadable_trigger_time_is_a_usage_error(run, capsys):
 
 
 def test_packed_files_keep_their_lineage(spark, lake, tmp_path, run):
-    original, packed = snapshot("lta", START, [lta_record()]), str(tmp_path / "packed")
+    original = snapshot("lta", START, [lta_record()])
     add_loose_files(Path(lake), [original])
-    assert run("pack", "2026-03-02", "--loose-files", "--into", packed) == 0
-    assert main(["build-day", "--lake", packed, "--time", TRIGGER], spark) == 0
-    assert rows_of(SilverLake(spark, packed).read(), "source_filepath") == [(original["object_key"],)]
-    with pytest.raises(SystemExit, match="another lake"):
-        run("pack", "2026-03-02", "--loose-files", "--into", lake)
+    assert run("compact", "2026-03-02", "--retired", tmp_path / "retired") == 0
+    ((retired,),) = rows_of(spark.read.text(str(tmp_path / "retired")))
+    Path(lake, retired).unlink()
+    assert run("build-day", "--time", TRIGGER) == 0
+    assert rows_of(SilverLake(spark, lake).read(), "source_filepath") == [(original["object_key"],)]
 
 
 def test_a_backfilled_day_is_repaired_after_a_late_file(spark, lake, tmp_path, run):
@@ -79,7 +79,7 @@ def test_a_backfilled_day_is_repaired_after_a_late_file(spark, lake, tmp_path, r
 def test_a_streamed_day_is_handed_over(spark, lake, run):
     add_loose_files(Path(lake), [snapshot("lta", slot, [lta_record()]) for slot in (START, at(days=1))])
     assert run("stream", "hot_silver") == 0
-    assert run("hand-over", "2026-03-02", "--loose-files") == 0
+    assert run("hand-over", "2026-03-02") == 0
     assert rows_of(HotSilver(spark, lake).unified(), "tier") == [("cold",), ("hot",)]
     with pytest.raises(SystemExit, match="needs --tables"):
         run("stream", "full_alerts")

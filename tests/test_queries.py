@@ -3,6 +3,7 @@
 import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import product
+
 import pytest
 
 from lotlake.plans.catalog import QUERIES, equivalent_sql
@@ -29,6 +30,9 @@ MAIN = [
 MEASURING = [
     "feeds_to_silver",
     "silver_scheduled_backfill",
+    "bronze_day_compaction",
+    "bronze_migration_cutover",
+    "hot_feeds_to_state",
     "silver_late_file_repair",
     "silver_upsert_readings",
     "silver_schema_check",
