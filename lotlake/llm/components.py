@@ -23,7 +23,8 @@ def components(links: DataFrame, stage: Stage) -> DataFrame:
     ship_package(links.sparkSession)
     rounds = []
     while True:
-        roots = links.mapInArrow(_local_roots, "node long, root long")
+        # Sorted, so that a repeated task takes the same links together as its lost attempt did.
+        roots = links.sortWithinPartitions("left", "right").mapInArrow(_local_roots, "node long, root long")
         merged = roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         disputes = Observation()
         rounds.append(stage(merged.observe(disputes, F.count_if(F.size("roots") > 1).alias("nodes"))))
