@@ -80,7 +80,8 @@ class TokenCosts(PartVisitor):
         return F.ceil(F.octet_length(text) / self.bytes_per_token)
 
     def image(self, part: Column) -> Column:
-        return _units(part["width"] / self.tile_pixels) * _units(part["height"] / self.tile_pixels) * self.tokens_per_tile
+        across, down = (_units(part[side] / self.tile_pixels) for side in ("width", "height"))
+        return across * down * self.tokens_per_tile
 
     def audio(self, part: Column) -> Column:
         return _units(part["seconds"]) * self.tokens_per_second
@@ -138,7 +139,9 @@ def format_segments(turns: DataFrame, costs: TokenCosts = TokenCosts(), key: str
     )
     tokens = _total(F.col("parts.n_tokens")) + costs.tokens_per_turn
     gathered = located.groupBy("key", "segment").agg(
-        F.sort_array(F.collect_list(turn)).alias("pieces"), F.count("*").alias("n_turns"), F.sum(tokens).alias("n_tokens")
+        F.sort_array(F.collect_list(turn)).alias("pieces"),
+        F.count("*").alias("n_turns"),
+        F.sum(tokens).alias("n_tokens"),
     )
     return gathered.select(F.col("key").alias(key), "segment", *_concatenated(), "n_turns", "n_tokens")
 

@@ -35,7 +35,7 @@ def near_duplicate_groups(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Give each row its ``n_shingles``, as ``component_id`` the smallest key that links lead to, and ``component_size``.
+    """Give each row its ``n_shingles``, and its group's smallest key as ``component_id`` and its ``component_size``.
 
     Words stand between ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words`` is one
     shingle. Two texts are linked if their similarity is ``threshold`` or more, exactly. A text that is null or has
@@ -52,9 +52,9 @@ def near_duplicate_groups(
         sets = keep(rows.where(F.length("shingles") > 0).select("node", "size", "shingles").dropDuplicates(["node"]))
         labelled = _with_component(rows.drop("shingles"), as_lookup(_connect(sets, ratio, keep)))
         named = labelled.groupBy("component").agg(F.min("key").alias("first"), F.count("*").alias("members"))
+        groups = as_lookup(named.where((F.col("members") > 1) & F.col("component").isNotNull()))
         return stage(
-            labelled.join(as_lookup(named.where(F.col("members") > 1).dropna(subset="component")), "component", "left")
-            .select(
+            labelled.join(groups, "component", "left").select(
                 F.col("key").alias(key),
                 F.col("size").alias("n_shingles"),
                 F.coalesce("first", "key").alias("component_id"),
@@ -133,7 +133,9 @@ def _remaining_candidates(postings: DataFrame, threshold: Fraction, keep: Stage)
         postings.groupBy("token", "component")
         .agg(F.count("*").alias("members"), F.min("size").alias("size"))
         .groupBy("token")
-        .agg(F.max_by("component", "members").alias("main"), F.min("size").alias("smallest"), F.count("*").alias("parts"))
+        .agg(
+            F.max_by("component", "members").alias("main"), F.min("size").alias("smallest"), F.count("*").alias("parts")
+        )
         .where(F.col("parts") > 1)
     )
     hopeful = F.col("shared") >= _needed_overlap(F.col("size"), F.col("smallest"), threshold)

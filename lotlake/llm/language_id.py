@@ -165,7 +165,8 @@ def _profiles(column: pa.Array) -> _Profiles:
 
 
 def _sample_profiles(sample: pa.Table) -> _Profiles:
-    parts = [_profiles(chunk["text"]) for chunk in chunks(sample.to_batches())] or [_profiles(pa.array([], pa.string()))]
+    columns = [chunk["text"] for chunk in chunks(sample.to_batches())] or [pa.array([], pa.string())]
+    parts = list(map(_profiles, columns))
     features = np.concatenate([part.features.values for part in parts])
     sizes = np.concatenate([part.features.sizes for part in parts])
     return _Profiles(Ragged(features, bounds_of(sizes)), np.concatenate([part.values for part in parts]))

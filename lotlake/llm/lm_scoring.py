@@ -34,7 +34,7 @@ _PARAMETER_SHARDS = 256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent ``tokens`` with their ``counts``, and the add-one count behind each of the network's symbols."""
+    """The most frequent ``tokens`` with their ``counts``, and the add-one count behind each symbol."""
 
     tokens: pd.Index
     counts: np.ndarray
@@ -161,7 +161,8 @@ def _train_round(texts: DataFrame, network: LogBilinear, vocabulary: Vocabulary,
 
 def _train_replica(start: Broadcast, number: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     network, vocabulary = start.value
-    replica, random, tokens = copy.deepcopy(network), np.random.default_rng([number, TaskContext.get().partitionId()]), 0
+    replica, tokens = copy.deepcopy(network), 0
+    random = np.random.default_rng([number, TaskContext.get().partitionId()])
     for chunk in chunks(batches):
         _, symbols = vocabulary.look_up(_tokens(chunk["text"]))
         replica.train(symbols, random)

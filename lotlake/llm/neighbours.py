@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lotlake.llm.arrays import Ragged, lists, ranges, run_starts
@@ -114,14 +114,15 @@ class NeighbourIndex:
         visits = stage(visits.mapInArrow(route, "id long, vector array<double>, shard long, leaves array<int>"))
 
         # Both of these tables have at most one row for each leaf of the tree.
-        homes = spark.createDataFrame(pa.table({"leaf": np.arange(len(shard_of)), "shard": shard_of, "n": self.leaf_sizes}))
+        placement = {"leaf": np.arange(len(shard_of)), "shard": shard_of, "n": self.leaf_sizes}
+        homes = spark.createDataFrame(pa.table(placement))
         cuts = stage(
             homes.groupBy("shard")
             .agg(F.greatest(F.floor(F.sum("n") / shard_rows), F.lit(1)).alias("row_parts"))
             .join(visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("query_parts")), "shard")
         )
-        filed = self.rows.join(F.broadcast(homes.drop("n")), "leaf")
-        tiles = _tiled(visits, cuts, "query_parts", "row_parts").cogroup(_tiled(filed, cuts, "row_parts", "query_parts"))
+        filed = _tiled(self.rows.join(F.broadcast(homes.drop("n")), "leaf"), cuts, "row_parts", "query_parts")
+        tiles = _tiled(visits, cuts, "query_parts", "row_parts").cogroup(filed)
         found = tiles.applyInArrow(partial(_search_tile, self.tree.dimensions, k), _FOUND)
         return _top(found, k).select("query_id", "rank", F.col("id").alias(key), "score")
 
@@ -144,7 +145,7 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _tiled(rows: DataFrame, cuts: DataFrame, own: str, other: str):
+def _tiled(rows: DataFrame, cuts: DataFrame, own: str, other: str) -> GroupedData:
     """Deal one side of a shard into its ``own`` parts, and copy it for each of the ``other`` side's."""
     parts: dict[str, Column] = {own: F.pmod(F.xxhash64("id"), own), other: F.sequence(F.lit(0), F.col(other) - 1)}
     placed = rows.join(F.broadcast(cuts), "shard").withColumns(parts).withColumn(other, F.explode(other))
@@ -168,7 +169,7 @@ def _assign(tree: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 def _route(index: Broadcast, budget: int, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each query and shard, with the leaves to visit there."""
     tree, leaf_sizes, shard_of = index.value
-    for batch in (batch.slice(at, QUERIES_AT_ONCE) for batch in batches for at in range(0, len(batch), QUERIES_AT_ONCE)):
+    for batch in (some for whole in batches for some in pa.table(whole).to_batches(QUERIES_AT_ONCE)):
         visits = []
         for query in _matrix(batch["vector"], tree.dimensions):
             bins = tree.best_bins(query)
@@ -228,7 +229,5 @@ class _Block:
         for query_values, row_values in zip(queries.T, self.vectors.T):
             scores += query_values[asked] * row_values[rows]
         order = np.lexsort((self.ids[rows], -scores, asked))[ranges(0, np.bincount(asked)) < self._k]
-        rows = rows[order]
-        return pa.record_batch(
-            {"query_id": query_ids[asked[order]], "id": self.ids[rows], "leaf": self.leaves[rows], "score": scores[order]}
-        )
+        columns = [query_ids[asked], self.ids[rows], self.leaves[rows], scores]
+        return pa.record_batch(columns, schema=_NOTHING_FOUND.schema).take(order)

@@ -111,9 +111,9 @@ words AS (
 NEAR_DUPLICATES_SQL = f"""
 WITH RECURSIVE {_WORDS_SQL},
 sets AS (
-    SELECT doc_id, CASE WHEN len(w) = 0 THEN [] ELSE list_distinct(
-        list_transform(range(1, greatest(len(w) - 3, 2)), lambda i: concat_ws(' ', w[i], w[i+1], w[i+2], w[i+3], w[i+4]))
-    ) END AS shingles FROM words
+    SELECT doc_id, CASE WHEN len(w) = 0 THEN [] ELSE list_distinct(list_transform(
+        range(1, greatest(len(w) - 3, 2)), lambda i: concat_ws(' ', w[i], w[i + 1], w[i + 2], w[i + 3], w[i + 4])
+    )) END AS shingles FROM words
 ),
 postings AS (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
 links AS (
@@ -124,9 +124,9 @@ links AS (
 reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON reach.other = links.one
-)
-SELECT doc_id, len(shingles) AS n_shingles, component_id, component_size
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id, count(*) AS component_size FROM reach GROUP BY 1) USING (doc_id)
+),
+components AS (SELECT doc_id, min(other) AS component_id, count(*) AS component_size FROM reach GROUP BY doc_id)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, component_size FROM sets JOIN components USING (doc_id)
 """
 
 ARCHIVED_PAGES_SQL = """
@@ -137,7 +137,8 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(list_transform(range(32), lambda i: substr(
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', 1 + ((('0x' || substr(hex, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) & 31), 1
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
+           1 + ((('0x' || substr(hex, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) & 31), 1
        )), '') AS payload_digest,
        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM payloads

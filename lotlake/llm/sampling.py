@@ -16,6 +16,7 @@ NEAR_COPIES_KEPT = 3
 _LOTS_PER_DOUBLING = 16
 _MAX_LOTS = 64 * _LOTS_PER_DOUBLING
 _ROW_OVERHEAD_BYTES = 64
+_SHINGLE_WORDS = 5
 _SKETCH_SHINGLES = 3
 
 
@@ -57,7 +58,8 @@ def _thinned(rows: pa.Table) -> pa.Table:
     """Keep few of the near copies of one text, known by their smallest shingles, lest a model learn its wording."""
     seen, keep = Counter(), []
     for chunk in chunks(rows.to_batches()):
-        for label, hashes in zip(chunk["label"].to_pylist(), shingles(spaced_words(chunk["text"]).hashes(), 5).distinct()):
+        sets = shingles(spaced_words(chunk["text"]).hashes(), _SHINGLE_WORDS).distinct()
+        for label, hashes in zip(chunk["label"].to_pylist(), sets):
             sketch = [(label, value) for value in hashes[:_SKETCH_SHINGLES].tolist()]
             keep.append(sum(seen[value] >= NEAR_COPIES_KEPT for value in sketch) * 2 < _SKETCH_SHINGLES)
             seen.update(sketch)

@@ -80,8 +80,8 @@ class WarcArchive:
 
         A revisit has no ``payload``, but tells its size and digest. A damaged record fails the job by file and offset.
         """
-        stretches = selected.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / STRETCH_BYTES))
-        ordered = stretches.sortWithinPartitions("file", "offset")
+        ranges, stretch = selected.select("file", "offset", "length"), F.floor(F.col("offset") / STRETCH_BYTES)
+        ordered = ranges.repartition("file", stretch).sortWithinPartitions("file", "offset")
         return ordered.mapInArrow(partial(_read_ranges, self.location), from_arrow_schema(RECORDS))
 
     def pages(self, selected: DataFrame) -> DataFrame:
@@ -106,7 +106,9 @@ def coalesced(ranges: Iterable[tuple[int, int]], max_gap: int, max_bytes: int) -
         yield read
 
 
-def _write_files(location: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    location: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     store, folder = task_files.resolve(location)
     chunks = (batch[rows] for batch in batches for rows in chunk_slices(batch["payload"]))
     for first in chunks:

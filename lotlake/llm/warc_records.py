@@ -28,8 +28,8 @@ def digest(content: bytes) -> str:
 
 def encode(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A compressed record. Fields that are ``None`` are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
-    head = "\r\n".join(["WARC/1.1", *lines]).encode()
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
     return zlib.compress(_BLANK_LINE.join([head, block, b""]), COMPRESSION_LEVEL, _GZIP)
 
 
