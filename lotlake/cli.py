@@ -135,7 +135,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         bronze = BronzeLake(spark, options.lake)
         query = job.start(bronze.stream(), options.every)
-        while not query.awaitTermination(options.sweep_seconds):
+        while query.awaitTermination(options.sweep_seconds) is False:
             bronze.announce()
 
 

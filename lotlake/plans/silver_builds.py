@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 TRIGGER_TIME = "2026-01-01T00:00:00Z"
 LOCAL_DAY = date(2025, 12, 25)
+NIGHTLY_DATABASE = "lotlake_nightly"
 
 
 def silver_daily_build(spark: SparkSession, data_dir: str, trigger_time: str = TRIGGER_TIME) -> DataFrame:
@@ -65,11 +66,11 @@ FROM checked LEFT JOIN merged USING (day) GROUP BY ALL"""
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run on a lake that holds the history: each carpark's gold figures, beside two from before."""
     lake = restore_lake(spark, data_dir).lake
-    silver, marts = SilverLake(spark, lake), GoldMarts(spark, lake)
+    silver, marts = SilverLake(spark, lake), GoldMarts(spark, lake, NIGHTLY_DATABASE)
     silver.load(read_silver(spark, data_dir))
     publish_if_stale(silver, marts)
     before = checkpoint(marts.summary().select("carpark_id", "n", "full_cells"))
-    run_night(read_table(spark, data_dir, "schedule_events"), lake)
+    run_night(read_table(spark, data_dir, "schedule_events"), lake, NIGHTLY_DATABASE)
     return marts.summary().join(before.toDF("carpark_id", "previous_n", "previous_full_cells"), "carpark_id", "left")
 
 
@@ -108,7 +109,8 @@ paired AS (
     FROM sides GROUP BY ALL)
 SELECT day, max(all_files) AS files, sum(was_valid)::BIGINT AS old_valid, sum(is_valid)::BIGINT AS new_valid,
     sum(was)::BIGINT AS old_rows, sum(now)::BIGINT AS new_rows,
-    sum(if(total_lots IS NULL, 0, now))::BIGINT AS new_matched, coalesce(sum(now * lots_available), 0)::BIGINT AS new_lots,
+    sum(if(total_lots IS NULL, 0, now))::BIGINT AS new_matched,
+    coalesce(sum(now * lots_available), 0)::BIGINT AS new_lots,
     sum(greatest(was - now, 0))::BIGINT AS lost_rows, sum(greatest(now - was, 0))::BIGINT AS gained_rows
 FROM paired GROUP BY day"""
 

@@ -222,7 +222,7 @@ FROM overall JOIN weekly USING (carpark_id) LEFT JOIN places USING (carpark_id)"
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, backlog_until: datetime = BACKLOG_UNTIL) -> DataFrame:
     """Start a typical-week table from the early loads, and merge each later load into it."""
     table = IncrementalWeek(spark, new_lake(spark))
-    table.refresh(read_silver(spark, data_dir), backlog_until)
+    table.add_loads(read_silver(spark, data_dir), backlog_until)
     return table.read()
 
 

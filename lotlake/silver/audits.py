@@ -104,7 +104,7 @@ def reconcile_lineage(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
     faults = {
         "missing_files": (records > 0) & rows.isNull(),
         "miscounted_files": records != rows,
-        "orphaned_files": records.isNull(),
+        "orphaned_files": records.isNull() & rows.isNotNull(),
     }
     return (
         expected.join(loaded, "object_key", "full")

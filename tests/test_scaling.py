@@ -14,7 +14,7 @@ from lotlake.gold.carparks import carpark_places
 from lotlake.gold.filling import eta_at_lookup
 from lotlake.gold.neighbourhoods import correlations
 from lotlake.gold.trips import carparks_within, nearest_carpark, recommendations
-from lotlake.models.imputation import impute_gaps
+from lotlake.models.imputation import each_slot, impute_gaps
 from lotlake.operators.joins import BROADCAST_LIMIT_SETTING
 from lotlake.plans.catalog import QUERIES
 from lotlake.session import BODY_SCAN_TUNING, CHECKPOINT_SETTING, TUNING, checkpoint, shared_folder, stage
@@ -95,8 +95,10 @@ def test_a_crowded_district_is_correlated_in_salted_shares(spark, monkeypatch):
 
 def test_a_gap_of_years_is_filled_whole_by_several_tasks(spark):
     silver = frame(spark, "silver_history", [silver_row("A", at(days=days), 5) for days in (-730, 0)])
-    per_task = [count for _, count in impute_gaps(silver).groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 730 * 144 - 1 and max(per_task) < 0.6 * sum(per_task)
+    assert impute_gaps(silver).count() == 730 * 144 - 1
+    span = silver.limit(1).withColumns({"first_offset": F.lit(1), "last_offset": F.lit(730 * 144)})
+    per_task = [count for _, count in each_slot(span).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.4 * sum(per_task)
 
 
 def test_recommendations_read_silver_twice_and_trips_once(spark):
