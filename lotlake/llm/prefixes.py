@@ -45,11 +45,12 @@ def prefix_postings(sets: DataFrame, total_shingles: int, threshold: Fraction) -
 def cheapest_matches(frequencies: Ragged, threshold: Fraction) -> np.ndarray:
     """How many matches each set should demand, given the ascending frequencies of its shingles.
 
-    Every candidate uses up ``m`` of the postings that the prefix meets, which bounds the number to verify.
+    Costs are those of the prefix that counts against a set of the same size, as crowds consist of such sets. Every
+    candidate uses up ``m`` of the postings which that prefix meets, and that bounds the number to verify.
     """
     sizes, starts = frequencies.sizes[:, None], frequencies.bounds[:-1, None]
-    overlap = least_overlap(sizes, threshold)
-    matches = np.minimum(np.arange(1, MAX_MATCHES + 1), overlap)
+    overlap = least_overlap(sizes, 2 * threshold / (1 + threshold))
+    matches = np.minimum(np.arange(1, MAX_MATCHES + 1), least_overlap(sizes, threshold))
     others = bounds_of(frequencies.values - 1)
     postings = others[starts + sizes - overlap + matches] - others[starts]
     return 1 + np.argmin(postings + postings // matches * sizes / SHINGLES_PER_POSTING, axis=1)
