@@ -23,6 +23,7 @@ SHINGLES_PER_GROUP = 1 << 20
 
 _TEXT_BYTES_PER_SHINGLE = 6
 _SEVERAL_OWNERS = 0
+_SHARE_COLUMNS = "group long, owners binary, counts binary"
 
 
 def least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -56,8 +57,9 @@ def screened_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
     claims = owned.select("owner", "text").mapInArrow(
         partial(_claims, width, int(share * (2**64 - 1)), groups), "group long, shingles binary, owners binary"
     )
-    private = claims.groupBy("group").applyInArrow(_count_private, "owner long, private long")
-    counted = owned.join(as_lookup(private.groupBy("owner").agg(F.sum("private").alias("private"))), "owner", "left")
+    shares = claims.groupBy("group").applyInArrow(lambda group: _count_private(groups, group), _SHARE_COLUMNS)
+    private = shares.groupBy("group").applyInArrow(_sum_private, "owner long, private long")
+    counted = owned.join(as_lookup(private), "owner", "left")
     return counted.select("key", "text", F.coalesce("private", F.lit(0)).alias("private")).mapInArrow(
         partial(_profile, width, threshold),
         f"key {texts.schema['key'].dataType.simpleString()}, size long, node long, shingles binary",
@@ -88,10 +90,17 @@ def _claims(width: int, highest: int, groups: int, batches: Iterable[pa.RecordBa
         yield packed_by((hashes >> 32) % groups, shingles=hashes.astype(np.uint32), owners=owners)
 
 
-def _count_private(claims: pa.Table) -> pa.Table:
+def _count_private(groups: int, claims: pa.Table) -> pa.Table:
+    """How many of one group's shingles each text has to itself, packed by a hash of the text."""
     hashes, owners = Ragged.from_binary(claims["shingles"], np.uint32), Ragged.from_binary(claims["owners"], np.int64)
     _, sole = _sole_owners(hashes.values, owners.values)
-    return pa.table(list(tally(sole[sole != _SEVERAL_OWNERS])), ["owner", "private"])
+    texts, counts = tally(sole[sole != _SEVERAL_OWNERS])
+    return pa.table(packed_by(texts % groups, owners=texts, counts=counts.astype(np.int32)))
+
+
+def _sum_private(shares: pa.Table) -> pa.Table:
+    owners, counts = Ragged.from_binary(shares["owners"], np.int64), Ragged.from_binary(shares["counts"], np.int32)
+    return pa.table(list(tally(owners.values, counts.values)), ["owner", "private"])
 
 
 def _profile(width: int, threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
