@@ -1,19 +1,21 @@
-"""An exact self-join on the Jaccard similarity of word shingles, reduced to the groups that its links connect.
+"""An exact self-join on the Jaccard similarity of word shingles: all its links, or the groups that they connect.
 
 Equal sets become one node. Two nodes are verified only if their adaptive prefixes share as many tokens as they
-demand. The prefixes are joined twice, so that a group of near copies costs about as much as its size, not its square:
+demand. For groups the prefixes are joined twice, so that a crowd of near copies costs about its size, not its square:
 
 1. Each node meets only two leaders of its posting lists. That connects nearly all of any group.
 2. Each node meets every node that it is not yet connected with. No link that could change a group is left out.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlake.functions.binding import with_columns_once
 from lotlake.llm.arrays import Ragged
 from lotlake.llm.components import components
 from lotlake.llm.prefixes import prefix_postings
@@ -28,6 +30,33 @@ THRESHOLD = 0.75
 _POSTING = ("node", "size", "shared", "rank", "matches")
 
 
+class SimilarPairs(NamedTuple):
+    """Each row's ``class_id`` in ``members``, and ``links`` of two classes ``left`` and ``right``."""
+
+    members: DataFrame
+    links: DataFrame
+
+
+def similar_pairs(
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    key: str = "doc_id",
+    text: str = "text",
+) -> SimilarPairs:
+    """Every link once, with its ``similarity``, by the rules of ``near_duplicate_groups``.
+
+    A class is the rows with one set of shingles, so copies are not paired; rows without a word have none. A crowd of
+    different near copies has as many links as pairs, so prefer ``near_duplicate_groups`` where groups are enough.
+    """
+    ratio = _exact(threshold)
+    with scratch(documents.sparkSession) as keep:
+        rows, sets, postings = _index(documents.select(key, text_of(text)), shingle_words, ratio, keep)
+        candidates = _remaining_candidates(postings.withColumn("component", F.col("node")), ratio, keep)
+        links = _verified(candidates.select("left", "right"), sets, ratio)
+        return SimilarPairs(stage(rows.toDF(key, "n_shingles", "class_id")), stage(links))
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     threshold: float = THRESHOLD,
@@ -42,15 +71,10 @@ def near_duplicate_groups(
     no word is linked with nothing. Every row gets its own result, whether its key is null or repeated; a null key
     names no group that has another. Other columns are ignored. An empty table gives no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must lie in (0, 1] and shingle_words be positive")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    ship_package(documents.sparkSession)
-    texts = documents.select(F.col(key).alias("key"), text_of(text).alias("text"))
+    ratio = _exact(threshold)
     with scratch(documents.sparkSession) as keep:
-        rows = keep(screened_sets(texts, shingle_words, ratio))
-        sets = keep(rows.where(F.length("shingles") > 0).select("node", "size", "shingles").dropDuplicates(["node"]))
-        labelled = _with_component(rows.drop("shingles"), as_lookup(_connect(sets, ratio, keep)))
+        rows, sets, postings = _index(documents.select(key, text_of(text)), shingle_words, ratio, keep)
+        labelled = _with_component(rows, as_lookup(_connect(sets, postings, ratio, keep)))
         named = labelled.groupBy("component").agg(F.min("key").alias("first"), F.count("*").alias("members"))
         groups = as_lookup(named.where((F.col("members") > 1) & F.col("component").isNotNull()))
         return stage(
@@ -90,9 +114,25 @@ def drop_near_duplicates(
     return judged.where(F.col("firsts").isNull()).unionByName(repeated).select("row.*")
 
 
-def _connect(sets: DataFrame, threshold: Fraction, keep: Stage) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _index(texts: DataFrame, width: int, threshold: Fraction, keep: Stage) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``key``, ``size`` and ``node``; the different sets that may have a link; their prefix postings."""
+    if width < 1:
+        raise ValueError("shingle_words must be positive")
+    ship_package(texts.sparkSession)
+    rows = keep(screened_sets(texts.toDF("key", "text"), width, threshold))
+    sets = keep(rows.where(F.length("shingles") > 0).select("node", "size", "shingles").dropDuplicates(["node"]))
     postings = keep(prefix_postings(sets, sets.agg(F.sum("size")).first()[0] or 0, threshold))
+    return rows.drop("shingles"), sets, postings
+
+
+def _connect(sets: DataFrame, postings: DataFrame, threshold: Fraction, keep: Stage) -> DataFrame:
+    """The ``component`` of each ``node`` that has a link."""
     early = keep(components(_verified(_leader_candidates(postings, threshold), sets, threshold), keep))
     remaining = _remaining_candidates(_with_component(postings, as_lookup(early)), threshold, keep)
     bridges = _verified(remaining, sets, threshold).select("left_component", "right_component").toDF("left", "right")
@@ -119,8 +159,9 @@ def _leader_candidates(postings: DataFrame, threshold: Fraction) -> DataFrame:
     )
     listed = join_splittable(postings.select("token", F.struct(*_POSTING).alias("one")), lists, ["token"])
     met = listed.select("one", F.explode("leaders").alias("other"))
+    pair = (F.col("one.node").alias("left"), F.col("other.node").alias("right"))
     best = (
-        _matching_pairs(met, threshold, "other.election", "other.priority")
+        _matching_pairs(met, threshold, *pair, "other.election", "other.priority")
         .groupBy("left", "election")
         .agg(F.min_by("right", "priority").alias("right"))
     )
@@ -147,16 +188,22 @@ def _remaining_candidates(postings: DataFrame, threshold: Fraction, keep: Stage)
     )
     met = join_salted(contested, contested.where(~F.col("other.main")).toDF("token", "one"), ["token"])
     once = met.where(F.col("other.main") | (F.col("one.component") < F.col("other.component")))
-    sides = (F.col("one.component").alias("left_component"), F.col("other.component").alias("right_component"))
-    return _matching_pairs(once, threshold, *sides)
+    # Which of two nodes is ``one`` differs from list to list, and their matches must all count for the same pair.
+    ascending = F.col("one.node") < F.col("other.node")
+    pair = (
+        F.when(ascending, F.col(first)[field]).otherwise(F.col(second)[field]).alias(side + suffix)
+        for side, first, second in (("left", "one", "other"), ("right", "other", "one"))
+        for field, suffix in (("node", ""), ("component", "_component"))
+    )
+    return _matching_pairs(once, threshold, *pair)
 
 
 def _needed_overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:
     return F.ceil((size + other_size) * threshold.numerator / (threshold.numerator + threshold.denominator))
 
 
-def _matching_pairs(met: DataFrame, threshold: Fraction, *carried: Column | str) -> DataFrame:
-    """Of the postings ``one`` and ``other`` that met at a token, the pairs of nodes that met often enough.
+def _matching_pairs(met: DataFrame, threshold: Fraction, *pair: Column | str) -> DataFrame:
+    """Of the postings ``one`` and ``other`` that met at a token, each ``pair`` that met often enough.
 
     Knowing both sizes fixes the overlap that the pair needs, which shortens both prefixes again.
     """
@@ -166,7 +213,7 @@ def _matching_pairs(met: DataFrame, threshold: Fraction, *carried: Column | str)
         met = met.where((side["shared"] >= overlap) & (side["rank"] < side["size"] - overlap + matches))
     return (
         met.where(one["node"] != other["node"])
-        .groupBy(one["node"].alias("left"), other["node"].alias("right"), *carried)
+        .groupBy(*pair)
         .agg((F.count("*") >= F.min(matches)).alias("enough"))
         .where("enough")
         .drop("enough")
@@ -174,13 +221,14 @@ def _matching_pairs(met: DataFrame, threshold: Fraction, *carried: Column | str)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs ``left`` and ``right`` that reach the threshold. Only the sets of candidates are shuffled."""
+    """The pairs ``left`` and ``right`` whose ``similarity`` is enough. Only candidates' sets are shuffled."""
     pairs = as_lookup(pairs)
     left, right = (sets.toDF(side, f"{side}_size", f"{side}_shingles") for side in ("left", "right"))
     both = right.join(pairs, "right").join(left.join(pairs, "left", "semi"), "left")
-    overlap = F.arrow_udf(_overlaps, "long")("left_shingles", "right_shingles")
-    similar = overlap >= _needed_overlap(F.col("left_size"), F.col("right_size"), threshold)
-    return both.where(similar).select(pairs.columns)
+    counted = with_columns_once(both, overlap=F.arrow_udf(_overlaps, "long")("left_shingles", "right_shingles"))
+    overlap, sizes = F.col("overlap"), (F.col("left_size"), F.col("right_size"))
+    similarity = (overlap / (sum(sizes) - overlap)).alias("similarity")
+    return counted.where(overlap >= _needed_overlap(*sizes, threshold)).select(*pairs.columns, similarity)
 
 
 def _overlaps(left: pa.Array, right: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ import pytest
 from lotlake.llm import jaccard_join
 from lotlake.llm.arrays import Ragged
 from lotlake.llm.components import components
-from lotlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from lotlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from lotlake.llm.prefixes import cheapest_matches
 from lotlake.session import stage
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, table, words
@@ -40,7 +40,7 @@ def edited(random: Random, original: list[str], edits: int) -> list[str]:
 
 
 @pytest.mark.parametrize(("threshold", "width"), [(Fraction(3, 4), 5), (Fraction(1, 2), 2)])
-def test_groups_are_those_of_comparing_all_pairs(spark, threshold, width):
+def test_groups_and_links_are_those_of_comparing_all_pairs(spark, threshold, width):
     random, family = Random(1), []
     passage = words(random, 60)
     for size in [8, 20, 40, 80, 150] * 4:
@@ -59,6 +59,13 @@ def test_groups_are_those_of_comparing_all_pairs(spark, threshold, width):
     expected = true_groups(sets, threshold)
     assert [found[n][1:] for n in range(len(texts))] == [(len(s), g, expected.count(g)) for s, g in zip(sets, expected)]
 
+    members, links = similar_pairs(documents(spark, texts), float(threshold), width)
+    set_of = {row.class_id: frozenset(sets[row.doc_id]) for row in members.dropna().collect()}
+    pairs = {frozenset((a, b)): Fraction(len(a & b), len(a | b)) for a, b in combinations(set_of.values(), 2)}
+    linked = [(frozenset((set_of[left], set_of[right])), similarity) for left, right, similarity in links.collect()]
+    assert dict(linked) == {pair: float(similarity) for pair, similarity in pairs.items() if similarity >= threshold}
+    assert len(dict(linked)) == len(linked) and len(set_of) == len({frozenset(own) for own in sets if own})
+
 
 def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
     verify, candidates = jaccard_join._verified, []
@@ -77,7 +84,8 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_whatever_the_keys(spark):
     long = " ".join(words(Random(3), 250_000))
-    rows = [(5, long), (2, long + " more"), (None, long), (7, "twice"), (7, "twice"), (7, "other"), (8, ""), (8, ""), (None, None)]
+    rows = [(5, long), (2, long + " more"), (None, long), (7, "twice"), (7, "twice"), (7, "other")]
+    rows += [(8, ""), (8, ""), (None, None)]
     given = table(spark, rows, doc_id="int64", text="string")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
