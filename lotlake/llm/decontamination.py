@@ -28,7 +28,8 @@ from lotlake.session import scratch, ship_package, stage
 
 FULL_WEIGHT = 120
 
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 1 << 10
+_SHINGLES_AT_ONCE = 1 << 15
 _MATCH_FIELDS = {"item": np.int64, "start": np.int64, "n_words": np.int64, "hamming": np.int64, "similarity": float}
 _MATCHES = "array<struct<item: long, start: long, n_words: long, hamming: long, similarity: double>>"
 
@@ -208,5 +209,7 @@ class _ItemGroup:
 
 
 def _batched(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-        yield starts[first : first + _WINDOWS_AT_ONCE], ends[first : first + _WINDOWS_AT_ONCE]
+    """Ascending windows in groups that are bounded both in number and in the shingles that they cover."""
+    covered = np.cumsum(ends - np.maximum(starts, np.append(0, ends)[:-1]))
+    cuts = np.flatnonzero(np.diff(covered // _SHINGLES_AT_ONCE + np.arange(len(starts)) // _WINDOWS_AT_ONCE)) + 1
+    return zip(np.split(starts, cuts), np.split(ends, cuts)) if len(starts) else iter(())

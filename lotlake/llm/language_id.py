@@ -7,6 +7,7 @@ only has to part two close languages can rest on the few spellings in which they
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -37,6 +38,7 @@ FAMILIES = {
 }
 
 FEATURE_BITS = 16
+MAX_MACHINES = 1024
 SVM_COST = 4.0
 SVM_TOLERANCE = 0.05
 SVM_MAX_EPOCHS = 20
@@ -89,7 +91,7 @@ class _Contest:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The contest between families and one within each. Every machine takes 256 KiB."""
+    """The contest between families and one within each: at most ``MAX_MACHINES`` machines of 256 KiB."""
 
     families: _Contest
     languages: dict[str, _Contest]
@@ -146,6 +148,9 @@ def train_language_identifier(
     family_of = {code: name for name, codes in families.items() for code in codes}
     family = np.array([family_of.get(label, OTHER_FAMILY) for label in labels], object)
     members = {name: np.flatnonzero(family == name) for name in np.unique(family)}
+    contestants = [len(members), *(len(set(labels[rows])) for rows in members.values())]
+    if sum(comb(count, 2) for count in contestants) > MAX_MACHINES:
+        raise ValueError(f"these languages need over {MAX_MACHINES} machines; divide them into smaller families")
     contests = {name: _Contest.fit(profiles.take(rows), labels[rows]) for name, rows in members.items()}
     return LanguageIdentifier(_Contest.fit(profiles, family), contests)
 
