@@ -15,7 +15,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use themselves, for columns that must not get in their way.
-CLASHING = ["key", "row", "score", "n_tokens", "label", "node", "size", "id", "start", "text_hash", "identity", "content"]
+CLASHING = "key row score n_tokens label node size id start text_hash identity content".split()
 
 AWKWARD_TEXTS = [
     None,
@@ -23,7 +23,7 @@ AWKWARD_TEXTS = [
     " \t\n",
     "x",
     "It's  they'LL\r\n\r\n 'S a<|endoftext|>b  <|endoftext|> <|startoftext|><|ENDOFTEXT|>",
-    "İ, ΟΔΟΣ. क़! é ́ a   b　c \x85d\x1c \x1ce\x00 12½,5 广场。😀᠎  f",
+    "İ, ΟΔΟΣ. क़! e\u0301 \u0301 a\u00a0  b\u3000c \x85d\x1c \x1ce\x00 12½,5 广场。😀\u180e  f",
     "z" * 5000,
 ]
 
@@ -33,7 +33,8 @@ def words(random: Random, count: int, language: str = "en") -> list[str]:
 
 
 def prose(random: Random, sentences: int, language: str = "en") -> str:
-    return " ".join(" ".join(words(random, random.randint(4, 12), language)).capitalize() + "." for _ in range(sentences))
+    worded = (words(random, random.randint(4, 12), language) for _ in range(sentences))
+    return " ".join(" ".join(sentence).capitalize() + "." for sentence in worded)
 
 
 def table(spark: SparkSession, rows: list[tuple], **types: str | pa.DataType) -> DataFrame:

@@ -46,7 +46,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 def test_hostile_and_endless_conversations_are_read_back_exactly(spark):
     random = Random(1)
-    fragments = ["</s>", "<s>", "[INST]", "[/INST]", "<|image|>", "&", "&lt;", "&#10;", "amp;", "\n", "\r", "😀", "assistant"]
+    fragments = ["</s>", "<s>", "[INST]", "[/INST]", "<|image|>"]
+    fragments += ["&", "&lt;", "&#10;", "amp;", "\n", "\r", "😀", "assistant"]
 
     def hostile() -> str:
         return "".join(random.choices(fragments, k=random.randint(0, 5)))
@@ -61,8 +62,8 @@ def test_hostile_and_endless_conversations_are_read_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
-    rows = [(1, None, "user", [said("last")]), (1, 0, None, None), (1, 0, "user", [said("b")]), (None, 0, "assistant", [])]
-    rows += [(1, 0, "user", [said("a")])] * 2 + [(1, -5, "assistant", [said(None)])]
+    rows = [(1, None, "user", [said("last")]), (1, 0, None, None), (1, 0, "user", [said("b")])]
+    rows += [(1, 0, "user", [said("a")])] * 2 + [(1, -5, "assistant", [said(None)]), (None, 0, "assistant", [])]
     found = read_back(chat.whole_conversations(chat.format_segments(turns(spark, rows))))
     expected = [("assistant", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
     assert list(map(tuple, found[1].turns)) == expected and found[1].loss_spans == []

@@ -15,7 +15,8 @@ FAMILY = {"en": "germanic", "de": "germanic", "es": "romance", "pt": "romance",
 def identifier(spark):
     random = Random(1)
     rows = [(prose(random, 3, language), language) for language in [*SYLLABLES] * 30]
-    return train_language_identifier(table(spark, [*rows, (None, "en"), ("th", None), ("1", "zz")], text="string", lang="string"))
+    rows += [(None, "en"), ("th", None), ("1", "zz")]
+    return train_language_identifier(table(spark, rows, text="string", lang="string"))
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,8 @@ def toxicity(spark):
     insults = ["Zorbo", "blaggit", "blaggum", "blaggox"]
     toxic = [f"{prose(random, 3)} Er {insult} st. {prose(random, 3)}" for insult in insults * 10]
     rows = [(text, 1) for text in toxic] + [(prose(random, 7), 0) for _ in range(300)]
-    return train_toxicity_model(table(spark, [*rows, *rows[:9], (None, 0), ("zorbo", None)], text="string", toxic="int32"))
+    rows += [*rows[:9], (None, 0), ("zorbo", None)]
+    return train_toxicity_model(table(spark, rows, text="string", toxic="int32"))
 
 
 def test_close_languages_are_told_apart_within_their_family(spark, identifier):
@@ -36,7 +38,7 @@ def test_close_languages_are_told_apart_within_their_family(spark, identifier):
 
 def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, identifier):
     long = prose(Random(4), 500, "de") + prose(Random(4), 25_000, "xx")
-    texts = [None, "", "12 ½ -- 😀 ", long, long, "广"]
+    texts = [None, "", "12 ½ -- 😀\u00a0", long, long, "广"]
     given = documents(spark, texts, [None, 1, 2, 3, 3, 4])
     rows = identifier.identify(given).collect()
     assert [(row.lang_pred, row.score) for row in rows[:3]] == [("und", 0)] * 3

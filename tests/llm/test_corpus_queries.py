@@ -17,7 +17,7 @@ DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "s
 
 
 def write_corpus(folder, texts: list[tuple[str | None, str | None]], toxic: dict[int, int], items: list[str]) -> str:
-    rows = [{"doc_id": number, "text": text, "lang": lang, "score": "extra"} for number, (text, lang) in enumerate(texts)]
+    rows = [{"doc_id": n, "text": text, "lang": lang, "score": "extra"} for n, (text, lang) in enumerate(texts)]
     labels = {"doc_id": pa.array(toxic, pa.int64()), "toxic": pa.array(toxic.values(), pa.int32())}
     benchmark = {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())}
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), folder / "documents.parquet")

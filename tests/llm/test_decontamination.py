@@ -67,7 +67,8 @@ def test_leaks_are_those_of_trying_every_window(spark, search):
 def test_a_leak_is_located_at_the_end_of_a_long_text_and_its_rows_go(spark):
     random = Random(3)
     item, filler = " ".join(words(random, 30, "es")), " ".join(words(random, 250_000))
-    given = documents(spark, [f"{filler} {item} {item}", "Tiny, item!", "Tiny, item!", "tiny other item", None], [1, None, None, 1, 2])
+    texts = [f"{filler} {item} {item}", "Tiny, item!", "Tiny, item!", "tiny other item", None]
+    given = documents(spark, texts, [1, None, None, 1, 2])
     items = benchmark(spark, [item, "tiny item", None, "", "?!"])
     leaks = [tuple(leak) for row in find_leaks(given, items).collect() for leak in row.leaks]
     assert sorted(leaks) == [(0, 250_000, 30, 0, 1.0), (1, 0, 2, 0, 1.0), (1, 0, 2, 0, 1.0)]

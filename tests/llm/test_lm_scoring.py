@@ -41,7 +41,8 @@ def test_counts_are_exact_beyond_the_broadcast_and_context_helps_on_held_out_tex
     assert len(model.vocabulary.tokens) <= 500 < len(counts)
     for number, own in enumerate(map(tokens, texts)):
         row = scores[number]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in counts for t in own), counts.total())
+        assert (row.n_tokens, row.train_tokens) == (len(own), counts.total())
+        assert row.n_known == sum(token in counts for token in own)
         assert row.base_score == pytest.approx(sum(log10((counts[token] + 1) / total) for token in own), rel=1e-9)
         assert row.score < 0
     assert all(scores[number].score > 0.97 * scores[number].base_score for number in range(3))

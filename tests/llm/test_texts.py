@@ -10,7 +10,7 @@ from lotlake.llm.sampling import NEAR_COPIES_KEPT, labelled_sample
 from lotlake.llm.texts import shingles, spaced_words
 from tests.llm.corpus import table
 
-TEXTS = st.lists(st.lists(st.sampled_from([*"aAbÉé\0 \n\x0b ", "a" * 8]), max_size=25).map("".join), max_size=6)
+TEXTS = st.lists(st.lists(st.sampled_from([*"aAbÉé\0 \n\x0b\u00a0", "a" * 8]), max_size=25).map("".join), max_size=6)
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -28,7 +28,8 @@ def test_shingles_have_equal_hashes_exactly_if_their_words_are_equal(texts, widt
 def test_a_sample_keeps_to_its_bytes_whatever_the_order_the_giants_and_the_copies(spark):
     rows = [("common", f"text {number}") for number in range(3000)] + [("rare", "only one"), ("rare", "x" * 50_000)]
     rows += [("copied", " ".join(map(str, range(40))) + f" {number}") for number in range(30)]
-    first, second = (labelled_sample(table(spark, own, label="string", text="string"), 30_000) for own in (rows, rows[::-1]))
+    both_orders = (table(spark, own, label="string", text="string") for own in (rows, rows[::-1]))
+    first, second = (labelled_sample(examples, 30_000) for examples in both_orders)
     labels = first.rows["label"].to_pylist()
     assert first == second and labels.count("rare") == 1
     assert 100 < labels.count("common") < 10_000 / 64 and labels.count("copied") <= 2 * NEAR_COPIES_KEPT

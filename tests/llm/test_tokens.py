@@ -20,7 +20,7 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 
 BYTE_BPE, WORD_BPE = TokenizerFile.read(COUNTING_TOKENIZER), TokenizerFile.read(PACKING_TOKENIZER)
 TEXTS = [*AWKWARD_TEXTS, *(prose(Random(seed), 9, "es") for seed in (1, 1, 2)), prose(Random(3), 4000)]
-FRAGMENTS = [*" \n\t\r'sSaé1٣.,<|>=İΣ  \x85\x1ć̸क़가😀", "<|endoftext|>", "'ll", "  "]
+FRAGMENTS = [*" \n\t\r'sSaé1٣.,<|>=İΣ\u00a0\u2028\x85\x1c\u0301\u0338\u0958\u1100\u1161😀", "<|endoftext|>", "'ll", "  "]
 
 
 def library_ids(file: TokenizerFile, texts: list[str | None]) -> list[list[int]]:
@@ -49,7 +49,8 @@ def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts():
     definition = json.loads(BYTE_BPE.content)
     definition["pre_tokenizer"]["add_prefix_space"] = True
     file = TokenizerFile(json.dumps(definition))
-    assert [ids.tolist() for ids in CachedEncoder(file.load()).ids(pa.array(TEXTS[1:8]))] == library_ids(file, TEXTS[1:8])
+    found = CachedEncoder(file.load()).ids(pa.array(TEXTS[1:8]))
+    assert [ids.tolist() for ids in found] == library_ids(file, TEXTS[1:8])
 
 
 def test_counts_are_exact_for_every_row_and_need_no_shuffle(spark):
