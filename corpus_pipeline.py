@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 what happens to null, empty and repeated rows is said by the operator that each one calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from lotlake.llm.packing import pack
 from lotlake.llm.pretokens import TokenizerFile
 from lotlake.llm.queries import END_ID, PACKING_TOKENIZER, corpus_table, with_toxic_labels
 from lotlake.llm.toxicity import train_toxicity_model
-from lotlake.session import stage
+from lotlake.session import build_session, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
