@@ -109,9 +109,7 @@ class BronzeLake:
 
     def days(self) -> list[date]:
         """The days that have a folder, found without listing any file."""
-        roots = [f"{self.lake}/{self.layout.source_folder(source)}" for source in SOURCES]
-        roots += [table.root for table in self.packs.values()]
-        return sorted({day for root in roots for day in days_under(self.spark, root)})
+        return sorted(self._loose_days() | self._packed_days())
 
     def files(self, days: Iterable[date] | None = None) -> DataFrame:
         """The snapshot files, and whether each is ``packed``. Only the folders of ``days`` are listed."""
@@ -159,7 +157,7 @@ class BronzeLake:
 
     def announce(self, days: Iterable[date] | None = None) -> None:
         """Enter in the journal the files that others have added or changed, so that streams see them."""
-        self._record(self._entries(self.days() if days is None else list(days)).where(~F.col("recorded")))
+        self._record(self._loose_entries(days).where(~F.col("recorded")))
 
     def compact(self, days: Iterable[date] | None = None) -> None:
         """Copy the loose files of ``days``, by default all but the newest with files, into a few large ones.
@@ -167,7 +165,7 @@ class BronzeLake:
         A file is retired only once its copy has been read back and found equal. Until then the copy counts for
         nothing, so a stop neither loses nor doubles a snapshot. Latecomers get a further pack; none is rewritten.
         """
-        entries = checkpoint(self._entries(self.days() if days is None else list(days)).where(~F.col("withdrawn")))
+        entries = checkpoint(self._loose_entries(days).where(~F.col("withdrawn")))
         self._record(entries.where(~F.col("recorded")))
         filed = entries.withColumns(key_columns("object_key", self.layout))
         finished = days_of(filed)[: -1 if days is None else None]
@@ -183,14 +181,24 @@ class BronzeLake:
 
     def retired(self, days: Iterable[date] | None = None) -> DataFrame:
         """The ``object_key`` of every file that is still there but no longer read, being packed or withdrawn."""
-        entries = self._entries(self.days() if days is None else list(days))
-        return entries.where(F.col("present") & (F.col("withdrawn") | F.col("pack").isNotNull())).select("object_key")
+        unread = F.col("withdrawn") | F.col("pack").isNotNull()
+        return self._loose_entries(days).where(F.col("present") & unread).select("object_key")
+
+    def _loose_days(self) -> set[date]:
+        roots = (f"{self.lake}/{self.layout.source_folder(source)}" for source in SOURCES)
+        return {day for root in roots for day in days_under(self.spark, root)}
+
+    def _packed_days(self) -> set[date]:
+        return {day for table in self.packs.values() for day in table.days()}
+
+    def _loose_entries(self, days: Iterable[date] | None) -> DataFrame:
+        return self._entries(list(self._loose_days() if days is None else days))
 
     def _files(self, days: list[date], wanted: Column) -> DataFrame:
         entries = self._entries(days).where(wanted & ~F.col("withdrawn"))
         loose = read_objects(entries.where(F.col("pack").isNull()).select(_OBJECT), self.lake)
         files = snapshot_files(loose.where(F.col("body").isNotNull()), self.layout).withColumn("packed", F.lit(False))
-        if not any(set(days) & set(table.days()) for table in self.packs.values()):
+        if self._packed_days().isdisjoint(days):
             return files
         # Few copies are superseded, so naming those spares shuffling the bodies.
         copies, identity = self._packed(days).where(wanted), ["object_key", "pack"]

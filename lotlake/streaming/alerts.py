@@ -49,9 +49,12 @@ class FullAlerts(RunningStateJob):
             return state
         arrived = self.rows.read((day, batch_id) for day in days)
         touched = as_lookup(arrived.groupBy(SERIES).agg(F.min("snapshot_timestamp").alias("since")))
+        # As a constant, this lets the scan skip the files of earlier batches.
+        earliest = F.timestamp_micros(F.lit(touched.agg(F.unix_micros(F.min("since"))).first()[0]))
 
         def redone(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, SERIES).where(F.col("snapshot_timestamp") >= F.col("since"))
+            moment = F.col("snapshot_timestamp")
+            return rows.where(moment >= earliest).join(touched, SERIES).where(moment >= F.col("since"))
 
         later_days = [day for day in self.rows.days() if day >= days[0]]
         old = checkpoint(redone(self.alerts.read_before(batch_id, later_days)))
