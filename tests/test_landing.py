@@ -115,7 +115,7 @@ def test_landing_a_slot_again_replaces_only_that_snapshot(spark, lake):
     bronze = BronzeLake(spark, lake)
 
     def land(*polls):
-        log = [page(n, start, 1, [lta_record(name)], zone=zone, seconds=1) for n, (zone, start, name) in enumerate(polls)]
+        log = [page(n, start, 1, [lta_record(name)], zone=z, seconds=1) for n, (z, start, name) in enumerate(polls)]
         bronze.land("lta", lta_snapshots(frame(spark, "lta_pages", log)))
         files = rows_of(bronze.files(), "object_key", "landed_at", "body")
         return {(*file, Path(lake, file[0]).stat().st_mtime_ns) for file in files}
@@ -158,7 +158,8 @@ def stored(files) -> list[tuple]:
 
 @pytest.mark.parametrize("origin", ["export", "poller", "copy"])
 def test_every_store_gives_the_same_files(spark, lake, origin):
-    names = ["snapshot_2026-03-02T00:00:00+00:00_z1.json", "a b%20+_z1.retry", "deeper/no_suffix_z1", "_x_z1", ".x_z1.gz"]
+    names = ["snapshot_2026-03-02T00:00:00+00:00_z1.json", "a b%20+_z1.retry", "deeper/no_suffix_z1"]
+    names += ["_x_z1", ".x_z1.gz"]
     first_day = [snapshot("lta", START, [], name, body=f'{{\n  "name": "{name}"\r\n}}') for name in names]
     objects = [*first_day, snapshot("hdb", at(days=2), [], zone=12, body="")]
     strays = [{**objects[0], "object_key": key} for key in ("level=bronze/source=lta/notes", "level=silver/a.json")]
@@ -185,7 +186,8 @@ def test_a_key_cannot_lead_out_of_its_folder(spark, lake):
 def test_compaction_survives_a_stop_latecomers_and_the_expiry_of_retired_files(spark, lake, monkeypatch):
     bronze = BronzeLake(spark, lake)
     bodies = {"_empty": "", "odd": " 广\r\n", "twin": " 广\r\n"}
-    objects = [snapshot("lta", at(days=day), [], name, zone=7, body=body) for name, body in bodies.items() for day in (0, 1, 2)]
+    slots = [at(days=day) for day in range(3)]
+    objects = [snapshot("lta", slot, [], name, zone=7, body=body) for name, body in bodies.items() for slot in slots]
     bronze.copy_in(files_of(spark, objects))
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
         stopped.setattr(bronze.packs["hdb"], "append", interrupt)

@@ -88,8 +88,8 @@ def test_a_crowded_district_is_correlated_in_salted_shares(spark, monkeypatch):
     rows = [silver_row(f"{number:02d}", at(hours=hour), hour, 30) for number in range(20) for hour in range(24)]
     silver = frame(spark, "silver_history", rows)
     pairs = correlations(rated_rows(silver), carpark_places(silver))
-    shuffles = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((.*?)\), [A-Z]", physical_plan(pairs))
-    assert [bool(re.search(r"\b[ab]#", columns)) for columns, _ in shuffles] == ["_salt" in keys for _, keys in shuffles]
+    shuffles = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning(.*)", physical_plan(pairs))
+    assert all(bool(re.search(r"\b[ab]#", columns)) == ("_salt" in keys) for columns, keys in shuffles)
     assert len(shuffles) == 3 and rows_of(pairs, "hours", "correlation") == [(24, pytest.approx(1))] * 190
 
 

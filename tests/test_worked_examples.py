@@ -77,7 +77,8 @@ def bronze(*objects: dict) -> dict:
 
 def choices() -> dict:
     """Six carparks within 1 km, two of them tied, and a freer one beyond. Only the first trip can be answered."""
-    offered = {"b": (80, 0), "a": (80, 0.999), "c": (70, 0), "d": (60, 0), "e": (50, 0), "f": (9, 0), "far": (99, 1.001)}
+    offered = {"b": (80, 0), "a": (80, 0.999), "c": (70, 0), "d": (60, 0), "e": (50, 0), "f": (9, 0)}
+    offered["far"] = (99, 1.001)
     rows = [silver_row(name, START, lots, 100, north(km)) for name, (lots, km) in offered.items()]
     rows += [silver_row("c", at(weeks=1, minutes=59), 60), silver_row("f", at(hours=1), 100)]
     trips = [trip(1), trip(1), trip(2, arrival=None), trip(3, None), trip(4, nan), trip(5, arrival=at(hours=2))]
@@ -104,7 +105,8 @@ def gold_within_radius():
 @example
 def trip_nearest_carpark():
     tables = {**choices(), "trip_requests": [trip(1), trip(2, 501.001), trip(3, None)]}
-    return tables, "trip_id carpark_id distance_km within_1km", [(1, "b", 0, 6), (2, "far", 500.0, 0), (3, None, None, 0)]
+    expected = [(1, "b", 0, 6), (2, "far", 500.0, 0), (3, None, None, 0)]
+    return tables, "trip_id carpark_id distance_km within_1km", expected
 
 
 @example
@@ -118,7 +120,8 @@ def recommendation_backtest():
 
 @example
 def gold_fill_rate():
-    rows = counts("A", {0: 90, 10: 70, 20: 80, 50: 60, 55: 70, 175: 50}) + counts("A", {10: 90}) + counts("B", {0: 1, 9: 2})
+    rows = counts("A", {0: 90, 10: 70, 20: 80, 50: 60, 55: 70, 175: 50}) + counts("A", {10: 90})
+    rows += counts("B", {0: 1, 9: 2})
     expected = [("A", 8, 2, 50.0, 110 / 3), ("A", 10, 1, 10.0, 110 / 3)]
     return history(*rows), "carpark_id hour steps fill_rate overall_rate", expected
 
@@ -228,7 +231,8 @@ def carpark_attribute_history():
 
 @example
 def nearby_alternatives():
-    carparks = [("full", 0, 0, 12), ("free", 50, 0.999, 12), ("thin", 99, 0, 11), ("far", 99, 1.001, 12), ("lone", 0, 9, 12)]
+    carparks = [("full", 0, 0, 12), ("free", 50, 0.999, 12), ("thin", 99, 0, 11), ("far", 99, 1.001, 12)]
+    carparks.append(("lone", 0, 9, 12))
     rows = [row for name, lots, km, n in carparks for row in [silver_row(name, START, lots, 100, north(km))] * n]
     return history(*rows), "carpark_id alternative_id distance_km", [("full", "free", 0.999), ("lone", None, None)]
 
@@ -289,8 +293,9 @@ def unusual_hours():
 def area_occupancy_rollup():
     rows = [silver_row("A", START, 5, 100, area=" east"), silver_row("A", at(hours=16), 55, area="EAST ")]
     rows.append(silver_row("B", START, 90, 100))
-    expected = [("agency", None, 3, 2, 0.5), ("area", "", 1, 1, 0.9), ("area", "EAST", 2, 1, 0.3), ("day", "", 1, 1, 0.9)]
-    expected += [("day", "EAST", 1, 1, 0.05), ("day", "EAST", 1, 1, 0.55), ("total", None, 3, 2, 0.5)]
+    expected = [("agency", None, 3, 2, 0.5), ("area", "", 1, 1, 0.9), ("area", "EAST", 2, 1, 0.3)]
+    expected += [("day", "", 1, 1, 0.9), ("day", "EAST", 1, 1, 0.05), ("day", "EAST", 1, 1, 0.55)]
+    expected += [("total", None, 3, 2, 0.5)]
     return history(*rows), "level area n carparks mean_availability", expected
 
 
@@ -304,7 +309,8 @@ def availability_heatmap():
 @example
 def silver_schema_check():
     rows = [silver_row("twice", START, 5, 5, place=(nan, 1.0))] * 2 + [silver_row("twice", START, 6, 5)]
-    rows += [silver_row("twice", at(minutes=10), 0), silver_row("odd", at(seconds=1), -1, -1, (None, 1.0), lot_type="c")]
+    rows += [silver_row("twice", at(minutes=10), 0)]
+    rows += [silver_row("odd", at(seconds=1), -1, -1, (None, 1.0), lot_type="c")]
     counted = {"bad_agency": 0, "bad_location": 2, "bad_lot_type": 1, "negative_lots": 1, "negative_total": 1}
     counted |= {"no_location": 1, "off_slot": 1, "over_capacity": 1}
     counted |= {"repeated_declared_key": 3, "repeated_reading": 2, "repeated_row": 1}
@@ -315,7 +321,8 @@ def silver_schema_check():
 def silver_load_audit():
     rows = [silver_row("A", at(hours=hour), 1, ingestion_timestamp=at(hours=25)) for hour in (0, 0, 23)]
     rows.append(silver_row("A", at(hours=22.9), 1, ingestion_timestamp=at(hours=25, seconds=1)))
-    return history(*rows), "row_count slots empty_hours unfinished late", [(1, 1, 23, True, True), (3, 2, 22, False, False)]
+    expected = [(1, 1, 23, True, True), (3, 2, 22, False, False)]
+    return history(*rows), "row_count slots empty_hours unfinished late", expected
 
 
 @example
@@ -351,20 +358,22 @@ def bronze_migration_cutover():
 def hdb_last_wins():
     later = snapshot("hdb", START, [hdb_record("A", hdb_entry(1)), hdb_record("A", hdb_entry(2)), hdb_record("B")], "b")
     earlier = snapshot("hdb", START, [hdb_record("B", hdb_entry("5"))], "a", landed_at=at(days=1))
-    return bronze(later, earlier), "carpark_id lots_available listings conflict", [("A", 2, 2, True), ("B", 5, 2, False)]
+    expected = [("A", 2, 2, True), ("B", 5, 2, False)]
+    return bronze(later, earlier), "carpark_id lots_available listings conflict", expected
 
 
 @example
 def hdb_unmatched_carparks():
     hdb = [snapshot("hdb", at(minutes=minute), [hdb_record(name) for name in "AABC"]) for minute in (0, 10)]
-    lta = [snapshot("lta", START, [lta_record("A"), lta_record("C")]), snapshot("lta", at(minutes=10), [lta_record("C")])]
+    lta = [snapshot("lta", START, [lta_record("A"), lta_record("C")])]
+    lta += [snapshot("lta", at(minutes=10), [lta_record("C")])]
     expected = [("A", 2, 1, at(minutes=10), True), ("B", 2, 2, START, False)]
     return bronze(*hdb, *lta), "carpark_id readings dropped first_dropped ever_in_lta", expected
 
 
 @example
 def feed_disagreement():
-    records = [lta_record("A", 11), lta_record("A", 5), lta_record("A", 2), lta_record("B", LotType="Y"), lta_record("C")]
+    records = [lta_record("A", lots) for lots in (11, 5, 2)] + [lta_record("B", LotType="Y"), lta_record("C")]
     tables = bronze(snapshot("lta", START, records), snapshot("hdb", START, [hdb_record("A"), hdb_record("B")]))
     return tables, "", [("A", 3, 0, 2, -1.0, 3.0, 6), ("B", 1, 1, 0, None, None, None)]
 
@@ -434,13 +443,14 @@ def lta_incomplete_polls():
     polls = {1: {1: ["a"], 2: []}, 2: {2: ["a", "b"], 3: "no list", 4: None, 5: ["c"]}, 3: {1: ["a"], 10: []}}
     listed = [(zone, number, records) for zone, pages in polls.items() for number, records in pages.items()]
     log = [page(request, START, number, records, zone=zone) for request, (zone, number, records) in enumerate(listed)]
-    return {"lta_pages": log}, "zone_id ended last_page missing_pages records", [(2, True, 4, "1,3", 2), (3, False, 1, "", 1)]
+    expected = [(2, True, 4, "1,3", 2), (3, False, 1, "", 1)]
+    return {"lta_pages": log}, "zone_id ended last_page missing_pages records", expected
 
 
 @example
 def poll_health_hourly():
     answers = [(1, 429, 1), (1, 200, 30), (2, None, 2), (2, 500, 30.5)]
-    log = [attempt(number, START, None, status, zone, seconds) for number, (zone, status, seconds) in enumerate(answers)]
+    log = [attempt(n, START, None, status, zone, seconds) for n, (zone, status, seconds) in enumerate(answers)]
     return {"lta_pages": [], "hdb_responses": log * 2}, "", [("hdb", START, 2, 4, 1, 1, 1, 1, 1, 30.25, 30.5)]
 
 
