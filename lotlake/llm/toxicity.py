@@ -6,6 +6,7 @@ Only documents are labelled, yet the fitted sentence scores show where the offen
 zero, so harmless padding cannot hide it.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -69,7 +70,8 @@ class ToxicityModel:
 
     def keep_clean(self, documents: DataFrame, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
         """The rows, unchanged, that score less than ``threshold``."""
-        return documents.where(text_function(documents.sparkSession, self._predict, _COLUMNS, text)["score"] < threshold)
+        scored = text_function(documents.sparkSession, self._predict, _COLUMNS, text)
+        return documents.where(scored["score"] < threshold)
 
     def _predict(self, column: pa.Array) -> pa.StructArray:
         texts = Texts.of(column)
@@ -104,17 +106,25 @@ def train_toxicity_model(
     nothing, copies count once and a null text is empty. Without toxic examples every text scores near 0.
     """
     examples = documents.select(F.col(label).cast("boolean").alias("label"), text_of(text).alias("text"))
-    sample, shares = labelled_sample(examples.where(F.col("label").isNotNull()), sample_bytes)
+    return _learn(*labelled_sample(examples.where(F.col("label").isNotNull()), sample_bytes), max_features)
+
+
+def _learn(sample: pa.Table, shares: dict[object, float], max_features: int) -> ToxicityModel:
+    """Features take ten times the room of their text, so the sample is parsed twice, a chunk at a time."""
     if True not in shares:
         return ToxicityModel(pd.Index(np.empty(0, np.uint64)), np.empty(0), -np.inf, _START_LEAK)
-    parts = [(_sentences(Texts.of(chunk["text"])), np.array(chunk["label"])) for chunk in chunks(sample.to_batches())]
-    toxic = np.concatenate([labels for _, labels in parts])
-    features, penalties = _telling_features(*_document_counts(parts), (toxic.sum() + 1) / (len(toxic) + 2), max_features)
+    toxic = sample["label"].to_numpy()
+    base_rate = (toxic.sum() + 1) / (len(toxic) + 2)
+    features, penalties = _telling_features(*_document_counts(sample), base_rate, max_features)
     importance = np.where(toxic, 1.0, shares[True] / shares.get(False, 1.0))
-    weights, bias, leak = _fit(_bags([part for part, _ in parts], features), penalties, toxic, importance)
+    weights, bias, leak = _fit(_bags(_parsed(sample), features), penalties, toxic, importance)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
 
 
+def _parsed(sample: pa.Table) -> Iterator[_Sentences]:
+    return (_sentences(Texts.of(chunk["text"])) for chunk in chunks(sample.to_batches()))
+
+
 def _classify(character: str) -> int:
     return _WORD if character.isalnum() else _SENTENCE_END if character in ".!?\n…。！？" else _BETWEEN
 
@@ -156,20 +166,22 @@ def _features_of(words: Ragged, word_features: Ragged) -> Ragged:
     return Ragged(expanded.values, expanded.bounds[words.bounds])
 
 
-def _document_counts(parts: list[tuple[_Sentences, np.ndarray]]) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+def _document_counts(sample: pa.Table) -> tuple[pd.Index, np.ndarray, np.ndarray]:
     """The features of several toxic documents, and in how many toxic and clean documents each occurs."""
-    in_toxic = []
-    for (spans, words, word_features), labels in parts:
-        document_words = Ragged(words.values, words.bounds[spans.bounds]).take(np.flatnonzero(labels)).distinct()
-        in_toxic.append(tally(_features_of(document_words, word_features).distinct().values))
-    keys, toxic = tally(*map(np.concatenate, zip(*in_toxic)))
+
+    def once_per_document(part: _Sentences, word_features: Ragged) -> np.ndarray:
+        document_words = Ragged(part.words.values, part.words.bounds[part.spans.bounds]).distinct()
+        return _features_of(document_words, word_features).distinct().values
+
+    keys, toxic = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for part in _parsed(sample.filter(pc.field("label"))):
+        found = once_per_document(part, part.word_features)
+        keys, toxic = tally(np.append(keys, found), np.append(toxic, np.ones(len(found))))
     candidates, toxic = pd.Index(keys[toxic >= MIN_TOXIC_DOCUMENTS]), toxic[toxic >= MIN_TOXIC_DOCUMENTS]
 
     clean = np.zeros(len(candidates))
-    for (spans, words, word_features), labels in parts:
-        document_words = Ragged(words.values, words.bounds[spans.bounds]).take(np.flatnonzero(~labels)).distinct()
-        present = _features_of(document_words, _numbered(word_features, candidates)).distinct()
-        clean += np.bincount(present.values, minlength=len(candidates))
+    for part in _parsed(sample.filter(~pc.field("label"))):
+        clean += np.bincount(once_per_document(part, _numbered(part.word_features, candidates)), minlength=len(clean))
     return candidates, toxic, clean
 
 
@@ -191,11 +203,13 @@ def _numbered(word_features: Ragged, features: pd.Index) -> Ragged:
     return word_features.with_values(numbers).where(numbers >= 0)
 
 
-def _bags(parts: list[_Sentences], features: pd.Index) -> _Bags:
+def _bags(parts: Iterable[_Sentences], features: pd.Index) -> _Bags:
     """Reduce sentences to the chosen features. One empty sentence stands for all of a document's without any."""
-    found = [_features_of(part.words, _numbered(part.word_features, features)) for part in parts]
-    sizes = np.concatenate([sentences.sizes for sentences in found])
-    per_document = np.concatenate([np.diff(part.spans.bounds) for part in parts])
+    found, sentence_counts = [], []
+    for part in parts:
+        found.append(_features_of(part.words, _numbered(part.word_features, features)))
+        sentence_counts.append(np.diff(part.spans.bounds))
+    sizes, per_document = np.concatenate([sentences.sizes for sentences in found]), np.concatenate(sentence_counts)
     everyone = np.arange(len(per_document))
     owners, marked = np.repeat(everyone, per_document), sizes > 0
     values = np.concatenate([sentences.values for sentences in found])
