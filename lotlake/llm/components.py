@@ -21,7 +21,8 @@ def components(links: DataFrame, stage: Stage) -> DataFrame:
     different roots, those roots are linked in the next, much smaller round. No task needs a whole component.
     """
     ship_package(links.sparkSession)
-    rounds = []
+    # Stored first, so that a task does not hold one Python worker to make the links and another to contract them.
+    links, rounds = stage(links.select("left", "right")), []
     while True:
         # Sorted, so that a repeated task takes the same links together as its lost attempt did.
         roots = links.sortWithinPartitions("left", "right").mapInArrow(_local_roots, "node long, root long")
