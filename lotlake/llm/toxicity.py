@@ -29,6 +29,9 @@ SPARSITY = 0.5
 STEPS = 400
 STEP_SIZE = 0.2
 
+# Training imagines this many more clean sentences, so that few labels cannot suggest that length itself is toxic.
+IMAGINED_SENTENCES = 50_000
+
 _START_BIAS, _START_LEAK = -9.0, -4.0
 _BETWEEN, _WORD, _SENTENCE_END = range(3)
 _COLUMNS = "score double, offending array<struct<start: long, text: string, score: double>>"
@@ -235,7 +238,8 @@ def _fit(
         by_hazard = importance * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_odds = by_hazard[bags.documents] * bags.repeats * sigmoid(odds)
         by_weight = np.bincount(bags.features.values, np.repeat(by_odds, sizes), features) + penalties
-        gradient = np.append(by_weight, [by_odds.sum(), by_hazard.sum() * sigmoid(leak)])
+        by_bias = by_odds.sum() + IMAGINED_SENTENCES * sigmoid(bias)
+        gradient = np.append(by_weight, [by_bias, by_hazard.sum() * sigmoid(leak)])
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         parameters -= STEP_SIZE * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-3)
