@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -29,20 +30,25 @@ def raw_member(spark: SparkSession, document: Column, *path: str | int) -> Colum
 
 def _value_text(text: str, path: Sequence[str | int]) -> str | None:
     try:
-        for step in path:
-            text = _child(text.lstrip(), step)
-    except (ValueError, TypeError, LookupError, RecursionError):
+        return _follow(text, _next_item(text, 0), path)[0]
+    except (ValueError, IndexError, RecursionError):
         return None
-    return text
 
 
-def _child(text: str, step: str | int) -> str:
-    """One member of an object, the last if its key is repeated, or one element of a list."""
-    if text[0] != ("{" if isinstance(step, str) else "["):
-        raise LookupError(step)
-    items, start = [], _SEPARATOR.match(text, 1).end()
-    while text[start] not in "}]":
+def _follow(text: str, start: int, path: Sequence[str | int]) -> tuple[str | None, int]:
+    """What ``path`` leads to from the value at ``start``, and where that value ends. A repeated key's last wins."""
+    if not path or text[start] != ("{" if isinstance(path[0], str) else "["):
         _, end = _DECODER.raw_decode(text, start)
-        items.append(text[start:end])
-        start = _SEPARATOR.match(text, end).end()
-    return dict(zip(map(json.loads, items[::2]), items[1::2]))[step] if isinstance(step, str) else items[step]
+        return None if path else text[start:end], end
+    found, at = None, _next_item(text, start + 1)
+    for step in count():
+        if text[at] in "}]":
+            return found, at + 1
+        if text[start] == "{":
+            step, at = _DECODER.raw_decode(text, at)
+        value, at = _follow(text, _next_item(text, at), path[1:])
+        found, at = value if step == path[0] else found, _next_item(text, at)
+
+
+def _next_item(text: str, at: int) -> int:
+    return _SEPARATOR.match(text, at).end()

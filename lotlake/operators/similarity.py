@@ -17,21 +17,27 @@ _CURVE_AXES = 8
 _BITS_PER_AXIS = 7
 
 
-def nearest_vectors(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, curves: int = CURVES) -> DataFrame:
-    """Give each ``id`` about its ``k`` nearest others, as ``rank``, ``neighbour`` and exact Euclidean ``distance``.
+def curve_blocks(vectors: DataFrame, overlap: int, block_rows: int = BLOCK_ROWS, curves: int = CURVES) -> DataFrame:
+    """Place each ``id`` and its ``vector`` of values between 0 and 1 in a ``block`` of every ``curve``.
 
-    ``vectors`` has a string ``id`` and a ``vector`` of values between 0 and 1. Each curve orders the
-    vectors so that near ones tend to be adjacent. The order is cut into blocks of equal size, whatever
-    the data's density and at least two, that overlap by ``k`` places. Each block is searched exactly and
-    emits ``k`` rows per vector, so work is linear in the number of vectors.
+    A curve orders the vectors so that near ones tend to be adjacent. The order is cut into blocks of equal size,
+    whatever the data's density and at least two, that reach ``overlap`` places into each other.
     """
     vectors, count = checkpoint_and_measure(vectors.select("id", "vector"), F.count("*"))
     blocks_per_curve = math.ceil(count / block_rows) + 1
     coded = vectors.select("*", F.posexplode(_curve_codes(curves)).alias("curve", "code"))
     place = F.col("place") - 1 - F.col("curve").cast("bigint") * count
-    around = F.sequence(F.greatest(place - k, F.lit(0)), F.least(place + k, F.lit(count - 1)))
+    around = F.sequence(F.greatest(place - overlap, F.lit(0)), F.least(place + overlap, F.lit(count - 1)))
     reached = F.array_distinct(F.transform(around, lambda other: F.floor(other * blocks_per_curve / max(count, 1))))
-    blocks = number_rows(coded, ["curve", "code", "vector", "id"], "place").withColumn("block", F.explode(reached))
+    return number_rows(coded, ["curve", "code", "vector", "id"], "place").withColumn("block", F.explode(reached))
+
+
+def nearest_vectors(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, curves: int = CURVES) -> DataFrame:
+    """Give each string ``id`` about its ``k`` nearest others, as ``rank``, ``neighbour`` and exact ``distance``.
+
+    Each of the ``curve_blocks`` is searched exactly and emits ``k`` rows per vector, so work is linear in the number
+    of vectors. Distances are Euclidean.
+    """
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
@@ -44,7 +50,8 @@ def nearest_vectors(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, cu
         distances = np.linalg.norm(points[nearest] - points[:, None], axis=2)
         return pd.DataFrame({"id": ids.repeat(found), "neighbour": ids[nearest.ravel()], "distance": distances.ravel()})
 
-    found = blocks.groupBy("curve", "block").applyInPandas(search, "id string, neighbour string, distance double")
+    blocks = curve_blocks(vectors, k, block_rows, curves).groupBy("curve", "block")
+    found = blocks.applyInPandas(search, "id string, neighbour string, distance double")
     distinct = found.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
     return top_k(distinct, ["id"], ["distance", "neighbour"], k)
 

@@ -122,7 +122,7 @@ def test_a_stopped_night_shows_old_gold_and_is_finished_without_building_again(s
 
 
 def test_each_load_counts_once_wherever_the_refresh_stopped(spark, lake, history, monkeypatch):
-    silver = history(*(silver_row("A", at(weeks=n), 2**31 - 1 - n) for n in range(9)))
+    silver = history(*(silver_row("A", at(weeks=n), 2**31 - 1 - n) for n in range(11)))
     stopping = IncrementalWeek(spark, lake)
     commits = iter([stopping.table.commit, interrupt])
     monkeypatch.setattr(stopping.table, "commit", lambda rows, ledger: next(commits)(rows, ledger=ledger))
@@ -132,9 +132,9 @@ def test_each_load_counts_once_wherever_the_refresh_stopped(spark, lake, history
 
     table = IncrementalWeek(spark, lake)
     for offered in (silver, silver, silver.limit(1)):
-        table.add_loads(offered, backlog_until=at(weeks=7))
-    assert table.applied_loads().count() == 9
-    assert rows_of(table.read(), "n", "mean_lots", "variance_lots") == [(9, 2**31 - 5, pytest.approx(60 / 9))]
+        table.add_loads(offered, backlog_until=at(weeks=9))
+    assert table.applied_loads().count() == 11
+    assert rows_of(table.read(), "n", "mean_lots", "variance_lots") == [(11, 2**31 - 6, pytest.approx(10))]
 
 
 def test_days_arrive_one_by_one_are_repaired_alone_and_outlive_their_folders(spark, lake, history):

@@ -15,7 +15,7 @@ from lotlake.operators.components import connected_components
 from lotlake.operators.quantiles import exact_median
 from lotlake.operators.ranking import number_rows
 from lotlake.operators.series import gather_series
-from lotlake.operators.similarity import nearest_vectors
+from lotlake.operators.similarity import CURVES, curve_blocks, nearest_vectors
 from lotlake.operators.smoothing import holt_smooth
 from lotlake.operators.spatial import PLACE, TARGET
 from lotlake.operators.trailing import with_trailing
@@ -170,6 +170,11 @@ def test_smoothing_equals_the_recurrence_across_batches_and_gaps(table, configur
     np.testing.assert_allclose([row[3:] for row in rows_of(smoothed)], expected, rtol=1e-9, atol=1e-9)
 
 
+def test_even_few_vectors_are_searched_in_several_blocks(table):
+    vectors = table([(str(number), [number / 28] * 4) for number in range(28)], "id", "vector")
+    assert rows_of(curve_blocks(vectors, 3).groupBy("curve", "block").count(), "count") == [(14 + 3,)] * 2 * CURVES
+
+
 @pytest.mark.parametrize(("count", "block_rows", "share"), [(3, 64, 1.0), (200, 256, 1.0), (3000, 128, 0.9)])
 def test_nearest_vectors_are_about_as_near_as_the_true_ones(table, count, block_rows, share):
     random = np.random.default_rng(12)
