@@ -1,15 +1,15 @@
 """What each carpark looks like right now. Both jobs take snapshot files and use the valid ones.
 
-They fold in every landing and take nothing back. ``SilverState`` also forgets replaced and withdrawn snapshots.
+A snapshot that is landed again overrides its earlier version for the series that it lists. Other series keep what
+they were told, even by a snapshot since withdrawn; ``SilverState`` is the job that forgets those too.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlake.bronze.snapshots import is_valid, lta_records, parse_snapshots
 from lotlake.gold.filling import hours_to_full
 from lotlake.gold.readings import steps
-from lotlake.operators.ranking import top_k
 from lotlake.schemas import SERIES
 from lotlake.sources.versioned_table import VersionedTable
 from lotlake.streaming.job import RunningStateJob
@@ -70,13 +70,14 @@ class LatestState(RunningStateJob):
 class LiveEta(RunningStateJob):
     """The time until each series is full, from its two newest readings and its historical fill rate.
 
-    Readings are stored as a sum and a count, because more records for the same time may still arrive.
+    Readings are stored as a sum and a count per file, because files for the same time may still arrive or change.
     """
 
     name = "live_eta"
     follows = "bronze_files"
     state_schema = (
-        "carpark_id string, lot_type string, newest array<struct<at timestamp, total bigint, n bigint>>, "
+        "carpark_id string, lot_type string, "
+        "newest array<struct<at timestamp, object_key string, landed_at timestamp, total bigint, n bigint>>, "
         "as_of timestamp, lots double, previous_lots double, capacity int, rate double, eta_hours double"
     )
 
@@ -94,28 +95,33 @@ class LiveEta(RunningStateJob):
         return lta_records(parse_snapshots(stream)).select(
             *SERIES,
             F.col("snapshot_timestamp").alias("at"),
+            "object_key",
+            "precedence.landed_at",
             F.col("lots_available").alias("total"),
             F.lit(1).alias("n"),
         )
 
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        readings = (
+        def mean_lots(age: int) -> Column:
+            total, n = (F.sum(F.when(F.col("age") == age, F.col(name))) for name in ("total", "n"))
+            return total / n
+
+        file = ["at", "object_key", "landed_at"]
+        return (
             state.select(*SERIES, F.inline("newest"))
             .unionByName(batch)
-            .groupBy(*SERIES, "at")
+            .groupBy(*SERIES, *file)
             .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-        )
-        latest, previous = F.get("newest", 0), F.get("newest", 1)
-        return (
-            top_k(readings, SERIES, [F.desc("at")], 2)
+            .withColumn("age", F.dense_rank().over(Window.partitionBy(SERIES).orderBy(F.desc("at"))))
+            .where(F.col("age") <= 2)
+            .withColumn("last_landed", F.max("landed_at").over(Window.partitionBy(*SERIES, "object_key")))
+            .where(F.col("landed_at") == F.col("last_landed"))
             .groupBy(SERIES)
-            .agg(F.sort_array(F.collect_list(F.struct("at", "total", "n")), asc=False).alias("newest"))
-            .withColumns(
-                {
-                    "as_of": latest["at"],
-                    "lots": latest["total"] / latest["n"],
-                    "previous_lots": previous["total"] / previous["n"],
-                }
+            .agg(
+                F.collect_list(F.struct(*file, "total", "n")).alias("newest"),
+                F.max("at").alias("as_of"),
+                mean_lots(1).alias("lots"),
+                mean_lots(2).alias("previous_lots"),
             )
             .join(self.history.read(), SERIES, "left")
             .withColumn("eta_hours", hours_to_full(F.when(F.col("lots") < F.col("previous_lots"), F.col("rate"))))

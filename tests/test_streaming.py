@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lotlake.bronze.polls import lta_snapshots
 from lotlake.plans.catalog import equivalent_sql
 from lotlake.plans.hot_path import ON_TIME_SECONDS
 from lotlake.sources.bronze_stores import BronzeLake, ObjectTable
@@ -206,6 +207,14 @@ def test_the_whole_chain_on_one_lake_ends_like_the_daily_build(spark, lake, tmp_
     assert_same_rows(job.unified().where("tier = 'cold'"), hot, ignore=["ingestion_timestamp", "tier"])
 
 
+def test_a_slot_that_is_landed_again_overrides_its_earlier_counts(spark, lake):
+    bronze = BronzeLake(spark, lake)
+    for lots in (30, 10):
+        bronze.land("lta", lta_snapshots(frame(spark, "lta_pages", [page(1, START, 1, [lta_record("A", lots)])])))
+        assert rows_of(LatestState(spark, lake).catch_up(bronze.stream()), "lots_available") == [(lots,)]
+        assert rows_of(LiveEta(spark, lake).catch_up(bronze.stream()), "lots") == [(lots,)]
+
+
 def test_a_late_row_revises_only_its_own_series(spark, lake):
     job = FullAlerts(spark, lake)
     usual = [silver_row(name, at(hours=hours), lots, 100) for name in "ABC" for hours, lots in ((1, 0), (30, 50))]
