@@ -36,7 +36,10 @@ _MATCHES = "array<struct<item: long, start: long, n_words: long, hamming: long,
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """What counts as a leak. The benchmark is broadcast in shards of ``shard_words``, each one pass over the corpus."""
+    """What counts as a leak. The benchmark is broadcast in shards of ``shard_words``, each one pass over the corpus.
+
+    Weights come from the whole benchmark, but a shingle that no item of a shard has weighs in full there.
+    """
 
     threshold: float = 0.75
     shingle_words: int = 5
