@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lotlake.session import checkpoint_and_measure
 
@@ -13,19 +13,18 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
 ROWS_PER_SALT = 500
 
-_BYTES_PER_COLUMN = 16
+_BYTES_PER_VALUE = 16
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
-    """Prepare a table of scalar columns as the small side of a join.
+    """Prepare a table as the small side of a join.
 
     The table is computed once and measured. Within the limit it is broadcast, and the large side is
     not shuffled at all. If only each task's share is within it, the large side is shuffled but not
     sorted. Beyond that the join is a sort-merge. Adaptive execution splits the hot keys of the last two.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_COLUMN * len(table.columns)
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
     stored, size = checkpoint_and_measure(table, F.sum(row_bytes))
     if (size or 0) <= limit:
         return F.broadcast(stored)
@@ -58,5 +57,23 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return left.hint("merge").join(right, [*keys, "_salt"]).drop("_salt")
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The room that a value takes in a hash table, with all that is nested in it."""
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+        case ArrayType():
+            content = F.aggregate(value, nothing, lambda total, item: total + _bytes_of(item, kind.elementType))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _bytes_of(F.map_entries(value), ArrayType(entry))
+        case _:
+            content = nothing
+    return F.coalesce(content, nothing) + _BYTES_PER_VALUE
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

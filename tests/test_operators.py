@@ -12,6 +12,7 @@ from lotlake.functions.geo import EARTH_RADIUS_KM
 from lotlake.operators import spatial
 from lotlake.operators.as_of import join_latest, join_recent
 from lotlake.operators.components import connected_components
+from lotlake.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup
 from lotlake.operators.quantiles import exact_median
 from lotlake.operators.ranking import number_rows
 from lotlake.operators.series import gather_series
@@ -20,6 +21,7 @@ from lotlake.operators.smoothing import holt_smooth
 from lotlake.operators.spatial import PLACE, TARGET
 from lotlake.operators.trailing import with_trailing
 from tests.builders import at, rows_of
+from tests.compare import physical_plan
 
 
 @pytest.fixture
@@ -191,3 +193,11 @@ def test_nearest_vectors_are_about_as_near_as_the_true_ones(table, count, block_
     assert len({(row.id, row.neighbour) for row in found}) == count * min(3, count - 1)
     assert [row.distance for row in found] == pytest.approx([distances[int(r.id), int(r.neighbour)] for r in found])
     assert np.mean([row.distance <= 1.2 * best[int(row.id), row.rank - 1] + 0.01 for row in found]) >= share
+
+
+@pytest.mark.parametrize("value", ["binary(text)", "struct(id, text)", "array(struct(text), null)", "map(id, text)"])
+def test_the_size_of_a_lookup_includes_what_is_nested_in_its_columns(spark, configured, value):
+    configured({BROADCAST_LIMIT_SETTING: 10_000})
+    for length, broadcast in ((10, True), (5000, False)):
+        lookup = spark.range(3).withColumn("text", F.lit("x" * length)).selectExpr("id", f"{value} AS value")
+        assert ("Broadcast" in physical_plan(spark.range(9).join(as_lookup(lookup), "id"))) == broadcast
