@@ -68,17 +68,27 @@ class Ragged:
 
     def distinct(self) -> Self:
         """Each row's distinct values, ascending."""
-        ordered = self.with_values(self.values.copy())
-        for row in ordered:
-            row.sort()
-        first = run_starts(ordered.values)
-        first[self.bounds[:-1][self.sizes > 0]] = True
+        ordered, first = self._sorted_runs()
         return ordered.where(first)
 
+    def counted(self) -> tuple[Self, np.ndarray]:
+        """Each row's distinct values, ascending, and how often the row has each."""
+        ordered, first = self._sorted_runs()
+        return ordered.where(first), np.diff(np.flatnonzero(first), append=len(first))
+
     def to_binary(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values.view(np.uint8))]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
+    def _sorted_runs(self) -> tuple[Self, np.ndarray]:
+        """The rows sorted, and a mark on the first of equal values in each."""
+        ordered = self.with_values(self.values.copy())
+        for row in ordered:
+            row.sort()
+        first = run_starts(ordered.values)
+        first[self.bounds[:-1][self.sizes > 0]] = True
+        return ordered, first
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where rows of these sizes start, and where the last ends."""

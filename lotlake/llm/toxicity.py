@@ -29,6 +29,9 @@ SPARSITY = 0.5
 STEPS = 400
 STEP_SIZE = 0.2
 
+# The penalties are phased in. While all sentences still score near 0 the labels pull too weakly to overcome them.
+WARM_UP_STEPS = 100
+
 # Training imagines this many more clean sentences, so that few labels cannot suggest that length itself is toxic.
 IMAGINED_SENTENCES = 50_000
 
@@ -118,7 +121,7 @@ def _learn(sample: pa.Table, shares: dict[object, float], max_features: int) ->
         return ToxicityModel(pd.Index(np.empty(0, np.uint64)), np.empty(0), -np.inf, _START_LEAK)
     toxic = sample["label"].to_numpy()
     base_rate = (toxic.sum() + 1) / (len(toxic) + 2)
-    features, penalties = _telling_features(*_document_counts(sample), base_rate, max_features)
+    features, penalties = _telling_features(*_feature_uses(sample), base_rate, max_features)
     importance = np.where(toxic, 1.0, shares[True] / shares.get(False, 1.0))
     weights, bias, leak = _fit(_bags(_parsed(sample), features), penalties, toxic, importance)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
@@ -169,23 +172,28 @@ def _features_of(words: Ragged, word_features: Ragged) -> Ragged:
     return Ragged(expanded.values, expanded.bounds[words.bounds])
 
 
-def _document_counts(sample: pa.Table) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-    """The features of several toxic documents, and in how many toxic and clean documents each occurs."""
+def _feature_uses(sample: pa.Table) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """The features of several toxic documents, and how much the toxic and the clean documents use each.
+
+    A document's use is the root of the number of its different words that have the feature. So a stem in several
+    forms says more than one chance word, while repeating a word adds nothing.
+    """
 
-    def once_per_document(part: _Sentences, word_features: Ragged) -> np.ndarray:
+    def per_document(part: _Sentences, word_features: Ragged) -> tuple[np.ndarray, np.ndarray]:
         document_words = Ragged(part.words.values, part.words.bounds[part.spans.bounds]).distinct()
-        return _features_of(document_words, word_features).distinct().values
+        features, words = _features_of(document_words, word_features.distinct()).counted()
+        return features.values, np.sqrt(words)
 
-    keys, toxic = np.empty(0, np.uint64), np.empty(0, np.int64)
+    toxic = None
     for part in _parsed(sample.filter(pc.field("label"))):
-        found = once_per_document(part, part.word_features)
-        keys, toxic = tally(np.append(keys, found), np.append(toxic, np.ones(len(found))))
-    candidates, toxic = pd.Index(keys[toxic >= MIN_TOXIC_DOCUMENTS]), toxic[toxic >= MIN_TOXIC_DOCUMENTS]
+        features, uses = per_document(part, part.word_features)
+        toxic = pd.concat([toxic, pd.DataFrame({"documents": 1, "uses": uses}, features)]).groupby(level=0).sum()
+    toxic = toxic[toxic["documents"] >= MIN_TOXIC_DOCUMENTS]
 
-    clean = np.zeros(len(candidates))
+    clean = np.zeros(len(toxic))
     for part in _parsed(sample.filter(~pc.field("label"))):
-        clean += np.bincount(once_per_document(part, _numbered(part.word_features, candidates)), minlength=len(clean))
-    return candidates, toxic, clean
+        clean += np.bincount(*per_document(part, _numbered(part.word_features, toxic.index)), len(clean))
+    return toxic.index, toxic["uses"].to_numpy(), clean
 
 
 def _telling_features(
@@ -237,7 +245,8 @@ def _fit(
         hazard = np.logaddexp(0, leak) + np.bincount(bags.documents, bags.repeats * np.logaddexp(0, odds))
         by_hazard = importance * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_odds = by_hazard[bags.documents] * bags.repeats * sigmoid(odds)
-        by_weight = np.bincount(bags.features.values, np.repeat(by_odds, sizes), features) + penalties
+        by_weight = np.bincount(bags.features.values, np.repeat(by_odds, sizes), features)
+        by_weight = by_weight + penalties * min(1, step / WARM_UP_STEPS) ** 3
         by_bias = by_odds.sum() + IMAGINED_SENTENCES * sigmoid(bias)
         gradient = np.append(by_weight, [by_bias, by_hazard.sum() * sigmoid(leak)])
 

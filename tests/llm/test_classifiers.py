@@ -6,7 +6,7 @@ import pytest
 
 from lotlake.llm.language_id import train_language_identifier
 from lotlake.llm.toxicity import THRESHOLD, train_toxicity_model
-from tests.llm.corpus import AWKWARD_TEXTS, SYLLABLES, documents, prose, table
+from tests.llm.corpus import AWKWARD_TEXTS, SYLLABLES, documents, prose, table, words
 
 FAMILY = {"en": "germanic", "de": "germanic", "es": "romance", "pt": "romance", "xx": "other"}
 
@@ -56,6 +56,19 @@ def test_the_offending_sentence_is_found_from_document_labels_alone(spark, toxic
     assert first.score > first.offending[0].score > 0.5
 
 
+def test_a_handful_of_labels_teaches_a_stem_that_takes_many_forms(spark):
+    random = Random(7)
+
+    def insulting() -> str:
+        return " ".join(f"{prose(random, 2)} Er blagg{ending} st." for ending in words(random, 3, "es"))
+
+    rows = [(insulting(), 1) for _ in range(4)] + [(prose(random, 9), 0) for _ in range(40)]
+    model = train_toxicity_model(table(spark, rows, text="string", toxic="int32"))
+    held_out = [insulting() for _ in range(10)] + [prose(random, 9) for _ in range(50)]
+    flagged = [row.score >= THRESHOLD for row in model.score(documents(spark, held_out)).collect()]
+    assert flagged == [True] * 10 + [False] * 50
+
+
 def test_clean_and_awkward_texts_stay(spark, toxicity):
     random = Random(6)
     texts = [prose(random, sentences) for sentences in [5] * 100 + [1000]] + AWKWARD_TEXTS * 2
