@@ -30,6 +30,9 @@ END_TOKEN = 0
 _RARE_BITS = RARE_SYMBOLS - 1
 _TALLIES_PER_FLUSH = 1 << 21
 _PARAMETER_SHARDS = 256
+_PARTIAL_SCORES = (
+    "n_tokens long, n_known long, log_counts double, log_symbols double, others array<struct<token: long, times: long>>"
+)
 
 
 @dataclass(frozen=True)
@@ -65,16 +68,19 @@ class LanguageModel:
         ``key`` is null or repeated. Other columns are ignored. An empty table gives no rows.
         """
         texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        columns = "n_tokens long, n_known long, log_counts double, log_symbols double, others array<long>"
-        scored = with_text_columns(texts, partial(_score, self.network, self.vocabulary), columns, "text")
+        scored = with_text_columns(texts, partial(_score, self.network, self.vocabulary), _PARTIAL_SCORES, "text")
         scored = stage(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-        # Only tokens too rare for the broadcast are shuffled, so the join has no hot key from training.
+        # Only tokens too rare for the broadcast are shuffled, each once per text. One can still be hot if it is new
+        # since training; both sides come straight from a shuffle, so adaptive execution splits it.
         others = (
-            scored.select("row", F.explode("others").alias("token"))
+            scored.select("row", F.inline("others"))
             .join(self.other_counts, "token")
             .groupBy("row")
-            .agg(F.count("*").alias("other_known"), F.sum(F.log10(F.col("n") + 1)).alias("other_log_counts"))
+            .agg(
+                F.sum("times").alias("other_known"),
+                F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("other_log_counts"),
+            )
         )
         log_counts = F.col("log_counts") + F.coalesce("other_log_counts", F.lit(0.0))
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
@@ -187,12 +193,13 @@ def _sum_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score(network: LogBilinear, vocabulary: Vocabulary, texts: pa.Array) -> pa.StructArray:
     tokens = _tokens(texts)
     ranks, symbols = vocabulary.look_up(tokens)
-    held, others = tokens.with_values(ranks).where(ranks >= 0), tokens.where(ranks < 0)
+    held = tokens.with_values(ranks).where(ranks >= 0)
+    others, times = tokens.where(ranks < 0).counted()
     log_symbols = network.log_probabilities(symbols) - np.log(vocabulary.symbol_mass)[symbols.values]
     return structs(
         n_tokens=tokens.sizes,
         n_known=held.sizes,
         log_counts=row_sums(np.log10(vocabulary.counts[held.values] + 1.0), held.bounds),
         log_symbols=row_sums(log_symbols, tokens.bounds) / math.log(10),
-        others=lists(others.values, others.bounds),
+        others=lists(structs(token=others.values, times=times), others.bounds),
     )
