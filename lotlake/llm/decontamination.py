@@ -70,7 +70,7 @@ def find_leaks(
         .groupBy("text_hash")
         .agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     )
-    return hashed.join(stage(by_text), "text_hash", "left").select(
+    return hashed.join(as_lookup(by_text), "text_hash", "left").select(
         F.col("key").alias(key),
         F.col("leaks").isNotNull().alias("contaminated"),
         F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
