@@ -9,10 +9,11 @@ lost executor can leave a stray file, but never a record that is missing, double
 
 import string
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotlake.llm import warc_records
-from lotlake.llm.texts import chunk_slices
+from lotlake.llm.texts import CHUNK_ROWS, chunk_slices
 from lotlake.operators.joins import as_lookup
 from lotlake.session import ship_package
 from lotlake.sources import filesystem, task_files
+from lotlake.sources.objects import list_objects
 
 FILE_BYTES = 1 << 30
 MAX_GAP_BYTES = 1 << 16
@@ -71,6 +73,18 @@ class WarcArchive:
         written = linked.mapInArrow(partial(_write_files, self.location, stamp, file_bytes), from_arrow_schema(INDEX))
         written.write.parquet(f"{self.location}/index")
 
+    def build_index(self) -> None:
+        """Index the ``.warc.gz`` files that a crawler left below ``records``. There must be no index yet.
+
+        Each file is streamed once by one task. Only responses and revisits are listed; their ``page_id`` is null
+        unless ``write`` made them. A damaged or cut-off record fails the job by file and offset.
+        """
+        listed = list_objects(self.spark, self.location, ["records"]).select(F.col("object_key").alias("file"))
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        files = listed.where(F.col("file").endswith(".warc.gz")).repartition(tasks)
+        entries = files.mapInArrow(partial(_index_files, self.location), from_arrow_schema(INDEX))
+        entries.write.parquet(f"{self.location}/index")
+
     def index(self) -> DataFrame:
         """One row for each record: what it holds, and its ``file``, ``offset`` and ``length``."""
         return self.spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{self.location}/index")
@@ -85,13 +99,16 @@ class WarcArchive:
         return ordered.mapInArrow(partial(_read_ranges, self.location), from_arrow_schema(RECORDS))
 
     def pages(self, selected: DataFrame) -> DataFrame:
-        """The ``page_id``, ``url`` and ``html`` behind some rows of the index. Each payload is read only once."""
+        """The ``page_id``, ``url`` and ``html`` behind some rows of the index. Each payload is read only once.
+
+        A revisit whose response is not in this archive has a null ``html``.
+        """
         wanted = selected.select("page_id", "url", F.xxhash64(F.coalesce("refers_to", "page_id"), "payload_digest"))
         wanted, origin = wanted.toDF("page_id", "url", "origin"), F.xxhash64("page_id", "payload_digest")
         responses = self.index().where(F.col("record_type") == "response").withColumn("origin", origin)
         needed = responses.join(wanted.select("origin").distinct(), "origin").dropDuplicates(["origin"])
         payloads = self.read(needed).select(origin.alias("origin"), F.col("payload").cast("string").alias("html"))
-        return wanted.join(payloads, "origin").drop("origin")
+        return wanted.join(payloads, "origin", "left").drop("origin")
 
 
 def coalesced(ranges: Iterable[tuple[int, int]], max_gap: int, max_bytes: int) -> Iterator[list[tuple[int, int]]]:
@@ -162,6 +179,25 @@ def _target(url: str | None) -> str:
     return quote(url or "about:blank", safe=string.punctuation)
 
 
+def _index_files(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, folder = task_files.resolve(location)
+    for file in (file for batch in batches for file in batch["file"].to_pylist()):
+        with store.open_input_stream(f"{folder}/{file}", compression=None, buffer_size=MAX_READ_BYTES) as stream:
+            for entries in batched(_entries(stream, file), CHUNK_ROWS):
+                yield pa.RecordBatch.from_pylist(list(entries), INDEX)
+
+
+def _entries(stream: pa.NativeFile, file: str) -> Iterator[dict]:
+    offset = 0
+    try:
+        for length, record in warc_records.scan(stream):
+            if record.fields.get("warc-type") in ("response", "revisit"):
+                yield {**_describe(record), "file": file, "offset": offset, "length": length}
+            offset += length
+    except (ValueError, zlib.error) as error:
+        raise ValueError(f"{file} at offset {offset}: {error}") from error
+
+
 def _read_ranges(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, folder = task_files.resolve(location)
     entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
@@ -176,23 +212,29 @@ def _fetch(stream: pa.NativeFile, file: str, ranges: Sequence[tuple[int, int]])
     content = memoryview(stream.read_at(sum(ranges[-1]) - start, start))
     for offset, length in ranges:
         try:
-            yield _row(warc_records.decode(content[offset - start :][:length]))
-        except ValueError as error:
+            record = warc_records.decode(content[offset - start :][:length])
+            row = _describe(record)
+            yield {**row, "payload": record.payload if row["record_type"] == "response" else None}
+        except (ValueError, zlib.error) as error:
             raise ValueError(f"{file} at offset {offset}: {error}") from error
 
 
-def _row(record: warc_records.Record) -> dict:
-    fields, digest = record.fields, record.fields["warc-payload-digest"].removeprefix("sha1:")
-    response = fields["warc-type"] == "response"
-    if response and warc_records.digest(record.payload) != digest:
-        raise ValueError("the payload does not match its digest")
+def _describe(record: warc_records.Record) -> dict:
+    """What the index says of a record. A response is measured and checked; a revisit can only state its payload."""
+    fields, stated = record.fields, warc_records.stated_digest(record)
+    if fields["warc-type"] == "response":
+        size, digest = len(record.payload), warc_records.digest(record.payload)
+        if stated not in (None, digest):
+            raise ValueError("the payload does not match its digest")
+    else:
+        length = record.headers.get("content-length", "")
+        size, digest = int(length) if length.isdecimal() else None, stated
     page_id, original = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
     return {
         "page_id": page_id,
-        "url": fields["warc-target-uri"],
+        "url": fields.get("warc-target-uri"),
         "record_type": fields["warc-type"],
         "refers_to": original,
-        "payload_bytes": len(record.payload) if response else int(record.headers["content-length"]),
+        "payload_bytes": size,
         "payload_digest": digest,
-        "payload": record.payload if response else None,
     }

@@ -2,15 +2,17 @@
 
 import base64
 import hashlib
+import re
 import zlib
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 COMPRESSION_LEVEL = 1
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
+_SCAN_BYTES = 1 << 16
 
 
 class Record(NamedTuple):
@@ -26,6 +28,12 @@ def digest(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def stated_digest(record: Record) -> str | None:
+    """The payload digest that a record carries, if it is of the kind that ``digest`` gives."""
+    found = re.fullmatch("sha1:([A-Z2-7]{32})", record.fields.get("warc-payload-digest", ""))
+    return found[1] if found else None
+
+
 def encode(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A compressed record. Fields that are ``None`` are left out."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
@@ -34,11 +42,26 @@ def encode(fields: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def decode(member: bytes | memoryview) -> Record:
-    """Read a compressed response or revisit record. Raises ``ValueError`` if it is damaged."""
-    try:
-        head, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    except zlib.error as error:
-        raise ValueError(f"not a whole gzip member: {error}") from error
+    """Read a compressed record. Raises ``zlib.error`` or ``ValueError`` if it is damaged."""
+    return _parse(zlib.decompress(member, _GZIP))
+
+
+def scan(stream: BinaryIO) -> Iterator[tuple[int, Record]]:
+    """Every record of a file in turn, after its compressed length. Raises like ``decode``."""
+    unread = b""
+    while unread := unread or stream.read(_SCAN_BYTES):
+        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not inflater.eof:
+            if not (block := unread or stream.read(_SCAN_BYTES)):
+                raise ValueError("the file ends within a record")
+            parts.append(inflater.decompress(block))
+            unread = inflater.unused_data
+            length += len(block) - len(unread)
+        yield length, _parse(b"".join(parts))
+
+
+def _parse(content: bytes) -> Record:
+    head, _, rest = content.partition(_BLANK_LINE)
     fields = _named_lines(head)
     if not head.startswith(b"WARC/") or rest[int(fields.get("content-length", -1)) :] != _BLANK_LINE:
         raise ValueError("not a whole WARC record")
