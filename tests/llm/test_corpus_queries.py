@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from lotlake.llm import queries
+from lotlake.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from lotlake.session import stage
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose
@@ -41,7 +42,11 @@ def test_held_out_sample_documents_get_their_language(spark, sample_dir):
     assert len(rows) > 300 and sum(row.lang_pred == row.lang for row in rows) > 0.98 * len(rows)
 
 
-def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_LIMIT, 0], ids=["broadcast", "shuffled"])
+def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path, configured, limit):
+    configured({BROADCAST_LIMIT_SETTING: limit})
+    if not limit:
+        configured({"spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
     random = Random(1)
     item = prose(random, 4)
     clean = [(prose(random, 12, language), language) for language in ["en", "es"] * 60] + [(prose(random, 9), None)]
