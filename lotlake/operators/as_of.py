@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 from lotlake.functions.clock import HOUR, MICROS, period_index
 
 
-def join_latest(left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str) -> DataFrame:
+def join_latest(
+    left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str, tasks: int | None = None
+) -> DataFrame:
     """Left join with the latest right row, however old.
 
     Each hour that the left side asks about gets a marker at its start, onto which the last earlier row
     is carried. Long silences therefore cost nothing. Markers are partitioned by key, so a right side
-    that is too stays where it is.
+    that is too, into as many ``tasks``, stays where it is.
     """
     payload = [name for name in right.columns if name not in keys]
-    markers = (
-        left.select(*keys, period_index(left_time, HOUR).alias("_hour"))
-        .distinct()
-        .repartition(*keys)
-        .withColumns({"_from": F.col("_hour") * (HOUR * MICROS), "_asked": F.col("_hour")})
-    )
+    hours = left.select(*keys, period_index(left_time, HOUR).alias("_hour")).distinct()
+    hours = hours.repartition(tasks, *keys) if tasks else hours.repartition(*keys)
+    markers = hours.withColumns({"_from": F.col("_hour") * (HOUR * MICROS), "_asked": F.col("_hour")})
     changes = right.select(
         *keys,
         period_index(right_time, HOUR).alias("_hour"),

@@ -16,7 +16,7 @@ def with_trailing(rows: DataFrame, keys: list[str], time: str, value: str, secon
 
     Spark adds up a sliding frame anew for every row. But with time cut into blocks as long as the span,
     a frame is the start of one block and the end of the block before, and both are running totals.
-    ``rows`` must have one row per key and time.
+    ``rows`` must have one row per key and time. If they are gathered by key, they stay in their tasks.
     """
     block = Window.partitionBy(*keys, "_block")
 
@@ -30,8 +30,7 @@ def with_trailing(rows: DataFrame, keys: list[str], time: str, value: str, secon
     reaches_back = F.last("_block").over(to_oldest) < F.col("_block")
     n, total, low = (F.when(reaches_back, F.last(tail[part]).over(to_oldest)) for part in ("n", "total", "low"))
     return (
-        rows.repartition(*keys)
-        .withColumn("_block", period_index(time, seconds))
+        rows.withColumn("_block", period_index(time, seconds))
         .withColumns({"_head": running(F.asc(time)), "_tail": running(F.desc(time))})
         .select(
             *rows.columns,
