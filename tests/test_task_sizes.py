@@ -34,3 +34,8 @@ def test_moving_averages_are_the_same_in_more_tasks(silver, configured):
     assert_sized(averages, CARPARKS * HOURS)
     configured({"spark.lotlake.rowsPerTask": CARPARKS * HOURS})
     assert_same_rows(averages, timelines.moving_averages(silver))
+
+
+def test_gaps_are_imputed_in_sized_tasks(silver):
+    found = shuffles(imputation.impute_gaps(silver))
+    assert [tasks for keys, tasks in found if set(keys) <= {"carpark_id", "lot_type"}] == [TASKS, TASKS]
