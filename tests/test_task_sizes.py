@@ -39,3 +39,7 @@ def test_moving_averages_are_the_same_in_more_tasks(silver, configured):
 def test_gaps_are_imputed_in_sized_tasks(silver):
     found = shuffles(imputation.impute_gaps(silver))
     assert [tasks for keys, tasks in found if set(keys) <= {"carpark_id", "lot_type"}] == [TASKS, TASKS]
+
+
+def test_stuck_runs_are_found_in_sized_tasks(silver):
+    assert_sized(timelines.stuck_runs(silver), 0)
