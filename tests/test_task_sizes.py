@@ -43,3 +43,7 @@ def test_gaps_are_imputed_in_sized_tasks(silver):
 
 def test_stuck_runs_are_found_in_sized_tasks(silver):
     assert_sized(timelines.stuck_runs(silver), 0)
+
+
+def test_daily_traffic_is_summed_in_sized_tasks(silver):
+    assert_sized(timelines.daily_traffic(silver), CARPARKS)
