@@ -47,3 +47,7 @@ def test_stuck_runs_are_found_in_sized_tasks(silver):
 
 def test_daily_traffic_is_summed_in_sized_tasks(silver):
     assert_sized(timelines.daily_traffic(silver), CARPARKS)
+
+
+def test_the_regular_grid_is_laid_in_sized_tasks(silver):
+    assert_sized(timelines.regular_grid(silver), CARPARKS * (6 * (HOURS - 1) + 1))
