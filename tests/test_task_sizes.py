@@ -51,3 +51,7 @@ def test_daily_traffic_is_summed_in_sized_tasks(silver):
 
 def test_the_regular_grid_is_laid_in_sized_tasks(silver):
     assert_sized(timelines.regular_grid(silver), CARPARKS * (6 * (HOURS - 1) + 1))
+
+
+def test_trends_are_smoothed_in_sized_tasks(silver):
+    assert_sized(filling.smoothed_trend(silver), CARPARKS * HOURS)
