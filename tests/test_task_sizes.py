@@ -55,3 +55,7 @@ def test_the_regular_grid_is_laid_in_sized_tasks(silver):
 
 def test_trends_are_smoothed_in_sized_tasks(silver):
     assert_sized(filling.smoothed_trend(silver), CARPARKS * HOURS)
+
+
+def test_fill_rates_are_measured_in_sized_tasks(silver):
+    assert_sized(filling.fill_rates(silver), CARPARKS * (HOURS - 1))
