@@ -59,3 +59,9 @@ def test_trends_are_smoothed_in_sized_tasks(silver):
 
 def test_fill_rates_are_measured_in_sized_tasks(silver):
     assert_sized(filling.fill_rates(silver), CARPARKS * (HOURS - 1))
+
+
+def test_fill_rates_are_published_from_sized_tasks(spark, silver, lake):
+    published = marts.GoldMarts(spark, lake, "sized_gold")
+    published.publish(silver)
+    assert len(published.tables()["fill_rates"].inputFiles()) == TASKS
