@@ -65,3 +65,7 @@ def test_fill_rates_are_published_from_sized_tasks(spark, silver, lake):
     published = marts.GoldMarts(spark, lake, "sized_gold")
     published.publish(silver)
     assert len(published.tables()["fill_rates"].inputFiles()) == TASKS
+
+
+def test_the_time_to_full_is_backtested_in_sized_tasks(silver):
+    assert_sized(filling.backtest_eta(silver, at(hours=3)), CARPARKS)
