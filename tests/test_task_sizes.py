@@ -69,3 +69,7 @@ def test_fill_rates_are_published_from_sized_tasks(spark, silver, lake):
 
 def test_the_time_to_full_is_backtested_in_sized_tasks(silver):
     assert_sized(filling.backtest_eta(silver, at(hours=3)), CARPARKS)
+
+
+def test_readings_are_labelled_for_training_in_sized_tasks(silver):
+    assert_sized(fullness.labelled_readings(silver), CARPARKS * HOURS)
