@@ -23,11 +23,23 @@ def raw_member(spark: SparkSession, document: Column, *path: str | int) -> Colum
 
     @F.arrow_udf("string")
     def cut_out(documents: pa.Array) -> pa.Array:
-        return pa.array([_value_text(text, path) for text in documents.to_pylist()], pa.string())
+        return _value_texts(documents, path)
 
     return cut_out(F.coalesce(F.make_valid_utf8(document), F.lit("")))
 
 
+def _value_texts(documents: pa.Array, path: Sequence[str | int]) -> pa.Array:
+    """Only one document at a time is a Python string. The results go straight into the new array's buffer."""
+    data, ends, found = bytearray(), [0], []
+    for document in documents:
+        text = _value_text(document.as_py(), path)
+        data += (text or "").encode()
+        ends.append(len(data))
+        found.append(text is not None)
+    valid, offsets = pa.array(found, pa.bool_()).buffers()[1], pa.array(ends, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.string(), len(found), [valid, offsets, pa.py_buffer(data)])
+
+
 def _value_text(text: str, path: Sequence[str | int]) -> str | None:
     try:
         return _follow(text, _next_item(text, 0), path)[0]
