@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.llm.arrays import Ragged, bounds_of, row_sums, run_starts, sigmoid, structs
-from lotlake.llm.sampling import labelled_sample
+from lotlake.llm.sampling import labelled_sample, releasing_memory
 from lotlake.llm.texts import Texts, chunks, text_function, text_of, with_text_columns
 
 UNDETERMINED = "und"
@@ -127,6 +127,7 @@ class LanguageIdentifier:
         return structs(lang_pred=pa.array(language, pa.string()), family=pa.array(family, pa.string()), score=score)
 
 
+@releasing_memory()
 def train_language_identifier(
     documents: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,

@@ -1,6 +1,10 @@
 """Training samples whose size in bytes is known before they are fetched."""
 
+import ctypes
+import sys
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +31,19 @@ class Sample(NamedTuple):
     shares: dict[object, float]
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Afterwards, give back what Arrow and NumPy have freed. Their allocators would keep it through all later jobs."""
+    try:
+        yield
+    finally:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+
+@releasing_memory()
 def labelled_sample(examples: DataFrame, max_bytes: int) -> Sample:
     """Fetch at most ``max_bytes`` of whole texts, the same allowance for each ``label``. Neither column has nulls.
 
@@ -49,8 +66,9 @@ def labelled_sample(examples: DataFrame, max_bytes: int) -> Sample:
             chosen.append(key)
             used[label] += size
             drawn[label] += count
-    rows = dealt.where(F.xxhash64("label", "lot").isin(chosen)).select("label", "text").distinct().toArrow()
-    ordered = rows.sort_by([("label", "ascending"), ("text", "ascending")])
+    rows = dealt.where(F.xxhash64("label", "lot").isin(chosen)).select("label", "text").distinct()
+    with releasing_memory():
+        ordered = rows.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
     return Sample(_thinned(ordered), {label: drawn[label] / offered[label] for label in drawn})
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.llm.arrays import Ragged, bounds_of, lists, ranges, row_sums, sigmoid, structs, tally
-from lotlake.llm.sampling import labelled_sample
+from lotlake.llm.sampling import labelled_sample, releasing_memory
 from lotlake.llm.texts import Spans, Texts, chunks, hash_bytes, text_function, text_of, with_text_columns
 
 THRESHOLD = 0.3
@@ -99,6 +99,7 @@ class ToxicityModel:
         return structs(score=score, offending=lists(offending, np.searchsorted(found, spans.bounds)))
 
 
+@releasing_memory()
 def train_toxicity_model(
     documents: DataFrame,
     sample_bytes: int = 24 * 1024**2,
@@ -172,6 +173,7 @@ def _features_of(words: Ragged, word_features: Ragged) -> Ragged:
     return Ragged(expanded.values, expanded.bounds[words.bounds])
 
 
+@releasing_memory()
 def _feature_uses(sample: pa.Table) -> tuple[pd.Index, np.ndarray, np.ndarray]:
     """The features of several toxic documents, and how much the toxic and the clean documents use each.
 
