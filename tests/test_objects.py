@@ -13,3 +13,15 @@ def test_a_crowded_folder_is_listed_and_read_in_small_batches(tmp_path):
     assert sum(map(len, listed)) == 1500 and max(map(len, listed)) < 1500
     read = list(objects._read(str(tmp_path), listed))
     assert sum(map(len, read)) == 1500 and max(batch["body"].nbytes for batch in read) < 2 * 1024**2
+
+
+def test_tasks_draft_files_in_folders_of_their_own_and_leave_none_behind(tmp_path):
+    batches = [pa.record_batch({"object_key": [f"hour/{name}"], "body": [name.encode()]}) for name in "ab"]
+    tasks = [objects._write(str(tmp_path), [batch]) for batch in batches]
+    for task in tasks:
+        next(task)
+    for running, task in zip((2, 1), tasks):
+        assert len(list((tmp_path / objects.INCOMING).iterdir())) == running
+        assert list(task) == []
+    assert list((tmp_path / objects.INCOMING).iterdir()) == []
+    assert {path.name: path.read_text() for path in (tmp_path / "hour").iterdir()} == {"a": "a", "b": "b"}
