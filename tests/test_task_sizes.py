@@ -73,3 +73,13 @@ def test_the_time_to_full_is_backtested_in_sized_tasks(silver):
 
 def test_readings_are_labelled_for_training_in_sized_tasks(silver):
     assert_sized(fullness.labelled_readings(silver), CARPARKS * HOURS)
+
+
+def test_published_weeks_are_summed_up_in_sized_tasks(spark, silver, lake, monkeypatch):
+    ranked, rank = [], marts.volatility
+    monkeypatch.setattr(marts, "volatility", lambda profile: ranked.extend(shuffles(profile)) or rank(profile))
+    published = marts.GoldMarts(spark, lake, "sized_weeks")
+    published.publish(silver)
+    summary = published.summary()
+    assert ranked == [(["carpark_id"], TASKS)] == shuffles(summary)[:1]
+    assert [row.week_cells for row in summary.collect()] == [HOURS] * CARPARKS
