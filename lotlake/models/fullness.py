@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from lotlake.functions.clock import DAY, HOUR, SLOT, routine_step
 from lotlake.gold.capacity import is_full, series_capacities
 from lotlake.gold.readings import readings
+from lotlake.operators.sizing import tasks_for
 from lotlake.schemas import SERIES
 from lotlake.session import checkpoint_and_measure
 from lotlake.sources.versioned_table import VersionedTable
 
 _STEPS = 2 * DAY // SLOT
 
-# From coarse to fine: what divides a series at each level, and how many readings the level above counts for.
-_LEVELS = (((), 2), (("hour_of_day",), 1), (("routine_hour",), 2), (("step",), 6))
+# From coarse to fine: what divides a series further at each level. The parts are nested, so one sort serves them all.
+_DIVISIONS = ("hour_of_day", "routine_hour", "step")
+
+# For the whole series and then each division: how many readings the level above counts for.
+_WEIGHTS = (2, 1, 2, 6)
 
 
 class FullnessModel:
@@ -37,30 +41,42 @@ class FullnessModel:
             .agg(F.count("*").alias("n"), F.count_if("is_full").alias("full")),
             F.coalesce((F.sum("full") + 1) / (F.sum("n") + 2), F.lit(0.5)),
         )
+        series, series_count = checkpoint_and_measure(seen.select(SERIES).distinct(), F.count("*"))
         routine_hour = F.floor(F.col("step") / (HOUR // SLOT))
         cells = (
-            seen.select(SERIES)
-            .distinct()
-            .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS - 1))))
-            .join(seen, [*SERIES, "step"], "left")
+            series.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS - 1))))
+            .unionByName(seen, allowMissingColumns=True)
+            .repartition(tasks_for(silver.sparkSession, series_count * _STEPS), *SERIES)
+            .groupBy(*SERIES, "step")
+            .agg(F.sum("n").alias("n"), F.sum("full").alias("full"))
             .fillna(0)
             .withColumns({"routine_hour": routine_hour, "hour_of_day": routine_hour % 24})
             .withColumn("probability", F.lit(overall))
+            .sortWithinPartitions(*SERIES, *_DIVISIONS)
         )
-        for keys, weight in _LEVELS:
-            level = Window.partitionBy(*SERIES, *keys)
+        for depth, weight in enumerate(_WEIGHTS):
+            level = Window.partitionBy(*SERIES, *_DIVISIONS[:depth])
             shrunk = (F.sum("full").over(level) + weight * F.col("probability")) / (F.sum("n").over(level) + weight)
             cells = cells.withColumn("probability", shrunk)
         self.parameters.commit(cells.select(*SERIES, "step", "probability"), {"overall": overall})
 
-    def predict(self, questions: DataFrame) -> DataFrame:
-        """Add the ``probability`` of being full to rows with a series and a ``snapshot_timestamp``."""
+    def predict(self, questions: DataFrame, question_count: int | None = None) -> DataFrame:
+        """Add the ``probability`` of being full to rows with a series and a ``snapshot_timestamp``.
+
+        Given about how many the questions are, they meet the model in tasks that are sized by rows. Leave that out
+        where many ask about one series and time: adaptive execution then sizes the tasks, and can split such a key.
+        """
         saved = self.parameters.progress()
         if saved is None:
             raise LookupError(f"no model has been trained in {self.parameters.root}")
+        spark, keys, cells = questions.sparkSession, [*SERIES, "step"], self.parameters.read()
+        asked = questions.withColumn("step", routine_step("snapshot_timestamp", SLOT))
+        tasks = 0 if question_count is None else tasks_for(spark, question_count + cells.count())
+        # Adaptive execution may merge few rows into few tasks.
+        if tasks > spark.sparkContext.defaultParallelism:
+            asked, cells = asked.repartition(tasks, *keys), cells.repartition(tasks, *keys).hint("merge")
         return (
-            questions.withColumn("step", routine_step("snapshot_timestamp", SLOT))
-            .join(self.parameters.read(), [*SERIES, "step"], "left")
+            asked.join(cells, keys, "left")
             .withColumn("probability", F.coalesce("probability", F.lit(saved["overall"])))
             .drop("step")
         )
@@ -68,7 +84,7 @@ class FullnessModel:
     def backtest(self, silver: DataFrame, since: datetime) -> DataFrame:
         """Score every reading from ``since`` on that has a capacity, beside whether it really was full."""
         recent = silver.where(F.col("snapshot_timestamp") >= since)
-        return self.predict(labelled_readings(recent, series_capacities(silver)))
+        return self.predict(labelled_readings(recent, series_capacities(silver)), recent.count())
 
 
 def labelled_readings(silver: DataFrame, capacities: DataFrame | None = None) -> DataFrame:

@@ -83,3 +83,14 @@ def test_published_weeks_are_summed_up_in_sized_tasks(spark, silver, lake, monke
     summary = published.summary()
     assert ranked == [(["carpark_id"], TASKS)] == shuffles(summary)[:1]
     assert [row.week_cells for row in summary.collect()] == [HOURS] * CARPARKS
+
+
+def test_the_fullness_model_is_trained_and_applied_in_sized_tasks(spark, silver, lake, configured):
+    cells = CARPARKS * 2 * 144
+    configured({"spark.lotlake.rowsPerTask": cells // TASKS})
+    model = fullness.FullnessModel(spark, lake)
+    model.train(silver, at(hours=3))
+    assert (model.parameters.read().count(), len(model.parameters.read().inputFiles())) == (cells, TASKS)
+    scored = model.backtest(silver, at(hours=3))
+    assert [tasks for keys, tasks in shuffles(scored) if "step" in keys] == [TASKS + 1] * 2
+    assert_same_rows(scored, model.predict(scored.drop("probability")))
