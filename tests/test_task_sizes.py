@@ -6,7 +6,8 @@ import pytest
 
 from lotlake.gold import filling, marts, timelines
 from lotlake.models import fullness, imputation
-from tests.builders import at, frame, silver_row
+from lotlake.operators.sizing import tasks_for_groups
+from tests.builders import at, frame, rows_of, silver_row
 from tests.compare import assert_same_rows, physical_plan
 
 CARPARKS, HOURS, TASKS = 120, 6, 12
@@ -71,6 +72,25 @@ def test_the_time_to_full_is_backtested_in_sized_tasks(silver):
     assert_sized(filling.backtest_eta(silver, at(hours=3)), CARPARKS)
 
 
+def test_hours_with_a_reading_in_every_slot_are_backtested_in_sized_tasks(spark, configured):
+    counts = [60, 50, 40, 30, 20, 0]
+    rows = [
+        silver_row(f"{n}", at(minutes=10 * slot), lots, 100)
+        for n in range(CARPARKS)
+        for slot, lots in enumerate(counts)
+    ]
+    configured({"spark.lotlake.rowsPerTask": len(rows) // TASKS})
+    backtest = filling.backtest_eta(frame(spark, "silver_history", rows), at(minutes=30))
+    assert_sized(backtest, CARPARKS)
+    assert rows_of(backtest.drop("carpark_id")) == [pytest.approx(("C", 2, 2, 20 / 60, 15 / 60, 5 / 60))] * CARPARKS
+
+
+@pytest.mark.parametrize(("million_groups", "tasks"), [(20, 120), (150, 200), (500, 500)])
+def test_a_shuffle_of_groups_is_streamed_until_they_need_more_tasks(spark, million_groups, tasks):
+    groups = million_groups * 1_000_000
+    assert tasks_for_groups(spark, 6 * groups, groups) == tasks
+
+
 def test_readings_are_labelled_for_training_in_sized_tasks(silver):
     assert_sized(fullness.labelled_readings(silver), CARPARKS * HOURS)
 
